@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def read_stream(spark: SparkSession, folder: str, schema: StructType | None = None, *,
                 fmt: str = "parquet", max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A streaming DataFrame over the files arriving in ``folder``."""
+    """A streaming DataFrame over the files arriving in ``folder`` (created if missing)."""
+    make_dirs(spark, folder)
     reader = spark.readStream.format(fmt)
     if schema is not None and fmt != "text":
         reader = reader.schema(schema)
