@@ -2,21 +2,24 @@
 
 Built-in aggregates (``rivulet.operators.scan`` and ``windows``) should be preferred; these
 operators are for logic Spark has no expression for. The function must be associative,
-``f(f(a, b), c) == f(a, b, c)``, which lets a key's or window's rows be folded in
-contiguous pieces in parallel and the piece results folded in order afterwards. Nothing
-collects a whole key or window into one task: every pandas group is one piece.
+``f(f(a, b), c) == f(a, f(b, c))``, which lets a key's or window's rows be folded in
+contiguous pieces in parallel and the piece results folded in order afterwards, so no
+key or window is ever gathered into one task.
 
-Null values are skipped: they do not enter the fold.
+Folding runs in ``mapInArrow`` over data hash-partitioned by group and sorted within each
+partition: one pass per partition, the accumulator carried across Arrow batches, values
+handed to the function as exact Python objects. Null values are skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from rivulet.operators.scan import order_segments
@@ -24,15 +27,68 @@ from rivulet.operators.windows import sessionize
 from rivulet.session import default_segments
 
 
-def _fold_prefix(values: pd.Series, fn: Callable[[Any, Any], Any]) -> list:
-    """Running fold of non-null values; a null row repeats the value so far."""
-    out, acc, seen = [], None, False
-    for v in values.tolist():
-        if v is not None and not (isinstance(v, float) and pd.isna(v)):
-            acc = fn(acc, v) if seen else v
-            seen = True
-        out.append(acc if seen else None)
-    return out
+def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
+                 fn: Callable[[Any, Any], Any], value_type: DataType, out: str, mode: str,
+                 last: str | None = None) -> DataFrame:
+    """Fold ``value`` per ``group`` in ``order``.
+
+    mode 'inclusive': every row plus ``out``, the fold up to and including the row.
+    mode 'exclusive': every row plus ``out``, the fold of the rows before it.
+    mode 'last': one row per group: group columns, ``out`` (the whole fold) and, when
+    ``last`` is given, ``_last`` with the largest ``last`` value of the group.
+    """
+    arrow_out = to_arrow_type(value_type)
+    if mode == "last":
+        fields = [df.schema[c] for c in group] + [StructField(out, value_type, True)]
+        if last:
+            fields.append(StructField("_last", LongType(), True))
+        schema = StructType(fields)
+    else:
+        schema = StructType(list(df.schema.fields) + [StructField(out, value_type, True)])
+    names = schema.fieldNames()
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, acc, seen, top = None, None, False, None
+        done: dict[str, list] = {n: [] for n in names}
+        for rb in batches:
+            keys = [rb.column(c).to_pylist() for c in group]
+            values = rb.column(value).to_pylist()
+            lasts = rb.column(last).to_pylist() if last else None
+            running = []
+            for i, v in enumerate(values):
+                g = tuple(k[i] for k in keys)
+                if g != current:
+                    if mode == "last" and isinstance(current, tuple):
+                        for c, x in zip(group, current):
+                            done[c].append(x)
+                        done[out].append(acc if seen else None)
+                        if last:
+                            done["_last"].append(top)
+                    current, acc, seen, top = g, None, False, None
+                if mode == "exclusive":
+                    running.append(acc if seen else None)
+                if v is not None:
+                    acc = fn(acc, v) if seen else v
+                    seen = True
+                if mode == "inclusive":
+                    running.append(acc if seen else None)
+                if last and lasts[i] is not None and (top is None or lasts[i] > top):
+                    top = lasts[i]
+            if mode != "last":
+                yield pa.RecordBatch.from_arrays(
+                    list(rb.columns) + [pa.array(running, type=arrow_out)], names=names)
+        if mode == "last":
+            if isinstance(current, tuple):
+                for c, x in zip(group, current):
+                    done[c].append(x)
+                done[out].append(acc if seen else None)
+                if last:
+                    done["_last"].append(top)
+            arrays = [pa.array(done[n], type=to_arrow_type(schema[n].dataType)) for n in names]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    ordered = df.repartition(*group).sortWithinPartitions(*group, *order)
+    return ordered.mapInArrow(fold, schema)
 
 
 def running_reduce(df: DataFrame, *, keys: list[str], order: str, value: str,
@@ -40,60 +96,42 @@ def running_reduce(df: DataFrame, *, keys: list[str], order: str, value: str,
                    out: str = "reduced", segments: int | None = None) -> DataFrame:
     """Add ``out``: ``fn`` folded over this key's non-null values up to this row.
 
-    The first value of a key passes through unchanged. ``order`` must be unique within a key.
+    The first value of a key passes through unchanged; ``out`` is null until a key's
+    first non-null value. ``order`` must be unique within a key. As in
+    ``running_aggregate``, each key's rows are cut into contiguous order segments that
+    fold in parallel; the folds of earlier segments are combined in afterwards.
     """
     segments = segments or default_segments(df.sparkSession)
     base = df.withColumn("_seg", order_segments(df, order, segments))
-    piece_schema = StructType(
-        [f for f in base.schema.fields] + [StructField("_local", value_type, True)])
-
-    def fold_piece(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        pdf["_local"] = pd.Series(_fold_prefix(pdf[value], fn), index=pdf.index, dtype=object)
-        return pdf
-
-    local = base.groupBy(*keys, "_seg").applyInPandas(fold_piece, piece_schema)
-
-    totals = base.groupBy(*keys, "_seg").applyInPandas(
-        lambda pdf: _piece_total(pdf, order, value, fn, keys),
-        StructType([base.schema[k] for k in keys]
-                   + [StructField("_seg", LongType()), StructField("_total", value_type)]))
-
-    prior_schema = StructType([base.schema[k] for k in keys]
-                              + [StructField("_seg", LongType()),
-                                 StructField("_prior", value_type)])
-
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_seg")
-        running = _fold_prefix(pdf["_total"], fn)
-        pdf["_prior"] = pd.Series([None] + running[:-1], index=pdf.index, dtype=object)
-        return pdf[[*keys, "_seg", "_prior"]]
-
-    if keys:
-        priors = totals.groupBy(*keys).applyInPandas(carry, prior_schema)
-    else:
-        priors = F.broadcast(totals.groupBy(F.lit(0)).applyInPandas(carry, prior_schema))
+    local = _fold_sorted(base, [*keys, "_seg"], [order], value, fn, value_type,
+                         "_local", "inclusive")
+    totals = local.groupBy(*keys, "_seg").agg(F.max_by("_local", order).alias("_total"))
+    priors = _fold_sorted(totals, keys, ["_seg"], "_total", fn, value_type, "_prior",
+                          "exclusive")
     priors = priors.where(F.col("_prior").isNotNull()).select(
         *[F.col(k).alias(f"_p_{k}") for k in keys], F.col("_seg").alias("_p_seg"), "_prior")
+    if not keys:
+        priors = F.broadcast(priors)
     cond = local["_seg"] == priors["_p_seg"]
     for k in keys:
         cond = cond & local[k].eqNullSafe(priors[f"_p_{k}"])
-    joined = local.join(priors, cond, "left")
+    joined = local.join(priors, cond, "left").drop("_p_seg", *[f"_p_{k}" for k in keys])
 
-    combine = F.udf(lambda p, l: l if p is None else (p if l is None else fn(p, l)), value_type)
-    result = joined.withColumn(
-        out, F.when(F.col("_prior").isNull(), F.col("_local"))
-        .otherwise(combine(F.col("_prior"), F.col("_local"))))
-    return result.drop("_seg", "_local", "_prior", "_p_seg", *[f"_p_{k}" for k in keys])
+    arrow_out = to_arrow_type(value_type)
+    names = [c for c in joined.columns if c not in ("_local", "_prior", "_seg")] + [out]
+    schema = StructType([joined.schema[c] for c in names[:-1]]
+                        + [StructField(out, value_type, True)])
 
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rb in batches:
+            prior = rb.column("_prior").to_pylist()
+            local_v = rb.column("_local").to_pylist()
+            merged = [lv if p is None else (p if lv is None else fn(p, lv))
+                      for p, lv in zip(prior, local_v)]
+            cols = [rb.column(c) for c in names[:-1]] + [pa.array(merged, type=arrow_out)]
+            yield pa.RecordBatch.from_arrays(cols, names=names)
 
-def _piece_total(pdf: pd.DataFrame, order: str, value: str, fn, keys: list[str]) -> pd.DataFrame:
-    pdf = pdf.sort_values(order, kind="stable")
-    folded = _fold_prefix(pdf[value], fn)
-    row = {k: [pdf[k].iloc[0]] for k in keys}
-    row["_seg"] = [int(pdf["_seg"].iloc[0])]
-    row["_total"] = pd.Series([folded[-1] if folded else None], dtype=object)
-    return pd.DataFrame(row)
+    return joined.mapInArrow(combine, schema)
 
 
 def window_reduce(windowed: DataFrame, *, keys: list[str], time_ms: str, value: str,
@@ -103,42 +141,18 @@ def window_reduce(windowed: DataFrame, *, keys: list[str], time_ms: str, value:
 
     ``windowed`` carries ``window_start_ms`` (see ``tumbling_windows`` and
     ``session_windows``). Each window is cut into contiguous ``piece_ms`` time pieces that
-    are folded in parallel; the piece results are then folded in time order, so a group
-    never holds more than one piece of rows or one result per piece.
+    are folded in parallel; the piece results are then folded in time order.
     Output: keys, window_start_ms, last_ms (latest event time), ``out``.
     """
     t = F.col(time_ms)
     piece = F.floor((t - F.col("window_start_ms")) / F.lit(piece_ms)).cast("long")
     base = windowed.withColumn("_piece", piece)
     group = [*keys, "window_start_ms"]
-    part_schema = StructType([base.schema[c] for c in group]
-                             + [StructField("_piece", LongType()),
-                                StructField("_last", LongType()),
-                                StructField("_part", value_type)])
-
-    def fold_piece(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time_ms, kind="stable")
-        folded = _fold_prefix(pdf[value], fn)
-        row = {c: [pdf[c].iloc[0]] for c in group}
-        row["_piece"] = [int(pdf["_piece"].iloc[0])]
-        row["_last"] = [int(pdf[time_ms].max())]
-        row["_part"] = pd.Series([folded[-1] if folded else None], dtype=object)
-        return pd.DataFrame(row)
-
-    parts = base.groupBy(*group, "_piece").applyInPandas(fold_piece, part_schema)
-    out_schema = StructType([base.schema[c] for c in group]
-                            + [StructField("last_ms", LongType()),
-                               StructField(out, value_type, True)])
-
-    def fold_parts(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_piece")
-        folded = _fold_prefix(pdf["_part"], fn)
-        row = {c: [pdf[c].iloc[0]] for c in group}
-        row["last_ms"] = [int(pdf["_last"].max())]
-        row[out] = pd.Series([folded[-1] if folded else None], dtype=object)
-        return pd.DataFrame(row)
-
-    return parts.groupBy(*group).applyInPandas(fold_parts, out_schema)
+    parts = _fold_sorted(base, [*group, "_piece"], [time_ms], value, fn, value_type,
+                         "_part", "last", last=time_ms)
+    whole = _fold_sorted(parts, group, ["_piece"], "_part", fn, value_type, out, "last",
+                         last="_last")
+    return whole.withColumnRenamed("_last", "last_ms")
 
 
 def tumbling_windows(df: DataFrame, *, time_ms: str, size_ms: int) -> DataFrame:
