@@ -87,7 +87,9 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
             arrays = [pa.array(done[n], type=to_arrow_type(schema[n].dataType)) for n in names]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    ordered = df.repartition(*group).sortWithinPartitions(*group, *order)
+    # Without group columns only bounded inputs come here (one row per order segment).
+    spread = df.repartition(*group) if group else df.repartition(1)
+    ordered = spread.sortWithinPartitions(*group, *order)
     return ordered.mapInArrow(fold, schema)
 
 

@@ -8,8 +8,8 @@ and ``foreachBatch`` outputs overwrite their own batch partition on retry.
 
 ``trigger`` is passed to ``DataStreamWriter.trigger``: ``{"availableNow": True}`` to
 drain what has arrived and stop, ``{"processingTime": "10 seconds"}`` to keep running.
-Jobs with event-time windows also watch a control folder, where ``close_input`` marks
-the end of a bounded input so that the last windows are emitted.
+For jobs with event-time windows, ``end_input`` appends an end-of-input row after the
+last data file of a bounded input so that the last windows are emitted.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from rivulet.plans.amounts import total_message, with_global_running_sum
 from rivulet.session import use_rocksdb_state
 from rivulet.sources.streams import read_stream
 from rivulet.sources.tables import SCHEMAS
-from rivulet.streaming.closing import close_input, with_control
+from rivulet.streaming.closing import close_input
 from rivulet.streaming.processors import (
     FollowupTimers, MaxWithAlerts, RunningMax, RunningOccurrences, RunningSum,
 )
@@ -40,15 +40,11 @@ DRAIN = {"availableNow": True}
 
 @dataclass(frozen=True)
 class StreamFolders:
-    """Where a job reads, writes and checkpoints. ``control`` receives end-of-input rows."""
+    """Where a job reads, writes and checkpoints."""
     source: str
     output: str
     checkpoint: str
 
-    @property
-    def control(self) -> str:
-        return f"{self.checkpoint}/_control"
-
 
 def _file_sink(df: DataFrame, folders: StreamFolders, trigger: dict, name: str,
                mode: str = "append") -> StreamingQuery:
@@ -66,8 +62,9 @@ def _batch_sink(df: DataFrame, folders: StreamFolders, trigger: dict, name: str,
 
 
 def end_input(spark: SparkSession, folders: StreamFolders, table: str, time_ms: str) -> None:
-    """Mark the end of a bounded input for a windowed job reading ``table`` rows."""
-    close_input(spark, folders.control, SCHEMAS[table], time_ms)
+    """Mark the end of a bounded input for a windowed job reading ``table`` rows; call it
+    after the last data file has arrived."""
+    close_input(spark, folders.source, SCHEMAS[table], time_ms)
 
 
 def _lines(spark: SparkSession, folders: StreamFolders, fmt: str) -> DataFrame:
@@ -174,11 +171,8 @@ def start_global_running_sum(spark: SparkSession, folders: StreamFolders, *,
     return _batch_sink(_amounts(spark, folders), folders, trigger, "global_running_sum", write)
 
 
-def _speed(spark: SparkSession, folders: StreamFolders, with_end: bool) -> DataFrame:
-    events = read_stream(spark, folders.source, SCHEMAS["speed_events"])
-    if with_end:
-        events = with_control(spark, events, folders.control, SCHEMAS["speed_events"])
-    return events
+def _speed(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    return read_stream(spark, folders.source, SCHEMAS["speed_events"])
 
 
 def window_average_stream(events: DataFrame, *, window: str = "10 seconds",
@@ -194,7 +188,7 @@ def window_average_stream(events: DataFrame, *, window: str = "10 seconds",
 
 def start_speed_window_average(spark: SparkSession, folders: StreamFolders, *,
                                trigger: dict = DRAIN) -> StreamingQuery:
-    return _file_sink(window_average_stream(_speed(spark, folders, True)), folders, trigger,
+    return _file_sink(window_average_stream(_speed(spark, folders)), folders, trigger,
                       "speed_window_average")
 
 
@@ -202,7 +196,7 @@ def start_speed_running_max(spark: SparkSession, folders: StreamFolders, *,
                             trigger: dict = DRAIN) -> StreamingQuery:
     """(seq, vehicle_id, max_speed) per arriving reading, maxima kept in state."""
     use_rocksdb_state(spark)
-    maxed = _speed(spark, folders, False).groupBy("vehicle_id").transformWithStateInPandas(
+    maxed = _speed(spark, folders).groupBy("vehicle_id").transformWithStateInPandas(
         RunningMax("vehicle_id", "seq", "speed", "max_speed"),
         "seq long, vehicle_id string, max_speed double", "Append", "None")
     return _file_sink(maxed, folders, trigger, "speed_running_max")
@@ -211,7 +205,7 @@ def start_speed_running_max(spark: SparkSession, folders: StreamFolders, *,
 def start_speed_alerts(spark: SparkSession, folders: StreamFolders, *, limit: float = 100.0,
                        trigger: dict = DRAIN) -> StreamingQuery:
     """Every arriving reading above ``limit``; no window, so late readings alert too."""
-    over = _speed(spark, folders, False).where(over_limit("speed", limit)).select(
+    over = _speed(spark, folders).where(over_limit("speed", limit)).select(
         "seq", "vehicle_id", "ts_ms", "speed")
     return _file_sink(over, folders, trigger, "speed_alerts")
 
@@ -234,11 +228,12 @@ class MonitorFolders:
 def start_speed_monitor(spark: SparkSession, folders: MonitorFolders, *, limit: float = 100.0,
                         trigger: dict = DRAIN) -> list[StreamingQuery]:
     """One speed stream into two outputs: window averages under a 2 s watermark, and alerts
-    from a per-vehicle processor that also keeps each vehicle's maximum speed in state."""
+    from a per-vehicle processor that also keeps each vehicle's maximum speed in state.
+    The end-of-input row has a null speed, so it raises no alert and changes no maximum."""
     use_rocksdb_state(spark)
-    averages = _file_sink(window_average_stream(_speed(spark, folders.averages, True)),
+    averages = _file_sink(window_average_stream(_speed(spark, folders.averages)),
                           folders.averages, trigger, "speed_monitor_averages")
-    alerts = _speed(spark, folders.alerts, False).groupBy("vehicle_id").transformWithStateInPandas(
+    alerts = _speed(spark, folders.alerts).groupBy("vehicle_id").transformWithStateInPandas(
         MaxWithAlerts("speed", limit, ["seq", "vehicle_id", "ts_ms", "speed"]),
         "seq long, vehicle_id string, ts_ms long, speed double", "Append", "None")
     return [averages, _file_sink(alerts, folders.alerts, trigger, "speed_monitor_alerts")]
@@ -262,8 +257,7 @@ def read_speed_monitor(spark: SparkSession, folders: MonitorFolders) -> DataFram
 
 
 def _hits(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    hits = read_stream(spark, folders.source, SCHEMAS["user_hits"])
-    return with_control(spark, hits, folders.control, SCHEMAS["user_hits"])
+    return read_stream(spark, folders.source, SCHEMAS["user_hits"])
 
 
 def start_late_window_sum(spark: SparkSession, folders: StreamFolders, *,
