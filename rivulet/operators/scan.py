@@ -55,6 +55,21 @@ def order_segments(df: DataFrame, order_col: str, segments: int) -> Column:
     return F.floor((F.col(order_col) - F.lit(int(lo))) / F.lit(width)).cast("long")
 
 
+def null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add non-null stand-ins for ``keys``: for each key, its value with nulls replaced by
+    the type's zero value, and whether it was null. Grouping, partitioning and plain
+    equi-joins on the stand-ins treat a null key as one group, and, unlike null-safe
+    join conditions, keep the data's hash partitioning usable by later joins."""
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        zero = F.lit("") if dtype.typeName() == "string" else F.lit(0).cast(dtype)
+        df = df.withColumn(f"_k{i}", F.coalesce(F.col(k), zero)).withColumn(
+            f"_n{i}", F.col(k).isNull())
+        cols += [f"_k{i}", f"_n{i}"]
+    return df, cols
+
+
 def running_aggregate(df: DataFrame, *, keys: list[str], order: list[str], value: Column | str,
                       how: str = "sum", out: str = "running",
                       segments: int | None = None) -> DataFrame:
@@ -69,23 +84,20 @@ def running_aggregate(df: DataFrame, *, keys: list[str], order: list[str], value
     segments = segments or default_segments(spark)
     val = F.col(value) if isinstance(value, str) else value
     agg = _AGGS[how]
-    base = df.withColumn(_SEG, order_segments(df, order[0], segments))
-    local_w = (Window.partitionBy(*keys, _SEG).orderBy(*order)
+    keyed, kcols = null_safe_keys(df, keys)
+    base = keyed.withColumn(_SEG, order_segments(df, order[0], segments))
+    local_w = (Window.partitionBy(*kcols, _SEG).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = base.withColumn(_LOCAL, agg(val).over(local_w))
 
-    totals = base.groupBy(*keys, _SEG).agg(agg(val).alias(_TOTAL))
-    prior_w = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
+    totals = base.groupBy(*kcols, _SEG).agg(agg(val).alias(_TOTAL))
+    prior_w = Window.partitionBy(*kcols).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
     merge = F.sum if how == "count" else agg
     priors = (totals.withColumn(_PRIOR, merge(F.col(_TOTAL)).over(prior_w))
               .where(F.col(_PRIOR).isNotNull())
-              .select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.col(_SEG).alias("_p_seg"),
-                      _PRIOR))
+              .select(*kcols, _SEG, _PRIOR))
     if not keys:
         priors = F.broadcast(priors)
-    cond = local[_SEG] == priors["_p_seg"]
-    for k in keys:
-        cond = cond & local[k].eqNullSafe(priors[f"_p_{k}"])
-    joined = local.join(priors, cond, "left")
+    joined = local.join(priors, [*kcols, _SEG], "left")
     result = joined.withColumn(out, _combine(how, F.col(_PRIOR), F.col(_LOCAL)))
-    return result.drop(_SEG, _LOCAL, _PRIOR, "_p_seg", *[f"_p_{k}" for k in keys])
+    return result.drop(_SEG, _LOCAL, _PRIOR, *kcols)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import epoch_ms_to_ts, floor_to_multiple
-from rivulet.operators.scan import order_segments
+from rivulet.operators.scan import null_safe_keys, order_segments
 from rivulet.session import default_segments
 
 
@@ -51,23 +51,16 @@ def sessionize(df: DataFrame, *, keys: list[str], time_ms: str, gap_ms: int,
     segments = segments or default_segments(df.sparkSession)
     t = F.col(time_ms)
     timed = df.where(t.isNotNull())
-    base = timed.withColumn(_SEG, order_segments(timed, time_ms, segments))
+    keyed, kcols = null_safe_keys(timed, keys)
+    base = keyed.withColumn(_SEG, order_segments(timed, time_ms, segments))
 
     # Last event time of the previous non-empty segment of the same key.
-    bounds = base.groupBy(*keys, _SEG).agg(F.max(time_ms).alias("_last"))
-    by_seg = Window.partitionBy(*keys).orderBy(_SEG)
-    prev_last = bounds.select(*[F.col(k).alias(f"_b_{k}") for k in keys],
-                              F.col(_SEG).alias("_b_seg"),
-                              F.lag("_last").over(by_seg).alias("_prev_seg_last"))
-
-    def on(left: DataFrame, right: DataFrame, prefix: str) -> Column:
-        cond = left[_SEG] == right[f"{prefix}seg"]
-        for k in keys:
-            cond = cond & left[k].eqNullSafe(right[f"{prefix}{k}"])
-        return cond
-
-    with_prev = base.join(prev_last, on(base, prev_last, "_b_"), "left")
-    in_seg = Window.partitionBy(*keys, _SEG).orderBy(time_ms)
+    bounds = base.groupBy(*kcols, _SEG).agg(F.max(time_ms).alias("_last"))
+    by_seg = Window.partitionBy(*kcols).orderBy(_SEG)
+    prev_last = bounds.select(*kcols, _SEG, F.lag("_last").over(by_seg).alias("_prev_seg_last"))
+
+    with_prev = base.join(prev_last, [*kcols, _SEG], "left")
+    in_seg = Window.partitionBy(*kcols, _SEG).orderBy(time_ms)
     prev_t = F.coalesce(F.lag(time_ms).over(in_seg), F.col("_prev_seg_last"))
     starts = with_prev.withColumn(
         "_start_cand", F.when(prev_t.isNull() | ((t - prev_t) > F.lit(gap_ms)), t))
@@ -76,18 +69,16 @@ def sessionize(df: DataFrame, *, keys: list[str], time_ms: str, gap_ms: int,
     local = starts.withColumn("_local_start", running_start)
 
     # Latest session start opened in each earlier segment carries into later ones.
-    seg_starts = local.groupBy(*keys, _SEG).agg(F.max("_start_cand").alias("_seg_start"))
+    seg_starts = local.groupBy(*kcols, _SEG).agg(F.max("_start_cand").alias("_seg_start"))
     carried = seg_starts.select(
-        *[F.col(k).alias(f"_c_{k}") for k in keys], F.col(_SEG).alias("_c_seg"),
+        *kcols, _SEG,
         F.max("_seg_start").over(by_seg.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carried"))
     carried = carried.where(F.col("_carried").isNotNull())
-    joined = local.join(carried, on(local, carried, "_c_"), "left")
+    joined = local.join(carried, [*kcols, _SEG], "left")
     result = joined.withColumn(out, F.coalesce("_local_start", "_carried"))
-    helpers = [c for c in result.columns
-               if c.startswith(("_b_", "_c_")) or c in (
-                   _SEG, "_prev_seg_last", "_start_cand", "_local_start", "_carried")]
-    return result.drop(*helpers)
+    return result.drop(_SEG, "_prev_seg_last", "_start_cand", "_local_start", "_carried",
+                       *kcols)
 
 
 def session_aggregate(df: DataFrame, *, keys: list[str], time_ms: str, gap_ms: int,
