@@ -31,7 +31,7 @@ from rivulet.sources.streams import read_stream
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming.closing import close_input
 from rivulet.streaming.processors import (
-    FollowupTimers, MaxWithAlerts, RunningMax, RunningOccurrences, RunningSum,
+    FollowupTimers, MaxWithAlerts, number_occurrences, running_max_fn, running_sum_fn,
 )
 from rivulet.streaming.sinks import BATCH_ID, upsert_log, write_batch
 
@@ -84,10 +84,10 @@ def _partial_counts(batches):
 
 def occurrence_counts(words: DataFrame) -> DataFrame:
     """(word, count) rows numbering every occurrence of each word, across batches."""
-    use_rocksdb_state(words.sparkSession)
     partial = words.mapInPandas(_partial_counts, "word string, n long")
-    return partial.groupBy("word").transformWithStateInPandas(
-        RunningOccurrences("word"), "word string, count long", "Append", "None")
+    return partial.groupBy("word").applyInPandasWithState(
+        number_occurrences, "word string, count long", "seen long", "append",
+        "NoTimeout")
 
 
 def start_running_word_count(spark: SparkSession, folders: StreamFolders, *,
@@ -115,10 +115,9 @@ def _amounts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 def start_user_running_total(spark: SparkSession, folders: StreamFolders, *,
                              trigger: dict = DRAIN) -> StreamingQuery:
     """(seq, user, total, message) per arriving row, totals kept per user in state."""
-    use_rocksdb_state(spark)
-    totals = _amounts(spark, folders).groupBy("user").transformWithStateInPandas(
-        RunningSum("user", "seq", "amount", "total"),
-        "seq long, user string, total long", "Append", "None")
+    totals = _amounts(spark, folders).groupBy("user").applyInPandasWithState(
+        running_sum_fn("user", "seq", "amount", "total"),
+        "seq long, user string, total long", "total long", "append", "NoTimeout")
     out = totals.withColumn("message", total_message("user", "total"))
     return _file_sink(out, folders, trigger, "user_running_total")
 
@@ -195,10 +194,10 @@ def start_speed_window_average(spark: SparkSession, folders: StreamFolders, *,
 def start_speed_running_max(spark: SparkSession, folders: StreamFolders, *,
                             trigger: dict = DRAIN) -> StreamingQuery:
     """(seq, vehicle_id, max_speed) per arriving reading, maxima kept in state."""
-    use_rocksdb_state(spark)
-    maxed = _speed(spark, folders).groupBy("vehicle_id").transformWithStateInPandas(
-        RunningMax("vehicle_id", "seq", "speed", "max_speed"),
-        "seq long, vehicle_id string, max_speed double", "Append", "None")
+    maxed = _speed(spark, folders).groupBy("vehicle_id").applyInPandasWithState(
+        running_max_fn("vehicle_id", "seq", "speed", "max_speed"),
+        "seq long, vehicle_id string, max_speed double", "best double", "append",
+        "NoTimeout")
     return _file_sink(maxed, folders, trigger, "speed_running_max")
 
 

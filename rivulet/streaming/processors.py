@@ -1,7 +1,10 @@
-"""Per-key stateful processors for ``transformWithStateInPandas``.
+"""Per-key stateful functions: ``StatefulProcessor`` classes for
+``transformWithStateInPandas`` (state and timers through the processor handle), and
+plain functions for ``applyInPandasWithState`` (state handed over with each key's rows,
+which costs less per key when a batch touches many keys).
 
-Each keeps one value per key in Spark's state store (RocksDB), so state is partitioned by
-key across the cluster, checkpointed with the query, and restored on restart. Within a
+Each keeps one value per key in Spark's state store, so state is partitioned by key
+across the cluster, checkpointed with the query, and restored on restart. Within a
 micro-batch a key's rows are applied in arrival order; the rows of one key in one batch
 are bounded by the source's per-trigger limit (``maxFilesPerTrigger``).
 
@@ -117,6 +120,53 @@ class RunningOccurrences(StatefulProcessor):
             yield pd.DataFrame({self.key: [word] * len(counts), self.out: counts})
 
 
+def number_occurrences(key, partials: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """``applyInPandasWithState`` form of ``RunningOccurrences`` for one word: the state
+    is the word's count so far, handed to Python with the word's rows of the batch."""
+    added = sum(int(f["n"].sum()) for f in partials)
+    if added == 0:
+        return
+    start = state.get[0] if state.exists else 0
+    state.update((int(start + added),))
+    word = _key_value(key)
+    for lo in range(start + 1, start + added + 1, OUTPUT_CHUNK_ROWS):
+        hi = min(lo + OUTPUT_CHUNK_ROWS, start + added + 1)
+        counts = np.arange(lo, hi, dtype="int64")
+        yield pd.DataFrame({"word": [word] * len(counts), "count": counts})
+
+
+def running_sum_fn(key_col: str, order: str, value: str, out: str):
+    """``applyInPandasWithState`` function: the running 64-bit sum of ``value`` per key in
+    ``order`` (nulls add nothing); emits (order, key, ``out``) per row. State: the total."""
+    def apply(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = _ordered(rows, order)
+        if pdf.empty:
+            return
+        start = state.get[0] if state.exists else 0
+        running = pd.to_numeric(pdf[value]).fillna(0).astype("int64").cumsum() + int(start)
+        state.update((int(running.iloc[-1]),))
+        yield pd.DataFrame({order: pdf[order].astype("int64").to_numpy(),
+                            key_col: [_key_value(key)] * len(pdf), out: running.to_numpy()})
+    return apply
+
+
+def running_max_fn(key_col: str, order: str, value: str, out: str):
+    """``applyInPandasWithState`` function: the running maximum of ``value`` per key in
+    ``order``, null and NaN skipped; emits (order, key, ``out``) per row. State: the max."""
+    def apply(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = _ordered(rows, order)
+        if pdf.empty:
+            return
+        prior = state.get[0] if state.exists else np.nan
+        prior = np.nan if prior is None else prior
+        values = pd.to_numeric(pdf[value]).astype("float64")
+        running = np.fmax(values.cummax().ffill().to_numpy(), prior)
+        state.update((None if np.isnan(running[-1]) else float(running[-1]),))
+        yield pd.DataFrame({order: pdf[order].astype("int64").to_numpy(),
+                            key_col: [_key_value(key)] * len(pdf), out: running})
+    return apply
+
+
 class MaxWithAlerts(StatefulProcessor):
     """Keeps each key's largest ``value`` (null and NaN skipped) and emits every row whose
     value is strictly above ``limit`` as an alert, with its columns ``emit``."""
