@@ -208,3 +208,54 @@ def test_processing_time_timers_fire_after_the_delay(spark, scratch):
     got = [(r["kind"], r["key"]) for r in spark.read.parquet(f.output).collect()]
     assert sorted(k for kind, k in got if kind == "registered") == ["a", "a", "a", "b"]
     assert sorted(k for kind, k in got if kind == "triggered") == ["a", "a", "b"]
+
+
+def _stream_rows(spark, scratch: str, df, name: str) -> list:
+    out, ck = f"{scratch}/{name}_out", f"{scratch}/{name}_ck"
+    q = (df.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    run_to_end(q)
+    return sorted(tuple(r) for r in spark.read.parquet(out).collect())
+
+
+def test_running_operators_give_the_same_rows_on_tables_and_streams(spark, scratch):
+    from rivulet.operators.running import running_maximum, running_total
+    from rivulet.sources.streams import read_stream
+    rows1 = [(1, "u", 5), (2, "v", None), (3, "u", -2)]
+    rows2 = [(5, None, 4), (4, "u", 2147483647), (6, "v", 1)]
+    src = f"{scratch}/in"
+    _arrive(spark, src, "user_amounts", rows1)
+    _arrive(spark, src, "user_amounts", rows2)
+    stream = read_stream(spark, src, SCHEMAS["user_amounts"])
+    table = spark.read.schema(SCHEMAS["user_amounts"]).parquet(src)
+    for op, name in ((running_total, "total"), (running_maximum, "maximum")):
+        streamed = _stream_rows(spark, scratch, op(stream, key="user", order="seq",
+                                                   value="amount"), name)
+        batch = sorted(tuple(r) for r in op(table, key="user", order="seq",
+                                            value="amount").collect())
+        assert streamed == batch
+    assert sorted(tuple(r) for r in running_total(
+        table, key="user", order="seq", value="amount").collect()) == [
+        (1, "u", 5), (2, "v", 0), (3, "u", 3), (4, "u", 2147483650), (5, None, 4), (6, "v", 1)]
+
+
+def test_text_lines_read_as_a_text_stream(spark, scratch):
+    f = _folders(scratch)
+    os.makedirs(f.source)
+    with open(os.path.join(f.source, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("hello flink\r\nhello java\n\nit's\n")
+    _run(lambda: jobs.start_running_word_count(spark, f, words="whitespace", fmt="text"))
+    got = sorted((r["word"], r["count"]) for r in spark.read.parquet(f.output).collect())
+    assert got == [("", 1), ("flink", 1), ("hello", 1), ("hello", 2), ("it's", 1), ("java", 1)]
+
+
+def test_line_length_and_prefix_filter_run_on_streams(spark, scratch):
+    from rivulet.plans.text import line_lengths, upper_prefix
+    from rivulet.sources.streams import read_stream
+    src = f"{scratch}/in"
+    _arrive(spark, src, "text_lines", [(1, "f", 1, "fine a😀"), (2, "f", 2, " Fx"),
+                                       (3, "f", 3, None), (4, "f", 4, "ßf")])
+    lines = read_stream(spark, src, SCHEMAS["text_lines"])
+    assert _stream_rows(spark, scratch, line_lengths(lines), "len") == [
+        (1, 8), (2, 3), (3, None), (4, 2)]
+    assert _stream_rows(spark, scratch, upper_prefix(lines), "upper") == [(1, "FINE A😀")]
