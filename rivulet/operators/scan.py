@@ -55,7 +55,8 @@ def order_segments(df: DataFrame, order_col: str, segments: int) -> Column:
     return F.floor((F.col(order_col) - F.lit(int(lo))) / F.lit(width)).cast("long")
 
 
-def null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+def null_safe_keys(df: DataFrame, keys: list[str], prefix: str = "_rk"
+                   ) -> tuple[DataFrame, list[str]]:
     """Add non-null stand-ins for ``keys``: for each key, its value with nulls replaced by
     the type's zero value, and whether it was null. Grouping, partitioning and plain
     equi-joins on the stand-ins treat a null key as one group, and, unlike null-safe
@@ -64,9 +65,9 @@ def null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]
     for i, k in enumerate(keys):
         dtype = df.schema[k].dataType
         zero = F.lit("") if dtype.typeName() == "string" else F.lit(0).cast(dtype)
-        df = df.withColumn(f"_k{i}", F.coalesce(F.col(k), zero)).withColumn(
-            f"_n{i}", F.col(k).isNull())
-        cols += [f"_k{i}", f"_n{i}"]
+        df = df.withColumn(f"{prefix}{i}", F.coalesce(F.col(k), zero)).withColumn(
+            f"{prefix}{i}_null", F.col(k).isNull())
+        cols += [f"{prefix}{i}", f"{prefix}{i}_null"]
     return df, cols
 
 

@@ -8,10 +8,8 @@
   spans overlap or touch, directly or through others, form one session per key. A new
   session starts where the time since the previous event of the key exceeds the gap.
 
-``sessionize`` does not sort a key's whole history in one task. It cuts event time into
-contiguous segments, finds session starts inside each (key, segment) with a window, and
-carries the open session across segment boundaries through a small per-(key, segment)
-summary table, like the segmented scan in ``rivulet.operators.scan``.
+Sessions never sort a key's whole history in one task: they are found on the table of
+per-(key, gap-wide time bucket) bounds, see ``_session_starts``.
 """
 
 from __future__ import annotations
@@ -20,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import epoch_ms_to_ts, floor_to_multiple
-from rivulet.operators.scan import null_safe_keys, order_segments
-from rivulet.session import default_segments
+from rivulet.operators.scan import null_safe_keys, running_aggregate
 
 
 def tumbling_aggregate(df: DataFrame, *, keys: list[str], time_ms: str, size_ms: int,
@@ -39,60 +36,105 @@ def tumbling_aggregate(df: DataFrame, *, keys: list[str], time_ms: str, size_ms:
     )
 
 
-_SEG = "_tseg"
+_BUCKET = "_gapb"
+
+
+def _session_starts(buckets: DataFrame, kcols: list[str], gap_ms: int,
+                    segments: int | None) -> DataFrame:
+    """Per (key, gap bucket) with ``_bmin``/``_bmax``: add ``_sstart``, the start time of the
+    session the bucket belongs to.
+
+    Buckets are ``gap_ms`` wide, so two events in one bucket are less than a gap apart and
+    a session can only break between a bucket's latest event and the next non-empty
+    bucket's earliest. If bucket b-1 is empty, b's earliest event is more than a gap after
+    any earlier one. A bucket therefore starts a session exactly when bucket b-1 is absent
+    or ends more than a gap before b begins: an equi-join, not an ordered scan. The start
+    is then carried forward with a running maximum over buckets in order, itself the
+    skew-proof segmented scan.
+    """
+    previous = buckets.select(*kcols, (F.col(_BUCKET) + 1).alias(_BUCKET),
+                              F.col("_bmax").alias("_pmax"))
+    flagged = buckets.join(previous, [*kcols, _BUCKET], "left").withColumn(
+        "_start", F.when(F.col("_pmax").isNull()
+                         | ((F.col("_bmin") - F.col("_pmax")) > F.lit(gap_ms)), F.col("_bmin")))
+    return running_aggregate(flagged.drop("_pmax"), keys=kcols, order=[_BUCKET], value="_start",
+                             how="max", out="_sstart", segments=segments).drop("_start")
+
+
+def _gap_buckets(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int
+                 ) -> tuple[DataFrame, list[str]]:
+    t = F.col(time_ms)
+    timed = df.where(t.isNotNull())
+    keyed, kcols = null_safe_keys(timed, keys, prefix="_sk")
+    return keyed.withColumn(_BUCKET, F.floor(t / F.lit(gap_ms)).cast("long")), kcols
 
 
 def sessionize(df: DataFrame, *, keys: list[str], time_ms: str, gap_ms: int,
                out: str = "session_start_ms", segments: int | None = None) -> DataFrame:
     """Add ``out``: the start time (ms) of the session each row belongs to.
 
-    Rows with a null time are dropped. Sessions are per key (null is one key).
+    Rows with a null time are dropped. Sessions are per key (null is one key). Everything
+    but the final join works on the table of (key, gap bucket) bounds, which is
+    checkpointed to the session's checkpoint folder.
     """
-    segments = segments or default_segments(df.sparkSession)
-    t = F.col(time_ms)
-    timed = df.where(t.isNotNull())
-    keyed, kcols = null_safe_keys(timed, keys)
-    base = keyed.withColumn(_SEG, order_segments(timed, time_ms, segments))
-
-    # Last event time of the previous non-empty segment of the same key.
-    bounds = base.groupBy(*kcols, _SEG).agg(F.max(time_ms).alias("_last"))
-    by_seg = Window.partitionBy(*kcols).orderBy(_SEG)
-    prev_last = bounds.select(*kcols, _SEG, F.lag("_last").over(by_seg).alias("_prev_seg_last"))
-
-    with_prev = base.join(prev_last, [*kcols, _SEG], "left")
-    in_seg = Window.partitionBy(*kcols, _SEG).orderBy(time_ms)
-    prev_t = F.coalesce(F.lag(time_ms).over(in_seg), F.col("_prev_seg_last"))
-    starts = with_prev.withColumn(
-        "_start_cand", F.when(prev_t.isNull() | ((t - prev_t) > F.lit(gap_ms)), t))
-    running_start = F.max("_start_cand").over(
-        in_seg.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = starts.withColumn("_local_start", running_start)
-
-    # Latest session start opened in each earlier segment carries into later ones.
-    seg_starts = local.groupBy(*kcols, _SEG).agg(F.max("_start_cand").alias("_seg_start"))
-    carried = seg_starts.select(
-        *kcols, _SEG,
-        F.max("_seg_start").over(by_seg.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carried"))
-    carried = carried.where(F.col("_carried").isNotNull())
-    joined = local.join(carried, [*kcols, _SEG], "left")
-    result = joined.withColumn(out, F.coalesce("_local_start", "_carried"))
-    return result.drop(_SEG, "_prev_seg_last", "_start_cand", "_local_start", "_carried",
-                       *kcols)
+    base, kcols = _gap_buckets(df, keys, time_ms, gap_ms)
+    buckets = base.groupBy(*kcols, _BUCKET).agg(
+        F.min(time_ms).alias("_bmin"), F.max(time_ms).alias("_bmax")).checkpoint()
+    starts = _session_starts(buckets, kcols, gap_ms, segments).select(*kcols, _BUCKET, "_sstart")
+    tagged = base.join(starts, [*kcols, _BUCKET], "left")
+    return tagged.withColumnRenamed("_sstart", out).drop(_BUCKET, *kcols)
 
 
-def session_aggregate(df: DataFrame, *, keys: list[str], time_ms: str, gap_ms: int,
-                      aggs: list[Column], segments: int | None = None) -> DataFrame:
-    """One row per key and session: keys, session_start, session_end, *aggs.
+# Measures a session aggregate can merge from per-bucket partial results.
+MEASURE_KINDS = ("count", "sum", "avg", "min", "max")
+
 
-    session_start is the earliest event time; session_end the latest plus the gap.
+def session_aggregate(df: DataFrame, *, keys: list[str], time_ms: str, gap_ms: int,
+                      measures: list[tuple[str, str, str | None]],
+                      segments: int | None = None) -> DataFrame:
+    """One row per key and session: keys, session_start, session_end, then one column per
+    measure ``(name, kind, column)``, kind being one of ``MEASURE_KINDS`` ('count' counts
+    rows and takes no column). session_start is the earliest event time; session_end the
+    latest plus the gap. Sums and averages skip nulls; a NaN makes them NaN.
+
+    Rows are only aggregated, never sorted or windowed: per (key, gap bucket) partial
+    results are combined map-side, and sessions are merged from those partials. The
+    bucket table is checkpointed to the session's checkpoint folder, so the rows are read
+    and shuffled once however many steps use the buckets.
     """
-    tagged = sessionize(df, keys=keys, time_ms=time_ms, gap_ms=gap_ms,
-                        out="_sstart", segments=segments)
-    grouped = tagged.groupBy(*keys, "_sstart").agg(F.max(time_ms).alias("_slast"), *aggs)
-    return grouped.select(
+    base, kcols = _gap_buckets(df, keys, time_ms, gap_ms)
+    partial = [F.min(time_ms).alias("_bmin"), F.max(time_ms).alias("_bmax"),
+               *[F.first(k, ignorenulls=True).alias(k) for k in keys]]
+    merged = [F.min("_bmin").alias("_smin"), F.max("_bmax").alias("_smax"),
+              *[F.first(k, ignorenulls=True).alias(k) for k in keys]]
+    finals = []
+    for name, kind, col in measures:
+        if kind == "count":
+            partial.append(F.count(F.lit(1)).alias(f"_p_{name}"))
+            merged.append(F.sum(f"_p_{name}").alias(name))
+        elif kind == "sum":
+            partial.append(F.sum(col).alias(f"_p_{name}"))
+            merged.append(F.sum(f"_p_{name}").alias(name))
+        elif kind == "avg":
+            partial += [F.sum(F.col(col).cast("double")).alias(f"_ps_{name}"),
+                        F.count(col).alias(f"_pc_{name}")]
+            merged += [F.sum(f"_ps_{name}").alias(f"_ms_{name}"),
+                       F.sum(f"_pc_{name}").alias(f"_mc_{name}")]
+            finals.append(name)
+        elif kind in ("min", "max"):
+            fn = F.min if kind == "min" else F.max
+            partial.append(fn(col).alias(f"_p_{name}"))
+            merged.append(fn(f"_p_{name}").alias(name))
+        else:
+            raise ValueError(f"unknown measure kind {kind!r}")
+    buckets = base.groupBy(*kcols, _BUCKET).agg(*partial).checkpoint()
+    starts = _session_starts(buckets, kcols, gap_ms, segments)
+    sessions = starts.groupBy(*kcols, "_sstart").agg(*merged)
+    for name in finals:
+        sessions = sessions.withColumn(
+            name, F.when(F.col(f"_mc_{name}") > 0, F.col(f"_ms_{name}") / F.col(f"_mc_{name}")))
+    return sessions.select(
         *keys,
-        epoch_ms_to_ts("_sstart").alias("session_start"),
-        epoch_ms_to_ts(F.col("_slast") + F.lit(gap_ms)).alias("session_end"),
-        *[c for c in grouped.columns if c not in keys and c not in ("_sstart", "_slast")],
-    )
+        epoch_ms_to_ts("_smin").alias("session_start"),
+        epoch_ms_to_ts(F.col("_smax") + F.lit(gap_ms)).alias("session_end"),
+        *[name for name, _, _ in measures])

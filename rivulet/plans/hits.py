@@ -65,9 +65,9 @@ def tumbling_window_sum(spark: SparkSession, folder: str) -> DataFrame:
 def session_totals(spark: SparkSession, folder: str) -> DataFrame:
     """(user, session_start, session_end, total, events) per 5 s-gap session."""
     return session_aggregate(
-        hits(spark, folder), keys=["user"], time_ms="ts_ms", gap_ms=SESSION_GAP_MS,
-        aggs=[F.sum(F.col("n").cast("long")).alias("total"),
-              F.count(F.lit(1)).alias("events")])
+        hits(spark, folder).withColumn("n", F.col("n").cast("long")), keys=["user"],
+        time_ms="ts_ms", gap_ms=SESSION_GAP_MS,
+        measures=[("total", "sum", "n"), ("events", "count", None)])
 
 
 def _nan_max(a: float, b: float) -> float:

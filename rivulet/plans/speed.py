@@ -119,7 +119,7 @@ def speed_session_average(spark: SparkSession, folder: str) -> DataFrame:
     """(vehicle_id, session_start, session_end, readings, avg_speed) per trip."""
     return session_aggregate(
         events(spark, folder), keys=["vehicle_id"], time_ms="ts_ms", gap_ms=TRIP_GAP_MS,
-        aggs=[F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("avg_speed")])
+        measures=[("readings", "count", None), ("avg_speed", "avg", "speed")])
 
 
 def speed_alert_window_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,7 +146,7 @@ def _sessions(spark, times, segments):
     df = spark.createDataFrame([("v", t, 1) for t in times], "user string, ts_ms long, n int")
     return sorted((r["session_start"], r["session_end"], r["events"]) for r in session_aggregate(
         df, keys=["user"], time_ms="ts_ms", gap_ms=5000,
-        aggs=[F.count(F.lit(1)).alias("events")], segments=segments).collect())
+        measures=[("events", "count", None)], segments=segments).collect())
 
 
 def test_sessions_touching_at_the_gap_merge(spark):
@@ -172,7 +172,7 @@ def test_sessions_of_null_keys_and_null_times(spark):
                                "user string, ts_ms long, n int")
     got = sorted((r["user"] or "", r["total"], r["events"]) for r in session_aggregate(
         df, keys=["user"], time_ms="ts_ms", gap_ms=5000,
-        aggs=[F.sum("n").alias("total"), F.count(F.lit(1)).alias("events")]).collect())
+        measures=[("total", "sum", "n"), ("events", "count", None)]).collect())
     assert got == [("", 1, 2), ("a", 2, 1)]
 
 

@@ -46,7 +46,7 @@ def test_sessions_equal_brute_force(spark, rows, segments):
     df = spark.createDataFrame(data, "key string, ts_ms long, v long")
     got = sorted((r["key"] or "~", r["s"], r["e"], r["n"], r["total"]) for r in session_aggregate(
         df, keys=["key"], time_ms="ts_ms", gap_ms=gap,
-        aggs=[F.count(F.lit(1)).alias("n"), F.sum("v").alias("total")],
+        measures=[("n", "count", None), ("total", "sum", "v")],
         segments=segments).select(
             "key", F.unix_millis("session_start").alias("s"),
             F.unix_millis("session_end").alias("e"), "n", "total").collect())
