@@ -18,7 +18,7 @@ from rivulet.plans.amounts import with_global_running_sum, with_user_running_tot
 from rivulet.plans.speed import window_averages, with_running_max
 from rivulet.plans.text import running_word_counts
 
-WORDS = ["hello flink", "hello java", "hello apache", "hello flink streaming", "hello hello"]
+WORDS = ["hello river", "hello java", "hello apache", "hello river streaming", "hello hello"]
 
 
 def _ts(ms: int) -> dt.datetime:
@@ -33,7 +33,7 @@ def _lines(spark, values):
 def test_word_count_of_the_sample_file(spark):
     got = {r["word"]: r["count"]
            for r in count_by(whitespace_token_column(_lines(spark, WORDS)), "word").collect()}
-    assert got == {"hello": 6, "flink": 2, "java": 1, "apache": 1, "streaming": 1}
+    assert got == {"hello": 6, "river": 2, "java": 1, "apache": 1, "streaming": 1}
 
 
 def test_running_word_counts_rise_one_by_one(spark):
@@ -42,7 +42,7 @@ def test_running_word_counts_rise_one_by_one(spark):
         got = {}
         for r in running_word_counts(tokens, segments=segments).orderBy("line_id", "position").collect():
             got.setdefault(r["word"], []).append(r["count"])
-        assert got == {"hello": [1, 2, 3, 4, 5, 6], "flink": [1, 2], "java": [1],
+        assert got == {"hello": [1, 2, 3, 4, 5, 6], "river": [1, 2], "java": [1],
                        "apache": [1], "streaming": [1]}
 
 

@@ -140,12 +140,12 @@ def test_upserted_word_counts_replace_each_changed_word(spark, scratch):
 
 def test_running_word_occurrences_are_numbered_across_batches(spark, scratch):
     f = _folders(scratch)
-    _arrive(spark, f.source, "text_lines", [(1, "f", 1, "hello flink"), (2, "f", 2, "hello java")])
+    _arrive(spark, f.source, "text_lines", [(1, "f", 1, "hello river"), (2, "f", 2, "hello java")])
     _run(lambda: jobs.start_running_word_count(spark, f, words="whitespace"))
     _arrive(spark, f.source, "text_lines", [(3, "f", 3, "hello hello"), (4, "f", 4, "café x")])
     _run(lambda: jobs.start_running_word_count(spark, f, words="ascii"))
     got = sorted((r["word"], r["count"]) for r in spark.read.parquet(f.output).collect())
-    assert got == [("caf", 1), ("flink", 1), ("hello", 1), ("hello", 2), ("hello", 3),
+    assert got == [("caf", 1), ("river", 1), ("hello", 1), ("hello", 2), ("hello", 3),
                    ("hello", 4), ("java", 1), ("x", 1)]
 
 
@@ -243,10 +243,10 @@ def test_text_lines_read_as_a_text_stream(spark, scratch):
     f = _folders(scratch)
     os.makedirs(f.source)
     with open(os.path.join(f.source, "a.txt"), "w", encoding="utf-8") as fh:
-        fh.write("hello flink\r\nhello java\n\nit's\n")
+        fh.write("hello river\r\nhello java\n\nit's\n")
     _run(lambda: jobs.start_running_word_count(spark, f, words="whitespace", fmt="text"))
     got = sorted((r["word"], r["count"]) for r in spark.read.parquet(f.output).collect())
-    assert got == [("", 1), ("flink", 1), ("hello", 1), ("hello", 2), ("it's", 1), ("java", 1)]
+    assert got == [("", 1), ("river", 1), ("hello", 1), ("hello", 2), ("it's", 1), ("java", 1)]
 
 
 def test_line_length_and_prefix_filter_run_on_streams(spark, scratch):
