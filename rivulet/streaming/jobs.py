@@ -31,7 +31,7 @@ from rivulet.sources.streams import read_stream
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming.closing import close_input
 from rivulet.streaming.processors import (
-    FollowupTimers, MaxWithAlerts, number_occurrences, running_max_fn, running_sum_fn,
+    FollowupTimers, max_with_alerts_fn, number_occurrences, running_max_fn, running_sum_fn,
 )
 from rivulet.streaming.sinks import BATCH_ID, upsert_log, write_batch
 
@@ -229,12 +229,12 @@ def start_speed_monitor(spark: SparkSession, folders: MonitorFolders, *, limit:
     """One speed stream into two outputs: window averages under a 2 s watermark, and alerts
     from a per-vehicle processor that also keeps each vehicle's maximum speed in state.
     The end-of-input row has a null speed, so it raises no alert and changes no maximum."""
-    use_rocksdb_state(spark)
     averages = _file_sink(window_average_stream(_speed(spark, folders.averages)),
                           folders.averages, trigger, "speed_monitor_averages")
-    alerts = _speed(spark, folders.alerts).groupBy("vehicle_id").transformWithStateInPandas(
-        MaxWithAlerts("speed", limit, ["seq", "vehicle_id", "ts_ms", "speed"]),
-        "seq long, vehicle_id string, ts_ms long, speed double", "Append", "None")
+    alerts = _speed(spark, folders.alerts).groupBy("vehicle_id").applyInPandasWithState(
+        max_with_alerts_fn("speed", limit, ["seq", "vehicle_id", "ts_ms", "speed"]),
+        "seq long, vehicle_id string, ts_ms long, speed double", "best double", "append",
+        "NoTimeout")
     return [averages, _file_sink(alerts, folders.alerts, trigger, "speed_monitor_alerts")]
 
 

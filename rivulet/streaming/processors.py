@@ -94,35 +94,11 @@ class RunningMax(StatefulProcessor):
         })
 
 
-class RunningOccurrences(StatefulProcessor):
-    """Occurrence numbers per key: input rows carry (key, ``n``) partial counts; a key
-    seen ``c`` times before that gets ``n`` new rows numbered ``c+1 .. c+n`` in total.
-
-    Emits (key, ``out``) rows, generated in bounded chunks.
-    """
-
-    def __init__(self, key: str, n: str = "n", out: str = "count") -> None:
-        self.key, self.n, self.out = key, n, out
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "seen long")
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        added = sum(int(f[self.n].sum()) for f in rows)
-        if added == 0:
-            return
-        start = self.seen.get()[0] if self.seen.exists() else 0
-        self.seen.update((int(start + added),))
-        word = _key_value(key)
-        for lo in range(start + 1, start + added + 1, OUTPUT_CHUNK_ROWS):
-            hi = min(lo + OUTPUT_CHUNK_ROWS, start + added + 1)
-            counts = np.arange(lo, hi, dtype="int64")
-            yield pd.DataFrame({self.key: [word] * len(counts), self.out: counts})
-
-
 def number_occurrences(key, partials: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """``applyInPandasWithState`` form of ``RunningOccurrences`` for one word: the state
-    is the word's count so far, handed to Python with the word's rows of the batch."""
+    """``applyInPandasWithState`` function numbering a word's occurrences: the input rows
+    carry (word, ``n``) partial counts of the batch; a word seen ``c`` times before gets
+    ``n`` new rows numbered ``c+1 .. c+n`` in total, generated in bounded chunks. The
+    state is the word's count so far."""
     added = sum(int(f["n"].sum()) for f in partials)
     if added == 0:
         return
@@ -167,26 +143,22 @@ def running_max_fn(key_col: str, order: str, value: str, out: str):
     return apply
 
 
-class MaxWithAlerts(StatefulProcessor):
-    """Keeps each key's largest ``value`` (null and NaN skipped) and emits every row whose
-    value is strictly above ``limit`` as an alert, with its columns ``emit``."""
-
-    def __init__(self, value: str, limit: float, emit: list[str]) -> None:
-        self.value, self.limit, self.emit = value, limit, emit
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.best = handle.getValueState("best", "best double")
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        best = self.best.get()[0] if self.best.exists() else np.nan
+def max_with_alerts_fn(value: str, limit: float, emit: list[str]):
+    """``applyInPandasWithState`` function: keeps each key's largest ``value`` (null and NaN
+    skipped) and emits the rows whose value is strictly above ``limit``, with the columns
+    ``emit``. State: the maximum so far."""
+    def apply(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        best = state.get[0] if state.exists else None
+        best = np.nan if best is None else best
         for pdf in rows:
-            values = pd.to_numeric(pdf[self.value]).astype("float64")
-            best = np.fmax(best, values.max(skipna=True)) if len(values) else best
-            over = pdf[values > self.limit]
+            values = pd.to_numeric(pdf[value]).astype("float64")
+            if len(values):
+                best = np.fmax(best, values.max(skipna=True))
+            over = pdf[values > limit]
             if len(over):
-                yield over[self.emit]
-        if not np.isnan(best):
-            self.best.update((float(best),))
+                yield over[emit]
+        state.update((None if np.isnan(best) else float(best),))
+    return apply
 
 
 REGISTERED = "Registered Timer for: "
