@@ -100,12 +100,13 @@ def start_running_word_count(spark: SparkSession, folders: StreamFolders, *,
 
 
 def start_word_count_totals(spark: SparkSession, folders: StreamFolders, *,
-                            fmt: str = "parquet", trigger: dict = DRAIN) -> StreamingQuery:
+                            fmt: str = "parquet", trigger: dict = DRAIN,
+                            snapshot_every: int = 50) -> StreamingQuery:
     """Upsert the changed (word, count) totals of every batch into the result table."""
     counts = whitespace_token_column(_lines(spark, folders, fmt)).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))
     return _batch_sink(counts, folders, trigger, "word_count_totals",
-                       upsert_log(folders.output), mode="update")
+                       upsert_log(folders.output, ["word"], snapshot_every), mode="update")
 
 
 def _amounts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -123,12 +124,12 @@ def start_user_running_total(spark: SparkSession, folders: StreamFolders, *,
 
 
 def start_user_amount_totals(spark: SparkSession, folders: StreamFolders, *,
-                             trigger: dict = DRAIN) -> StreamingQuery:
+                             trigger: dict = DRAIN, snapshot_every: int = 50) -> StreamingQuery:
     """Upsert changed (user, total, row_count) rows after every batch."""
     totals = _amounts(spark, folders).groupBy("user").agg(
         F.sum(F.col("amount").cast("long")).alias("total"), F.count(F.lit(1)).alias("row_count"))
     return _batch_sink(totals, folders, trigger, "user_amount_totals",
-                       upsert_log(folders.output), mode="update")
+                       upsert_log(folders.output, ["user"], snapshot_every), mode="update")
 
 
 def _carry_path(folders: StreamFolders) -> str:

@@ -5,8 +5,10 @@ it directly. The two sinks here are for outputs that ``foreachBatch`` writes its
 write one partition per batch id with dynamic partition overwrite, so a retried batch
 replaces its own earlier attempt instead of adding to it.
 
-* ``upsert_log``: changed rows of a keyed result table, one partition per batch.
-  ``read_upserted`` gives the table: the latest row of every key.
+* ``upsert_log``: changed rows of a keyed result table, one partition per batch, plus a
+  snapshot of the whole table every ``snapshot_every`` batches. ``read_upserted`` gives
+  the table: the newest snapshot merged with the batches after it (partition pruning on
+  the batch id keeps older batches unread), keeping the latest row of every key.
 * ``write_batch``: a batch's output rows under its batch id.
 """
 
@@ -26,22 +28,59 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy(BATCH_ID).parquet(path))
 
 
-def upsert_log(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's changed rows under its id."""
-    def write(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, path, batch_id)
-    return write
+SNAPSHOTS = "_snapshots"
 
 
-def read_upserted(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The keyed table behind an upsert log: for every key, its row from the latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_ID]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_row"))
+def _snapshot_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the complete snapshots under ``path`` (those with a success marker)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOTS}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name[len("upto="):]))
+    return sorted(ids)
+
+
+def _latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in df.columns if c not in keys and c != BATCH_ID]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def read_upserted(spark: SparkSession, path: str, keys: list[str],
+                  upto: int | None = None) -> DataFrame:
+    """The keyed table behind an upsert log: for every key, its row from the latest batch
+    (up to batch ``upto`` when given)."""
+    log = spark.read.parquet(path)
+    if upto is not None:
+        log = log.where(F.col(BATCH_ID) <= upto)
+    snaps = [i for i in _snapshot_ids(spark, path) if upto is None or i <= upto]
+    if snaps:
+        base = spark.read.parquet(f"{path}/{SNAPSHOTS}/upto={snaps[-1]}").withColumn(
+            BATCH_ID, F.lit(snaps[-1]).cast("long"))
+        log = base.unionByName(log.where(F.col(BATCH_ID) > snaps[-1]))
+    return _latest_rows(log, keys)
+
+
+def upsert_log(path: str, keys: list[str], snapshot_every: int = 50
+               ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch's changed rows under its id, and
+    writing a snapshot of the table after every ``snapshot_every``-th batch. A retried
+    batch rewrites its own partition and snapshot."""
+    def write(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, path, batch_id)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            snap = read_upserted(changed.sparkSession, path, keys, upto=batch_id)
+            snap.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/upto={batch_id}")
+    return write
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All rows written by ``write_batch``, without the batch id."""
     return spark.read.parquet(path).drop(BATCH_ID)

@@ -259,3 +259,16 @@ def test_line_length_and_prefix_filter_run_on_streams(spark, scratch):
     assert _stream_rows(spark, scratch, line_lengths(lines), "len") == [
         (1, 8), (2, 3), (3, None), (4, 2)]
     assert _stream_rows(spark, scratch, upper_prefix(lines), "upper") == [(1, "FINE A😀")]
+
+
+def test_upsert_snapshots_give_the_same_table(spark, scratch):
+    f = _folders(scratch)
+    batches = [[(1, "a", 5), (2, None, 1)], [(3, "a", None), (4, "b", 2)],
+               [(5, "b", 3)], [(6, None, None), (7, "c", 1)], [(8, "a", -5)]]
+    for rows in batches:
+        _arrive(spark, f.source, "user_amounts", rows)
+    _run(lambda: jobs.start_user_amount_totals(spark, f, snapshot_every=2))
+    got = sorted((r["user"] or "", r["total"], r["row_count"])
+                 for r in read_upserted(spark, f.output, ["user"]).collect())
+    assert got == [("", 1, 2), ("a", 0, 3), ("b", 5, 2), ("c", 1, 1)]
+    assert os.path.isdir(os.path.join(f.output, "_snapshots", "upto=3"))
