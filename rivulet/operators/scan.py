@@ -45,10 +45,17 @@ def _combine(how: str, prior: Column, local: Column) -> Column:
     return F.least(prior, local)
 
 
-def order_segments(df: DataFrame, order_col: str, segments: int) -> Column:
-    """Column with the segment index of each row: contiguous ranges of ``order_col``."""
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
+def order_segments(df: DataFrame, order_col: str, segments: int,
+                   bounds: tuple[int, int] | None = None) -> Column:
+    """Column with the segment index of each row: contiguous ranges of ``order_col``.
+
+    ``bounds`` may give a known (low, high) range of the column, such as that of the table
+    the rows were derived from; otherwise one aggregate pass finds it.
+    """
+    if bounds is None:
+        row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+        bounds = (row["lo"], row["hi"])
+    lo, hi = bounds
     if lo is None:
         return F.lit(0).cast("long")
     width = max(1, -(-(int(hi) - int(lo) + 1) // max(1, segments)))
@@ -73,11 +80,14 @@ def null_safe_keys(df: DataFrame, keys: list[str], prefix: str = "_rk"
 
 def running_aggregate(df: DataFrame, *, keys: list[str], order: list[str], value: Column | str,
                       how: str = "sum", out: str = "running",
-                      segments: int | None = None) -> DataFrame:
+                      segments: int | None = None,
+                      bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add column ``out``: ``how`` of ``value`` over this key's rows up to this row.
 
     ``order`` lists the ordering columns; the first must be numeric and rise with arrival.
-    Rows are ordered by all of them, which must be unique within a key. Null values are
+    Rows are ordered by all of them, which must be unique within a key. ``bounds`` may
+    give the (low, high) range of the first order column when it is already known. Null
+    values are
     skipped (a running sum or count starts at 0; a running max or min is null until a
     value is seen). Null keys form one group.
     """
@@ -86,7 +96,7 @@ def running_aggregate(df: DataFrame, *, keys: list[str], order: list[str], value
     val = F.col(value) if isinstance(value, str) else value
     agg = _AGGS[how]
     keyed, kcols = null_safe_keys(df, keys)
-    base = keyed.withColumn(_SEG, order_segments(df, order[0], segments))
+    base = keyed.withColumn(_SEG, order_segments(df, order[0], segments, bounds))
     local_w = (Window.partitionBy(*kcols, _SEG).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = base.withColumn(_LOCAL, agg(val).over(local_w))

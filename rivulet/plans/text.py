@@ -121,15 +121,22 @@ def word_count_alnum_table(spark: SparkSession, folder: str) -> DataFrame:
     return persist_result(word_count_alnum(spark, folder), "word_count_alnum")
 
 
-def running_word_counts(tokens: DataFrame, *, segments: int | None = None) -> DataFrame:
+def running_word_counts(tokens: DataFrame, *, segments: int | None = None,
+                        bounds: tuple[int, int] | None = None) -> DataFrame:
     """(line_id, position, word, count): occurrences of the word up to this one."""
     return running_aggregate(tokens, keys=["word"], order=["line_id", "position"],
-                             value=F.lit(1), how="count", out="count", segments=segments)
+                             value=F.lit(1), how="count", out="count", segments=segments,
+                             bounds=bounds)
 
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    tokens = whitespace_tokens(lines(spark, folder), keep=["line_id"], out="word")
-    return running_word_counts(tokens).select("line_id", "position", "word", "count")
+    """Running counts in reading order; segment bounds come from the line ids of the
+    table, which saves tokenizing every line once more to find them."""
+    source = lines(spark, folder)
+    ids = source.agg(F.min("line_id").alias("lo"), F.max("line_id").alias("hi")).first()
+    tokens = whitespace_tokens(source, keep=["line_id"], out="word")
+    return running_word_counts(tokens, bounds=(ids["lo"], ids["hi"])).select(
+        "line_id", "position", "word", "count")
 
 
 def text_file_word_count_job(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:
