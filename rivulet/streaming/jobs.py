@@ -286,6 +286,20 @@ def start_session_totals(spark: SparkSession, folders: StreamFolders, *, gap: st
     return _file_sink(out, folders, trigger, "session_totals")
 
 
+def start_speed_session_average(spark: SparkSession, folders: StreamFolders, *,
+                                gap: str = "5 seconds", delay: str = "2 seconds",
+                                trigger: dict = DRAIN) -> StreamingQuery:
+    """Per-vehicle trips (readings less than ``gap`` apart) with their reading count and
+    average speed, each emitted once when the watermark closes it."""
+    timed = _speed(spark, folders).withColumn("event_time", epoch_ms_to_ts("ts_ms")).withWatermark(
+        "event_time", delay)
+    agg = timed.groupBy("vehicle_id", F.session_window("event_time", gap)).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("avg_speed"))
+    out = agg.select("vehicle_id", F.col("session_window.start").alias("session_start"),
+                     F.col("session_window.end").alias("session_end"), "readings", "avg_speed")
+    return _file_sink(out, folders, trigger, "speed_session_average")
+
+
 def start_topic_uppercase(spark: SparkSession, folders: StreamFolders, *,
                           redelivery_delay: str = "1 hour",
                           trigger: dict = DRAIN) -> StreamingQuery:
