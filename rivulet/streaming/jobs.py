@@ -85,9 +85,27 @@ def _partial_counts(batches):
 def occurrence_counts(words: DataFrame) -> DataFrame:
     """(word, count) rows numbering every occurrence of each word, across batches."""
     partial = words.mapInPandas(_partial_counts, "word string, n long")
-    return partial.groupBy("word").applyInPandasWithState(
-        number_occurrences, "word string, count long", "seen long", "append",
+    ranges = partial.groupBy("word").applyInPandasWithState(
+        number_occurrences, "word string, first long, added long", "seen long", "append",
         "NoTimeout")
+    return number_rows(ranges)
+
+
+# Occurrence numbers are generated in chunks of at most this many per array.
+NUMBER_CHUNK = 4096
+
+
+def number_rows(ranges: DataFrame) -> DataFrame:
+    """(word, count) rows for every number in [first, first + added), generated in the JVM
+    in chunks, so even a very frequent word never builds one huge array."""
+    chunks = ranges.select(
+        "word", "first", "added",
+        F.explode(F.sequence(F.lit(0).cast("long"),
+                             F.floor((F.col("added") - 1) / NUMBER_CHUNK).cast("long")))
+        .alias("_chunk"))
+    lo = F.col("first") + F.col("_chunk") * NUMBER_CHUNK
+    hi = F.least(F.col("first") + F.col("added") - 1, lo + (NUMBER_CHUNK - 1))
+    return chunks.select("word", F.explode(F.sequence(lo, hi)).alias("count"))
 
 
 def start_running_word_count(spark: SparkSession, folders: StreamFolders, *,

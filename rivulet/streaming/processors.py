@@ -23,10 +23,6 @@ from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues,
 )
 
-# Rows emitted per output frame when a processor generates many rows for one key.
-OUTPUT_CHUNK_ROWS = 65_536
-
-
 def _key_value(key: Any) -> Any:
     return key[0] if isinstance(key, tuple) else key
 
@@ -95,20 +91,17 @@ class RunningMax(StatefulProcessor):
 
 
 def number_occurrences(key, partials: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """``applyInPandasWithState`` function numbering a word's occurrences: the input rows
-    carry (word, ``n``) partial counts of the batch; a word seen ``c`` times before gets
-    ``n`` new rows numbered ``c+1 .. c+n`` in total, generated in bounded chunks. The
-    state is the word's count so far."""
+    """``applyInPandasWithState`` function for one word: the input rows carry (word,
+    ``n``) partial counts of the batch. Emits one row (word, first, added): a word seen
+    ``c`` times before this batch gets the occurrence numbers ``first = c+1`` to
+    ``c+added``. The state is the word's count so far."""
     added = sum(int(f["n"].sum()) for f in partials)
     if added == 0:
         return
     start = state.get[0] if state.exists else 0
     state.update((int(start + added),))
-    word = _key_value(key)
-    for lo in range(start + 1, start + added + 1, OUTPUT_CHUNK_ROWS):
-        hi = min(lo + OUTPUT_CHUNK_ROWS, start + added + 1)
-        counts = np.arange(lo, hi, dtype="int64")
-        yield pd.DataFrame({"word": [word] * len(counts), "count": counts})
+    yield pd.DataFrame({"word": [_key_value(key)], "first": [int(start + 1)],
+                        "added": [added]})
 
 
 def running_sum_fn(key_col: str, order: str, value: str, out: str):

@@ -145,8 +145,8 @@ def test_running_word_occurrences_are_numbered_across_batches(spark, scratch):
     _arrive(spark, f.source, "text_lines", [(3, "f", 3, "hello hello"), (4, "f", 4, "café x")])
     _run(lambda: jobs.start_running_word_count(spark, f, words="ascii"))
     got = sorted((r["word"], r["count"]) for r in spark.read.parquet(f.output).collect())
-    assert got == [("caf", 1), ("river", 1), ("hello", 1), ("hello", 2), ("hello", 3),
-                   ("hello", 4), ("java", 1), ("x", 1)]
+    assert got == sorted([("caf", 1), ("river", 1), ("hello", 1), ("hello", 2), ("hello", 3),
+                          ("hello", 4), ("java", 1), ("x", 1)])
 
 
 def test_restart_with_a_file_sink_gives_each_window_once(spark, scratch):
@@ -246,7 +246,8 @@ def test_text_lines_read_as_a_text_stream(spark, scratch):
         fh.write("hello river\r\nhello java\n\nit's\n")
     _run(lambda: jobs.start_running_word_count(spark, f, words="whitespace", fmt="text"))
     got = sorted((r["word"], r["count"]) for r in spark.read.parquet(f.output).collect())
-    assert got == [("", 1), ("river", 1), ("hello", 1), ("hello", 2), ("it's", 1), ("java", 1)]
+    assert got == sorted([("", 1), ("river", 1), ("hello", 1), ("hello", 2), ("it's", 1),
+                          ("java", 1)])
 
 
 def test_line_length_and_prefix_filter_run_on_streams(spark, scratch):
@@ -272,3 +273,14 @@ def test_upsert_snapshots_give_the_same_table(spark, scratch):
                  for r in read_upserted(spark, f.output, ["user"]).collect())
     assert got == [("", 1, 2), ("a", 0, 3), ("b", 5, 2), ("c", 1, 1)]
     assert os.path.isdir(os.path.join(f.output, "_snapshots", "upto=3"))
+
+
+def test_occurrence_numbers_are_generated_in_chunks_without_gaps(spark):
+    from rivulet.streaming.jobs import NUMBER_CHUNK, number_rows
+    ranges = spark.createDataFrame([("w", 1, 3 * NUMBER_CHUNK + 5), ("v", 7, 1)],
+                                   "word string, first long, added long")
+    got = {}
+    for r in number_rows(ranges).collect():
+        got.setdefault(r["word"], []).append(r["count"])
+    assert sorted(got["w"]) == list(range(1, 3 * NUMBER_CHUNK + 6))
+    assert got["v"] == [7]
