@@ -155,13 +155,19 @@ def _carry_path(folders: StreamFolders) -> str:
 
 
 def _previous_carry(spark: SparkSession, path: str, batch_id: int) -> int:
-    try:
-        carried = spark.read.parquet(path)
-    except Exception as exc:  # no batch has committed a carry yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return 0
-        raise
-    row = (carried.where(F.col(BATCH_ID) < batch_id)
+    """The running total after the latest committed batch before ``batch_id``. Batch ids
+    follow each other, so this is normally the carry of ``batch_id - 1``, read directly."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if batch_id == 0 or not fs.exists(root):
+        return 0
+    previous = jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_ID}={batch_id - 1}")
+    if fs.exists(previous):
+        row = spark.read.parquet(previous.toString()).select("total").collect()
+        return int(row[0]["total"])
+    row = (spark.read.parquet(path).where(F.col(BATCH_ID) < batch_id)
            .orderBy(F.col(BATCH_ID).desc()).select("total").limit(1).collect())
     return int(row[0]["total"]) if row else 0
 
