@@ -68,6 +68,16 @@ def test_late_row_is_dropped_once_the_watermark_passed_its_window(spark, scratch
     assert got[("user3", _ts(3000))] == 2
 
 
+def test_a_row_behind_the_watermark_counts_while_its_window_is_open(spark, scratch):
+    f = _folders(scratch)
+    _arrive(spark, f.source, "user_hits", [(1, "a", 7000, 1)])
+    _arrive(spark, f.source, "user_hits", [(2, "a", 7001, 1)])
+    _arrive(spark, f.source, "user_hits", [(3, "b", 3100, 1)])
+    jobs.end_input(spark, f, "user_hits", "ts_ms")
+    _run(lambda: jobs.start_late_window_sum(spark, f))
+    assert _window_sums(spark, f) == [("a", _ts(6000), 2), ("b", _ts(3000), 1)]
+
+
 def test_without_end_of_input_only_closed_windows_are_emitted(spark, scratch):
     f = _folders(scratch)
     _arrive(spark, f.source, "user_hits", HIT_ROWS)
