@@ -51,14 +51,19 @@ def _file_sink(df: DataFrame, folders: StreamFolders, trigger: dict, name: str,
     return (df.writeStream.format("parquet").outputMode(mode)
             .option("path", folders.output)
             .option("checkpointLocation", folders.checkpoint)
-            .queryName(name).trigger(**trigger).start())
+            .queryName(_query_name(name, folders)).trigger(**trigger).start())
+
+
+def _query_name(name: str, folders: StreamFolders) -> str:
+    """Active query names must be unique in a session; one checkpoint serves one query."""
+    return f"{name}@{folders.checkpoint}"
 
 
 def _batch_sink(df: DataFrame, folders: StreamFolders, trigger: dict, name: str, fn,
                 mode: str = "append") -> StreamingQuery:
     return (df.writeStream.outputMode(mode).foreachBatch(fn)
             .option("checkpointLocation", folders.checkpoint)
-            .queryName(name).trigger(**trigger).start())
+            .queryName(_query_name(name, folders)).trigger(**trigger).start())
 
 
 def end_input(spark: SparkSession, folders: StreamFolders, table: str, time_ms: str) -> None:
