@@ -67,3 +67,35 @@ def test_sessions_equal_brute_force(spark, rows, segments):
                 cur[3] = (cur[3] or 0) + v
         want += [(k or "~", s, last + gap, n, tot) for s, last, n, tot in sessions]
     assert got == sorted(want)
+
+
+LINE_CHARS = st.sampled_from(list(" \t\n\x0b\x0c\r\xa0aZ9_'-éß한😀.,"))
+LINES = st.lists(st.one_of(st.none(), st.text(LINE_CHARS, max_size=12)), min_size=1,
+                 max_size=30)
+
+
+def _line_split(line: str) -> list[str]:
+    """Plain-Python statement of the whitespace split rules, for comparison."""
+    import re
+    if line == "":
+        return [""]
+    parts = re.split("[ \t\n\x0b\x0c\r]+", line)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@SLOW
+@given(lines=LINES)
+def test_tokenizers_equal_plain_python_rules(spark, lines):
+    import re
+
+    from rivulet.operators.tokens import whitespace_tokens, word_tokens
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
+    for op, out, rule in ((whitespace_tokens, "token", _line_split),
+                          (word_tokens, "word", lambda s: re.findall("[A-Za-z0-9_]+", s))):
+        got = sorted((r["line_id"], r["position"], r[out])
+                     for r in op(df, keep=["line_id"], out=out).collect())
+        want = sorted((i, p + 1, t) for i, line in enumerate(lines) if line is not None
+                      for p, t in enumerate(rule(line)))
+        assert got == want
