@@ -77,6 +77,10 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
             if mode != "last":
                 yield pa.RecordBatch.from_arrays(
                     list(rb.columns) + [pa.array(running, type=arrow_out)], names=names)
+            elif done[out]:
+                # Finished groups leave at once, so memory stays within one input batch.
+                yield finished(done)
+                done = {n: [] for n in names}
         if mode == "last":
             if isinstance(current, tuple):
                 for c, x in zip(group, current):
@@ -84,8 +88,12 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
                 done[out].append(acc if seen else None)
                 if last:
                     done["_last"].append(top)
-            arrays = [pa.array(done[n], type=to_arrow_type(schema[n].dataType)) for n in names]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            if done[out]:
+                yield finished(done)
+
+    def finished(done: dict[str, list]) -> pa.RecordBatch:
+        arrays = [pa.array(done[n], type=to_arrow_type(schema[n].dataType)) for n in names]
+        return pa.RecordBatch.from_arrays(arrays, names=names)
 
     # Without group columns only bounded inputs come here (one row per order segment).
     spread = df.repartition(*group) if group else df.repartition(1)
