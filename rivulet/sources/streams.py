@@ -29,3 +29,24 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType | None = No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
+
+
+def read_topic_records(spark: SparkSession, folder: str | None = None, *,
+                       kafka_options: dict[str, str] | None = None,
+                       max_files_per_trigger: int | None = 1) -> DataFrame:
+    """A stream of topic records (topic, partition, offset, ts, key, value).
+
+    With ``kafka_options`` (for example ``kafka.bootstrap.servers`` and ``subscribe``) the
+    records come from Spark's Kafka source, whose ``timestamp`` column becomes ``ts``; this
+    needs the Kafka connector on the classpath. Otherwise they come from parquet files with
+    the same columns arriving in ``folder``.
+    """
+    from pyspark.sql import functions as F
+
+    from rivulet.sources.tables import TOPIC_RECORDS
+
+    if kafka_options:
+        raw = spark.readStream.format("kafka").options(**kafka_options).load()
+        return raw.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
+                          "key", "value")
+    return read_stream(spark, folder, TOPIC_RECORDS, max_files_per_trigger=max_files_per_trigger)

@@ -27,7 +27,7 @@ from rivulet.operators.alerts import over_limit
 from rivulet.operators.tokens import whitespace_token_column, word_column
 from rivulet.plans.amounts import total_message, with_global_running_sum
 from rivulet.session import use_rocksdb_state
-from rivulet.sources.streams import read_stream
+from rivulet.sources.streams import read_stream, read_topic_records
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming.closing import close_input
 from rivulet.streaming.processors import (
@@ -330,11 +330,12 @@ def start_speed_session_average(spark: SparkSession, folders: StreamFolders, *,
 
 
 def start_topic_uppercase(spark: SparkSession, folders: StreamFolders, *,
-                          redelivery_delay: str = "1 hour",
+                          redelivery_delay: str = "1 hour", kafka_options: dict | None = None,
                           trigger: dict = DRAIN) -> StreamingQuery:
     """One upper-cased row per distinct record. Copies are recognised by their name and
-    producer time for ``redelivery_delay`` of event time, which bounds the dedup state."""
-    records = read_stream(spark, folders.source, SCHEMAS["topic_records"])
+    producer time for ``redelivery_delay`` of event time, which bounds the dedup state.
+    Records come from ``folders.source``, or from Kafka when ``kafka_options`` is given."""
+    records = read_topic_records(spark, folders.source, kafka_options=kafka_options)
     distinct = records.withWatermark("ts", redelivery_delay).dropDuplicates(
         ["topic", "partition", "offset", "ts"])
     out = distinct.select("topic", "partition", "offset",
