@@ -115,18 +115,24 @@ def number_rows(ranges: DataFrame) -> DataFrame:
 
 def start_running_word_count(spark: SparkSession, folders: StreamFolders, *,
                              words: str = "ascii", fmt: str = "parquet",
+                             lines: DataFrame | None = None,
                              trigger: dict = DRAIN) -> StreamingQuery:
-    """Every word occurrence with its running count (``words``: 'ascii' or 'whitespace')."""
-    lines = _lines(spark, folders, fmt)
+    """Every word occurrence with its running count (``words``: 'ascii' or 'whitespace').
+
+    ``lines`` may give any streaming frame with a ``value`` column instead of the watched
+    folder, such as Spark's socket source for a live line feed."""
+    lines = _lines(spark, folders, fmt) if lines is None else lines.select("value")
     tokens = word_column(lines) if words == "ascii" else whitespace_token_column(lines)
     return _file_sink(occurrence_counts(tokens), folders, trigger, "running_word_count")
 
 
 def start_word_count_totals(spark: SparkSession, folders: StreamFolders, *,
-                            fmt: str = "parquet", trigger: dict = DRAIN,
-                            snapshot_every: int = 50) -> StreamingQuery:
-    """Upsert the changed (word, count) totals of every batch into the result table."""
-    counts = whitespace_token_column(_lines(spark, folders, fmt)).groupBy("word").agg(
+                            fmt: str = "parquet", lines: DataFrame | None = None,
+                            trigger: dict = DRAIN, snapshot_every: int = 50) -> StreamingQuery:
+    """Upsert the changed (word, count) totals of every batch into the result table.
+    ``lines`` may replace the watched folder, as in ``start_running_word_count``."""
+    source = _lines(spark, folders, fmt) if lines is None else lines.select("value")
+    counts = whitespace_token_column(source).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))
     return _batch_sink(counts, folders, trigger, "word_count_totals",
                        upsert_log(folders.output, ["word"], snapshot_every), mode="update")

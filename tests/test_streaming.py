@@ -294,3 +294,14 @@ def test_occurrence_numbers_are_generated_in_chunks_without_gaps(spark):
         got.setdefault(r["word"], []).append(r["count"])
     assert sorted(got["w"]) == list(range(1, 3 * NUMBER_CHUNK + 6))
     assert got["v"] == [7]
+
+
+def test_word_counts_accept_any_stream_of_lines(spark, scratch):
+    from rivulet.sources.streams import read_stream
+    src = f"{scratch}/feed"
+    _arrive(spark, src, "text_lines", [(1, "f", 1, "to be or"), (2, "f", 2, "not to be")])
+    feed = read_stream(spark, src, SCHEMAS["text_lines"]).select("line_id", "value")
+    f = _folders(scratch)
+    _run(lambda: jobs.start_running_word_count(spark, f, lines=feed))
+    got = sorted((r["word"], r["count"]) for r in spark.read.parquet(f.output).collect())
+    assert got == [("be", 1), ("be", 2), ("not", 1), ("or", 1), ("to", 1), ("to", 2)]
