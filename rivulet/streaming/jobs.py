@@ -24,14 +24,15 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.functions.text import decode_utf8, upper_text
 from rivulet.functions.time import epoch_ms_to_ts
 from rivulet.operators.alerts import over_limit
-from rivulet.operators.tokens import whitespace_token_column, word_column
+from rivulet.operators.tokens import whitespace_token_column, whitespace_tokens, word_column
 from rivulet.plans.amounts import total_message, with_global_running_sum
 from rivulet.session import use_rocksdb_state
 from rivulet.sources.streams import read_stream, read_topic_records
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming.closing import close_input
 from rivulet.streaming.processors import (
-    FollowupTimers, max_with_alerts_fn, number_occurrences, running_max_fn, running_sum_fn,
+    FollowupTimers, max_with_alerts_fn, number_in_order_fn, number_occurrences, running_max_fn,
+    running_sum_fn,
 )
 from rivulet.streaming.sinks import BATCH_ID, upsert_log, write_batch
 
@@ -126,6 +127,23 @@ def start_running_word_count(spark: SparkSession, folders: StreamFolders, *,
     return _file_sink(occurrence_counts(tokens), folders, trigger, "running_word_count")
 
 
+def start_running_word_positions(spark: SparkSession, folders: StreamFolders, *,
+                                lines: DataFrame | None = None,
+                                trigger: dict = DRAIN) -> StreamingQuery:
+    """(line_id, position, word, count) for every whitespace token of lines arriving with
+    a ``line_id``: the count numbers the word's occurrences in reading order (line_id,
+    then position), carried across batches in per-word state. Batches must arrive in
+    line_id order."""
+    source = (read_stream(spark, folders.source, SCHEMAS["text_lines"])
+              if lines is None else lines)
+    tokens = whitespace_tokens(source.select("line_id", "value"), keep=["line_id"], out="word")
+    numbered = tokens.groupBy("word").applyInPandasWithState(
+        number_in_order_fn("word", ["line_id", "position"], "count"),
+        "line_id long, position int, word string, count long", "seen long", "append",
+        "NoTimeout")
+    return _file_sink(numbered, folders, trigger, "running_word_positions")
+
+
 def start_word_count_totals(spark: SparkSession, folders: StreamFolders, *,
                             fmt: str = "parquet", lines: DataFrame | None = None,
                             trigger: dict = DRAIN, snapshot_every: int = 50) -> StreamingQuery:

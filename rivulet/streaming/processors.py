@@ -104,6 +104,22 @@ def number_occurrences(key, partials: Iterator[pd.DataFrame], state) -> Iterator
                         "added": [added]})
 
 
+def number_in_order_fn(key_col: str, order: list[str], out: str):
+    """``applyInPandasWithState`` function numbering a key's rows in ``order``: a key seen
+    ``c`` times before gets ``c+1, c+2, ...`` on this batch's rows. Emits the input columns
+    plus ``out``. State: the count so far."""
+    def apply(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
+        start = state.get[0] if state.exists else 0
+        pdf[out] = np.arange(start + 1, start + len(pdf) + 1, dtype="int64")
+        state.update((int(start + len(pdf)),))
+        yield pdf
+    return apply
+
+
 def running_sum_fn(key_col: str, order: str, value: str, out: str):
     """``applyInPandasWithState`` function: the running 64-bit sum of ``value`` per key in
     ``order`` (nulls add nothing); emits (order, key, ``out``) per row. State: the total."""

@@ -305,3 +305,23 @@ def test_word_counts_accept_any_stream_of_lines(spark, scratch):
     _run(lambda: jobs.start_running_word_count(spark, f, lines=feed))
     got = sorted((r["word"], r["count"]) for r in spark.read.parquet(f.output).collect())
     assert got == [("be", 1), ("be", 2), ("not", 1), ("or", 1), ("to", 1), ("to", 2)]
+
+
+def test_running_word_positions_on_a_stream_equal_the_table_form(spark, scratch):
+    from rivulet.operators.tokens import whitespace_tokens
+    from rivulet.plans.text import running_word_counts
+    f = _folders(scratch)
+    first = [(1, "f", 1, "a b a"), (2, "f", 2, " a"), (3, "f", 3, "")]
+    second = [(4, "f", 4, "b  a\tb"), (5, "f", 5, None), (6, "f", 6, "   ")]
+    _arrive(spark, f.source, "text_lines", first)
+    _run(lambda: jobs.start_running_word_positions(spark, f))
+    _arrive(spark, f.source, "text_lines", second)
+    _run(lambda: jobs.start_running_word_positions(spark, f))
+    got = sorted(tuple(r) for r in spark.read.parquet(f.output).select(
+        "line_id", "position", "word", "count").collect())
+    table = spark.createDataFrame(first + second, SCHEMAS["text_lines"])
+    tokens = whitespace_tokens(table, keep=["line_id"], out="word")
+    want = sorted(tuple(r) for r in running_word_counts(tokens).select(
+        "line_id", "position", "word", "count").collect())
+    assert got == want
+    assert ("a", 4) in {(w, c) for _, _, w, c in got}
