@@ -64,6 +64,7 @@ def test_upper_uses_full_case_mapping(spark):
 
 
 def test_decode_replaces_each_maximal_invalid_subpart(spark):
+    # Made-up payloads with deliberately invalid UTF-8 bytes, for this test only.
     payloads = [b"ab\xff\xc3(c\xe2\x82", b"\xed\xa0\x80x\xf0\x9f\x98", b"\xe2\x82\xac", b"", None]
     df = spark.createDataFrame([(bytearray(p) if p is not None else None,) for p in payloads],
                                "b binary")

@@ -189,6 +189,7 @@ def test_speed_monitor_feeds_averages_and_alerts(spark, scratch):
 def test_topic_copies_give_one_row_per_record(spark, scratch):
     f = _folders(scratch)
     t = dt.datetime(2026, 3, 2)
+    # A made-up record whose payload ends in a deliberately invalid byte.
     rec = ("lines.raw", 0, 7, t, None, bytearray(b"stra\xc3\x9fe \xff"))
     _arrive(spark, f.source, "topic_records", [rec, ("alerts.raw", 1, 1, t, None, None)])
     _arrive(spark, f.source, "topic_records", [rec])
