@@ -73,6 +73,7 @@ def with_global_running_sum(df: DataFrame, *, segments: int | None = None) -> Da
 
 
 def global_running_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """(seq, amount, running_sum) over all amounts in arrival order."""
     return with_global_running_sum(amounts(spark, folder))
 
 
@@ -85,13 +86,18 @@ def with_user_running_total(df: DataFrame, *, segments: int | None = None) -> Da
 
 
 def user_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """(seq, user, total, message) with each user's running total in arrival order."""
     return with_user_running_total(amounts(spark, folder))
 
 
+def amount_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """(user, total, row_count) per distinct user."""
+    return total_by(amounts(spark, folder), ["user"], "amount")
+
+
 def user_amount_totals(spark: SparkSession, folder: str) -> DataFrame:
     """(user, total, row_count) per distinct user, written to a result table."""
-    totals = total_by(amounts(spark, folder), ["user"], "amount")
-    return persist_result(totals, "user_amount_totals")
+    return persist_result(amount_totals(spark, folder), "user_amount_totals")
 
 
 def user_running_reduce(spark: SparkSession, folder: str,

@@ -94,6 +94,7 @@ def alerts(df: DataFrame, limit: float = SPEED_LIMIT) -> DataFrame:
 
 
 def speed_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """(seq, vehicle_id, ts_ms, speed) of readings strictly above 100 km/h."""
     return alerts(events(spark, folder))
 
 
@@ -106,6 +107,7 @@ def with_running_max(df: DataFrame, *, segments: int | None = None) -> DataFrame
 
 
 def speed_running_max(spark: SparkSession, folder: str) -> DataFrame:
+    """(seq, vehicle_id, max_speed) with each vehicle's running maximum speed."""
     return with_running_max(events(spark, folder))
 
 

@@ -89,6 +89,7 @@ WHERE starts_with(u, 'F')
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text_lines table with its fixed schema."""
     return read_table(spark, folder, "text_lines")
 
 
@@ -118,6 +119,7 @@ def word_count_alnum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_alnum_table(spark: SparkSession, folder: str) -> DataFrame:
+    """word_count_alnum written to a result table under the shared folder."""
     return persist_result(word_count_alnum(spark, folder), "word_count_alnum")
 
 
@@ -130,8 +132,10 @@ def running_word_counts(tokens: DataFrame, *, segments: int | None = None,
 
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Running counts in reading order; segment bounds come from the line ids of the
-    table, which saves tokenizing every line once more to find them."""
+    """(line_id, position, word, count): every token with its running count.
+
+    Segment bounds come from the table's line ids, which saves tokenizing every line once
+    more to find them."""
     source = lines(spark, folder)
     ids = source.agg(F.min("line_id").alias("lo"), F.max("line_id").alias("hi")).first()
     tokens = whitespace_tokens(source, keep=["line_id"], out="word")
@@ -149,6 +153,7 @@ def text_file_word_count_job(spark: SparkSession, folder: str, work_dir: str) ->
 
 
 def text_file_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """text_file_word_count_job in a fresh folder under the shared folder."""
     return text_file_word_count_job(spark, folder, new_work_dir(spark, "text_file_word_count"))
 
 
@@ -158,6 +163,7 @@ def line_lengths(df: DataFrame) -> DataFrame:
 
 
 def text_length(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_id, length) with the UTF-16 length of every line."""
     return line_lengths(lines(spark, folder))
 
 
@@ -168,6 +174,11 @@ def upper_prefix(df: DataFrame, prefix: str = "F") -> DataFrame:
     return upper.where(F.col("value").startswith(prefix))
 
 
+def upper_prefix_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_id, value): upper-cased lines that start with 'F'."""
+    return upper_prefix(lines(spark, folder))
+
+
 def upper_prefix_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The kept upper-cased lines, written out and read back."""
-    return persist_result(upper_prefix(lines(spark, folder)), "upper_prefix_filter")
+    return persist_result(upper_prefix_lines(spark, folder), "upper_prefix_filter")
