@@ -26,6 +26,7 @@ from rivulet.functions.time import epoch_ms_to_ts
 from rivulet.operators.alerts import over_limit
 from rivulet.operators.tokens import whitespace_token_column, whitespace_tokens, word_column
 from rivulet.plans.amounts import total_message, with_global_running_sum
+from rivulet.plans.text import line_lengths, upper_prefix
 from rivulet.session import use_rocksdb_state
 from rivulet.sources.streams import read_stream, read_topic_records
 from rivulet.sources.tables import SCHEMAS
@@ -156,6 +157,20 @@ def start_word_count_totals(spark: SparkSession, folders: StreamFolders, *,
                        upsert_log(folders.output, ["word"], snapshot_every), mode="update")
 
 
+def start_text_length(spark: SparkSession, folders: StreamFolders, *,
+                      trigger: dict = DRAIN) -> StreamingQuery:
+    """(line_id, length): UTF-16 length of every arriving line, written once per line."""
+    lines = read_stream(spark, folders.source, SCHEMAS["text_lines"])
+    return _file_sink(line_lengths(lines), folders, trigger, "text_length")
+
+
+def start_upper_prefix_filter(spark: SparkSession, folders: StreamFolders, *,
+                              prefix: str = "F", trigger: dict = DRAIN) -> StreamingQuery:
+    """(line_id, value): arriving lines upper-cased, kept when they start with ``prefix``."""
+    lines = read_stream(spark, folders.source, SCHEMAS["text_lines"])
+    return _file_sink(upper_prefix(lines, prefix), folders, trigger, "upper_prefix_filter")
+
+
 def _amounts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return read_stream(spark, folders.source, SCHEMAS["user_amounts"])
 
