@@ -42,10 +42,12 @@ DRAIN = {"availableNow": True}
 
 @dataclass(frozen=True)
 class StreamFolders:
-    """Where a job reads, writes and checkpoints."""
+    """Where a job reads, writes and checkpoints, and how many arriving files one
+    micro-batch takes in (which bounds a key's rows per batch in state functions)."""
     source: str
     output: str
     checkpoint: str
+    files_per_batch: int = 1
 
 
 def _file_sink(df: DataFrame, folders: StreamFolders, trigger: dict, name: str,
@@ -76,8 +78,10 @@ def end_input(spark: SparkSession, folders: StreamFolders, table: str, time_ms:
 
 def _lines(spark: SparkSession, folders: StreamFolders, fmt: str) -> DataFrame:
     if fmt == "text":
-        return read_stream(spark, folders.source, fmt="text")
-    return read_stream(spark, folders.source, SCHEMAS["text_lines"]).select("value")
+        return read_stream(spark, folders.source, fmt="text",
+                           max_files_per_trigger=folders.files_per_batch)
+    return read_stream(spark, folders.source, SCHEMAS["text_lines"],
+                       max_files_per_trigger=folders.files_per_batch).select("value")
 
 
 def _partial_counts(batches):
@@ -135,7 +139,8 @@ def start_running_word_positions(spark: SparkSession, folders: StreamFolders, *,
     a ``line_id``: the count numbers the word's occurrences in reading order (line_id,
     then position), carried across batches in per-word state. Batches must arrive in
     line_id order."""
-    source = (read_stream(spark, folders.source, SCHEMAS["text_lines"])
+    source = (read_stream(spark, folders.source, SCHEMAS["text_lines"],
+                          max_files_per_trigger=folders.files_per_batch)
               if lines is None else lines)
     tokens = whitespace_tokens(source.select("line_id", "value"), keep=["line_id"], out="word")
     numbered = tokens.groupBy("word").applyInPandasWithState(
@@ -160,19 +165,22 @@ def start_word_count_totals(spark: SparkSession, folders: StreamFolders, *,
 def start_text_length(spark: SparkSession, folders: StreamFolders, *,
                       trigger: dict = DRAIN) -> StreamingQuery:
     """(line_id, length): UTF-16 length of every arriving line, written once per line."""
-    lines = read_stream(spark, folders.source, SCHEMAS["text_lines"])
+    lines = read_stream(spark, folders.source, SCHEMAS["text_lines"],
+                        max_files_per_trigger=folders.files_per_batch)
     return _file_sink(line_lengths(lines), folders, trigger, "text_length")
 
 
 def start_upper_prefix_filter(spark: SparkSession, folders: StreamFolders, *,
                               prefix: str = "F", trigger: dict = DRAIN) -> StreamingQuery:
     """(line_id, value): arriving lines upper-cased, kept when they start with ``prefix``."""
-    lines = read_stream(spark, folders.source, SCHEMAS["text_lines"])
+    lines = read_stream(spark, folders.source, SCHEMAS["text_lines"],
+                        max_files_per_trigger=folders.files_per_batch)
     return _file_sink(upper_prefix(lines, prefix), folders, trigger, "upper_prefix_filter")
 
 
 def _amounts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return read_stream(spark, folders.source, SCHEMAS["user_amounts"])
+    return read_stream(spark, folders.source, SCHEMAS["user_amounts"],
+                       max_files_per_trigger=folders.files_per_batch)
 
 
 def start_user_running_total(spark: SparkSession, folders: StreamFolders, *,
@@ -240,7 +248,8 @@ def start_global_running_sum(spark: SparkSession, folders: StreamFolders, *,
 
 
 def _speed(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return read_stream(spark, folders.source, SCHEMAS["speed_events"])
+    return read_stream(spark, folders.source, SCHEMAS["speed_events"],
+                       max_files_per_trigger=folders.files_per_batch)
 
 
 def window_average_stream(events: DataFrame, *, window: str = "10 seconds",
@@ -283,14 +292,17 @@ class MonitorFolders:
     """The speed monitor's two outputs, each with its own checkpoint."""
     source: str
     root: str
+    files_per_batch: int = 1
 
     @property
     def averages(self) -> StreamFolders:
-        return StreamFolders(self.source, f"{self.root}/averages", f"{self.root}/_ck_averages")
+        return StreamFolders(self.source, f"{self.root}/averages", f"{self.root}/_ck_averages",
+                             self.files_per_batch)
 
     @property
     def alerts(self) -> StreamFolders:
-        return StreamFolders(self.source, f"{self.root}/alerts", f"{self.root}/_ck_alerts")
+        return StreamFolders(self.source, f"{self.root}/alerts", f"{self.root}/_ck_alerts",
+                             self.files_per_batch)
 
 
 def start_speed_monitor(spark: SparkSession, folders: MonitorFolders, *, limit: float = 100.0,
@@ -325,7 +337,8 @@ def read_speed_monitor(spark: SparkSession, folders: MonitorFolders) -> DataFram
 
 
 def _hits(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return read_stream(spark, folders.source, SCHEMAS["user_hits"])
+    return read_stream(spark, folders.source, SCHEMAS["user_hits"],
+                       max_files_per_trigger=folders.files_per_batch)
 
 
 def start_late_window_sum(spark: SparkSession, folders: StreamFolders, *,
@@ -374,7 +387,8 @@ def start_topic_uppercase(spark: SparkSession, folders: StreamFolders, *,
     """One upper-cased row per distinct record. Copies are recognised by their name and
     producer time for ``redelivery_delay`` of event time, which bounds the dedup state.
     Records come from ``folders.source``, or from Kafka when ``kafka_options`` is given."""
-    records = read_topic_records(spark, folders.source, kafka_options=kafka_options)
+    records = read_topic_records(spark, folders.source, kafka_options=kafka_options,
+                                 max_files_per_trigger=folders.files_per_batch)
     distinct = records.withWatermark("ts", redelivery_delay).dropDuplicates(
         ["topic", "partition", "offset", "ts"])
     out = distinct.select("topic", "partition", "offset",
@@ -387,7 +401,8 @@ def start_followup_timers(spark: SparkSession, folders: StreamFolders, *, delay_
     """Registrations per arriving key and processing-time follow-ups ``delay_ms`` later.
     Timers fire at micro-batch boundaries, so this job needs a running trigger."""
     use_rocksdb_state(spark)
-    arrivals = read_stream(spark, folders.source, SCHEMAS["key_arrivals"])
+    arrivals = read_stream(spark, folders.source, SCHEMAS["key_arrivals"],
+                           max_files_per_trigger=folders.files_per_batch)
     events = arrivals.groupBy("key").transformWithStateInPandas(
         FollowupTimers("key", delay_ms),
         "kind string, key string, event_ts_ms long, message string", "Append", "ProcessingTime")
@@ -402,7 +417,8 @@ def start_keyed_process(spark: SparkSession, folders: StreamFolders, table: str,
     ``key``; its output rows (``output_schema``) go to the output folder. ``prepare``
     may derive columns from the rows first (for example epoch ms from a timestamp)."""
     use_rocksdb_state(spark)
-    rows = read_stream(spark, folders.source, SCHEMAS[table])
+    rows = read_stream(spark, folders.source, SCHEMAS[table],
+                       max_files_per_trigger=folders.files_per_batch)
     if prepare is not None:
         rows = prepare(rows)
     out = rows.groupBy(key).transformWithStateInPandas(processor, output_schema, "Append",
@@ -417,5 +433,3 @@ def run_to_end(query: StreamingQuery, timeout_s: float = 600.0) -> None:
         raise TimeoutError(f"stream {query.name} did not finish within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
-
-
