@@ -99,3 +99,50 @@ def test_tokenizers_equal_plain_python_rules(spark, lines):
         want = sorted((i, p + 1, t) for i, line in enumerate(lines) if line is not None
                       for p, t in enumerate(rule(line)))
         assert got == want
+
+
+@SLOW
+@given(rows=st.lists(st.tuples(st.sampled_from(["k", "j", None]), st.integers(-7000, 7000),
+                               st.one_of(st.none(), st.text("abc", min_size=1, max_size=2))),
+                     min_size=1, max_size=30, unique_by=lambda r: (r[0], r[1])),
+       piece_ms=st.sampled_from([1, 7, 500, 3000]))
+def test_window_reduce_equals_brute_force(spark, rows, piece_ms):
+    from pyspark.sql.types import StringType
+
+    from rivulet.operators.reduce import tumbling_windows, window_reduce
+    df = spark.createDataFrame(rows, "key string, ts_ms long, v string")
+    got = {(r["key"], r["window_start_ms"]): (r["reduced"], r["last_ms"]) for r in window_reduce(
+        tumbling_windows(df, time_ms="ts_ms", size_ms=3000), keys=["key"], time_ms="ts_ms",
+        value="v", fn=lambda a, b: a + "|" + b, value_type=StringType(),
+        piece_ms=piece_ms).collect()}
+    want: dict = {}
+    for k, t, v in sorted(rows, key=lambda r: r[1]):
+        start = t - (t % 3000)
+        folded, last = want.get((k, start), (None, None))
+        if v is not None:
+            folded = v if folded is None else folded + "|" + v
+        want[(k, start)] = (folded, t if last is None else max(last, t))
+    assert got == want
+
+
+@SLOW
+@given(rows=st.lists(st.tuples(st.sampled_from(["k", "j", None]),
+                               st.one_of(st.none(), st.text("xyz", min_size=1, max_size=2))),
+                     min_size=1, max_size=30),
+       segments=st.integers(1, 6))
+def test_running_reduce_keeps_arrival_order(spark, rows, segments):
+    from pyspark.sql.types import StringType
+
+    from rivulet.operators.reduce import running_reduce
+    data = [(i * 5 + 3, k, v) for i, (k, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, key string, v string")
+    got = {r["seq"]: r["reduced"] for r in running_reduce(
+        df, keys=["key"], order="seq", value="v", fn=lambda a, b: a + "|" + b,
+        value_type=StringType(), segments=segments).collect()}
+    acc: dict = {}
+    want = {}
+    for seq, k, v in data:
+        if v is not None:
+            acc[k] = v if acc.get(k) is None else acc[k] + "|" + v
+        want[seq] = acc.get(k)
+    assert got == want
