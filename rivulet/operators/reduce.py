@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from rivulet.operators.scan import order_segments
+from rivulet.operators.scan import null_safe_keys, order_segments
 from rivulet.operators.windows import sessionize
 from rivulet.session import default_segments
 
@@ -112,20 +112,17 @@ def running_reduce(df: DataFrame, *, keys: list[str], order: str, value: str,
     fold in parallel; the folds of earlier segments are combined in afterwards.
     """
     segments = segments or default_segments(df.sparkSession)
-    base = df.withColumn("_seg", order_segments(df, order, segments))
-    local = _fold_sorted(base, [*keys, "_seg"], [order], value, fn, value_type,
+    keyed, kcols = null_safe_keys(df, keys, prefix="_fk")
+    base = keyed.withColumn("_seg", order_segments(df, order, segments))
+    local = _fold_sorted(base, [*kcols, "_seg"], [order], value, fn, value_type,
                          "_local", "inclusive")
-    totals = local.groupBy(*keys, "_seg").agg(F.max_by("_local", order).alias("_total"))
-    priors = _fold_sorted(totals, keys, ["_seg"], "_total", fn, value_type, "_prior",
+    totals = local.groupBy(*kcols, "_seg").agg(F.max_by("_local", order).alias("_total"))
+    priors = _fold_sorted(totals, kcols, ["_seg"], "_total", fn, value_type, "_prior",
                           "exclusive")
-    priors = priors.where(F.col("_prior").isNotNull()).select(
-        *[F.col(k).alias(f"_p_{k}") for k in keys], F.col("_seg").alias("_p_seg"), "_prior")
+    priors = priors.where(F.col("_prior").isNotNull()).select(*kcols, "_seg", "_prior")
     if not keys:
         priors = F.broadcast(priors)
-    cond = local["_seg"] == priors["_p_seg"]
-    for k in keys:
-        cond = cond & local[k].eqNullSafe(priors[f"_p_{k}"])
-    joined = local.join(priors, cond, "left").drop("_p_seg", *[f"_p_{k}" for k in keys])
+    joined = local.join(priors, [*kcols, "_seg"], "left").drop(*kcols)
 
     arrow_out = to_arrow_type(value_type)
     names = [c for c in joined.columns if c not in ("_local", "_prior", "_seg")] + [out]
