@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, LongType, StructField, StructType
 
 from rivulet.operators.scan import null_safe_keys, order_segments
 from rivulet.operators.windows import sessionize
@@ -32,7 +32,9 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
                  last: str | None = None) -> DataFrame:
     """Fold ``value`` per ``group`` in ``order``.
 
-    mode 'inclusive': every row plus ``out``, the fold up to and including the row.
+    mode 'inclusive': every row plus ``out``, the fold up to and including the row, and
+    ``_is_last``, true on the last row of each group (groups never span partitions, so
+    that row's ``out`` is the group's whole fold).
     mode 'exclusive': every row plus ``out``, the fold of the rows before it.
     mode 'last': one row per group: group columns, ``out`` (the whole fold) and, when
     ``last`` is given, ``_last`` with the largest ``last`` value of the group.
@@ -43,6 +45,9 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
         if last:
             fields.append(StructField("_last", LongType(), True))
         schema = StructType(fields)
+    elif mode == "inclusive":
+        schema = StructType(list(df.schema.fields) + [StructField(out, value_type, True),
+                                                      StructField("_is_last", BooleanType(), False)])
     else:
         schema = StructType(list(df.schema.fields) + [StructField(out, value_type, True)])
     names = schema.fieldNames()
@@ -50,13 +55,15 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, acc, seen, top = None, None, False, None
         done: dict[str, list] = {n: [] for n in names}
+        pending = None  # inclusive mode: the previous batch, held until its last flag is known
         for rb in batches:
             keys = [rb.column(c).to_pylist() for c in group]
             values = rb.column(value).to_pylist()
             lasts = rb.column(last).to_pylist() if last else None
-            running = []
+            running, starts = [], []
             for i, v in enumerate(values):
                 g = tuple(k[i] for k in keys)
+                starts.append(g != current)
                 if g != current:
                     if mode == "last" and isinstance(current, tuple):
                         for c, x in zip(group, current):
@@ -74,13 +81,24 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
                     running.append(acc if seen else None)
                 if last and lasts[i] is not None and (top is None or lasts[i] > top):
                     top = lasts[i]
-            if mode != "last":
+            if mode == "inclusive":
+                # A row is its group's last when the next row starts a new group.
+                flags = starts[1:] + [True]
+                if pending is not None:
+                    prev_rb, prev_running, prev_flags = pending
+                    if values and not starts[0]:
+                        prev_flags[-1] = False
+                    yield with_columns(prev_rb, prev_running, prev_flags)
+                pending = (rb, running, flags) if values else pending
+            elif mode == "exclusive":
                 yield pa.RecordBatch.from_arrays(
                     list(rb.columns) + [pa.array(running, type=arrow_out)], names=names)
             elif done[out]:
                 # Finished groups leave at once, so memory stays within one input batch.
                 yield finished(done)
                 done = {n: [] for n in names}
+        if mode == "inclusive" and pending is not None:
+            yield with_columns(*pending)
         if mode == "last":
             if isinstance(current, tuple):
                 for c, x in zip(group, current):
@@ -91,6 +109,11 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
             if done[out]:
                 yield finished(done)
 
+    def with_columns(rb: pa.RecordBatch, running: list, flags: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            list(rb.columns) + [pa.array(running, type=arrow_out), pa.array(flags, pa.bool_())],
+            names=names)
+
     def finished(done: dict[str, list]) -> pa.RecordBatch:
         arrays = [pa.array(done[n], type=to_arrow_type(schema[n].dataType)) for n in names]
         return pa.RecordBatch.from_arrays(arrays, names=names)
@@ -116,7 +139,8 @@ def running_reduce(df: DataFrame, *, keys: list[str], order: str, value: str,
     base = keyed.withColumn("_seg", order_segments(df, order, segments))
     local = _fold_sorted(base, [*kcols, "_seg"], [order], value, fn, value_type,
                          "_local", "inclusive")
-    totals = local.groupBy(*kcols, "_seg").agg(F.max_by("_local", order).alias("_total"))
+    # Each (key, segment) lies in one partition, so its total is the fold at its last row.
+    totals = local.where(F.col("_is_last")).select(*kcols, "_seg", F.col("_local").alias("_total"))
     priors = _fold_sorted(totals, kcols, ["_seg"], "_total", fn, value_type, "_prior",
                           "exclusive")
     priors = priors.where(F.col("_prior").isNotNull()).select(*kcols, "_seg", "_prior")
@@ -125,7 +149,7 @@ def running_reduce(df: DataFrame, *, keys: list[str], order: str, value: str,
     joined = local.join(priors, [*kcols, "_seg"], "left").drop(*kcols)
 
     arrow_out = to_arrow_type(value_type)
-    names = [c for c in joined.columns if c not in ("_local", "_prior", "_seg")] + [out]
+    names = [c for c in joined.columns if c not in ("_local", "_prior", "_seg", "_is_last")] + [out]
     schema = StructType([joined.schema[c] for c in names[:-1]]
                         + [StructField(out, value_type, True)])
 
