@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.time import epoch_ms_to_ts, floor_to_multiple
 from rivulet.operators.scan import null_safe_keys, running_aggregate
+from rivulet.session import shared_root
 
 
 def tumbling_aggregate(df: DataFrame, *, keys: list[str], time_ms: str, size_ms: int,
@@ -63,6 +64,7 @@ def _session_starts(buckets: DataFrame, kcols: list[str], gap_ms: int,
 
 def _gap_buckets(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int
                  ) -> tuple[DataFrame, list[str]]:
+    shared_root(df.sparkSession)  # the bucket table is checkpointed there; fail early
     t = F.col(time_ms)
     timed = df.where(t.isNotNull())
     keyed, kcols = null_safe_keys(timed, keys, prefix="_sk")

@@ -35,8 +35,7 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder from ``spark.checkpoint.dir``; fails if none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for results and checkpoints")
