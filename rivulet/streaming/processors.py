@@ -23,6 +23,7 @@ from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues,
 )
 
+
 def _key_value(key: Any) -> Any:
     return key[0] if isinstance(key, tuple) else key
 
