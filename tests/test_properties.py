@@ -146,3 +146,24 @@ def test_running_reduce_keeps_arrival_order(spark, rows, segments):
             acc[k] = v if acc.get(k) is None else acc[k] + "|" + v
         want[seq] = acc.get(k)
     assert got == want
+
+
+@SLOW
+@given(rows=st.lists(st.tuples(KEYS, st.integers(-20_000, 20_000)), min_size=1, max_size=40),
+       segments=st.integers(1, 9))
+def test_sessionize_tags_each_row_with_its_session_start(spark, rows, segments):
+    from rivulet.operators.windows import sessionize
+    data = [(i, k, t) for i, (k, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, key string, ts_ms long")
+    got = {r["id"]: r["s"] for r in sessionize(
+        df, keys=["key"], time_ms="ts_ms", gap_ms=5000, out="s", segments=segments).collect()}
+    want = {}
+    for k in {k for k, _ in rows}:
+        events = sorted((t, i) for i, kk, t in data if kk == k)
+        start = prev = None
+        for t, i in events:
+            if prev is None or t - prev > 5000:
+                start = t
+            want[i] = start
+            prev = t
+    assert got == want
