@@ -20,13 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BooleanType, DataType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType, DataType, LongType, StructField, StructType, _parse_datatype_string,
+)
 
 from rivulet.operators.scan import null_safe_keys, order_segments
 from rivulet.operators.windows import sessionize
 from rivulet.session import default_segments
 
 
+def _as_type(value_type: DataType | str) -> DataType:
+    """A Spark type from a DataType or a DDL type string such as 'bigint'."""
+    return _parse_datatype_string(value_type) if isinstance(value_type, str) else value_type
+
+
 def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
                  fn: Callable[[Any, Any], Any], value_type: DataType, out: str, mode: str,
                  last: str | None = None) -> DataFrame:
@@ -39,6 +46,7 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
     mode 'last': one row per group: group columns, ``out`` (the whole fold) and, when
     ``last`` is given, ``_last`` with the largest ``last`` value of the group.
     """
+    value_type = _as_type(value_type)
     arrow_out = to_arrow_type(value_type)
     if mode == "last":
         fields = [df.schema[c] for c in group] + [StructField(out, value_type, True)]
@@ -125,7 +133,7 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
 
 
 def running_reduce(df: DataFrame, *, keys: list[str], order: str, value: str,
-                   fn: Callable[[Any, Any], Any], value_type: DataType,
+                   fn: Callable[[Any, Any], Any], value_type: DataType | str,
                    out: str = "reduced", segments: int | None = None) -> DataFrame:
     """Add ``out``: ``fn`` folded over this key's non-null values up to this row.
 
@@ -135,6 +143,7 @@ def running_reduce(df: DataFrame, *, keys: list[str], order: str, value: str,
     fold in parallel; the folds of earlier segments are combined in afterwards.
     """
     segments = segments or default_segments(df.sparkSession)
+    value_type = _as_type(value_type)
     keyed, kcols = null_safe_keys(df, keys, prefix="_fk")
     base = keyed.withColumn("_seg", order_segments(df, order, segments))
     local = _fold_sorted(base, [*kcols, "_seg"], [order], value, fn, value_type,
@@ -166,7 +175,7 @@ def running_reduce(df: DataFrame, *, keys: list[str], order: str, value: str,
 
 
 def window_reduce(windowed: DataFrame, *, keys: list[str], time_ms: str, value: str,
-                  fn: Callable[[Any, Any], Any], value_type: DataType, piece_ms: int,
+                  fn: Callable[[Any, Any], Any], value_type: DataType | str, piece_ms: int,
                   out: str = "reduced") -> DataFrame:
     """Fold ``fn`` over each window's non-null values in event-time order.
 

@@ -227,3 +227,11 @@ def test_delayed_followups_fire_once_per_key_and_instant(spark):
         ("triggered", "b", t + five, "Timer triggered for key: b"),
     ]
     assert len([g for g in got if g[0] == "registered"]) == 5
+
+
+def test_folds_accept_a_type_string(spark):
+    df = spark.createDataFrame([(1, "a", 2), (2, "a", 3)], "seq long, k string, v long")
+    got = [r["reduced"] for r in running_reduce(
+        df, keys=["k"], order="seq", value="v", fn=operator.mul, value_type="bigint",
+        segments=2).orderBy("seq").collect()]
+    assert got == [2, 6]
