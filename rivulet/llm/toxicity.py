@@ -50,7 +50,7 @@ class ToxicityModel:
 
 
 def fit_non_negative(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-                     rounds: int = 300, rate: float = 0.05, sparsity: float = 3e-4,
+                     rounds: int = 300, rate: float = 0.05, sparsity: float = 1e-4,
                      least_texts: int = 3, least_deviation: float = 3.0) -> ToxicityModel:
     """Fit word weights by gradient steps on the non-negative risk, with small weights cut to 0.
 
