@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class ChunkTable:
@@ -29,11 +30,14 @@ class ChunkTable:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices with about ``size`` bytes of text, one row at least."""
+    """The batches cut into slices with about ``size`` bytes of text, or list items, in
+    ``column``; a longer row makes a slice of its own."""
     for batch in batches:
         start = used = 0
-        for row, length in enumerate(pa.compute.binary_length(batch[column]).to_pylist()):
-            if used and used + (length or 0) > size:
+        listed = pa.types.is_list(batch[column].type)
+        lengths = pc.list_value_length(batch[column]) if listed else pc.binary_length(batch[column])
+        for row, length in enumerate(lengths.to_pylist()):
+            if row > start and used + (length or 0) > size:
                 yield batch.slice(start, row - start)
                 start, used = row, 0
             used += length or 0

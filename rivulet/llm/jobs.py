@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.common import text_or_empty
 from rivulet.llm.mixing import mix_sources
+from rivulet.llm.order_minhash import near_duplicates
 from rivulet.llm.pieces import piece_digests
 from rivulet.llm.sharding import shuffle_to_shards
 from rivulet.llm.token_files import read_token_files, write_token_files
@@ -64,3 +65,8 @@ def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to, and whether it is kept."""
+    return near_duplicates(read(spark, folder, "documents"))
