@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -43,3 +44,21 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = 4
             used += length or 0
         if batch.num_rows > start:
             yield batch.slice(start)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Sorted batches joined and cut anew between groups of equal ``key``, each with ``rows``
+    rows at least, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.num_rows for x in held) < rows:
+            continue
+        whole = pa.concat_batches(held)
+        keys = whole[key].to_numpy(zero_copy_only=False)
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut:
+            yield whole.slice(0, cut)
+        held = [whole.slice(cut)]
+    if held and sum(x.num_rows for x in held):
+        yield pa.concat_batches(held)

@@ -11,6 +11,7 @@ from rivulet.llm.common import text_or_empty
 from rivulet.llm.mixing import mix_sources
 from rivulet.llm.order_minhash import near_duplicates
 from rivulet.llm.pieces import piece_digests
+from rivulet.llm.repeats import remove_repeats
 from rivulet.llm.sharding import shuffle_to_shards
 from rivulet.llm.token_files import read_token_files, write_token_files
 from rivulet.llm.toxicity import fit_toxicity, score_toxicity
@@ -70,3 +71,9 @@ def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, and whether it is kept."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once every 100 bytes that occurred before are cut."""
+    return remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
