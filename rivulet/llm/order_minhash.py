@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.chunks import small_batches
+from rivulet.llm.chunks import small_batches, whole_groups
 from rivulet.llm.common import saved, text_or_empty
 from rivulet.llm.components import connected
 
 SHINGLE, SKETCHES, PICKS, SIMILARITY = 5, 16, 3, 0.8
+#: A task compares the texts of at most two blocks of about this size.
+BLOCK = 500
 ODD, OTHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: The low bits of a hash give way to the shingle's position, so a minimum tells where it is.
 PLACE = np.uint64((1 << 24) - 1)
@@ -133,22 +135,41 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
     return same / (total - same)
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "words_a", 1 << 20):
-        sides = []
-        for name in ("words_a", "words_b"):
-            found, counts = shingles(*_flat(batch[name]))
-            sides.append(np.split(found, np.cumsum(counts)[:-1]))
-        good = [aligned_share(a, b) >= SIMILARITY for a, b in zip(*sides)]
-        yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+def links_within(texts: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links between texts, given as shingles, that join all whose similarity is high enough.
 
-
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough."""
-    one, two = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    both = pairs.join(one, "a").join(two, "b")
-    return both.select("a", "b", words_of(F.col("text_a")).alias("words_a"), words_of(F.col("text_b")).alias(
-        "words_b")).mapInArrow(_confirmed, "a long, b long")
+    Texts that earlier links connect aren't compared again. The others are aligned only if
+    they have enough shingles in common, wherever those stand.
+    """
+    sizes = np.array([len(x) for x in texts])
+    begins = np.cumsum(sizes) - sizes
+    codes = np.unique(np.concatenate(texts), return_inverse=True)[1]
+    part = np.arange(len(texts))
+    present = np.zeros(codes.max() + 1, bool)
+    for a in range(len(texts) - 1):
+        if (part == part[a]).all():
+            return
+        own = codes[begins[a]:begins[a] + sizes[a]]
+        present[own] = True
+        common = np.minimum(np.add.reduceat(present[codes[begins[a + 1]:]], begins[a + 1:] - begins[a + 1], dtype=np.int64), sizes[a])
+        present[own] = False
+        # A similarity s needs s / (1 + s) of both texts' shingles in pairs.
+        enough = common * (1 + SIMILARITY) >= (sizes[a] + sizes[a + 1:]) * SIMILARITY - 1e-6
+        for b in (a + 1 + np.flatnonzero(enough)).tolist():
+            if part[a] != part[b] and aligned_share(texts[a], texts[b]) >= SIMILARITY:
+                part[part == part[b]] = part[a]
+                yield a, b
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "cell", 100):
+        found, counts = shingles(*_flat(batch["words"]))
+        texts = np.split(found, np.cumsum(counts)[:-1])
+        cells, ids = batch["cell"].to_numpy(), batch["id"].to_numpy()
+        begins = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
+        pairs = [(ids[first + a], ids[first + b]) for first, end in zip(begins, begins[1:])
+                 for a, b in links_within(texts[first:end])]
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,44 +180,32 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     without a word (null, empty, only signs) are classes of their own. Other columns are
     ignored; rows with equal keys count as one document if their texts are alike.
 
-    Texts with the same words form one entry from the start. Where many entries share a
-    sketch, each is first aligned with the group's first entry only. Then those that are
-    still in different classes are aligned with one another, so no link between classes is
-    lost and none is sought inside a class.
+    Texts with the same words form one entry from the start. Entries that share a sketch are
+    compared in one task, or block by block where they are many. Each task gives only as many
+    links as it takes to connect its entries.
     """
     slim = docs.select(F.col(key).alias("id"), text_or_empty(text).alias("text"))
     words = slim.select("id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
     every = saved(words.mapInArrow(_sketches, "id long, d0 long, d1 long, size long, sketches array<long>"), "sketches")
     entries = saved(every.groupBy("d0", "d1", "size", "sketches").agg(F.min("id").alias("id")), "distinct-texts")
-    shared = entries.select("id", "size", F.posexplode("sketches").alias("slot", "value"))
+    shared = entries.select("id", F.posexplode("sketches").alias("slot", "value"))
     groups = shared.groupBy("slot", "value").agg(
-        F.min(F.struct("id", "size")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = saved(shared.join(groups, ["slot", "value"]), "sketch-groups")
-    alike = lambda a, b: F.least(a, b) >= F.greatest(a, b) * SIMILARITY
-    wanted = members.select("id").distinct()
-    texts = saved(slim.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-    pairs = members.where((F.col("id") != F.col("first.id")) & alike(F.col("size"), F.col("first.size")))
-    tried = saved(pairs.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    links = saved(_confirm(tried, texts), "confirmed")
-
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("ids")).where("n > 1")
+    # Many groups hold the same entries; one of them is enough.
+    groups = groups.groupBy("n", "least", "ids").agg(F.min(F.struct("slot", "value")).alias("g")).select(
+        "g.slot", "g.value", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    members = shared.join(groups, ["slot", "value"])
+    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = saved(members.withColumn("own", own).withColumn("other", other).select("id", F.xxhash64(
+        "slot", "value", F.least("own", "other"), F.greatest("own", "other")).alias("cell")), "sketch-groups")
+    texts = slim.join(cells.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    compared = cells.join(texts, "id").repartition("cell").select("cell", "id", words_of(F.col("text")).alias("words"))
+    links = compared.sortWithinPartitions("cell").mapInArrow(_links, "a long, b long")
     classes = connected(links)
-    placed = members.where("n > 2").join(classes, "id", "left").select(
-        "slot", "value", "id", "size", F.coalesce("component", "id").alias("component"))
-    mixed_groups = placed.groupBy("slot", "value").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("slot", "value")
-    rest = saved(placed.join(mixed_groups, ["slot", "value"]), "mixed-groups")
-    one, two = (rest.select("slot", "value", F.col("id").alias(x), F.col("size").alias(f"size_{x}"),
-                            F.col("component").alias(f"component_{x}")) for x in "ab")
-    apart = one.join(two, ["slot", "value"]).where(
-        (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
-        & alike(F.col("size_a"), F.col("size_b"))).select("a", "b").distinct()
-    more = saved(_confirm(apart.join(tried, ["a", "b"], "left_anti"), texts), "confirmed")
-    if not more.isEmpty():
-        classes = connected(links.union(more))
 
     entry = entries.join(classes, "id", "left").select(
-        "d0", "d1", "size", "sketches", F.coalesce("component", "id").alias("class_id"))
-    found = every.join(entry, ["d0", "d1", "size", "sketches"]).select(F.col("id"), "class_id")
+        "d0", "d1", F.coalesce("component", "id").alias("class_id"))
+    found = every.join(entry, ["d0", "d1"]).select(F.col("id"), "class_id")
     return docs.select(F.col(key).alias("id")).distinct().join(found.groupBy("id").agg(F.min("class_id").alias(
         "class_id")), "id", "left").select(
         F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"),
