@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.cap_filters import near_duplicate_vectors
 from rivulet.llm.common import text_or_empty
+from rivulet.llm.hamming_index import nearest
 from rivulet.llm.mixing import mix_sources
 from rivulet.llm.order_minhash import near_duplicates
 from rivulet.llm.pieces import piece_digests
@@ -77,3 +79,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once every 100 bytes that occurred before are cut."""
     return remove_repeats(read(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one, searched among all."""
+    return nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and classes of all vectors whose cosine is 0.9 or more."""
+    return near_duplicate_vectors(read(spark, folder, "embeddings"))
