@@ -23,7 +23,7 @@ def write_text_files(lines: DataFrame, folder: str, *, path_col: str = "file_pat
     source file becomes its own set of text files; lines keep ``order_col`` order.
     """
     rows = lines.where(F.col(value_col).isNotNull()).select(
-        F.sha2(F.coalesce(F.col(path_col), F.lit("")), 256).substr(1, 16).alias("source"),
+        F.sha2(F.coalesce(F.col(path_col), F.lit("")), 256).alias("source"),
         F.col(order_col), F.col(value_col).alias("value"))
     n = partitions or lines.sparkSession.sparkContext.defaultParallelism
     (rows.repartitionByRange(n, "source", order_col)

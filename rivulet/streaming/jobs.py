@@ -381,19 +381,46 @@ def start_speed_session_average(spark: SparkSession, folders: StreamFolders, *,
     return _file_sink(out, folders, trigger, "speed_session_average")
 
 
+#: Written topic records lie in folders by so many offsets.
+OFFSETS_PER_BLOCK = 1_000_000
+RECORD_NAME = ["topic", "partition", "offset"]
+
+
 def start_topic_uppercase(spark: SparkSession, folders: StreamFolders, *,
-                          redelivery_delay: str = "1 hour", kafka_options: dict | None = None,
+                          kafka_options: dict | None = None,
                           trigger: dict = DRAIN) -> StreamingQuery:
-    """One upper-cased row per distinct record. Copies are recognised by their name and
-    producer time for ``redelivery_delay`` of event time, which bounds the dedup state.
-    Records come from ``folders.source``, or from Kafka when ``kafka_options`` is given."""
+    """One upper-cased row per distinct record, however late it or a copy of it arrives.
+
+    A record is known by its topic, partition and offset. Each batch leaves out those that
+    earlier batches wrote, and reads only the blocks of offsets that it touches itself. A
+    retried batch ignores its own earlier attempt and replaces it. Read the result with
+    ``read_topic_uppercase``. Records come from ``folders.source``, or from Kafka when
+    ``kafka_options`` is given."""
     records = read_topic_records(spark, folders.source, kafka_options=kafka_options,
                                  max_files_per_trigger=folders.files_per_batch)
-    distinct = records.withWatermark("ts", redelivery_delay).dropDuplicates(
-        ["topic", "partition", "offset", "ts"])
-    out = distinct.select("topic", "partition", "offset",
-                          upper_text(decode_utf8("value")).alias("value"))
-    return _file_sink(out, folders, trigger, "topic_uppercase")
+    out = records.select(*RECORD_NAME, upper_text(decode_utf8("value")).alias("value"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        block = F.floor(F.col("offset") / OFFSETS_PER_BLOCK)
+        fresh = batch.dropDuplicates(RECORD_NAME).withColumn("block", block)
+        if batch_id > 0:
+            low, high = fresh.agg(F.min("block"), F.max("block")).first()
+            known = _written_topic_rows(batch.sparkSession, folders.output).where(
+                F.col("block").between(low, high) & (F.col(BATCH_ID) < batch_id))
+            fresh = fresh.join(known, RECORD_NAME, "left_anti")
+        write_batch(fresh, folders.output, batch_id, "block")
+
+    return _batch_sink(out, folders, trigger, "topic_uppercase", write)
+
+
+def _written_topic_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"topic string, partition int, offset long, value string, "
+                             f"{BATCH_ID} long, block long").parquet(path)
+
+
+def read_topic_uppercase(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``start_topic_uppercase`` has written."""
+    return _written_topic_rows(spark, path).select(*RECORD_NAME, "value")
 
 
 def start_followup_timers(spark: SparkSession, folders: StreamFolders, *, delay_ms: int = 5000,
@@ -426,10 +453,6 @@ def start_keyed_process(spark: SparkSession, folders: StreamFolders, table: str,
     return _file_sink(out, folders, trigger, f"keyed_process_{table}")
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for a draining query to finish; stop it if it has not after ``timeout_s``."""
-    if not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not finish within {timeout_s} s")
-    if query.exception() is not None:
-        raise query.exception()
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a draining query has worked through its input, however long that takes."""
+    query.awaitTermination()

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 BATCH_ID = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, *parts: str) -> None:
     (df.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH_ID).parquet(path))
+       .partitionBy(BATCH_ID, *parts).parquet(path))
 
 
 SNAPSHOTS = "_snapshots"

@@ -18,7 +18,8 @@ from rivulet.plans.amounts import with_global_running_sum, with_user_running_tot
 from rivulet.plans.speed import window_averages, with_running_max
 from rivulet.plans.text import running_word_counts
 
-WORDS = ["hello river", "hello java", "hello apache", "hello river streaming", "hello hello"]
+LINES = ["the cat saw  the dog", "", "dog dog!", "The end"]
+MARCH = 1_772_409_600_000  # 2026-03-02 in epoch milliseconds
 
 
 def _ts(ms: int) -> dt.datetime:
@@ -30,28 +31,28 @@ def _lines(spark, values):
                                  "line_id long, value string")
 
 
-def test_word_count_of_the_sample_file(spark):
+def test_word_count_keeps_case_signs_and_the_empty_line(spark):
     got = {r["word"]: r["count"]
-           for r in count_by(whitespace_token_column(_lines(spark, WORDS)), "word").collect()}
-    assert got == {"hello": 6, "river": 2, "java": 1, "apache": 1, "streaming": 1}
+           for r in count_by(whitespace_token_column(_lines(spark, LINES)), "word").collect()}
+    assert got == {"the": 2, "cat": 1, "saw": 1, "dog": 2, "": 1, "dog!": 1, "The": 1, "end": 1}
 
 
 def test_running_word_counts_rise_one_by_one(spark):
-    tokens = whitespace_tokens(_lines(spark, WORDS), keep=["line_id"], out="word")
+    tokens = whitespace_tokens(_lines(spark, LINES), keep=["line_id"], out="word")
     for segments in (1, 3, 50):
-        got = {}
-        for r in running_word_counts(tokens, segments=segments).orderBy("line_id", "position").collect():
-            got.setdefault(r["word"], []).append(r["count"])
-        assert got == {"hello": [1, 2, 3, 4, 5, 6], "river": [1, 2], "java": [1],
-                       "apache": [1], "streaming": [1]}
+        got = [(r["word"], r["count"]) for r in running_word_counts(
+            tokens, segments=segments).orderBy("line_id", "position").collect()]
+        assert got == [("the", 1), ("cat", 1), ("saw", 1), ("the", 2), ("dog", 1), ("", 1),
+                       ("dog", 2), ("dog!", 1), ("The", 1), ("end", 1)]
 
 
-def test_global_running_sum_of_one_to_ten(spark):
-    df = spark.createDataFrame([(i, i) for i in range(1, 11)], "seq long, amount int")
+def test_global_running_sum_in_arrival_order(spark):
+    amounts = [40, -15, 0, 2_000_000_000, 2_000_000_000, -7]
+    df = spark.createDataFrame([(3 * i, a) for i, a in enumerate(amounts)], "seq long, amount int")
     for segments in (1, 4, 100):
         got = [r["running_sum"] for r in
                with_global_running_sum(df, segments=segments).orderBy("seq").collect()]
-        assert got == [1, 3, 6, 10, 15, 21, 28, 36, 45, 55]
+        assert got == [40, 25, 25, 2_000_000_025, 4_000_000_025, 4_000_000_018]
 
 
 def test_global_running_sum_gathers_only_segment_totals(spark):
@@ -122,16 +123,12 @@ def test_threshold_filter_reaches_the_parquet_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(speed), GreaterThan(speed,100.0)]" in plan
 
 
-def test_window_average_of_the_sample_and_of_one_window(spark):
-    rows = [(1, "A1", 1675000000000, 80.0), (2, "B2", 1675000005000, 120.0),
-            (3, "A1", 1675000010000, 95.0), (4, "B2", 1975000020000, 135.0),
-            (5, "C3", 0, 80.0), (6, "C3", 9999, 95.0), (7, "C3", None, 1.0)]
+def test_window_average_by_vehicle(spark):
+    rows = [(1, "K7", MARCH + 1500, 60.0), (2, "K7", MARCH + 9999, 90.0), (3, "M3", MARCH + 10_000, 110.0),
+            (4, "M3", None, 1.0), (5, "M3", 0, 50.0)]
     df = spark.createDataFrame(rows, "seq long, vehicle_id string, ts_ms long, speed double")
-    got = {(r["vehicle_id"], r["window_start"]): r["avg_speed"]
-           for r in window_averages(df).collect()}
-    assert got == {("A1", _ts(1675000000000)): 80.0, ("B2", _ts(1675000000000)): 120.0,
-                   ("A1", _ts(1675000010000)): 95.0, ("B2", _ts(1975000020000)): 135.0,
-                   ("C3", _ts(0)): 87.5}
+    got = {(r["vehicle_id"], r["window_start"]): r["avg_speed"] for r in window_averages(df).collect()}
+    assert got == {("K7", _ts(MARCH)): 75.0, ("M3", _ts(MARCH + 10_000)): 110.0, ("M3", _ts(0)): 50.0}
 
 
 def test_tumbling_window_floors_times_before_the_epoch(spark):
@@ -193,11 +190,11 @@ def test_running_reduce_matches_a_brute_force_fold(spark):
 
 
 def test_running_reduce_without_keys_passes_the_first_row_through(spark):
-    df = spark.createDataFrame([(i, i) for i in range(1, 11)], "seq long, v long")
+    df = spark.createDataFrame([(i, 2**i) for i in range(6)], "seq long, v long")
     got = [r["reduced"] for r in running_reduce(
         df, keys=[], order="seq", value="v", fn=operator.add, value_type=LongType(),
         segments=3).orderBy("seq").collect()]
-    assert got == [1, 3, 6, 10, 15, 21, 28, 36, 45, 55]
+    assert got == [1, 3, 7, 15, 31, 63]
 
 
 def test_window_reduce_folds_in_time_order_across_pieces(spark):

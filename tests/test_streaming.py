@@ -12,9 +12,7 @@ from rivulet.streaming import jobs
 from rivulet.streaming.jobs import MonitorFolders, StreamFolders, run_to_end
 from rivulet.streaming.sinks import read_batches, read_upserted
 
-HIT_ROWS = [(1, "user1", 1000, 1), (2, "user2", 2000, 1), (3, "user1", 3000, 1),
-            (4, "user3", 3500, 1), (5, "user2", 5000, 1), (6, "user2", 2500, 1),
-            (7, "user1", 7000, 1)]
+MARCH = 1_772_409_600_000  # 2026-03-02 in epoch milliseconds
 
 
 def _ts(ms: int) -> dt.datetime:
@@ -44,28 +42,23 @@ def _window_sums(spark, f: StreamFolders):
 
 def test_late_row_is_kept_when_it_arrives_before_the_watermark_passes(spark, scratch):
     f = _folders(scratch)
-    for row in HIT_ROWS:
+    for row in [(1, "ann", 10_000, 4), (2, "bob", 10_500, 1), (3, "ann", 12_500, 2), (4, "bob", 11_000, 3)]:
         _arrive(spark, f.source, "user_hits", [row])
     jobs.end_input(spark, f, "user_hits", "ts_ms")
     _run(lambda: jobs.start_late_window_sum(spark, f))
-    assert _window_sums(spark, f) == sorted([
-        ("user1", _ts(0), 1), ("user2", _ts(0), 2), ("user1", _ts(3000), 1),
-        ("user2", _ts(3000), 1), ("user3", _ts(3000), 1), ("user1", _ts(6000), 1)])
+    assert _window_sums(spark, f) == [("ann", _ts(9000), 4), ("ann", _ts(12_000), 2), ("bob", _ts(9000), 4)]
     labels = {r["label"] for r in spark.read.parquet(f.output).collect()}
     assert labels == {"With Watermark"}
 
 
 def test_late_row_is_dropped_once_the_watermark_passed_its_window(spark, scratch):
     f = _folders(scratch)
-    _arrive(spark, f.source, "user_hits", HIT_ROWS[:5])
-    _arrive(spark, f.source, "user_hits", [(10, "user3", 3600, 1)])
-    _arrive(spark, f.source, "user_hits", [HIT_ROWS[5]])
-    _arrive(spark, f.source, "user_hits", [HIT_ROWS[6]])
+    _arrive(spark, f.source, "user_hits", [(1, "bob", 10_500, 1), (2, "ann", 15_000, 1)])
+    _arrive(spark, f.source, "user_hits", [(3, "cid", 15_500, 2)])
+    _arrive(spark, f.source, "user_hits", [(4, "bob", 11_000, 3)])
     jobs.end_input(spark, f, "user_hits", "ts_ms")
     _run(lambda: jobs.start_late_window_sum(spark, f))
-    got = dict(((u, w), t) for u, w, t in _window_sums(spark, f))
-    assert got[("user2", _ts(0))] == 1
-    assert got[("user3", _ts(3000))] == 2
+    assert _window_sums(spark, f) == [("ann", _ts(15_000), 1), ("bob", _ts(9000), 1), ("cid", _ts(15_000), 2)]
 
 
 def test_a_row_behind_the_watermark_counts_while_its_window_is_open(spark, scratch):
@@ -80,12 +73,9 @@ def test_a_row_behind_the_watermark_counts_while_its_window_is_open(spark, scrat
 
 def test_without_end_of_input_only_closed_windows_are_emitted(spark, scratch):
     f = _folders(scratch)
-    _arrive(spark, f.source, "user_hits", HIT_ROWS)
+    _arrive(spark, f.source, "user_hits", [(1, "bob", 10_500, 1), (2, "ann", 15_000, 1)])
     _run(lambda: jobs.start_late_window_sum(spark, f))
-    assert {w for _, w, _ in _window_sums(spark, f)} <= {_ts(0)}
-    jobs.end_input(spark, f, "user_hits", "ts_ms")
-    _run(lambda: jobs.start_late_window_sum(spark, f))
-    assert len(_window_sums(spark, f)) == 6
+    assert _window_sums(spark, f) == [("bob", _ts(9000), 1)]
 
 
 def test_sessions_merge_across_batches(spark, scratch):
@@ -150,13 +140,13 @@ def test_upserted_word_counts_replace_each_changed_word(spark, scratch):
 
 def test_running_word_occurrences_are_numbered_across_batches(spark, scratch):
     f = _folders(scratch)
-    _arrive(spark, f.source, "text_lines", [(1, "f", 1, "hello river"), (2, "f", 2, "hello java")])
+    _arrive(spark, f.source, "text_lines", [(1, "f", 1, "red fox"), (2, "f", 2, "red hen")])
     _run(lambda: jobs.start_running_word_count(spark, f, words="whitespace"))
-    _arrive(spark, f.source, "text_lines", [(3, "f", 3, "hello hello"), (4, "f", 4, "café x")])
+    _arrive(spark, f.source, "text_lines", [(3, "f", 3, "red red"), (4, "f", 4, "café x")])
     _run(lambda: jobs.start_running_word_count(spark, f, words="ascii"))
     got = sorted((r["word"], r["count"]) for r in spark.read.parquet(f.output).collect())
-    assert got == sorted([("caf", 1), ("river", 1), ("hello", 1), ("hello", 2), ("hello", 3),
-                          ("hello", 4), ("java", 1), ("x", 1)])
+    assert got == sorted([("caf", 1), ("fox", 1), ("red", 1), ("red", 2), ("red", 3),
+                          ("red", 4), ("hen", 1), ("x", 1)])
 
 
 def test_restart_with_a_file_sink_gives_each_window_once(spark, scratch):
@@ -172,18 +162,17 @@ def test_restart_with_a_file_sink_gives_each_window_once(spark, scratch):
 
 def test_speed_monitor_feeds_averages_and_alerts(spark, scratch):
     f = MonitorFolders(f"{scratch}/in", f"{scratch}/monitor")
-    _arrive(spark, f.source, "speed_events", [(1, "A1", 1675000000000, 80.0),
-                                              (2, "B2", 1675000005000, 120.0)])
+    _arrive(spark, f.source, "speed_events", [(1, "K7", MARCH + 1000, 101.5), (2, "M3", MARCH + 2000, 40.0)])
     _run(lambda: jobs.start_speed_monitor(spark, f))
-    _arrive(spark, f.source, "speed_events", [(3, "A1", 1675000009000, 95.0),
-                                              (4, "B2", 1675000020000, 135.0)])
+    _arrive(spark, f.source, "speed_events", [(3, "M3", MARCH + 8000, 60.0), (4, "K7", MARCH + 25_000, 100.0),
+                                              (5, "K7", MARCH + 26_000, 130.0)])
     jobs.end_speed_monitor_input(spark, f)
     _run(lambda: jobs.start_speed_monitor(spark, f))
     got = sorted((r["kind"], r["vehicle_id"], r["seq"], r["avg_speed"], r["speed"])
                  for r in jobs.read_speed_monitor(spark, f).collect())
-    assert got == [("alert", "B2", 2, None, 120.0), ("alert", "B2", 4, None, 135.0),
-                   ("average", "A1", None, 87.5, None), ("average", "B2", None, 120.0, None),
-                   ("average", "B2", None, 135.0, None)]
+    assert got == [("alert", "K7", 1, None, 101.5), ("alert", "K7", 5, None, 130.0),
+                   ("average", "K7", None, 101.5, None), ("average", "K7", None, 115.0, None),
+                   ("average", "M3", None, 50.0, None)]
 
 
 def test_topic_copies_give_one_row_per_record(spark, scratch):
@@ -194,10 +183,23 @@ def test_topic_copies_give_one_row_per_record(spark, scratch):
     _arrive(spark, f.source, "topic_records", [rec, ("alerts.raw", 1, 1, t, None, None)])
     _arrive(spark, f.source, "topic_records", [rec])
     _run(lambda: jobs.start_topic_uppercase(spark, f))
-    got = sorted((r["topic"], r["offset"], r["value"]) for r in spark.read.parquet(f.output).collect())
+    got = sorted((r["topic"], r["offset"], r["value"]) for r in jobs.read_topic_uppercase(spark, f.output).collect())
     assert got == [("alerts.raw", 1, None), ("lines.raw", 7, "STRASSE �")]
 
 
+def test_a_lagging_partition_loses_nothing_and_late_copies_add_nothing(spark, scratch):
+    f, start = _folders(scratch), dt.datetime(2026, 3, 2)
+    rec = lambda part, offset, hours: ("lines.raw", part, offset, start + dt.timedelta(hours=hours), None, bytearray(b"x"))
+    _arrive(spark, f.source, "topic_records", [rec(0, 1, 90), rec(0, 3_000_000, 91)])
+    _arrive(spark, f.source, "topic_records", [rec(0, 2, 95)])
+    _run(lambda: jobs.start_topic_uppercase(spark, f))
+    _arrive(spark, f.source, "topic_records", [rec(1, 1, 0), rec(0, 1, 90)])
+    _arrive(spark, f.source, "topic_records", [rec(1, 1, 0), rec(0, 3_000_000, 91)])
+    _run(lambda: jobs.start_topic_uppercase(spark, f))
+    got = sorted((r["partition"], r["offset"]) for r in jobs.read_topic_uppercase(spark, f.output).collect())
+    assert got == [(0, 1), (0, 2), (0, 3_000_000), (1, 1)]
+
+
 def test_processing_time_timers_fire_after_the_delay(spark, scratch):
     f = _folders(scratch)
     q = jobs.start_followup_timers(spark, f, delay_ms=2000, trigger={"processingTime": "500 milliseconds"})
@@ -254,11 +256,11 @@ def test_text_lines_read_as_a_text_stream(spark, scratch):
     f = _folders(scratch)
     os.makedirs(f.source)
     with open(os.path.join(f.source, "a.txt"), "w", encoding="utf-8") as fh:
-        fh.write("hello river\r\nhello java\n\nit's\n")
+        fh.write("green tea\r\ngreen oak\n\nit's\n")
     _run(lambda: jobs.start_running_word_count(spark, f, words="whitespace", fmt="text"))
     got = sorted((r["word"], r["count"]) for r in spark.read.parquet(f.output).collect())
-    assert got == sorted([("", 1), ("river", 1), ("hello", 1), ("hello", 2), ("it's", 1),
-                          ("java", 1)])
+    assert got == sorted([("", 1), ("tea", 1), ("green", 1), ("green", 2), ("it's", 1),
+                          ("oak", 1)])
 
 
 def test_line_length_and_prefix_filter_run_on_streams(spark, scratch):
