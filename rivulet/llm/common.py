@@ -44,3 +44,20 @@ def uniform(seed: int, *keys: Column) -> Column:
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
+
+
+#: Places in the filter of :func:`likely_in`; it has a row for each 64 of them at most.
+FILTER_PLACES = 1 << 25
+
+
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` may be in ``wanted``: all that are, and few others.
+
+    Meant for wide rows ahead of a join, so that most that it would drop are never shuffled.
+    The filter has a fixed size; where ``wanted`` is too long for it, more rows pass.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_PLACES))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks"))
+    return rows.join(F.broadcast(marks), word == F.col("_word")).where(
+        F.getbit("_marks", bit) == 1).drop("_word", "_marks")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.chunks import small_batches, whole_groups
-from rivulet.llm.common import saved, text_or_empty
+from rivulet.llm.common import likely_in, saved, text_or_empty
 from rivulet.llm.components import connected
 
 SHINGLE, SKETCHES, PICKS, SIMILARITY = 5, 16, 3, 0.8
@@ -198,7 +198,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = saved(members.withColumn("own", own).withColumn("other", other).select("id", F.xxhash64(
         "slot", "value", F.least("own", "other"), F.greatest("own", "other")).alias("cell")), "sketch-groups")
-    texts = slim.join(cells.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    # The join with the cells drops the few texts that pass the filter without being in one.
+    texts = likely_in(slim, cells, "id").dropDuplicates(["id"])
     compared = cells.join(texts, "id").repartition("cell").select("cell", "id", words_of(F.col("text")).alias("words"))
     links = compared.sortWithinPartitions("cell").mapInArrow(_links, "a long, b long")
     classes = connected(links)
