@@ -76,6 +76,9 @@ def test_without_end_of_input_only_closed_windows_are_emitted(spark, scratch):
     _arrive(spark, f.source, "user_hits", [(1, "bob", 10_500, 1), (2, "ann", 15_000, 1)])
     _run(lambda: jobs.start_late_window_sum(spark, f))
     assert _window_sums(spark, f) == [("bob", _ts(9000), 1)]
+    jobs.end_input(spark, f, "user_hits", "ts_ms")
+    _run(lambda: jobs.start_late_window_sum(spark, f))
+    assert _window_sums(spark, f) == [("ann", _ts(15_000), 1), ("bob", _ts(9000), 1)]
 
 
 def test_sessions_merge_across_batches(spark, scratch):
