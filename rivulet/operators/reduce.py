@@ -65,6 +65,8 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
         done: dict[str, list] = {n: [] for n in names}
         pending = None  # inclusive mode: the previous batch, held until its last flag is known
         for rb in batches:
+            if not rb.num_rows:
+                continue
             keys = [rb.column(c).to_pylist() for c in group]
             values = rb.column(value).to_pylist()
             lasts = rb.column(last).to_pylist() if last else None
@@ -94,10 +96,10 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
                 flags = starts[1:] + [True]
                 if pending is not None:
                     prev_rb, prev_running, prev_flags = pending
-                    if values and not starts[0]:
+                    if not starts[0]:
                         prev_flags[-1] = False
                     yield with_columns(prev_rb, prev_running, prev_flags)
-                pending = (rb, running, flags) if values else pending
+                pending = (rb, running, flags)
             elif mode == "exclusive":
                 yield pa.RecordBatch.from_arrays(
                     list(rb.columns) + [pa.array(running, type=arrow_out)], names=names)

@@ -20,7 +20,9 @@ def running_total(df: DataFrame, *, key: str, order: str, value: str,
     if df.isStreaming:
         from rivulet.streaming.processors import running_sum_fn
         schema = f"{order} long, {key} {df.schema[key].dataType.simpleString()}, {out} long"
-        return df.groupBy(key).applyInPandasWithState(
+        # Nulls would turn a batch's long values into doubles on their way to Python.
+        whole = df.withColumn(value, F.coalesce(F.col(value).cast("long"), F.lit(0)))
+        return whole.groupBy(key).applyInPandasWithState(
             running_sum_fn(key, order, value, out), schema, f"{out} long", "append",
             "NoTimeout")
     summed = running_aggregate(df, keys=[key], order=[order],

@@ -5,7 +5,8 @@ row of a key to one task, and one without a key plans as a single-partition exch
 Both break down when one key holds a large share of the data. This module computes the
 same results with a segmented scan:
 
-1. Cut the order column into ``segments`` contiguous ranges (one cheap min/max pass).
+1. Cut the order column into about ``segments`` contiguous ranges between quantiles (one
+   cheap pass), so that a few stray values don't empty the other ranges.
 2. Within each (key, segment), take the running aggregate with a window. A hot key is
    now spread over up to ``segments`` tasks.
 3. Aggregate each (key, segment) to one total; the table of totals has at most
@@ -22,9 +23,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType, DataType, DateType, StringType, TimestampNTZType, TimestampType,
+)
 
 from rivulet.session import default_segments
 
+#: Stretches with about equally many rows that the order column is cut into first.
+STRETCHES = 16
+
 _AGGS = {
     "sum": F.sum,
     "max": F.max,
@@ -37,7 +44,12 @@ _TOTAL = "_seg_total"
 _PRIOR = "_prior"
 
 
-def _combine(how: str, prior: Column, local: Column) -> Column:
+def aggregate_of(how: str):
+    return _AGGS[how]
+
+
+def combine(how: str, prior: Column, local: Column) -> Column:
+    """The aggregate of two stretches of rows from the aggregate of each."""
     if how in ("sum", "count"):
         return F.coalesce(prior, F.lit(0)) + F.coalesce(local, F.lit(0))
     if how == "max":
@@ -49,17 +61,32 @@ def order_segments(df: DataFrame, order_col: str, segments: int,
                    bounds: tuple[int, int] | None = None) -> Column:
     """Column with the segment index of each row: contiguous ranges of ``order_col``.
 
-    ``bounds`` may give a known (low, high) range of the column, such as that of the table
-    the rows were derived from; otherwise one aggregate pass finds it.
+    ``bounds`` may give a known (low, high) range over which the column is spread evenly;
+    otherwise one aggregate pass finds quantiles. Each stretch between two of them is cut
+    into ranges of equal width.
     """
     if bounds is None:
-        row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-        bounds = (row["lo"], row["hi"])
-    lo, hi = bounds
-    if lo is None:
+        shares = [k / STRETCHES for k in range(STRETCHES + 1)]
+        row = df.agg(F.min(order_col), F.percentile_approx(order_col, shares, 1000), F.max(order_col)).first()
+        cuts = sorted({int(row[0]), *map(int, row[1]), int(row[2]) + 1}) if row[0] is not None else []
+    else:
+        cuts = [int(bounds[0]), int(bounds[1]) + 1] if bounds[0] is not None else []
+    if not cuts:
         return F.lit(0).cast("long")
-    width = max(1, -(-(int(hi) - int(lo) + 1) // max(1, segments)))
-    return F.floor((F.col(order_col) - F.lit(int(lo))) / F.lit(width)).cast("long")
+    each = max(1, -(-segments // (len(cuts) - 1)))
+    found = None
+    for k, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+        own = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(-(-(hi - lo) // each))) + F.lit(k * each)
+        found = F.when(F.col(order_col) < hi, own) if found is None else found.when(F.col(order_col) < hi, own)
+    return found.cast("long")
+
+
+def _stand_in(dtype: DataType) -> Column:
+    if isinstance(dtype, (StringType, BinaryType)):
+        return F.lit("").cast(dtype)
+    if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
+        return F.lit("1970-01-01").cast(dtype)
+    return F.lit(0).cast(dtype)
 
 
 def null_safe_keys(df: DataFrame, keys: list[str], prefix: str = "_rk"
@@ -71,8 +98,7 @@ def null_safe_keys(df: DataFrame, keys: list[str], prefix: str = "_rk"
     cols = []
     for i, k in enumerate(keys):
         dtype = df.schema[k].dataType
-        zero = F.lit("") if dtype.typeName() == "string" else F.lit(0).cast(dtype)
-        df = df.withColumn(f"{prefix}{i}", F.coalesce(F.col(k), zero)).withColumn(
+        df = df.withColumn(f"{prefix}{i}", F.coalesce(F.col(k), _stand_in(dtype))).withColumn(
             f"{prefix}{i}_null", F.col(k).isNull())
         cols += [f"{prefix}{i}", f"{prefix}{i}_null"]
     return df, cols
@@ -81,7 +107,8 @@ def null_safe_keys(df: DataFrame, keys: list[str], prefix: str = "_rk"
 def running_aggregate(df: DataFrame, *, keys: list[str], order: list[str], value: Column | str,
                       how: str = "sum", out: str = "running",
                       segments: int | None = None,
-                      bounds: tuple[int, int] | None = None) -> DataFrame:
+                      bounds: tuple[int, int] | None = None,
+                      before: DataFrame | None = None) -> DataFrame:
     """Add column ``out``: ``how`` of ``value`` over this key's rows up to this row.
 
     ``order`` lists the ordering columns; the first must be numeric and rise with arrival.
@@ -89,7 +116,8 @@ def running_aggregate(df: DataFrame, *, keys: list[str], order: list[str], value
     give the (low, high) range of the first order column when it is already known. Null
     values are
     skipped (a running sum or count starts at 0; a running max or min is null until a
-    value is seen). Null keys form one group.
+    value is seen). Null keys form one group. ``before`` may give what each key's earlier
+    rows, outside ``df``, came to: the keys and ``value``.
     """
     spark = df.sparkSession
     segments = segments or default_segments(spark)
@@ -104,11 +132,15 @@ def running_aggregate(df: DataFrame, *, keys: list[str], order: list[str], value
     totals = base.groupBy(*kcols, _SEG).agg(agg(val).alias(_TOTAL))
     prior_w = Window.partitionBy(*kcols).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
     merge = F.sum if how == "count" else agg
+    if before is not None:
+        earlier = null_safe_keys(before, keys)[0].select(
+            *kcols, F.lit(-1).cast("long").alias(_SEG), F.col("value").alias(_TOTAL))
+        totals = totals.unionByName(earlier)
     priors = (totals.withColumn(_PRIOR, merge(F.col(_TOTAL)).over(prior_w))
               .where(F.col(_PRIOR).isNotNull())
               .select(*kcols, _SEG, _PRIOR))
     if not keys:
         priors = F.broadcast(priors)
     joined = local.join(priors, [*kcols, _SEG], "left")
-    result = joined.withColumn(out, _combine(how, F.col(_PRIOR), F.col(_LOCAL)))
+    result = joined.withColumn(out, combine(how, F.col(_PRIOR), F.col(_LOCAL)))
     return result.drop(_SEG, _LOCAL, _PRIOR, *kcols)

@@ -105,10 +105,8 @@ def session_aggregate(df: DataFrame, *, keys: list[str], time_ms: str, gap_ms: i
     and shuffled once however many steps use the buckets.
     """
     base, kcols = _gap_buckets(df, keys, time_ms, gap_ms)
-    partial = [F.min(time_ms).alias("_bmin"), F.max(time_ms).alias("_bmax"),
-               *[F.first(k, ignorenulls=True).alias(k) for k in keys]]
-    merged = [F.min("_bmin").alias("_smin"), F.max("_bmax").alias("_smax"),
-              *[F.first(k, ignorenulls=True).alias(k) for k in keys]]
+    partial = [F.min(time_ms).alias("_bmin"), F.max(time_ms).alias("_bmax")]
+    merged = [F.min("_bmin").alias("_smin"), F.max("_bmax").alias("_smax")]
     finals = []
     for name, kind, col in measures:
         if kind == "count":
@@ -136,7 +134,7 @@ def session_aggregate(df: DataFrame, *, keys: list[str], time_ms: str, gap_ms: i
         sessions = sessions.withColumn(
             name, F.when(F.col(f"_mc_{name}") > 0, F.col(f"_ms_{name}") / F.col(f"_mc_{name}")))
     return sessions.select(
-        *keys,
+        *[F.when(~F.col(f"_sk{i}_null"), F.col(f"_sk{i}")).alias(k) for i, k in enumerate(keys)],
         epoch_ms_to_ts("_smin").alias("session_start"),
         epoch_ms_to_ts(F.col("_smax") + F.lit(gap_ms)).alias("session_end"),
         *[name for name, _, _ in measures])

@@ -1,9 +1,8 @@
 """File-fed streams.
 
-A stream job reads a watched folder: every new file is an arrival batch. Parquet
-folders are read with the fixed schema of their table; text folders give one ``value``
-row per line. ``max_files_per_trigger`` bounds how much one micro-batch takes in, which
-bounds the per-key work of stateful operators within a batch.
+A stream job reads a watched folder; a micro-batch takes all new files, or so many as
+``max_files_per_trigger`` allows. Parquet folders are read with the fixed schema of their
+table; text folders give one ``value`` row for each line feed, with carriage returns kept.
 """
 
 from __future__ import annotations
@@ -20,11 +19,13 @@ def make_dirs(spark: SparkSession, path: str) -> None:
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType | None = None, *,
-                fmt: str = "parquet", max_files_per_trigger: int | None = 1) -> DataFrame:
+                fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the files arriving in ``folder`` (created if missing)."""
     make_dirs(spark, folder)
     reader = spark.readStream.format(fmt)
-    if schema is not None and fmt != "text":
+    if fmt == "text":
+        reader = reader.option("lineSep", "\n")
+    elif schema is not None:
         reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -33,7 +34,7 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType | None = No
 
 def read_topic_records(spark: SparkSession, folder: str | None = None, *,
                        kafka_options: dict[str, str] | None = None,
-                       max_files_per_trigger: int | None = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of topic records (topic, partition, offset, ts, key, value).
 
     With ``kafka_options`` (for example ``kafka.bootstrap.servers`` and ``subscribe``) the

@@ -1,6 +1,6 @@
 """Restartable streaming jobs.
 
-Every job reads a watched folder (each new file is an arrival batch), writes to an output
+Every job reads a watched folder (new files make an arrival batch), writes to an output
 folder and keeps its progress and state under a checkpoint folder. Stopping a job and
 starting it again with the same folders resumes where it stopped, losing and repeating
 nothing: the file sink commits per micro-batch, state is restored from the checkpoint,
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,28 +25,28 @@ from rivulet.functions.time import epoch_ms_to_ts
 from rivulet.operators.alerts import over_limit
 from rivulet.operators.tokens import whitespace_token_column, whitespace_tokens, word_column
 from rivulet.plans.amounts import total_message, with_global_running_sum
+from rivulet.plans.speed import clean_speed
 from rivulet.plans.text import line_lengths, upper_prefix
 from rivulet.session import use_rocksdb_state
 from rivulet.sources.streams import read_stream, read_topic_records
 from rivulet.sources.tables import SCHEMAS
-from rivulet.streaming.closing import close_input
-from rivulet.streaming.processors import (
-    FollowupTimers, max_with_alerts_fn, number_in_order_fn, number_occurrences, running_max_fn,
-    running_sum_fn,
-)
-from rivulet.streaming.sinks import BATCH_ID, upsert_log, write_batch
+from rivulet.streaming.carried import occurrence_writer, running_writer
+from rivulet.streaming.closing import END_OF_INPUT_MS, close_input
+from rivulet.streaming.processors import FollowupTimers
+from rivulet.streaming.sinks import BATCH_ID, read_upserted, upsert_log, write_batch
 
 DRAIN = {"availableNow": True}
 
 
 @dataclass(frozen=True)
 class StreamFolders:
-    """Where a job reads, writes and checkpoints, and how many arriving files one
-    micro-batch takes in (which bounds a key's rows per batch in state functions)."""
+    """Where a job reads, writes and checkpoints. A micro-batch takes all files that have
+    arrived, or ``files_per_batch`` of them. Jobs that depend on the order of rows need whole
+    arrival batches, since the files of one batch have no order among themselves."""
     source: str
     output: str
     checkpoint: str
-    files_per_batch: int = 1
+    files_per_batch: int | None = None
 
 
 def _file_sink(df: DataFrame, folders: StreamFolders, trigger: dict, name: str,
@@ -84,41 +83,6 @@ def _lines(spark: SparkSession, folders: StreamFolders, fmt: str) -> DataFrame:
                        max_files_per_trigger=folders.files_per_batch).select("value")
 
 
-def _partial_counts(batches):
-    """Per-partition word counts, so a frequent word crosses the shuffle as few rows."""
-    for pdf in batches:
-        if len(pdf):
-            counts = pdf.groupby("word", dropna=False, sort=False).size()
-            yield pd.DataFrame({"word": counts.index.to_numpy(),
-                                "n": counts.to_numpy(dtype="int64")})
-
-
-def occurrence_counts(words: DataFrame) -> DataFrame:
-    """(word, count) rows numbering every occurrence of each word, across batches."""
-    partial = words.mapInPandas(_partial_counts, "word string, n long")
-    ranges = partial.groupBy("word").applyInPandasWithState(
-        number_occurrences, "word string, first long, added long", "seen long", "append",
-        "NoTimeout")
-    return number_rows(ranges)
-
-
-# Occurrence numbers are generated in chunks of at most this many per array.
-NUMBER_CHUNK = 4096
-
-
-def number_rows(ranges: DataFrame) -> DataFrame:
-    """(word, count) rows for every number in [first, first + added), generated in the JVM
-    in chunks, so even a very frequent word never builds one huge array."""
-    chunks = ranges.select(
-        "word", "first", "added",
-        F.explode(F.sequence(F.lit(0).cast("long"),
-                             F.floor((F.col("added") - 1) / NUMBER_CHUNK).cast("long")))
-        .alias("_chunk"))
-    lo = F.col("first") + F.col("_chunk") * NUMBER_CHUNK
-    hi = F.least(F.col("first") + F.col("added") - 1, lo + (NUMBER_CHUNK - 1))
-    return chunks.select("word", F.explode(F.sequence(lo, hi)).alias("count"))
-
-
 def start_running_word_count(spark: SparkSession, folders: StreamFolders, *,
                              words: str = "ascii", fmt: str = "parquet",
                              lines: DataFrame | None = None,
@@ -129,7 +93,8 @@ def start_running_word_count(spark: SparkSession, folders: StreamFolders, *,
     folder, such as Spark's socket source for a live line feed."""
     lines = _lines(spark, folders, fmt) if lines is None else lines.select("value")
     tokens = word_column(lines) if words == "ascii" else whitespace_token_column(lines)
-    return _file_sink(occurrence_counts(tokens), folders, trigger, "running_word_count")
+    return _batch_sink(tokens, folders, trigger, "running_word_count",
+                       occurrence_writer(folders.output, _carry_path(folders)))
 
 
 def start_running_word_positions(spark: SparkSession, folders: StreamFolders, *,
@@ -137,17 +102,14 @@ def start_running_word_positions(spark: SparkSession, folders: StreamFolders, *,
                                 trigger: dict = DRAIN) -> StreamingQuery:
     """(line_id, position, word, count) for every whitespace token of lines arriving with
     a ``line_id``: the count numbers the word's occurrences in reading order (line_id,
-    then position), carried across batches in per-word state. Batches must arrive in
-    line_id order."""
+    then position), carried across batches. Batches must arrive in line_id order."""
     source = (read_stream(spark, folders.source, SCHEMAS["text_lines"],
                           max_files_per_trigger=folders.files_per_batch)
               if lines is None else lines)
     tokens = whitespace_tokens(source.select("line_id", "value"), keep=["line_id"], out="word")
-    numbered = tokens.groupBy("word").applyInPandasWithState(
-        number_in_order_fn("word", ["line_id", "position"], "count"),
-        "line_id long, position int, word string, count long", "seen long", "append",
-        "NoTimeout")
-    return _file_sink(numbered, folders, trigger, "running_word_positions")
+    return _batch_sink(tokens, folders, trigger, "running_word_positions", running_writer(
+        folders.output, _carry_path(folders), key="word", order=["line_id", "position"],
+        value=F.lit(1), how="count", out="count"))
 
 
 def start_word_count_totals(spark: SparkSession, folders: StreamFolders, *,
@@ -185,12 +147,11 @@ def _amounts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 def start_user_running_total(spark: SparkSession, folders: StreamFolders, *,
                              trigger: dict = DRAIN) -> StreamingQuery:
-    """(seq, user, total, message) per arriving row, totals kept per user in state."""
-    totals = _amounts(spark, folders).groupBy("user").applyInPandasWithState(
-        running_sum_fn("user", "seq", "amount", "total"),
-        "seq long, user string, total long", "total long", "append", "NoTimeout")
-    out = totals.withColumn("message", total_message("user", "total"))
-    return _file_sink(out, folders, trigger, "user_running_total")
+    """(seq, user, total, message) per arriving row, each user's total carried along."""
+    return _batch_sink(_amounts(spark, folders), folders, trigger, "user_running_total", running_writer(
+        folders.output, _carry_path(folders), key="user", order=["seq"],
+        value=F.col("amount").cast("long"), how="sum", out="total",
+        finish=lambda df: df.select("seq", "user", "total", total_message("user", "total").alias("message"))))
 
 
 def start_user_amount_totals(spark: SparkSession, folders: StreamFolders, *,
@@ -271,12 +232,10 @@ def start_speed_window_average(spark: SparkSession, folders: StreamFolders, *,
 
 def start_speed_running_max(spark: SparkSession, folders: StreamFolders, *,
                             trigger: dict = DRAIN) -> StreamingQuery:
-    """(seq, vehicle_id, max_speed) per arriving reading, maxima kept in state."""
-    maxed = _speed(spark, folders).groupBy("vehicle_id").applyInPandasWithState(
-        running_max_fn("vehicle_id", "seq", "speed", "max_speed"),
-        "seq long, vehicle_id string, max_speed double", "best double", "append",
-        "NoTimeout")
-    return _file_sink(maxed, folders, trigger, "speed_running_max")
+    """(seq, vehicle_id, max_speed) per arriving reading, each vehicle's maximum carried along."""
+    return _batch_sink(_speed(spark, folders), folders, trigger, "speed_running_max", running_writer(
+        folders.output, _carry_path(folders), key="vehicle_id", order=["seq"], value=clean_speed(),
+        how="max", out="max_speed", finish=lambda df: df.select("seq", "vehicle_id", "max_speed")))
 
 
 def start_speed_alerts(spark: SparkSession, folders: StreamFolders, *, limit: float = 100.0,
@@ -289,10 +248,10 @@ def start_speed_alerts(spark: SparkSession, folders: StreamFolders, *, limit: fl
 
 @dataclass(frozen=True)
 class MonitorFolders:
-    """The speed monitor's two outputs, each with its own checkpoint."""
+    """The speed monitor's three outputs, each with its own checkpoint."""
     source: str
     root: str
-    files_per_batch: int = 1
+    files_per_batch: int | None = None
 
     @property
     def averages(self) -> StreamFolders:
@@ -304,27 +263,38 @@ class MonitorFolders:
         return StreamFolders(self.source, f"{self.root}/alerts", f"{self.root}/_ck_alerts",
                              self.files_per_batch)
 
+    @property
+    def maxima(self) -> StreamFolders:
+        return StreamFolders(self.source, f"{self.root}/maxima", f"{self.root}/_ck_maxima",
+                             self.files_per_batch)
+
 
 def start_speed_monitor(spark: SparkSession, folders: MonitorFolders, *, limit: float = 100.0,
                         trigger: dict = DRAIN) -> list[StreamingQuery]:
-    """One speed stream into two outputs: window averages under a 2 s watermark, and alerts
-    from a per-vehicle processor that also keeps each vehicle's maximum speed in state.
-    The end-of-input row has a null speed, so it raises no alert and changes no maximum."""
+    """One speed stream into three outputs: window averages under a 2 s watermark, alerts above
+    ``limit``, and each vehicle's maximum speed, upserted after every batch. The end-of-input
+    row raises no alert and belongs to no vehicle."""
     averages = _file_sink(window_average_stream(_speed(spark, folders.averages)),
                           folders.averages, trigger, "speed_monitor_averages")
-    alerts = _speed(spark, folders.alerts).groupBy("vehicle_id").applyInPandasWithState(
-        max_with_alerts_fn("speed", limit, ["seq", "vehicle_id", "ts_ms", "speed"]),
-        "seq long, vehicle_id string, ts_ms long, speed double", "best double", "append",
-        "NoTimeout")
-    return [averages, _file_sink(alerts, folders.alerts, trigger, "speed_monitor_alerts")]
+    readings = _speed(spark, folders.maxima).where(
+        F.col("ts_ms").isNull() | (F.col("ts_ms") < END_OF_INPUT_MS))
+    maxima = readings.groupBy("vehicle_id").agg(F.max(clean_speed()).alias("max_speed"))
+    return [averages, start_speed_alerts(spark, folders.alerts, limit=limit, trigger=trigger),
+            _batch_sink(maxima, folders.maxima, trigger, "speed_monitor_maxima",
+                        upsert_log(folders.maxima.output, ["vehicle_id"]), mode="update")]
 
 
 def end_speed_monitor_input(spark: SparkSession, folders: MonitorFolders) -> None:
     end_input(spark, folders.averages, "speed_events", "ts_ms")
 
 
+def read_speed_maxima(spark: SparkSession, folders: MonitorFolders) -> DataFrame:
+    """(vehicle_id, max_speed) as the monitor has it so far."""
+    return read_upserted(spark, folders.maxima.output, ["vehicle_id"])
+
+
 def read_speed_monitor(spark: SparkSession, folders: MonitorFolders) -> DataFrame:
-    """Both outputs as one table of 'alert' and 'average' rows."""
+    """Alerts and averages as one table of 'alert' and 'average' rows."""
     avg = spark.read.parquet(folders.averages.output).select(
         F.lit("average").alias("kind"), F.lit(None).cast("long").alias("seq"), "vehicle_id",
         "window_start", "window_end", "avg_speed", F.lit(None).cast("double").alias("speed"))

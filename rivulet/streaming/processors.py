@@ -91,36 +91,6 @@ class RunningMax(StatefulProcessor):
         })
 
 
-def number_occurrences(key, partials: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """``applyInPandasWithState`` function for one word: the input rows carry (word,
-    ``n``) partial counts of the batch. Emits one row (word, first, added): a word seen
-    ``c`` times before this batch gets the occurrence numbers ``first = c+1`` to
-    ``c+added``. The state is the word's count so far."""
-    added = sum(int(f["n"].sum()) for f in partials)
-    if added == 0:
-        return
-    start = state.get[0] if state.exists else 0
-    state.update((int(start + added),))
-    yield pd.DataFrame({"word": [_key_value(key)], "first": [int(start + 1)],
-                        "added": [added]})
-
-
-def number_in_order_fn(key_col: str, order: list[str], out: str):
-    """``applyInPandasWithState`` function numbering a key's rows in ``order``: a key seen
-    ``c`` times before gets ``c+1, c+2, ...`` on this batch's rows. Emits the input columns
-    plus ``out``. State: the count so far."""
-    def apply(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = [f for f in rows if len(f)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-        start = state.get[0] if state.exists else 0
-        pdf[out] = np.arange(start + 1, start + len(pdf) + 1, dtype="int64")
-        state.update((int(start + len(pdf)),))
-        yield pdf
-    return apply
-
-
 def running_sum_fn(key_col: str, order: str, value: str, out: str):
     """``applyInPandasWithState`` function: the running 64-bit sum of ``value`` per key in
     ``order`` (nulls add nothing); emits (order, key, ``out``) per row. State: the total."""
@@ -153,24 +123,6 @@ def running_max_fn(key_col: str, order: str, value: str, out: str):
     return apply
 
 
-def max_with_alerts_fn(value: str, limit: float, emit: list[str]):
-    """``applyInPandasWithState`` function: keeps each key's largest ``value`` (null and NaN
-    skipped) and emits the rows whose value is strictly above ``limit``, with the columns
-    ``emit``. State: the maximum so far."""
-    def apply(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        best = state.get[0] if state.exists else None
-        best = np.nan if best is None else best
-        for pdf in rows:
-            values = pd.to_numeric(pdf[value]).astype("float64")
-            if len(values):
-                best = np.fmax(best, values.max(skipna=True))
-            over = pdf[values > limit]
-            if len(over):
-                yield over[emit]
-        state.update((None if np.isnan(best) else float(best),))
-    return apply
-
-
 REGISTERED = "Registered Timer for: "
 TRIGGERED = "Timer triggered for key: "
 

@@ -54,10 +54,10 @@ def _latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def read_upserted(spark: SparkSession, path: str, keys: list[str],
-                  upto: int | None = None) -> DataFrame:
+                  upto: int | None = None, schema: str | None = None) -> DataFrame:
     """The keyed table behind an upsert log: for every key, its row from the latest batch
-    (up to batch ``upto`` when given)."""
-    log = spark.read.parquet(path)
+    (up to batch ``upto`` when given). With a ``schema``, a log without rows can be read."""
+    log = (spark.read.schema(f"{schema}, {BATCH_ID} long") if schema else spark.read).parquet(path)
     if upto is not None:
         log = log.where(F.col(BATCH_ID) <= upto)
     snaps = [i for i in _snapshot_ids(spark, path) if upto is None or i <= upto]

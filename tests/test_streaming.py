@@ -20,7 +20,7 @@ def _ts(ms: int) -> dt.datetime:
 
 
 def _folders(scratch: str) -> StreamFolders:
-    return StreamFolders(f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    return StreamFolders(f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", files_per_batch=1)
 
 
 def _arrive(spark, folder: str, table: str, rows) -> None:
@@ -176,6 +176,27 @@ def test_speed_monitor_feeds_averages_and_alerts(spark, scratch):
     assert got == [("alert", "K7", 1, None, 101.5), ("alert", "K7", 5, None, 130.0),
                    ("average", "K7", None, 101.5, None), ("average", "K7", None, 115.0, None),
                    ("average", "M3", None, 50.0, None)]
+    maxima = {r["vehicle_id"]: r["max_speed"] for r in jobs.read_speed_maxima(spark, f).collect()}
+    assert maxima == {"K7": 130.0, "M3": 60.0}
+
+
+def test_running_totals_stay_exact_with_a_dominant_user_and_a_retried_batch(spark, scratch):
+    f = _folders(scratch)
+    big = 2**31 - 1
+    first = [(i, "hot" if i % 10 else None, big if i % 3 else None) for i in range(1, 200)]
+    second = [(i, "hot", 1) for i in range(200, 300)]
+    _arrive(spark, f.source, "user_amounts", first)
+    _arrive(spark, f.source, "user_amounts", second)
+    _run(lambda: jobs.start_user_running_total(spark, f))
+    # As after a crash between a batch's write and its commit: the restart runs it again.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(f.checkpoint, "commits", name))
+    _run(lambda: jobs.start_user_running_total(spark, f))
+    totals, want = {}, []
+    for seq, user, amount in first + second:
+        totals[user] = totals.get(user, 0) + (amount or 0)
+        want.append((seq, totals[user]))
+    assert sorted((r["seq"], r["total"]) for r in read_batches(spark, f.output).collect()) == want
 
 
 def test_topic_copies_give_one_row_per_record(spark, scratch):
@@ -292,7 +313,7 @@ def test_upsert_snapshots_give_the_same_table(spark, scratch):
 
 
 def test_occurrence_numbers_are_generated_in_chunks_without_gaps(spark):
-    from rivulet.streaming.jobs import NUMBER_CHUNK, number_rows
+    from rivulet.streaming.carried import NUMBER_CHUNK, number_rows
     ranges = spark.createDataFrame([("w", 1, 3 * NUMBER_CHUNK + 5), ("v", 7, 1)],
                                    "word string, first long, added long")
     got = {}
