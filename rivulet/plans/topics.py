@@ -50,7 +50,8 @@ def uppercased(df: DataFrame) -> DataFrame:
 
 def topic_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """(word, count) of ASCII words over the payloads of distinct records."""
-    texts = decoded(distinct_records(records(spark, folder).select(*RECORD_ID, "value")))
+    # Copies are exact, and whole rows need no sort to be told apart.
+    texts = decoded(records(spark, folder).select(*RECORD_ID, "value").distinct())
     return count_by(word_column(texts, value="text"), "word")
 
 
