@@ -81,6 +81,8 @@ def upsert_log(path: str, keys: list[str], snapshot_every: int = 50
     return write
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by ``write_batch``, without the batch id."""
-    return spark.read.parquet(path).drop(BATCH_ID)
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All rows written by ``write_batch``, without the batch id. With a ``schema``, an output
+    without rows can be read."""
+    reader = spark.read.schema(f"{schema}, {BATCH_ID} long") if schema else spark.read
+    return reader.parquet(path).drop(BATCH_ID)
