@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 class ChunkTable:
     """The results of ``make`` for distinct chunks; ``make`` takes and returns a list.
 
-    Beyond ``limit`` chunks the table starts anew, so its memory is bounded and the results
-    stay the same.
+    Beyond ``limit`` chunks only those that the present texts hold stay, so memory is bounded
+    and the results are the same.
     """
 
     def __init__(self, make: Callable[[list[str]], Iterable], limit: int = 400_000):
@@ -24,7 +24,7 @@ class ChunkTable:
         wanted = set().union(*texts)
         missing = list(wanted - self.known.keys())
         if len(self.known) + len(missing) > self.limit:
-            self.known, missing = {}, list(wanted)
+            self.known = {x: self.known[x] for x in wanted & self.known.keys()}
         if missing:
             self.known.update(zip(missing, self.make(missing)))
         return [list(map(self.known.__getitem__, chunks)) for chunks in texts]

@@ -55,9 +55,17 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return piece_digests(read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
+#: Where words of the 49k vocabulary always end, given ASCII on both sides: after letters,
+#: around digits, and before letters unless an apostrophe may begin a contraction. Vertical
+#: bars have no such places, since they belong to the names of special tokens.
+WORD_ENDS = (r"(?<=[A-Za-z])(?=[!-@\[-`{}~])|(?<=[0-9])(?=[!-{}~])|(?<=')(?=[0-9])"
+             r"|(?<=[!-&(-/:-@\[-`{}~])(?=[A-Za-z0-9])")
+
+
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and list what the files hold."""
-    files = write_token_files(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    files = write_token_files(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1,
+                              word_ends=WORD_ENDS)
     return read_token_files(files).withColumnRenamed("key", "doc_id")
 
 

@@ -9,9 +9,11 @@ zstandard tool can read the whole file.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -82,20 +84,25 @@ class TokenFile:
 
 
 @lru_cache(maxsize=1)
-def word_ids(model: str, width: int) -> ChunkTable:
-    """The ids of each distinct word; the models' words never cross a space or line feed."""
+def word_ids(model: str, width: int, word_ends: str | None) -> ChunkTable:
+    """The ids of each distinct word, put together from those of its distinct parts."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(model)
-    return ChunkTable(lambda words: [np.array(x.ids, WIDTHS[width]).tobytes()
-                                     for x in tokenizer.encode_batch(words, add_special_tokens=False)])
+    tokenizer, code = Tokenizer.from_file(model), {2: "H", 4: "I"}[width]
+    parts = ChunkTable(lambda found: [array(code, x.ids).tobytes()
+                                      for x in tokenizer.encode_batch(found, add_special_tokens=False)])
+    if word_ends is None:
+        return parts
+    ends = re.compile(word_ends)
+    return ChunkTable(lambda words: map(b"".join, parts.look_up([ends.split(x) for x in words])))
 
 
 def write_token_files(docs: DataFrame, model: str, end_id: int, key: str = "doc_id",
-                      text: str = "text") -> DataFrame:
+                      text: str = "text", word_ends: str | None = None) -> DataFrame:
     """Encode ``docs`` and write them in ascending key order, one file for each range of keys.
 
     ``model`` is the path of a tokenizer whose words don't cross spaces or line feeds;
-    ``end_id`` closes each document. Null texts count as empty and null keys as -1. Returns
+    ``word_ends`` may match further places, of no width, where its words always end, so that
+    fewer of them are distinct. ``end_id`` closes each document. Null texts count as empty and null keys as -1. Returns
     the list of files, in order: ``part``, ``path``, ``width`` (bytes of an id), ``docs``,
     ``tokens``. Only files on this list count: a task that was lost may leave others.
     """
@@ -105,7 +112,7 @@ def write_token_files(docs: DataFrame, model: str, end_id: int, key: str = "doc_
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = fs.FileSystem.from_uri(folder)
-        part, table, tokens, writer = TaskContext.get().partitionId(), word_ids(model, width), 0, None
+        part, table, tokens, writer = TaskContext.get().partitionId(), word_ids(model, width, word_ends), 0, None
         path = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.tokens"
         for batch in small_batches(batches, "text"):
             if writer is None:
