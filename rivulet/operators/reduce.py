@@ -14,6 +14,8 @@ handed to the function as exact Python objects. Null values are skipped.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import groupby, islice
 from typing import Any
 
 import pyarrow as pa
@@ -136,13 +138,15 @@ def _fold_sorted(df: DataFrame, group: list[str], order: list[str], value: str,
 
 def running_reduce(df: DataFrame, *, keys: list[str], order: str, value: str,
                    fn: Callable[[Any, Any], Any], value_type: DataType | str,
-                   out: str = "reduced", segments: int | None = None) -> DataFrame:
+                   out: str = "reduced", segments: int | None = None,
+                   before: DataFrame | None = None) -> DataFrame:
     """Add ``out``: ``fn`` folded over this key's non-null values up to this row.
 
     The first value of a key passes through unchanged; ``out`` is null until a key's
     first non-null value. ``order`` must be unique within a key. As in
     ``running_aggregate``, each key's rows are cut into contiguous order segments that
-    fold in parallel; the folds of earlier segments are combined in afterwards.
+    fold in parallel; the folds of earlier segments are combined in afterwards. ``before``
+    may give what each key's earlier rows, outside ``df``, came to: the keys and ``value``.
     """
     segments = segments or default_segments(df.sparkSession)
     value_type = _as_type(value_type)
@@ -152,6 +156,9 @@ def running_reduce(df: DataFrame, *, keys: list[str], order: str, value: str,
                          "_local", "inclusive")
     # Each (key, segment) lies in one partition, so its total is the fold at its last row.
     totals = local.where(F.col("_is_last")).select(*kcols, "_seg", F.col("_local").alias("_total"))
+    if before is not None:
+        totals = totals.unionByName(null_safe_keys(before, keys, prefix="_fk")[0].select(
+            *kcols, F.lit(-1).cast("long").alias("_seg"), F.col("value").alias("_total")))
     priors = _fold_sorted(totals, kcols, ["_seg"], "_total", fn, value_type, "_prior",
                           "exclusive")
     priors = priors.where(F.col("_prior").isNotNull()).select(*kcols, "_seg", "_prior")
@@ -197,6 +204,56 @@ def window_reduce(windowed: DataFrame, *, keys: list[str], time_ms: str, value:
     return whole.withColumnRenamed("_last", "last_ms")
 
 
+def reduce_lists(df: DataFrame, *, column: str, fn: Callable[[Any, Any], Any], out: str = "reduced") -> DataFrame:
+    """Replace each list in ``column`` by ``out``, what ``fn`` folds its items to; rows with an
+    empty list go. Works on streams too, where a window's values are collected until it closes."""
+    kept = [c for c in df.columns if c != column]
+    schema = StructType([*(df.schema[c] for c in kept), StructField(out, df.schema[column].dataType.elementType)])
+    arrow_out = to_arrow_type(schema[out].dataType)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rb in batches:
+            folded = pa.array([reduce(fn, items) for items in rb.column(column).to_pylist()], arrow_out)
+            yield pa.RecordBatch.from_arrays([*(rb.column(c) for c in kept), folded], names=schema.names)
+
+    return df.where(F.size(column) > 0).mapInArrow(fold, schema)
+
+
+#: Results of a caller's window function that leave a task together.
+RESULTS_PER_BATCH = 10_000
+
+
+def window_apply(windowed: DataFrame, *, keys: list[str], order: list[str], values: list[str],
+                 fn: Callable[[tuple, tuple, Iterator[tuple]], tuple], result: str,
+                 bounds: tuple[str, ...] = ("window_start_ms",)) -> DataFrame:
+    """One row per window: keys, ``bounds`` and what ``fn`` makes of all the window's rows.
+
+    ``fn(key, bounds, rows)`` gets the rows' ``values`` as tuples in ``order`` and returns a
+    tuple with the columns that the DDL string ``result`` names. Rows come from a sorted
+    partition one after another, so a window is in memory only as far as ``fn`` keeps it.
+    Use ``window_reduce`` where an associative function will do: it splits long windows.
+    """
+    group = [*keys, *bounds]
+    schema = StructType([windowed.schema[c] for c in group] + _parse_datatype_string(result).fields)
+    arrow = [to_arrow_type(f.dataType) for f in schema]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for rb in batches:
+            yield from zip(*(rb.column(c).to_pylist() for c in [*group, *values]))
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for g, found in groupby(rows(batches), lambda r: r[:len(group)]):
+            yield g + tuple(fn(g[:len(keys)], g[len(keys):], (r[len(group):] for r in found)))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = results(batches)
+        while some := list(islice(done, RESULTS_PER_BATCH)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), arrow)], names=schema.names)
+
+    slim = windowed.select(*dict.fromkeys([*group, *order, *values]))
+    return slim.repartition(*group).sortWithinPartitions(*group, *order).mapInArrow(apply, schema)
+
+
 def tumbling_windows(df: DataFrame, *, time_ms: str, size_ms: int) -> DataFrame:
     """Tag rows with their epoch-aligned window start in ms; null times are dropped."""
     t = F.col(time_ms)

@@ -53,6 +53,12 @@ SELECT seq, "user", amount,
 FROM user_amounts
 """
 
+USER_RUNNING_MAX_SQL = """
+SELECT seq, "user", amount,
+       max(amount) OVER (PARTITION BY "user" ORDER BY seq ROWS UNBOUNDED PRECEDING) AS reduced
+FROM user_amounts
+"""
+
 
 def amounts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "user_amounts")
@@ -111,3 +117,8 @@ def user_running_reduce(spark: SparkSession, folder: str,
     reduced = running_reduce(df, keys=["user"], order="seq", value="amount", fn=fn,
                              value_type=LongType(), out="reduced")
     return reduced.select("seq", "user", F.col("amount").cast("int").alias("amount"), "reduced")
+
+
+def user_running_max(spark: SparkSession, folder: str) -> DataFrame:
+    """(seq, user, amount, reduced): the user's largest amount so far."""
+    return user_running_reduce(spark, folder, max).withColumn("reduced", F.col("reduced").cast("int"))

@@ -6,10 +6,15 @@ NaN speeds never alert and never count as a maximum; in averages NaN propagates.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from statistics import median
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.alerts import over_limit, threshold_alerts
+from rivulet.functions.time import epoch_ms_to_ts
+from rivulet.operators.reduce import tumbling_windows, window_apply
 from rivulet.operators.scan import running_aggregate
 from rivulet.operators.windows import session_aggregate, tumbling_aggregate
 from rivulet.sources.tables import read_table
@@ -68,6 +73,16 @@ SELECT vehicle_id, epoch_ms(ws) AS window_start, epoch_ms(ws + 10000) AS window_
 FROM w GROUP BY vehicle_id, ws
 """
 
+SPEED_WINDOW_BRAKING_SQL = """
+WITH w AS (SELECT seq, vehicle_id, ts_ms, ts_ms - (((ts_ms % 10000) + 10000) % 10000) AS ws, speed
+           FROM speed_events WHERE ts_ms IS NOT NULL AND speed >= 0 AND NOT isnan(speed)),
+d AS (SELECT *, lag(speed) OVER (PARTITION BY vehicle_id, ws ORDER BY ts_ms, seq) - speed AS fall FROM w)
+SELECT vehicle_id, epoch_ms(ws) AS window_start, epoch_ms(ws + 10000) AS window_end,
+       count(*)::BIGINT AS readings, median(speed) AS median_speed,
+       CASE WHEN count(*) > 1 THEN greatest(max(fall), 0.0) END AS sharpest_drop
+FROM d GROUP BY vehicle_id, ws
+"""
+
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "speed_events")
@@ -129,3 +144,24 @@ def speed_alert_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     over = events(spark, folder).where(over_limit("speed", SPEED_LIMIT))
     return tumbling_aggregate(over, keys=["vehicle_id"], time_ms="ts_ms", size_ms=WINDOW_MS,
                               aggs=[F.count(F.lit(1)).alias("alerts")])
+
+
+def braking(key: tuple, bounds: tuple, rows: Iterator[tuple]) -> tuple[int, float, float | None]:
+    """Readings, median speed and sharpest fall from one reading to the next in a window."""
+    speeds = [speed for speed, in rows]
+    falls = [a - b for a, b in zip(speeds, speeds[1:])]
+    return len(speeds), median(speeds), max(0.0, *falls) if falls else None
+
+
+def speed_window_braking(spark: SparkSession, folder: str,
+                         fn: Callable[[tuple, tuple, Iterator[tuple]], tuple] = braking,
+                         result: str = "readings long, median_speed double, sharpest_drop double") -> DataFrame:
+    """(vehicle_id, window_start, window_end) and the columns of ``result`` per 10 s window,
+    by a function that sees all valid speeds of the window in order of time."""
+    valid = events(spark, folder).where("speed >= 0 and not isnan(speed)")
+    windowed = tumbling_windows(valid, time_ms="ts_ms", size_ms=WINDOW_MS).withColumn(
+        "window_end_ms", F.col("window_start_ms") + WINDOW_MS)
+    found = window_apply(windowed, keys=["vehicle_id"], order=["ts_ms", "seq"], values=["speed"], fn=fn,
+                         result=result, bounds=("window_start_ms", "window_end_ms"))
+    return found.select("vehicle_id", epoch_ms_to_ts("window_start_ms").alias("window_start"),
+                        epoch_ms_to_ts("window_end_ms").alias("window_end"), *found.columns[3:])

@@ -9,10 +9,12 @@ batch reads what earlier batches left and replaces its own attempt, in both tabl
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.reduce import running_reduce
 from rivulet.operators.scan import aggregate_of, combine, running_aggregate
 from rivulet.streaming.sinks import BATCH_ID, read_upserted, upsert_log, write_batch
 
@@ -51,6 +53,24 @@ def running_writer(output: str, carry: str, *, key: str, order: list[str], value
     return write
 
 
+def reduce_writer(output: str, carry: str, *, key: str, order: str, value: Column,
+                  fn: Callable[[Any, Any], Any], value_type: str, out: str,
+                  finish: Callable[[DataFrame], DataFrame] = lambda df: df) -> Callable[[DataFrame, int], None]:
+    """As ``running_writer``, with a caller's associative function (see ``running_reduce``) in
+    place of a built-in aggregate. ``value`` may be a struct, which ``fn`` gets as a dict."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        key_type = batch.schema[key].dataType.simpleString()
+        before = carried_before(batch.sparkSession, carry, key, f"`{key}` {key_type}, value {value_type}", batch_id)
+        rows = running_reduce(batch.withColumn("_value", value), keys=[key], order=order, value="_value", fn=fn,
+                              value_type=value_type, out=out, before=before).persist()
+        try:
+            write_batch(finish(rows.drop("_value")), output, batch_id)
+            upsert_log(carry, [key])(rows.groupBy(key).agg(F.max_by(out, order).alias("value")), batch_id)
+        finally:
+            rows.unpersist()
+    return write
+
+
 def number_rows(ranges: DataFrame) -> DataFrame:
     """(word, count) rows for every number in [first, first + added), generated in chunks that
     are dealt over all tasks, so a very frequent word is no single task's work."""

@@ -14,15 +14,17 @@ last data file of a bounded input so that the last windows are emitted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.text import decode_utf8, upper_text
 from rivulet.functions.time import epoch_ms_to_ts
 from rivulet.operators.alerts import over_limit
+from rivulet.operators.reduce import reduce_lists
 from rivulet.operators.tokens import whitespace_token_column, whitespace_tokens, word_column
 from rivulet.plans.amounts import total_message, with_global_running_sum
 from rivulet.plans.speed import clean_speed
@@ -30,7 +32,7 @@ from rivulet.plans.text import line_lengths, upper_prefix
 from rivulet.session import use_rocksdb_state
 from rivulet.sources.streams import read_stream, read_topic_records
 from rivulet.sources.tables import SCHEMAS
-from rivulet.streaming.carried import occurrence_writer, running_writer
+from rivulet.streaming.carried import occurrence_writer, reduce_writer, running_writer
 from rivulet.streaming.closing import END_OF_INPUT_MS, close_input
 from rivulet.streaming.processors import FollowupTimers
 from rivulet.streaming.sinks import BATCH_ID, read_upserted, upsert_log, write_batch
@@ -154,6 +156,24 @@ def start_user_running_total(spark: SparkSession, folders: StreamFolders, *,
         finish=lambda df: df.select("seq", "user", "total", total_message("user", "total").alias("message"))))
 
 
+def larger_amount(best: dict, row: dict) -> dict:
+    """The row with the larger amount; the earlier one if they are equal."""
+    return row if row["amount"] > best["amount"] else best
+
+
+def start_user_record_amount(spark: SparkSession, folders: StreamFolders, *,
+                             fn: Callable[[dict, dict], dict] = larger_amount,
+                             trigger: dict = DRAIN) -> StreamingQuery:
+    """(seq, user, record_amount, record_seq) per arriving row: the row that ``fn`` has kept of
+    the user's rows so far. Rows without an amount are not given to ``fn``."""
+    return _batch_sink(_amounts(spark, folders), folders, trigger, "user_record_amount", reduce_writer(
+        folders.output, _carry_path(folders), key="user", order="seq", fn=fn, out="record",
+        value=F.when(F.col("amount").isNotNull(), F.struct("amount", "seq")),
+        value_type="struct<amount:int,seq:bigint>",
+        finish=lambda df: df.select("seq", "user", F.col("record.amount").alias("record_amount"),
+                                    F.col("record.seq").alias("record_seq"))))
+
+
 def start_user_amount_totals(spark: SparkSession, folders: StreamFolders, *,
                              trigger: dict = DRAIN, snapshot_every: int = 50) -> StreamingQuery:
     """Upsert changed (user, total, row_count) rows after every batch."""
@@ -246,6 +266,48 @@ def start_speed_alerts(spark: SparkSession, folders: StreamFolders, *, limit: fl
     return _file_sink(over, folders, trigger, "speed_alerts")
 
 
+def window_reduce_stream(events: DataFrame, *, key: str, time_ms: str, value: Column, window: Column,
+                         fn: Callable[[dict, dict], dict], delay: str) -> DataFrame:
+    """(key, window_start, window_end, reduced): ``fn`` folded over the values of each window.
+
+    ``window`` is ``F.window`` or ``F.session_window`` over the column ``event_time``. ``value``
+    is a struct, null for rows that don't count; values are folded in the order of its fields.
+    A window's values are kept in state until the watermark, ``delay`` behind, closes it.
+    """
+    timed = events.withColumn("event_time", epoch_ms_to_ts(time_ms)).withWatermark("event_time", delay)
+    lists = timed.groupBy(key, window.alias("window")).agg(F.sort_array(F.collect_list(value)).alias("items"))
+    lists = lists.select(key, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "items")
+    return reduce_lists(lists, column="items", fn=fn)
+
+
+def faster(best: dict, row: dict) -> dict:
+    """The faster reading; the earlier one if they are equal."""
+    return row if row["speed"] > best["speed"] else best
+
+
+def start_speed_window_peak(spark: SparkSession, folders: StreamFolders, *,
+                            fn: Callable[[dict, dict], dict] = faster, window: Column | None = None,
+                            delay: str = "2 seconds", trigger: dict = DRAIN) -> StreamingQuery:
+    """(vehicle_id, window_start, window_end, peak_speed, peak_seq): the reading that ``fn``
+    keeps of each 10 s window, or of each ``window``, written once when the window closes."""
+    valid = F.col("speed").isNotNull() & ~F.isnan("speed")
+    peaks = window_reduce_stream(
+        _speed(spark, folders), key="vehicle_id", time_ms="ts_ms", fn=fn, delay=delay,
+        value=F.when(valid, F.struct("seq", "speed")),
+        window=F.window("event_time", "10 seconds") if window is None else window)
+    return _file_sink(peaks.select("vehicle_id", "window_start", "window_end", F.col("reduced.speed").alias("peak_speed"),
+                                   F.col("reduced.seq").alias("peak_seq")), folders, trigger, "speed_window_peak")
+
+
+def start_speed_maxima(spark: SparkSession, folders: StreamFolders, *, trigger: dict = DRAIN) -> StreamingQuery:
+    """Upsert the maximum speed of every vehicle with new readings after each batch. An
+    end-of-input row belongs to no vehicle."""
+    readings = _speed(spark, folders).where(F.col("ts_ms").isNull() | (F.col("ts_ms") < END_OF_INPUT_MS))
+    maxima = readings.groupBy("vehicle_id").agg(F.max(clean_speed()).alias("max_speed"))
+    return _batch_sink(maxima, folders, trigger, "speed_monitor_maxima",
+                       upsert_log(folders.output, ["vehicle_id"]), mode="update")
+
+
 @dataclass(frozen=True)
 class MonitorFolders:
     """The speed monitor's three outputs, each with its own checkpoint."""
@@ -276,12 +338,8 @@ def start_speed_monitor(spark: SparkSession, folders: MonitorFolders, *, limit:
     row raises no alert and belongs to no vehicle."""
     averages = _file_sink(window_average_stream(_speed(spark, folders.averages)),
                           folders.averages, trigger, "speed_monitor_averages")
-    readings = _speed(spark, folders.maxima).where(
-        F.col("ts_ms").isNull() | (F.col("ts_ms") < END_OF_INPUT_MS))
-    maxima = readings.groupBy("vehicle_id").agg(F.max(clean_speed()).alias("max_speed"))
     return [averages, start_speed_alerts(spark, folders.alerts, limit=limit, trigger=trigger),
-            _batch_sink(maxima, folders.maxima, trigger, "speed_monitor_maxima",
-                        upsert_log(folders.maxima.output, ["vehicle_id"]), mode="update")]
+            start_speed_maxima(spark, folders.maxima, trigger=trigger)]
 
 
 def end_speed_monitor_input(spark: SparkSession, folders: MonitorFolders) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import sys
@@ -64,6 +65,8 @@ def _cell(v):
     if isinstance(v, pd.Timestamp):
         v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
         return v.to_pydatetime()
+    if type(v) is datetime.date:  # DuckDB hands dates to pandas as midnights
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from rivulet.plans import amounts, hits, speed, text, timers, topics
+from rivulet.plans import amounts, hits, reports, speed, text, timers, topics
 from tests.conftest import assert_same
 
 JOBS = [
@@ -31,6 +31,12 @@ JOBS = [
     (hits.session_totals, hits.SESSION_TOTALS_SQL),
     (timers.delayed_followups, timers.DELAYED_FOLLOWUPS_SQL),
     (topics.topic_word_count, topics.TOPIC_WORD_COUNT_SQL),
+    (amounts.user_running_max, amounts.USER_RUNNING_MAX_SQL),
+    (speed.speed_window_braking, speed.SPEED_WINDOW_BRAKING_SQL),
+    (reports.fleet_daily_report, reports.FLEET_DAILY_REPORT_SQL),
+    (reports.speeding_incidents, reports.SPEEDING_INCIDENTS_SQL),
+    (reports.topic_trending_words, reports.TOPIC_TRENDING_WORDS_SQL),
+    (reports.user_activity_report, reports.USER_ACTIVITY_REPORT_SQL),
 ]
 
 
