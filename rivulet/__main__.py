@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans import amounts, hits, speed, text, timers, topics
+from rivulet.plans import amounts, hits, reports, speed, text, timers, topics
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "word_count": text.word_count,
@@ -40,6 +40,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "window_custom_reduce": hits.window_custom_reduce,
     "delayed_followups": timers.delayed_followups,
     "topic_word_count": topics.topic_word_count,
+    "user_running_max": amounts.user_running_max,
+    "speed_window_braking": speed.speed_window_braking,
+    "fleet_daily_report": reports.fleet_daily_report,
+    "speeding_incidents": reports.speeding_incidents,
+    "topic_trending_words": reports.topic_trending_words,
+    "user_activity_report": reports.user_activity_report,
 }
 
 

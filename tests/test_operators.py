@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType
 
 from rivulet.operators.alerts import delayed_followups, threshold_alerts
 from rivulet.operators.counts import count_by
-from rivulet.operators.reduce import running_reduce, tumbling_windows, window_reduce
+from rivulet.operators.reduce import running_reduce, tumbling_windows, window_apply, window_reduce
 from rivulet.operators.scan import running_aggregate
 from rivulet.operators.tokens import whitespace_token_column, whitespace_tokens
 from rivulet.operators.windows import session_aggregate, tumbling_aggregate
@@ -209,6 +209,20 @@ def test_window_reduce_folds_in_time_order_across_pieces(spark):
                    ("j", 0): (None, 5)}
 
 
+def test_window_function_sees_all_rows_in_order_with_key_and_bounds(spark):
+    df = spark.createDataFrame([("k", 2900, 1, "d"), ("k", 0, 2, "b"), ("k", 0, 1, "a"), ("k", 3100, 5, "e"),
+                                (None, 10, 1, None), ("k", None, 1, "z"), ("k", 700, 9, "c")],
+                               "key string, ts_ms long, seq long, v string")
+    windows = tumbling_windows(df, time_ms="ts_ms", size_ms=3000)
+    seen = window_apply(windows, keys=["key"], order=["ts_ms", "seq"], values=["v", "seq"], result="told string, n int",
+                        fn=lambda key, bounds, rows: (f"{key}{bounds}{[v for v, _ in rows]}", bounds[0] // 3000))
+    assert sorted(map(tuple, seen.collect()), key=repr) == [
+        ("k", 0, "('k',)(0,)['a', 'b', 'c', 'd']", 0), ("k", 3000, "('k',)(3000,)['e']", 1),
+        (None, 0, "(None,)(0,)[None]", 0)]
+    assert window_apply(windows.where("seq > 99"), keys=["key"], order=["ts_ms"], values=["v"], result="n int",
+                        fn=lambda key, bounds, rows: (1,)).count() == 0
+
+
 def test_delayed_followups_fire_once_per_key_and_instant(spark):
     t = dt.datetime(2026, 3, 2, 0, 0, 0)
     rows = [(1, "a", t), (2, "a", t + dt.timedelta(seconds=1)), (3, "b", t), (4, "b", t),

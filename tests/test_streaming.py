@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming import jobs
 from rivulet.streaming.jobs import MonitorFolders, StreamFolders, run_to_end
@@ -104,6 +106,33 @@ def test_running_totals_carry_across_a_restart(spark, scratch):
                    (5, 0, "User: null, Total: 0")]
 
 
+def test_a_callers_function_keeps_rows_across_a_restart(spark, scratch):
+    f = _folders(scratch)
+    _arrive(spark, f.source, "user_amounts", [(1, "a", None), (2, "a", -5), (3, None, 7)])
+    _run(lambda: jobs.start_user_record_amount(spark, f))
+    _arrive(spark, f.source, "user_amounts", [(5, "a", -5), (4, "a", None), (6, "b", None)])
+    _arrive(spark, f.source, "user_amounts", [(7, "a", 2), (8, None, 7), (9, "b", 0)])
+    _run(lambda: jobs.start_user_record_amount(spark, f))
+    got = sorted((r["seq"], r["user"], r["record_amount"], r["record_seq"]) for r in read_batches(spark, f.output).collect())
+    assert got == [(1, "a", None, None), (2, "a", -5, 2), (3, None, 7, 3), (4, "a", -5, 2), (5, "a", -5, 2),
+                   (6, "b", None, None), (7, "a", 2, 7), (8, None, 7, 3), (9, "b", 0, 9)]
+
+
+def test_a_callers_function_reduces_windows_and_sessions_once(spark, scratch):
+    rows = [(1, "a", 1000, 80.0), (2, "a", 2500, 90.0), (3, "a", 2000, 90.0), (4, "a", 10_000, 50.0),
+            (5, "b", 500, None), (6, "a", 8000, 95.0)]
+    for name, window, want in [("tumbling", None, [(0, 95.0, 6), (10_000, 50.0, 4)]),
+                               ("sessions", F.session_window("event_time", "5 seconds"), [(1000, 90.0, 2), (8000, 95.0, 6)])]:
+        f = _folders(f"{scratch}/{name}")
+        _arrive(spark, f.source, "speed_events", rows[:2])
+        _run(lambda: jobs.start_speed_window_peak(spark, f, window=window))
+        _arrive(spark, f.source, "speed_events", rows[2:])
+        jobs.end_input(spark, f, "speed_events", "ts_ms")
+        _run(lambda: jobs.start_speed_window_peak(spark, f, window=window))
+        got = spark.read.parquet(f.output).select("window_start", "peak_speed", "peak_seq").collect()
+        assert sorted(map(tuple, got)) == [(_ts(a), b, c) for a, b, c in want]
+
+
 def test_running_max_carries_across_batches(spark, scratch):
     f = _folders(scratch)
     _arrive(spark, f.source, "speed_events", [(1, "B2", 1, 120.0), (2, "B2", 2, float("nan"))])
