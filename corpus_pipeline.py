@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import saved
+from rivulet.llm.common import saved, told_apart
 from rivulet.llm.jobs import held_out, read, tokenizer_file
 from rivulet.llm.mixing import mix_sources
 from rivulet.llm.order_minhash import near_duplicates
@@ -27,18 +27,20 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates."""
-    extra = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near-duplicates, and one row of each document."""
+    rows = told_apart(docs, "doc_id", "text").where("row_id = first_id")
+    extra = near_duplicates(rows, "row_id").where(~F.col("kept")).select("row_id")
+    return rows.join(extra, "row_id", "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that occurred before. A character that is cut in part
     goes as a whole; a document that repeats others throughout stays with an empty text."""
-    cut = remove_repeats(docs).where("n_removed > 0").select(
-        "doc_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")).alias("rest"))
+    rows = told_apart(docs, "doc_id", "text")
+    cut = remove_repeats(rows, "row_id").where("n_removed > 0").select(
+        "row_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")).alias("rest"))
     text = F.when(F.col("rest").isNotNull(), F.col("rest")).otherwise(F.col("text"))
-    return docs.join(cut, "doc_id", "left").withColumn("text", text).withColumn(
+    return rows.join(cut, "row_id", "left").withColumn("text", text).withColumn(
         "n_chars", F.when(F.col("rest").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 

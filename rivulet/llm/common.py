@@ -46,6 +46,31 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+#: Numbers from here on go to rows that have no key of their own.
+SPARE = 0x5A3C_0000_7259_0001
+
+
+def told_apart(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``rows`` with ``row_id``, a number that no other row has and that is never null, and
+    ``first_id``, the ``row_id`` of the first row with the same key and value.
+
+    The number is the key itself wherever one row alone has it. Where several do, one of them
+    takes it. The others, and rows without a key, get numbers from ``SPARE`` on, which follow
+    usual keys. Only those rows are written to the shared folder, so that numbers stay the same.
+    """
+    number = F.col(key).cast("long")
+    shared = saved(rows.groupBy(number.alias("_key")).count().where("count > 1 or _key is null").select("_key"), "shared-keys")
+    same = number.eqNullSafe(F.col("_key"))
+    alone = rows.join(shared, same, "left_anti").select("*", number.alias("row_id"), number.alias("first_id"))
+    others = rows.join(shared, same, "left_semi").withColumn("_hash", F.xxhash64(number.isNull(), number, value))
+    others = saved(others.orderBy(number, "_hash").withColumn("_row", F.monotonically_increasing_id() + F.lit(SPARE)), "shared-key-rows")
+    first = others.groupBy("_hash").agg(F.min("_row").alias("_first"))
+    least = others.where(number.isNotNull()).groupBy(number.alias("_key")).agg(F.min("_row").alias("_least"))
+    others = others.join(first, "_hash").join(least, number == F.col("_key"), "left")
+    own = lambda row: F.when(F.col(row) == F.col("_least"), number).otherwise(F.col(row))
+    return alone.union(others.select(*rows.columns, own("_row").alias("row_id"), own("_first").alias("first_id")))
+
+
 #: Places in the filter of :func:`likely_in`; it has a row for each 64 of them at most.
 FILTER_PLACES = 1 << 25
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.byte_hashes import BASES, PrefixHashes, window_minima
 from rivulet.llm.chunks import small_batches, whole_groups
-from rivulet.llm.common import saved, text_or_empty
+from rivulet.llm.common import saved, text_or_empty, told_apart
 
 LENGTH, ANCHOR = 100, 24
 
@@ -175,8 +175,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                          int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())))
         kept, *numbers = zip(*rows)
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in numbers)],
-            ["id", "kept", "n_bytes", "n_removed", "n_spans"])
+            [batch["key"], pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in numbers)],
+            ["key", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,10 +185,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Earlier means in a document with a smaller key, or further ahead in the same one. Texts
     count as UTF-8 bytes, null ones as empty; strings never cross documents and are judged
     on the input. Returns the key, ``kept`` (binary), ``n_bytes``, ``n_removed`` and
-    ``n_spans`` (removed runs of bytes). Other columns are ignored. Keys must be unique and
-    not null to tell documents apart.
+    ``n_spans`` (removed runs of bytes). Other columns are ignored.
+
+    Every row is a document of its own. Of rows with equal keys, one has the key's place in
+    the order; the others come after all usual keys, as do rows without a key.
     """
-    slim = docs.select(F.col(key).cast("long").alias("id"), text_or_empty(text).alias("text"))
+    slim = told_apart(docs.select(F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text")), "key", "text")
+    slim = slim.select(F.col("row_id").alias("id"), "key", "text")
     runs = slim.mapInArrow(_runs, "id long, start int, count int, anchor long, cover long, again boolean")
     group = Window.partitionBy("anchor")
     known = F.coalesce(F.lag("cover").over(group.orderBy("cover", "id", "start")) == F.col("cover"), F.lit(False))
@@ -203,4 +206,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("spans")).select(
         "id", F.col("spans.start").alias("starts"), F.col("spans.count").alias("counts"))
     return slim.join(spans, "id", "left").mapInArrow(
-        _cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", key)
+        _cut, "key long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("key", key)

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyarrow import fs
 from tokenizers import Tokenizer
 
+from corpus_pipeline import without_near_duplicates, without_repeats
 from rivulet.llm.jobs import WORD_ENDS
 from rivulet.llm.mixing import mix_sources, source_rates
 from rivulet.llm.order_minhash import aligned_share, near_duplicates
@@ -74,6 +75,30 @@ def test_repeats_equal_brute_force(docs, none, texts):
     assert remove_repeats(none).count() == 0
 
 
+def test_every_row_is_a_document_to_repeats(spark):
+    one, two, three = (" ".join(prose(k, 40)) for k in (20, 21, 22))
+    rows = [(1, one), (1, one), (2, one + two), (3, three), (3, two), (None, three), (None, "short"), (None, "short")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert len(got) == len(rows)
+    assert sorted(bytes(r.kept).decode() for r in got if r.doc_id == 1) == ["", one]
+    assert [bytes(r.kept).decode() for r in got if r.doc_id == 2] == [two]
+    assert sorted(bytes(r.kept).decode() for r in got if r.doc_id == 3) == ["", three]
+    assert sorted(bytes(r.kept).decode() for r in got if r.doc_id is None) == ["", "short", "short"]
+
+
+def test_stages_keep_one_text_of_repeated_rows(spark):
+    one, two, three = (" ".join(prose(k, 40)) for k in (20, 21, 22))
+    rows = [(1, one), (1, one), (2, two), (None, two), (None, three), (None, three), (4, "!"), (4, "!")]
+    docs = spark.createDataFrame([(k, x, len(x)) for k, x in rows], "doc_id long, text string, n_chars long").repartition(3)
+    want = sorted([one, two, three, "!"])
+    kept = without_near_duplicates(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == want
+    assert sorted(r.text for r in without_repeats(spark, kept, "").collect()) == want
+    alone = without_repeats(spark, docs, "").collect()
+    assert sorted(r.text for r in alone) == sorted([*want, "!", "", "", ""])
+    assert all(r.n_chars == len(r.text) for r in alone)
+
+
 def test_near_duplicates_form_classes(docs, none):
     got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
     assert {k: v for k, v in got.items() if k != v} == {3: 0, 4: 0, 14: 6}
