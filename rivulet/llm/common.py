@@ -71,6 +71,16 @@ def told_apart(rows: DataFrame, key: str, value: str) -> DataFrame:
     return alone.union(others.select(*rows.columns, own("_row").alias("row_id"), own("_first").alias("first_id")))
 
 
+def with_keys(found: DataFrame, columns: list[str], rows: DataFrame, key: str) -> DataFrame:
+    """``found`` with keys in place of the ``first_id`` that :func:`told_apart` gave ``rows``."""
+    number = F.col(key).cast("long")
+    names = rows.where(~number.eqNullSafe(F.col("first_id"))).select(F.col("first_id").alias("_id"), number.alias("_key")).distinct()
+    for column in columns:
+        found = found.join(names, F.col(column) == F.col("_id"), "left").withColumn(
+            column, F.when(F.col("_id").isNull(), F.col(column)).otherwise(F.col("_key"))).drop("_id", "_key")
+    return found
+
+
 #: Places in the filter of :func:`likely_in`; it has a row for each 64 of them at most.
 FILTER_PLACES = 1 << 25
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.chunks import whole_groups
-from rivulet.llm.common import saved
+from rivulet.llm.common import saved, told_apart, with_keys
 from rivulet.llm.vectors import dimension, matrix, rotation, usable
 
 BITS, SUBSTRING = 256, 16
@@ -101,8 +101,9 @@ def nearest(rows: DataFrame, is_query: Column, neighbours: int = 10, key: str =
 
     All rows are indexed, in blocks, and every block of queries meets every block of rows.
     """
-    vectors = usable(rows, key, vector)
-    queries = usable(rows.where(is_query), key, vector)
+    rows = told_apart(rows.select(key, vector, is_query.alias("asks")), key, vector)
+    vectors = usable(rows.where("row_id = first_id"), "first_id", vector)
+    queries = usable(rows.where("asks"), "first_id", vector).dropDuplicates(["id"])
     width = dimension(vectors)
     vectors, queries = (x.where(F.size("vector") == width) for x in (vectors, queries))
     n_rows, n_queries = vectors.count(), queries.count()
@@ -144,5 +145,5 @@ def nearest(rows: DataFrame, is_query: Column, neighbours: int = 10, key: str =
     found = saved(sides.repartition(max(1, row_blocks * query_blocks), "cell").sortWithinPartitions("cell").mapInArrow(
         search, "query_id long, id long, score double"), "neighbours")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select(
-        "query_id", "rank", F.col("id").alias(key), "score")
+    best = found.withColumn("rank", rank).where(F.col("rank") <= neighbours)
+    return with_keys(best, ["query_id", "id"], rows, key).select("query_id", "rank", F.col("id").alias(key), "score")

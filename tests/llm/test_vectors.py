@@ -56,3 +56,10 @@ def test_nearest_reach_most_true_neighbours(spark, table, vectors, monkeypatch):
     assert nearest(spark.createDataFrame([], COLUMNS), F.lit(True)).count() == 0
     few = nearest(table.where("vec_id < 3"), F.col("vec_id") == 0).collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
+
+
+def test_repeated_rows_take_one_rank(spark, table, vectors):
+    def ranked(rows):
+        return sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in nearest(rows, F.col("vec_id") % 40 == 0).collect())
+
+    assert ranked(table.union(table)) == ranked(table)
