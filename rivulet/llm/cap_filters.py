@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.chunks import small_batches, whole_groups
-from rivulet.llm.common import saved
+from rivulet.llm.common import saved, told_apart, with_keys
 from rivulet.llm.components import connected
 from rivulet.llm.vectors import dimension, matrix, rotation, usable
 
@@ -104,15 +104,18 @@ def cells_with_likely_links(marks: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """One row per vector: its key, ``n_links`` (other vectors with a cosine of 0.9 or more),
+    """For every row its key, ``n_links`` (other vectors with a cosine of 0.9 or more),
     ``component_id`` (the smallest key that links reach) and ``kept`` (it is that one).
 
     Vectors that are null, zero or hold null or non-finite components link with nothing, nor
-    do those whose length isn't the most common one. Keys must be unique. Other columns are
-    ignored. Where many vectors share a filter, they are compared block by block; a task
-    returns counts and as few links as connect its vectors, never all pairs.
+    do those whose length isn't the most common one. Rows with the same key and vector count
+    as one and get the same result; rows that share a key but not the vector, or have no key,
+    are vectors of their own. Other columns are ignored. Where many vectors share a filter,
+    they are compared block by block; a task returns counts and as few links as connect its
+    vectors, never all pairs.
     """
-    every = usable(rows, key, vector)
+    rows = told_apart(rows.select(key, vector), key, vector)
+    every = usable(rows.where("row_id = first_id"), "first_id", vector)
     width = dimension(every)
     vectors = every.where(F.size("vector") == width)
 
@@ -177,10 +180,10 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
     classes = connected(found.where("b is not null").select("a", "b"))
     counts = found.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
     found = classes.join(counts, "id", "left")
-    component = F.coalesce("component", F.col(key))
-    return rows.select(key).join(found, F.col(key) == F.col("id"), "left").select(
+    component = F.coalesce("component", "first_id")
+    return with_keys(rows.select(key, "first_id").join(found, F.col("first_id") == F.col("id"), "left").select(
         key, F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.coalesce(component == F.col(key), F.lit(True)).alias("kept"))
+        (component == F.col("first_id")).alias("kept")), ["component_id"], rows, key)
 
 
 def _in_cells(members: DataFrame) -> DataFrame:

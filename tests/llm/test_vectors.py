@@ -63,3 +63,10 @@ def test_repeated_rows_take_one_rank(spark, table, vectors):
         return sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in nearest(rows, F.col("vec_id") % 40 == 0).collect())
 
     assert ranked(table.union(table)) == ranked(table)
+
+
+def test_repeated_rows_add_no_links(table):
+    def linked(rows):
+        return sorted(tuple(r) for r in near_duplicate_vectors(rows).collect())
+
+    assert linked(table.union(table)) == sorted(linked(table) * 2)
