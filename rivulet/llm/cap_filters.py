@@ -109,8 +109,8 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
 
     Vectors that are null, zero or hold null or non-finite components link with nothing, nor
     do those whose length isn't the most common one. Rows with the same key and vector count
-    as one and get the same result; rows that share a key but not the vector, or have no key,
-    are vectors of their own. Other columns are ignored. Where many vectors share a filter,
+    as one and get the same result; rows that share a key, or have none, but differ in the
+    vector are vectors of their own. Other columns are ignored. Where many vectors share a filter,
     they are compared block by block; a task returns counts and as few links as connect its
     vectors, never all pairs.
     """

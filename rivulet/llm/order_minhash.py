@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.chunks import small_batches, whole_groups
-from rivulet.llm.common import likely_in, saved, text_or_empty
+from rivulet.llm.common import likely_in, saved, text_or_empty, told_apart, with_keys
 from rivulet.llm.components import connected
 
 SHINGLE, SKETCHES, PICKS, SIMILARITY = 5, 16, 3, 0.8
@@ -178,13 +178,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     A class holds the documents that a chain of links connects. A link means that a
     similarity of 0.8 or more, counted in shingles of five words, was confirmed. Documents
     without a word (null, empty, only signs) are classes of their own. Other columns are
-    ignored; rows with equal keys count as one document if their texts are alike.
+    ignored. Rows with the same key and text count as one document; rows that share a
+    key, or have none, but differ in the text are documents of their own.
 
     Texts with the same words form one entry from the start. Entries that share a sketch are
     compared in one task, or block by block where they are many. Each task gives only as many
     links as it takes to connect its entries.
     """
-    slim = docs.select(F.col(key).alias("id"), text_or_empty(text).alias("text"))
+    rows = told_apart(docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text")), "key", "text")
+    slim = rows.where("row_id = first_id").select(F.col("row_id").alias("id"), "text")
     words = slim.select("id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
     every = saved(words.mapInArrow(_sketches, "id long, d0 long, d1 long, size long, sketches array<long>"), "sketches")
     entries = saved(every.groupBy("d0", "d1", "size", "sketches").agg(F.min("id").alias("id")), "distinct-texts")
@@ -207,7 +209,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     entry = entries.join(classes, "id", "left").select(
         "d0", "d1", F.coalesce("component", "id").alias("class_id"))
     found = every.join(entry, ["d0", "d1"]).select(F.col("id"), "class_id")
-    return docs.select(F.col(key).alias("id")).distinct().join(found.groupBy("id").agg(F.min("class_id").alias(
-        "class_id")), "id", "left").select(
-        F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"),
+    result = slim.select("id").join(found, "id", "left").select(
+        "id", F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce(F.col("class_id") == F.col("id"), F.lit(True)).alias("kept"))
+    return with_keys(result, ["id", "class_id"], rows, "key").withColumnRenamed("id", key)

@@ -105,6 +105,15 @@ def test_near_duplicates_form_classes(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_documents_without_a_key_can_be_near_duplicates(spark):
+    one, two, three = (" ".join(prose(k, 40)) for k in (20, 21, 22))
+    rows = [(1, one), (None, one), (None, two), (None, two + " more"), (5, three), (5, one)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(((r.doc_id, r.class_id, r.kept) for r in got), key=str) == sorted([
+        (1, 1, True), (None, 1, False), (None, None, True), (None, None, False), *(
+            [(5, 5, True), (5, 1, False)])], key=str)
+
+
 def test_alignment_keeps_the_order():
     a = np.arange(100, dtype=np.uint64)
     assert aligned_share(a, a) == 1

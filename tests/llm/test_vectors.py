@@ -70,3 +70,15 @@ def test_repeated_rows_add_no_links(table):
         return sorted(tuple(r) for r in near_duplicate_vectors(rows).collect())
 
     assert linked(table.union(table)) == sorted(linked(table) * 2)
+
+
+def test_vectors_without_a_key_take_part(spark, vectors):
+    near = [2 * x for x in vectors[8]]
+    rows = [(1, vectors[8]), (None, near), (None, vectors[0]), (None, vectors[0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest(table, F.lit(True)).collect()
+    assert sorted((r.query_id or 0, r["rank"], r.vec_id or 0) for r in got if r.query_id) == [(1, 1, 0), (1, 2, 0)]
+    assert len(got) == 6
+    links = near_duplicate_vectors(table).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in links) == [
+        (0, 0, 0, True), (0, 0, 0, True), (0, 1, 1, False), (1, 1, 1, True)]
