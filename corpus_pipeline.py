@@ -37,8 +37,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Cut passages of 100 bytes or more that occurred before. A character that is cut in part
     goes as a whole; a document that repeats others throughout stays with an empty text."""
     rows = told_apart(docs, "doc_id", "text")
-    cut = remove_repeats(rows, "row_id").where("n_removed > 0").select(
-        "row_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")).alias("rest"))
+    cut = remove_repeats(rows, "row_id", whole_characters=True).where("n_removed > 0").select(
+        "row_id", F.col("kept").cast("string").alias("rest"))
     text = F.when(F.col("rest").isNotNull(), F.col("rest")).otherwise(F.col("text"))
     return rows.join(cut, "row_id", "left").withColumn("text", text).withColumn(
         "n_chars", F.when(F.col("rest").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)

@@ -9,6 +9,7 @@ with a different run are looked into: their suffixes are sorted by comparing has
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -160,7 +161,7 @@ def _looked_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(np.diff(np.append(first, len(again))).astype(np.int32))], ["id", "start", "count"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         rows = []
         for text, starts, counts in zip(batch["text"].to_pylist(), batch["starts"], batch["counts"]):
@@ -171,6 +172,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.add.at(change, np.minimum(start, len(data)), 1)
                 np.add.at(change, np.minimum(start + counts.values.to_numpy() + LENGTH - 1, len(data)), -1)
             gone = np.cumsum(change)[:-1] > 0
+            if whole_characters and gone.any():
+                begins = (data & 0xC0) != 0x80
+                gone = np.logical_or.reduceat(gone, np.flatnonzero(begins))[np.cumsum(begins) - 1]
             rows.append((data[~gone].tobytes(), len(data), int(gone.sum()),
                          int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())))
         kept, *numbers = zip(*rows)
@@ -179,7 +183,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["key", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", whole_characters: bool = False) -> DataFrame:
     """Cut every byte that lies in a 100-byte string which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller key, or further ahead in the same one. Texts
@@ -189,6 +193,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Every row is a document of its own. Of rows with equal keys, one has the key's place in
     the order; the others come after all usual keys, as do rows without a key.
+
+    With ``whole_characters``, a character that would be cut in part goes as a whole, so
+    ``kept`` is valid UTF-8.
     """
     slim = told_apart(docs.select(F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text")), "key", "text")
     slim = slim.select(F.col("row_id").alias("id"), "key", "text")
@@ -206,4 +213,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("spans")).select(
         "id", F.col("spans.start").alias("starts"), F.col("spans.count").alias("counts"))
     return slim.join(spans, "id", "left").mapInArrow(
-        _cut, "key long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("key", key)
+        partial(_cut, whole_characters=whole_characters), "key long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("key", key)

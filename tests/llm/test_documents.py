@@ -105,6 +105,15 @@ def test_near_duplicates_form_classes(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_only_characters_of_repeats_are_cut(spark):
+    # Made up: both signs after the passage begin with the same two bytes.
+    passage = " ".join(prose(20, 40))
+    rows = [(1, passage + "\u2581 end"), (2, "a \ufffd b " + passage + "\u2582 other")]
+    docs = spark.createDataFrame([(k, x, len(x)) for k, x in rows], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in without_repeats(spark, docs, "").collect()}
+    assert got == {1: rows[0][1], 2: "a \ufffd b  other"}
+
+
 def test_documents_without_a_key_can_be_near_duplicates(spark):
     one, two, three = (" ".join(prose(k, 40)) for k in (20, 21, 22))
     rows = [(1, one), (None, one), (None, two), (None, two + " more"), (5, three), (5, one)]
