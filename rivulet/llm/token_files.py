@@ -8,14 +8,10 @@ zstandard tool can read the whole file.
 
 from __future__ import annotations
 
-import os
-import re
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +21,10 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from rivulet.llm.chunks import ChunkTable, small_batches
+from rivulet.llm.chunks import small_batches
 from rivulet.llm.common import saved, text_or_empty, work_folder
+from rivulet.llm.words import SLICE, word_codec
 
 SKIPPABLE, SEEKABLE, HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
@@ -83,52 +79,34 @@ class TokenFile:
         return data
 
 
-@lru_cache(maxsize=1)
-def word_ids(model: str, width: int, word_ends: str | None) -> ChunkTable:
-    """The ids of each distinct word, put together from those of its distinct parts."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, code = Tokenizer.from_file(model), {2: "H", 4: "I"}[width]
-    parts = ChunkTable(lambda found: [array(code, x.ids).tobytes()
-                                      for x in tokenizer.encode_batch(found, add_special_tokens=False)])
-    if word_ends is None:
-        return parts
-    ends = re.compile(word_ends)
-    return ChunkTable(lambda words: map(b"".join, parts.look_up([ends.split(x) for x in words])))
-
-
 def write_token_files(docs: DataFrame, model: str, end_id: int, key: str = "doc_id",
-                      text: str = "text", word_ends: str | None = None) -> DataFrame:
+                      text: str = "text") -> DataFrame:
     """Encode ``docs`` and write them in ascending key order, one file for each range of keys.
 
-    ``model`` is the path of a tokenizer whose words don't cross spaces or line feeds;
-    ``word_ends`` may match further places, of no width, where its words always end, so that
-    fewer of them are distinct. ``end_id`` closes each document. Null texts count as empty and null keys as -1. Returns
+    ``model`` is the path of a tokenizer whose words don't cross spaces or line feeds.
+    ``end_id`` closes each document. Null texts count as empty and null keys as -1. Returns
     the list of files, in order: ``part``, ``path``, ``width`` (bytes of an id), ``docs``,
     ``tokens``. Only files on this list count: a task that was lost may leave others.
     """
     folder = work_folder(docs.sparkSession, "token-files")
-    width = 2 if Tokenizer.from_file(model).get_vocab_size() <= 1 << 16 else 4
-    end = end_id.to_bytes(width, "little")
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = fs.FileSystem.from_uri(folder)
-        part, table, tokens, writer = TaskContext.get().partitionId(), word_ids(model, width, word_ends), 0, None
-        path = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.tokens"
-        for batch in small_batches(batches, "text"):
+        codec, part, tokens, writer = word_codec(model), TaskContext.get().partitionId(), 0, None
+        path, end = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.tokens", np.array([end_id], codec.type).tobytes()
+        for batch in small_batches(batches, "text", SLICE):
             if writer is None:
                 target.create_dir(root, recursive=True)
                 out = target.open_output_stream(path)
                 writer = TokenFileWriter(out)
-            words = [x.replace("\n", " ").split(" ") for x in batch["text"].to_pylist()]
-            for one, found in zip(batch["key"].to_pylist(), table.look_up(words)):
-                ids = b"".join(found) + end
-                writer.add(one, ids)
-                tokens += len(ids) // width
+            ids, places = codec.encode(batch["text"])
+            for one, first, last in zip(batch["key"].to_pylist(), places.tolist(), places[1:].tolist()):
+                writer.add(one, ids[first:last].tobytes() + end)
+            tokens += len(ids) + batch.num_rows
         if writer:
             writer.finish()
             out.close()
             yield pa.RecordBatch.from_pydict({
-                "part": [part], "path": [path], "width": [width], "docs": [len(writer.keys)], "tokens": [tokens]})
+                "part": [part], "path": [path], "width": [codec.type.itemsize], "docs": [len(writer.keys)], "tokens": [tokens]})
 
     ordered = docs.select(F.coalesce(F.col(key), F.lit(-1)).cast("long").alias("key"), text_or_empty(text).alias("text"))
     ordered = ordered.repartitionByRange("key").sortWithinPartitions("key")

@@ -3,10 +3,9 @@
 import hashlib
 import os
 import random
-import re
-from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -15,7 +14,6 @@ from pyarrow import fs
 from tokenizers import Tokenizer
 
 from corpus_pipeline import without_near_duplicates, without_repeats
-from rivulet.llm.jobs import WORD_ENDS
 from rivulet.llm.mixing import mix_sources, source_rates
 from rivulet.llm.order_minhash import aligned_share, near_duplicates
 from rivulet.llm.pieces import encode_pieces
@@ -23,10 +21,10 @@ from rivulet.llm.repeats import remove_repeats
 from rivulet.llm.sharding import communication_matrix, hypergeometric, shuffle_to_shards
 from rivulet.llm.token_files import TokenFile, read_token_files, write_token_files
 from rivulet.llm.toxicity import fit_toxicity, score_toxicity
+from rivulet.llm.words import WordCodec, word_codec
 
-@lru_cache
-def word_model() -> Tokenizer:
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+def word_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 COLUMNS = "doc_id long, text string, source string, ids int, kept string, copy int, shard string"
@@ -143,7 +141,7 @@ def test_pieces_equal_the_library(docs, none, texts):
 def test_token_files_give_single_documents(docs, none, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     model, start = Tokenizer.from_file(path), 0
-    files = write_token_files(docs, path, end_id=1, word_ends=WORD_ENDS)
+    files = write_token_files(docs, path, end_id=1)
     rows = {r.key: r for r in read_token_files(files).collect()}
     opened = [TokenFile(fs.LocalFileSystem().open_input_file(r.path)) for r in files.collect()]
     for key, text in enumerate(texts):
@@ -155,14 +153,21 @@ def test_token_files_give_single_documents(docs, none, texts):
     assert read_token_files(write_token_files(none, path, end_id=1)).count() == 0
 
 
-@settings(max_examples=2000, deadline=None)
+@settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from([
     *"aAsStTzé ßΣİ７9059'`,.|<>-_@/\"\t\u0301\u200d한", "'s", "'re", "'ll", "<|startoftext|>", "<|endoftext|>"]), max_size=12))
-def test_word_ends_never_change_ids(pieces):
-    word, model = "".join(pieces).replace(" ", ""), word_model()
-    parts = re.split(WORD_ENDS, word)
-    assert [i for x in parts for i in model.encode(x, add_special_tokens=False).ids] == model.encode(
-        word, add_special_tokens=False).ids
+def test_words_equal_the_library(pieces):
+    text, model = "".join(pieces), word_codec(word_path())
+    ids, places = model.encode(pa.array([text, None, text + " ."]))
+    want = [model.whole.encode(x, add_special_tokens=False).ids for x in (text, "", text + " .")]
+    assert [ids[a:b].tolist() for a, b in zip(places, places[1:])] == want
+
+
+def test_long_texts_are_encoded_in_slices(monkeypatch):
+    monkeypatch.setattr("rivulet.llm.words.SLICE", 50)
+    text, model = " ".join(prose(9, 90)) + "x" * 200 + "  ", WordCodec(word_path(), limit=20)
+    for _ in range(3):
+        assert model.encode(pa.array([text]))[0].tolist() == model.whole.encode(text, add_special_tokens=False).ids
 
 
 def test_a_damaged_frame_is_noticed(docs, scratch):
