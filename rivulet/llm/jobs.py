@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.cap_filters import near_duplicate_vectors
 from rivulet.llm.common import text_or_empty
+from rivulet.llm.fill_middle import fill_in_middle, restored
 from rivulet.llm.hamming_index import nearest
 from rivulet.llm.mixing import mix_sources
 from rivulet.llm.order_minhash import near_duplicates
+from rivulet.llm.packing import pack_documents
 from rivulet.llm.pieces import piece_digests
 from rivulet.llm.repeats import remove_repeats
 from rivulet.llm.sharding import shuffle_to_shards
@@ -89,3 +91,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and classes of all vectors whose cosine is 0.9 or more."""
     return near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of a document in training sequences of 2048 tokens."""
+    pieces = pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return pieces.select(F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example and of the text restored from it."""
+    made = fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored(F.col("form"), F.col("output")).cast("binary"), 256).alias("restored_sha256"))
