@@ -14,6 +14,7 @@ from rivulet.llm.hamming_index import nearest
 from rivulet.llm.mixing import mix_sources
 from rivulet.llm.order_minhash import near_duplicates
 from rivulet.llm.packing import pack_documents
+from rivulet.llm.phrases import collocations, frequent_phrases
 from rivulet.llm.pieces import piece_digests
 from rivulet.llm.repeats import remove_repeats
 from rivulet.llm.sharding import shuffle_to_shards
@@ -107,3 +108,8 @@ def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
         F.sha2(restored(F.col("form"), F.col("output")).cast("binary"), 256).alias("restored_sha256"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(frequent_phrases(read(spark, folder, "documents")))
