@@ -125,7 +125,7 @@ def phrase_places(phrases: DataFrame, size: int) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little"))
 
 
-def frequent_phrases(docs: DataFrame, least: int = 30, most: int = 4, shards: int = 3, places: int = 1 << 25,
+def frequent_phrases(docs: DataFrame, least: int = 30, most: int = 4, shards: int = 2, places: int = 1 << 25,
                      lang: str = "lang", text: str = "text") -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``count`` of all phrases of up to ``most`` words that
     occur ``least`` times or more in their language, single words included.
