@@ -219,6 +219,27 @@ def reduce_lists(df: DataFrame, *, column: str, fn: Callable[[Any, Any], Any], o
     return df.where(F.size(column) > 0).mapInArrow(fold, schema)
 
 
+def apply_lists(df: DataFrame, *, keys: list[str], bounds: list[str], column: str,
+                fn: Callable[[tuple, tuple, Iterator[tuple]], tuple], result: str) -> DataFrame:
+    """Replace each list of structs in ``column`` by what ``fn(key, bounds, rows)`` returns, as in
+    ``window_apply``; rows with an empty list go. Works on streams too."""
+    group = [*keys, *bounds]
+    schema = StructType([*(df.schema[c] for c in group), *_parse_datatype_string(result).fields])
+    arrow = [to_arrow_type(f.dataType) for f in schema.fields[len(group):]]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rb in batches:
+            if not rb.num_rows:
+                continue
+            names = zip(*(rb.column(c).to_pylist() for c in group))
+            made = [fn(g[:len(keys)], g[len(keys):], (tuple(x.values()) for x in items))
+                    for g, items in zip(names, rb.column(column).to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [*(rb.column(c) for c in group), *(pa.array(x, t) for x, t in zip(zip(*made), arrow))], names=schema.names)
+
+    return df.where(F.size(column) > 0).mapInArrow(apply, schema)
+
+
 #: Results of a caller's window function that leave a task together.
 RESULTS_PER_BATCH = 10_000
 

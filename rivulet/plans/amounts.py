@@ -6,7 +6,9 @@ Users are exact strings (case and spaces matter); a null user is one group. Sums
 
 from __future__ import annotations
 
+import hmac
 import operator
+import re
 from collections.abc import Callable
 from typing import Any
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rivulet.operators.alerts import key_text
+from rivulet.operators.callers import value_function
 from rivulet.operators.counts import total_by
 from rivulet.operators.reduce import running_reduce
 from rivulet.operators.scan import running_aggregate
@@ -59,6 +62,18 @@ SELECT seq, "user", amount,
 FROM user_amounts
 """
 
+# DuckDB has no keyed hash, so HMAC-SHA-256 is put together from two plain ones: the key
+# 'sample-key' combined with the inner and the outer pad of 64 bytes.
+PSEUDONYMOUS_AMOUNTS_SQL = """
+WITH k AS (SELECT rpad(hex('sample-key'::BLOB), 128, '0') AS key),
+p AS (SELECT string_agg(printf('%02X', xor(('0x' || key[2*i+1:2*i+2])::INT, 54)), '' ORDER BY i) AS inside,
+             string_agg(printf('%02X', xor(('0x' || key[2*i+1:2*i+2])::INT, 92)), '' ORDER BY i) AS outside
+      FROM k, range(64) r(i)),
+u AS (SELECT seq, lower(trim("user", ' ')) AS id, amount FROM user_amounts)
+SELECT seq, sha256(unhex(outside || sha256(unhex(inside || hex(id::BLOB))))) AS pseudonym, amount
+FROM u, p WHERE regexp_full_match(id, 'user[0-9]+')
+"""
+
 
 def amounts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "user_amounts")
@@ -122,3 +137,26 @@ def user_running_reduce(spark: SparkSession, folder: str,
 def user_running_max(spark: SparkSession, folder: str) -> DataFrame:
     """(seq, user, amount, reduced): the user's largest amount so far."""
     return user_running_reduce(spark, folder, max).withColumn("reduced", F.col("reduced").cast("int"))
+
+
+def well_formed(user: str) -> bool:
+    """Whether an id is 'user' and digits."""
+    return re.fullmatch("user[0-9]+", user) is not None
+
+
+def keyed_pseudonym(key: bytes) -> Callable[[str], str]:
+    """A function that replaces ids by names which only holders of ``key`` can link to them."""
+    return lambda user: hmac.digest(key, user.encode(), "sha256").hex()
+
+
+def with_pseudonyms(df: DataFrame, pseudonym: Callable[[str], str], valid: Callable[[str], bool] = well_formed) -> DataFrame:
+    """(seq, pseudonym, amount) of the rows whose id is ``valid``. Ids that differ only by case
+    or outer spaces are one; rows without an id go."""
+    user = F.lower(F.trim("user"))
+    kept = df.where(value_function(valid, "boolean")(user))
+    return kept.select("seq", value_function(pseudonym, "string")(user).alias("pseudonym"), "amount")
+
+
+def pseudonymous_amounts(spark: SparkSession, folder: str, key: bytes = b"sample-key") -> DataFrame:
+    """A copy of the amounts that can be shared, written to a result table. Give a secret ``key``."""
+    return persist_result(with_pseudonyms(amounts(spark, folder), keyed_pseudonym(key)), "pseudonymous_amounts")

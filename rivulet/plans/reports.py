@@ -17,7 +17,7 @@ from rivulet.plans.speed import SPEED_LIMIT, TRIP_GAP_MS
 from rivulet.plans.topics import RECORD_ID
 from rivulet.sources.tables import read_table
 
-DAY_MS = 86_400_000
+DAY_MS, HOUR_MS = 86_400_000, 3_600_000
 TOP_WORDS = 10
 
 FLEET_DAILY_REPORT_SQL = """
@@ -69,6 +69,29 @@ SELECT id AS "user", coalesce(sum(sessions), 0)::BIGINT AS sessions,
 FROM u GROUP BY id
 """
 
+FLEET_PEAK_TRAFFIC_SQL = """
+WITH r AS (SELECT DISTINCT vehicle_id, ts_ms FROM speed_events WHERE vehicle_id IS NOT NULL AND ts_ms IS NOT NULL),
+f AS (SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY vehicle_id ORDER BY ts_ms) <= 5000 THEN 0 ELSE 1 END AS first FROM r),
+g AS (SELECT *, sum(first) OVER (PARTITION BY vehicle_id ORDER BY ts_ms) AS span FROM f),
+s AS (SELECT min(ts_ms) AS a, max(ts_ms) + 5000 AS b FROM g GROUP BY vehicle_id, span),
+h AS (SELECT a, b, unnest(range(a // 3600000, (b - 1) // 3600000 + 1)) * 3600000 AS hour FROM s),
+c AS (SELECT hour, greatest(a, hour) AS t, 1 AS change FROM h
+      UNION ALL SELECT hour, b, -1 FROM h WHERE b < hour + 3600000),
+m AS (SELECT hour, t, sum(change) AS change FROM c GROUP BY ALL),
+n AS (SELECT hour, t, sum(change) OVER (PARTITION BY hour ORDER BY t) AS vehicles FROM m)
+SELECT epoch_ms(hour) AS window_start, epoch_ms(hour + 3600000) AS window_end, vehicles::BIGINT AS peak_vehicles, epoch_ms(t) AS peak_at
+FROM n QUALIFY row_number() OVER (PARTITION BY hour ORDER BY vehicles DESC, t) = 1
+"""
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT lower(trim("user", ' ')) AS id, CAST(epoch_ms(ts_ms) AS DATE) AS day FROM user_hits
+           WHERE "user" IS NOT NULL AND ts_ms IS NOT NULL),
+f AS (SELECT id, day, min(day) OVER (PARTITION BY id) AS first_day FROM d)
+SELECT first_day, (day - first_day)::INT AS days_later, count(*)::BIGINT AS users,
+       (sum(count(*) FILTER (day = first_day)) OVER (PARTITION BY first_day))::BIGINT AS new_users
+FROM f GROUP BY first_day, day
+"""
+
 
 def unusable_reason() -> Column:
     """Why a reading can't be used, or null where it can."""
@@ -137,3 +160,36 @@ def user_activity_report(spark: SparkSession, folder: str) -> DataFrame:
     parts = parts.union(hits.select("user", none, F.col("n").cast("long"), none))
     parts = parts.union(amounts.select(user, none, none, F.col("amount").cast("long")))
     return parts.groupBy("user").agg(*[F.coalesce(F.sum(c), none).alias(c) for c in ("sessions", "hits", "amount")])
+
+
+def fleet_peak_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """(window_start, window_end, peak_vehicles, peak_at): for every hour, the largest number of
+    vehicles on the road at once. A vehicle is on the road until 5 s after each reading.
+
+    Each stretch on the road is one step up and one step down in every hour that it touches. Steps
+    are added up by millisecond before they are put in order, so an hour has a bounded number.
+    """
+    readings = read_table(spark, folder, "speed_events").where("vehicle_id is not null")
+    spans = session_aggregate(readings, keys=["vehicle_id"], time_ms="ts_ms", gap_ms=TRIP_GAP_MS, measures=[]).select(
+        F.unix_millis("session_start").alias("start"), F.unix_millis("session_end").alias("end"))
+    hour = F.explode(F.sequence(F.floor(F.col("start") / HOUR_MS), F.floor((F.col("end") - 1) / HOUR_MS)))
+    hours = spans.select("start", "end", hour.alias("hour")).withColumn("hour", F.col("hour") * HOUR_MS)
+    steps = hours.select("hour", F.explode(F.array(
+        F.struct(F.greatest("start", "hour").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))).alias("step")).select("hour", "step.*")
+    steps = steps.where(F.col("at") < F.col("hour") + HOUR_MS).groupBy("hour", "at").agg(F.sum("change").alias("change"))
+    vehicles = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    peaks = steps.withColumn("vehicles", vehicles).groupBy("hour").agg(F.max(F.struct("vehicles", (-F.col("at")).alias("back"))).alias("peak"))
+    return peaks.select(epoch_ms_to_ts("hour").alias("window_start"), epoch_ms_to_ts(F.col("hour") + HOUR_MS).alias("window_end"),
+                        F.col("peak.vehicles").alias("peak_vehicles"), epoch_ms_to_ts(-F.col("peak.back")).alias("peak_at"))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """(first_day, days_later, users, new_users): how many of the users first seen on a day come
+    back on each later day. Ids are merged as in ``user_activity_report``."""
+    hits = read_table(spark, folder, "user_hits").where("user is not null and ts_ms is not null")
+    day = F.date_from_unix_date(F.floor(F.col("ts_ms") / DAY_MS).cast("int"))
+    users = hits.groupBy(F.lower(F.trim("user")).alias("user")).agg(F.collect_set(day).alias("days"))
+    visits = users.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counts = visits.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("users"))
+    return counts.withColumn("new_users", F.max(F.when(F.col("days_later") == 0, F.col("users"))).over(Window.partitionBy("first_day")))

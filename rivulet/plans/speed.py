@@ -153,9 +153,24 @@ def braking(key: tuple, bounds: tuple, rows: Iterator[tuple]) -> tuple[int, floa
     return len(speeds), median(speeds), max(0.0, *falls) if falls else None
 
 
+BRAKING = "readings long, median_speed double, sharpest_drop double"
+
+
+def trip(key: tuple, bounds: tuple, rows: Iterator[tuple]) -> tuple[int, int, int, float]:
+    """First and last time, number of readings and kilometres of a trip, from (ms, km/h) in order.
+    Each speed holds until the next reading; of readings at one time the fastest, the last, counts."""
+    readings = dict(rows)
+    times = list(readings)
+    distance = sum(speed * (later - ms) for (ms, speed), later in zip(readings.items(), times[1:]))
+    return times[0], times[-1], len(times), distance / 3_600_000
+
+
+TRIP = "start_ms long, end_ms long, readings long, distance_km double"
+
+
 def speed_window_braking(spark: SparkSession, folder: str,
                          fn: Callable[[tuple, tuple, Iterator[tuple]], tuple] = braking,
-                         result: str = "readings long, median_speed double, sharpest_drop double") -> DataFrame:
+                         result: str = BRAKING) -> DataFrame:
     """(vehicle_id, window_start, window_end) and the columns of ``result`` per 10 s window,
     by a function that sees all valid speeds of the window in order of time."""
     valid = events(spark, folder).where("speed >= 0 and not isnan(speed)")

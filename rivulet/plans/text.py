@@ -11,10 +11,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import upper_text, utf16_length
+from rivulet.operators.callers import table_function
 from rivulet.operators.counts import count_by
 from rivulet.operators.scan import running_aggregate
 from rivulet.operators.tokens import (
@@ -87,6 +92,24 @@ FROM (SELECT line_id, upper(replace(value, 'ß', 'ss')) AS u FROM text_lines
 WHERE starts_with(u, 'F')
 """
 
+NEXT_WORD_SUGGESTIONS_SQL = """
+WITH t AS (SELECT regexp_extract_all(value, '[A-Za-z0-9_]+') AS w FROM text_lines),
+p AS (SELECT w[i] AS word, w[i + 1] AS next_word FROM t, range(1, len(w)) r(i)),
+c AS (SELECT word, next_word, count(*)::BIGINT AS count FROM p GROUP BY ALL)
+SELECT word, (row_number() OVER (PARTITION BY word ORDER BY count DESC, next_word))::INT AS rank, next_word, count
+FROM c QUALIFY rank <= 3
+"""
+
+FILE_KEYWORDS_SQL = """
+WITH t AS (SELECT file_path, unnest(regexp_extract_all(value, '[A-Za-z0-9_]+')) AS w FROM text_lines),
+c AS (SELECT file_path, lower(w) AS word, count(*)::BIGINT AS count FROM t GROUP BY ALL),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS files, (SELECT count(DISTINCT file_path) FROM c) AS f FROM c),
+r AS (SELECT *, round(count * ln(f / files), 6) AS score FROM s)
+SELECT file_path, (row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word))::INT AS rank,
+       word, count, files, score
+FROM r QUALIFY rank <= 10
+"""
+
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text_lines table with its fixed schema."""
@@ -182,3 +205,32 @@ def upper_prefix_lines(spark: SparkSession, folder: str) -> DataFrame:
 def upper_prefix_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The kept upper-cased lines, written out and read back."""
     return persist_result(upper_prefix_lines(spark, folder), "upper_prefix_filter")
+
+
+def word_pairs(line: str) -> Iterator[tuple[str, str]]:
+    """Every two successive ASCII words of a line."""
+    return pairwise(re.findall("[A-Za-z0-9_]+", line))
+
+
+def next_word_suggestions(spark: SparkSession, folder: str, pairs: Callable[[str], Iterable[tuple[str, str]]] = word_pairs,
+                          top: int = 3) -> DataFrame:
+    """(word, rank, next_word, count): the words that most often follow each word, from the
+    pairs that a caller's function draws from each line."""
+    drawn = table_function(lines(spark, folder), pairs, "value", "word string, next_word string")
+    counts = drawn.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("count"))
+    order = Window.partitionBy("word").orderBy(F.desc("count"), "next_word")
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        "word", "rank", "next_word", "count")
+
+
+def file_keywords(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """(file_path, rank, word, count, files, score): the words that are frequent in a file and
+    rare in the others, by count * ln(all files / files with the word)."""
+    words = word_tokens(lines(spark, folder), keep=["file_path"], out="word")
+    counts = words.groupBy("file_path", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = counts.select("file_path").distinct().count()
+    score = F.round(F.col("count") * F.log(F.lit(total) / F.col("files")), 6)
+    order = Window.partitionBy("file_path").orderBy(F.desc("score"), "word")
+    return counts.join(files, "word").withColumn("score", score).withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= top).select("file_path", "rank", "word", "count", "files", "score")

@@ -14,7 +14,7 @@ last data file of a bounded input so that the last windows are emitted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,16 +24,17 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.functions.text import decode_utf8, upper_text
 from rivulet.functions.time import epoch_ms_to_ts
 from rivulet.operators.alerts import over_limit
-from rivulet.operators.reduce import reduce_lists
+from rivulet.operators.reduce import apply_lists, reduce_lists
 from rivulet.operators.tokens import whitespace_token_column, whitespace_tokens, word_column
 from rivulet.plans.amounts import total_message, with_global_running_sum
-from rivulet.plans.speed import clean_speed
+from rivulet.plans.speed import BRAKING, TRIP, braking, clean_speed, trip
 from rivulet.plans.text import line_lengths, upper_prefix
 from rivulet.session import use_rocksdb_state
 from rivulet.sources.streams import read_stream, read_topic_records
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming.carried import occurrence_writer, reduce_writer, running_writer
 from rivulet.streaming.closing import END_OF_INPUT_MS, close_input
+from rivulet.streaming.corrections import corrected_sums_writer
 from rivulet.streaming.processors import FollowupTimers
 from rivulet.streaming.sinks import BATCH_ID, read_upserted, upsert_log, write_batch
 
@@ -299,6 +300,53 @@ def start_speed_window_peak(spark: SparkSession, folders: StreamFolders, *,
                                    F.col("reduced.seq").alias("peak_seq")), folders, trigger, "speed_window_peak")
 
 
+def window_apply_stream(events: DataFrame, *, key: str, time_ms: str, values: list[str], window: Column,
+                        fn: Callable[[tuple, tuple, Iterator[tuple]], tuple], result: str, delay: str) -> DataFrame:
+    """(key, window_start_ms, window_end_ms) and the columns of ``result``, once for each window.
+
+    ``fn(key, bounds, rows)`` is a whole-window function as ``operators.reduce.window_apply``
+    takes it: it sees the ``values`` of all rows as tuples, in the order of their values. They
+    are kept in state until the watermark, ``delay`` behind, closes the window, which is
+    ``F.window`` or ``F.session_window`` over the column ``event_time``. Rows of an end of input
+    only move the watermark.
+    """
+    timed = events.withColumn("event_time", epoch_ms_to_ts(time_ms)).withWatermark("event_time", delay)
+    rows = timed.groupBy(key, window.alias("window")).agg(F.sort_array(F.collect_list(
+        F.when(F.col(time_ms) < END_OF_INPUT_MS, F.struct(*values)))).alias("items"))
+    rows = rows.select(key, F.unix_millis("window.start").alias("window_start_ms"), F.unix_millis("window.end").alias("window_end_ms"), "items")
+    return apply_lists(rows, keys=[key], bounds=["window_start_ms", "window_end_ms"], column="items", fn=fn, result=result)
+
+
+def _valid_speed(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Readings with a valid speed, and the end of input."""
+    return _speed(spark, folders).where("(speed >= 0 and not isnan(speed))" f" or ts_ms >= {END_OF_INPUT_MS}")
+
+
+def start_speed_window_braking(spark: SparkSession, folders: StreamFolders, *,
+                               fn: Callable[[tuple, tuple, Iterator[tuple]], tuple] = lambda key, bounds, rows: braking(
+                                   key, bounds, ((speed,) for _, _, speed in rows)),
+                               result: str = BRAKING, delay: str = "2 seconds", trigger: dict = DRAIN) -> StreamingQuery:
+    """(vehicle_id, window_start, window_end) and the columns of ``result`` per 10 s window, by a
+    function that sees time, ``seq`` and speed of all the window's readings in order."""
+    found = window_apply_stream(_valid_speed(spark, folders), key="vehicle_id", time_ms="ts_ms", values=["ts_ms", "seq", "speed"],
+                                window=F.window("event_time", "10 seconds"), fn=fn, result=result, delay=delay)
+    return _file_sink(found.select("vehicle_id", epoch_ms_to_ts("window_start_ms").alias("window_start"),
+                                   epoch_ms_to_ts("window_end_ms").alias("window_end"), *found.columns[3:]),
+                      folders, trigger, "speed_window_braking")
+
+
+def start_trip_log(spark: SparkSession, folders: StreamFolders, *, gap: str = "5 seconds", delay: str = "2 seconds",
+                   trigger: dict = DRAIN) -> StreamingQuery:
+    """(vehicle_id, trip_start, trip_end, readings, distance_km), written once when a trip ends:
+    when the watermark is a ``gap`` past its last reading."""
+    readings = _valid_speed(spark, folders).where(f"vehicle_id is not null or ts_ms >= {END_OF_INPUT_MS}")
+    found = window_apply_stream(readings, key="vehicle_id", time_ms="ts_ms", values=["ts_ms", "speed"],
+                                window=F.session_window("event_time", gap), fn=trip, result=TRIP, delay=delay)
+    return _file_sink(found.select("vehicle_id", epoch_ms_to_ts("start_ms").alias("trip_start"),
+                                   epoch_ms_to_ts("end_ms").alias("trip_end"), "readings", "distance_km"),
+                      folders, trigger, "trip_log")
+
+
 def start_speed_maxima(spark: SparkSession, folders: StreamFolders, *, trigger: dict = DRAIN) -> StreamingQuery:
     """Upsert the maximum speed of every vehicle with new readings after each batch. An
     end-of-input row belongs to no vehicle."""
@@ -383,6 +431,14 @@ def start_late_window_sum(spark: SparkSession, folders: StreamFolders, *,
     return _file_sink(out, folders, trigger, "late_window_sum")
 
 
+def start_corrected_window_sum(spark: SparkSession, folders: StreamFolders, *, size_ms: int = 3000,
+                               delay_ms: int = 2000, trigger: dict = DRAIN) -> StreamingQuery:
+    """Per-user window sums that late hits correct; see ``rivulet.streaming.corrections``, whose
+    functions read the result."""
+    return _batch_sink(_hits(spark, folders), folders, trigger, "corrected_window_sum",
+                       corrected_sums_writer(folders.output, size_ms=size_ms, delay_ms=delay_ms))
+
+
 def start_session_totals(spark: SparkSession, folders: StreamFolders, *, gap: str = "5 seconds",
                          delay: str = "1 second", trigger: dict = DRAIN) -> StreamingQuery:
     """Per-user session sums; sessions merge across batches and are emitted once closed."""
@@ -451,6 +507,25 @@ def read_topic_uppercase(spark: SparkSession, path: str) -> DataFrame:
     return _written_topic_rows(spark, path).select(*RECORD_NAME, "value")
 
 
+def start_latest_values(spark: SparkSession, folders: StreamFolders, *, kafka_options: dict | None = None,
+                        trigger: dict = DRAIN, snapshot_every: int = 50) -> StreamingQuery:
+    """Keep a table of the newest record of every topic and key, by time, then partition, then
+    offset, whatever the order in which records arrive. Read it with ``read_latest_values``."""
+    records = read_topic_records(spark, folders.source, kafka_options=kafka_options,
+                                 max_files_per_trigger=folders.files_per_batch).where("key is not null")
+    latest = records.groupBy("topic", "key").agg(F.max(F.struct("ts", "partition", "offset", "value")).alias("latest"))
+    return _batch_sink(latest.select("topic", "key", "latest.*"), folders, trigger, "latest_values",
+                       upsert_log(folders.output, ["topic", "key"], snapshot_every), mode="update")
+
+
+def read_latest_values(spark: SparkSession, path: str) -> DataFrame:
+    """(topic, key, partition, offset, ts, value) of every key that has a value. A key whose
+    newest record has none is deleted."""
+    schema = "topic string, key binary, ts timestamp, partition int, offset long, value binary"
+    return read_upserted(spark, path, ["topic", "key"], schema=schema).where("value is not null").select(
+        "topic", "key", "partition", "offset", "ts", "value")
+
+
 def start_followup_timers(spark: SparkSession, folders: StreamFolders, *, delay_ms: int = 5000,
                           trigger: dict | None = None) -> StreamingQuery:
     """Registrations per arriving key and processing-time follow-ups ``delay_ms`` later.

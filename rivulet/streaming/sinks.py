@@ -86,3 +86,16 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     without rows can be read."""
     reader = spark.read.schema(f"{schema}, {BATCH_ID} long") if schema else spark.read
     return reader.parquet(path).drop(BATCH_ID)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote by ``write_batch``; other batches' folders aren't listed."""
+    folder = f"{path}/{BATCH_ID}={batch_id}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)

@@ -37,6 +37,11 @@ JOBS = [
     (reports.speeding_incidents, reports.SPEEDING_INCIDENTS_SQL),
     (reports.topic_trending_words, reports.TOPIC_TRENDING_WORDS_SQL),
     (reports.user_activity_report, reports.USER_ACTIVITY_REPORT_SQL),
+    (reports.fleet_peak_traffic, reports.FLEET_PEAK_TRAFFIC_SQL),
+    (reports.user_retention, reports.USER_RETENTION_SQL),
+    (text.next_word_suggestions, text.NEXT_WORD_SUGGESTIONS_SQL),
+    (text.file_keywords, text.FILE_KEYWORDS_SQL),
+    (amounts.pseudonymous_amounts, amounts.PSEUDONYMOUS_AMOUNTS_SQL),
 ]
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming import jobs
 from rivulet.streaming.jobs import MonitorFolders, StreamFolders, run_to_end
+from rivulet.plans.speed import speed_window_braking
+from rivulet.streaming.corrections import late_hit_count, read_corrected_sums, read_late_hits
 from rivulet.streaming.sinks import read_batches, read_upserted
 
 MARCH = 1_772_409_600_000  # 2026-03-02 in epoch milliseconds
@@ -381,3 +383,67 @@ def test_running_word_positions_on_a_stream_equal_the_table_form(spark, scratch)
         "line_id", "position", "word", "count").collect())
     assert got == want
     assert ("a", 4) in {(w, c) for _, _, w, c in got}
+
+
+def test_whole_windows_of_a_stream_equal_the_batch_form_across_a_restart(spark, scratch):
+    f = _folders(scratch)
+    batches = [[(1, "a", 1000, 50.0), (2, "a", 3000, 20.0), (3, "b", 2000, None), (4, None, 2500, 7.0)],
+               [(5, "a", 2000, 80.0), (6, "b", 2100, float("nan")), (7, "a", 9000, 10.0), (8, "b", 9500, -1.0)],
+               [(9, "a", 11_000, 30.0), (10, "b", 9000, 40.0), (11, "a", None, 5.0), (12, "a", 3000, 30.0)]]
+    for batch in batches:
+        _arrive(spark, f.source, "speed_events", batch)
+        _run(lambda: jobs.start_speed_window_braking(spark, f))
+    jobs.end_input(spark, f, "speed_events", "ts_ms")
+    _run(lambda: jobs.start_speed_window_braking(spark, f))
+    got = sorted(spark.read.parquet(f.output).collect(), key=str)
+    spark.createDataFrame([x for b in batches for x in b], SCHEMAS["speed_events"]).write.parquet(f"{scratch}/speed_events.parquet")
+    assert got == sorted(speed_window_braking(spark, scratch).collect(), key=str) and len(got) == 4
+
+
+def test_trips_are_logged_once_when_they_end(spark, scratch):
+    f = _folders(scratch)
+    _arrive(spark, f.source, "speed_events", [(1, "a", 10_000, 36.0), (2, "a", 15_000, 72.0), (3, "b", 12_000, 5.0), (4, None, 12_000, 5.0)])
+    _run(lambda: jobs.start_trip_log(spark, f))
+    _arrive(spark, f.source, "speed_events", [(5, "a", 15_000, 10.0), (6, "a", 20_001, 9.0), (7, "b", 14_000, -1.0), (8, "a", 17_500, None)])
+    _run(lambda: jobs.start_trip_log(spark, f))
+    _arrive(spark, f.source, "speed_events", [(9, "c", 40_000, 3.0)])
+    _run(lambda: jobs.start_trip_log(spark, f))
+    early = spark.read.parquet(f.output).count()
+    jobs.end_input(spark, f, "speed_events", "ts_ms")
+    _run(lambda: jobs.start_trip_log(spark, f))
+    got = sorted(tuple(r) for r in spark.read.parquet(f.output).collect())
+    assert early == 3 and got == [
+        ("a", _ts(10_000), _ts(15_000), 2, 0.05), ("a", _ts(20_001), _ts(20_001), 1, 0.0),
+        ("b", _ts(12_000), _ts(12_000), 1, 0.0), ("c", _ts(40_000), _ts(40_000), 1, 0.0)]
+
+
+def test_late_hits_are_counted_and_correct_their_windows(spark, scratch):
+    f = _folders(scratch)
+    batches = [[(1, "a", 1000, 1), (2, "a", 7000, 2), (3, None, 2000, None)], [(4, "a", 2000, 10), (5, "b", 500, 7), (6, "a", 3500, 4)],
+               [(7, "a", 8000, 5), (8, "a", None, 9), (9, "a", 2999, None)]]
+    for batch in batches:
+        _arrive(spark, f.source, "user_hits", batch)
+        _run(lambda: jobs.start_corrected_window_sum(spark, f))
+    jobs.end_input(spark, f, "user_hits", "ts_ms")
+    _run(lambda: jobs.start_corrected_window_sum(spark, f))
+    sums = {(r.user, r.window_start): (r.total, r.events, r.late_events) for r in read_corrected_sums(spark, f.output, size_ms=3000).collect()}
+    assert sums == {("a", _ts(0)): (11, 3, 2), ("a", _ts(3000)): (4, 1, 0), ("a", _ts(6000)): (7, 2, 0),
+                    ("b", _ts(0)): (7, 1, 1), (None, _ts(0)): (None, 1, 0)}
+    assert sorted(r.seq for r in read_late_hits(spark, f.output).collect()) == [4, 5, 9]
+    assert late_hit_count(spark, f.output) == 3
+
+
+def test_latest_values_follow_the_records_not_their_arrival(spark, scratch):
+    f = _folders(scratch)
+
+    def record(offset, second, key, value, topic="t"):
+        return (topic, 0, offset, _ts(second * 1000), key, value)
+
+    for batch in [[record(1, 1, b"a", b"old"), record(2, 2, b"b", b"x"), record(3, 3, None, b"no key"), record(1, 1, b"a", b"other", "u")],
+                  [record(5, 5, b"a", None), record(6, 6, b"b", b""), record(7, 7, b"", b"empty key")],
+                  [record(4, 4, b"a", b"late"), record(2, 2, b"b", b"x"), record(8, 8, b"c", None)],
+                  [record(9, 9, b"c", b"back")]]:
+        _arrive(spark, f.source, "topic_records", batch)
+        _run(lambda: jobs.start_latest_values(spark, f, snapshot_every=2))
+    got = {(r.topic, bytes(r.key)): (r.offset, bytes(r.value)) for r in jobs.read_latest_values(spark, f.output).collect()}
+    assert got == {("t", b"b"): (6, b""), ("t", b""): (7, b"empty key"), ("t", b"c"): (9, b"back"), ("u", b"a"): (1, b"other")}
