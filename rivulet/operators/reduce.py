@@ -204,6 +204,30 @@ def window_reduce(windowed: DataFrame, *, keys: list[str], time_ms: str, value:
     return whole.withColumnRenamed("_last", "last_ms")
 
 
+def fold_pieces(df: DataFrame, *, key: str, piece_ms: int, fn: Callable[[Any, Any], Any]) -> DataFrame:
+    """Fold the ``value`` of all rows with the same ``key`` and piece of ``time_ms`` that a task
+    sees together, in no fixed order. A result comes with the latest time of its rows; a row
+    without a value has the earliest, so that windows keep their bounds. Works on streams too."""
+    schema = StructType([StructField(c, df.schema[c].dataType) for c in (key, "time_ms", "value")])
+    arrow = [to_arrow_type(f.dataType) for f in schema]
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rb in batches:
+            pieces: dict[tuple, list] = {}
+            for k, t, v in zip(*(rb.column(c).to_pylist() for c in schema.names)):
+                piece = pieces.setdefault((k, None if t is None else t // piece_ms), [t, t, None])
+                if t is not None:
+                    piece[:2] = min(piece[0], t), max(piece[1], t)
+                if v is not None:
+                    piece[2] = v if piece[2] is None else fn(piece[2], v)
+            rows = [(k, last, v) for (k, _), (_, last, v) in pieces.items()]
+            rows += [(k, first, None) for (k, _), (first, last, _) in pieces.items() if first != last]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), arrow)], names=schema.names)
+
+    return df.select(*schema.names).mapInArrow(fold, schema)
+
+
 def reduce_lists(df: DataFrame, *, column: str, fn: Callable[[Any, Any], Any], out: str = "reduced") -> DataFrame:
     """Replace each list in ``column`` by ``out``, what ``fn`` folds its items to; rows with an
     empty list go. Works on streams too, where a window's values are collected until it closes."""

@@ -22,11 +22,11 @@ from rivulet.streaming.sinks import BATCH_ID, read_upserted, upsert_log, write_b
 NUMBER_CHUNK = 4096
 
 
-def carried_before(spark: SparkSession, path: str, key: str, schema: str, batch_id: int) -> DataFrame:
+def carried_before(spark: SparkSession, path: str, keys: list[str], schema: str, batch_id: int) -> DataFrame:
     """The carried row of every key, as the batches before ``batch_id`` left it."""
     if batch_id == 0:
         return spark.createDataFrame([], schema)
-    return read_upserted(spark, path, [key], upto=batch_id - 1, schema=schema)
+    return read_upserted(spark, path, keys, upto=batch_id - 1, schema=schema)
 
 
 def running_writer(output: str, carry: str, *, key: str, order: list[str], value: Column, how: str,
@@ -41,7 +41,7 @@ def running_writer(output: str, carry: str, *, key: str, order: list[str], value
         try:
             own = batch.groupBy(key).agg(aggregate_of(how)(value).alias("_own"))
             schema = f"`{key}` {own.schema[key].dataType.simpleString()}, value {own.schema['_own'].dataType.simpleString()}"
-            before = carried_before(spark, carry, key, schema, batch_id)
+            before = carried_before(spark, carry, [key], schema, batch_id)
             rows = running_aggregate(batch, keys=[key], order=order, value=value, how=how, out=out, before=before)
             write_batch(finish(rows), output, batch_id)
             known = before.select(F.col(key).alias("_key"), F.col("value").alias("_before"))
@@ -60,7 +60,7 @@ def reduce_writer(output: str, carry: str, *, key: str, order: str, value: Colum
     place of a built-in aggregate. ``value`` may be a struct, which ``fn`` gets as a dict."""
     def write(batch: DataFrame, batch_id: int) -> None:
         key_type = batch.schema[key].dataType.simpleString()
-        before = carried_before(batch.sparkSession, carry, key, f"`{key}` {key_type}, value {value_type}", batch_id)
+        before = carried_before(batch.sparkSession, carry, [key], f"`{key}` {key_type}, value {value_type}", batch_id)
         rows = running_reduce(batch.withColumn("_value", value), keys=[key], order=order, value="_value", fn=fn,
                               value_type=value_type, out=out, before=before).persist()
         try:
@@ -89,7 +89,7 @@ def occurrence_writer(output: str, carry: str) -> Callable[[DataFrame, int], Non
 
     def write(words: DataFrame, batch_id: int) -> None:
         spark = words.sparkSession
-        before = carried_before(spark, carry, "word", schema, batch_id).select(
+        before = carried_before(spark, carry, ["word"], schema, batch_id).select(
             "word", (F.col("first") + F.col("added")).alias("next"))
         counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("added")).join(before, "word", "left")
         upsert_log(carry, ["word"])(counts.select(

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.functions.text import decode_utf8, upper_text
 from rivulet.functions.time import epoch_ms_to_ts
 from rivulet.operators.alerts import over_limit
-from rivulet.operators.reduce import apply_lists, reduce_lists
+from rivulet.operators.reduce import apply_lists, fold_pieces, reduce_lists
 from rivulet.operators.tokens import whitespace_token_column, whitespace_tokens, word_column
 from rivulet.plans.amounts import total_message, with_global_running_sum
 from rivulet.plans.speed import BRAKING, TRIP, braking, clean_speed, trip
@@ -32,11 +32,14 @@ from rivulet.plans.text import line_lengths, upper_prefix
 from rivulet.session import use_rocksdb_state
 from rivulet.sources.streams import read_stream, read_topic_records
 from rivulet.sources.tables import SCHEMAS
-from rivulet.streaming.carried import occurrence_writer, reduce_writer, running_writer
+from rivulet.streaming import offsets
+from rivulet.streaming.carried import carried_before, occurrence_writer, reduce_writer, running_writer
 from rivulet.streaming.closing import END_OF_INPUT_MS, close_input
 from rivulet.streaming.corrections import corrected_sums_writer
 from rivulet.streaming.processors import FollowupTimers
-from rivulet.streaming.sinks import BATCH_ID, read_upserted, upsert_log, write_batch
+from rivulet.streaming.sinks import (
+    BATCH_ID, merged_log, read_batches, read_merged, read_upserted, upsert_log, write_batch,
+)
 
 DRAIN = {"availableNow": True}
 
@@ -268,32 +271,35 @@ def start_speed_alerts(spark: SparkSession, folders: StreamFolders, *, limit: fl
 
 
 def window_reduce_stream(events: DataFrame, *, key: str, time_ms: str, value: Column, window: Column,
-                         fn: Callable[[dict, dict], dict], delay: str) -> DataFrame:
+                         fn: Callable[[dict, dict], dict], delay: str, piece_ms: int) -> DataFrame:
     """(key, window_start, window_end, reduced): ``fn`` folded over the values of each window.
 
     ``window`` is ``F.window`` or ``F.session_window`` over the column ``event_time``. ``value``
-    is a struct, null for rows that don't count; values are folded in the order of its fields.
-    A window's values are kept in state until the watermark, ``delay`` behind, closes it.
+    is a struct, null for rows that don't count. ``fn`` must give the same result in any order.
+    Each task first folds the rows of every ``piece_ms``, which must divide a window's size and
+    not exceed a session's gap. State holds only these results until the watermark, ``delay``
+    behind, closes the window, so it doesn't grow with the number of rows.
     """
-    timed = events.withColumn("event_time", epoch_ms_to_ts(time_ms)).withWatermark("event_time", delay)
-    lists = timed.groupBy(key, window.alias("window")).agg(F.sort_array(F.collect_list(value)).alias("items"))
+    folded = fold_pieces(events.select(key, F.col(time_ms).alias("time_ms"), value.alias("value")), key=key, piece_ms=piece_ms, fn=fn)
+    timed = folded.withColumn("event_time", epoch_ms_to_ts("time_ms")).withWatermark("event_time", delay)
+    lists = timed.groupBy(key, window.alias("window")).agg(F.collect_list("value").alias("items"))
     lists = lists.select(key, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "items")
     return reduce_lists(lists, column="items", fn=fn)
 
 
 def faster(best: dict, row: dict) -> dict:
     """The faster reading; the earlier one if they are equal."""
-    return row if row["speed"] > best["speed"] else best
+    return max(best, row, key=lambda r: (r["speed"], -r["seq"]))
 
 
 def start_speed_window_peak(spark: SparkSession, folders: StreamFolders, *,
                             fn: Callable[[dict, dict], dict] = faster, window: Column | None = None,
-                            delay: str = "2 seconds", trigger: dict = DRAIN) -> StreamingQuery:
+                            piece_ms: int = 5000, delay: str = "2 seconds", trigger: dict = DRAIN) -> StreamingQuery:
     """(vehicle_id, window_start, window_end, peak_speed, peak_seq): the reading that ``fn``
     keeps of each 10 s window, or of each ``window``, written once when the window closes."""
     valid = F.col("speed").isNotNull() & ~F.isnan("speed")
     peaks = window_reduce_stream(
-        _speed(spark, folders), key="vehicle_id", time_ms="ts_ms", fn=fn, delay=delay,
+        _speed(spark, folders), key="vehicle_id", time_ms="ts_ms", fn=fn, delay=delay, piece_ms=piece_ms,
         value=F.when(valid, F.struct("seq", "speed")),
         window=F.window("event_time", "10 seconds") if window is None else window)
     return _file_sink(peaks.select("vehicle_id", "window_start", "window_end", F.col("reduced.speed").alias("peak_speed"),
@@ -319,7 +325,7 @@ def window_apply_stream(events: DataFrame, *, key: str, time_ms: str, values: li
 
 def _valid_speed(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Readings with a valid speed, and the end of input."""
-    return _speed(spark, folders).where("(speed >= 0 and not isnan(speed))" f" or ts_ms >= {END_OF_INPUT_MS}")
+    return _speed(spark, folders).where(f"(speed >= 0 and not isnan(speed)) or ts_ms >= {END_OF_INPUT_MS}")
 
 
 def start_speed_window_braking(spark: SparkSession, folders: StreamFolders, *,
@@ -358,7 +364,7 @@ def start_speed_maxima(spark: SparkSession, folders: StreamFolders, *, trigger:
 
 @dataclass(frozen=True)
 class MonitorFolders:
-    """The speed monitor's three outputs, each with its own checkpoint."""
+    """The speed monitor's three outputs. Alerts and maxima share a checkpoint."""
     source: str
     root: str
     files_per_batch: int | None = None
@@ -382,12 +388,21 @@ class MonitorFolders:
 def start_speed_monitor(spark: SparkSession, folders: MonitorFolders, *, limit: float = 100.0,
                         trigger: dict = DRAIN) -> list[StreamingQuery]:
     """One speed stream into three outputs: window averages under a 2 s watermark, alerts above
-    ``limit``, and each vehicle's maximum speed, upserted after every batch. The end-of-input
-    row raises no alert and belongs to no vehicle."""
+    ``limit``, and each vehicle's maximum speed. Alerts and maxima come from one read of the
+    stream; a batch that fails between them is run again and replaces what it had written."""
     averages = _file_sink(window_average_stream(_speed(spark, folders.averages)),
                           folders.averages, trigger, "speed_monitor_averages")
-    return [averages, start_speed_alerts(spark, folders.alerts, limit=limit, trigger=trigger),
-            start_speed_maxima(spark, folders.maxima, trigger=trigger)]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        readings = batch.where(f"ts_ms is null or ts_ms < {END_OF_INPUT_MS}").persist()
+        try:
+            write_batch(readings.where(over_limit("speed", limit)), folders.alerts.output, batch_id)
+            merged_log(folders.maxima.output, ["vehicle_id"], F.max)(
+                readings.groupBy("vehicle_id").agg(F.max(clean_speed()).alias("max_speed")), batch_id)
+        finally:
+            readings.unpersist()
+
+    return [averages, _batch_sink(_speed(spark, folders.alerts), folders.alerts, trigger, "speed_monitor_alerts", write)]
 
 
 def end_speed_monitor_input(spark: SparkSession, folders: MonitorFolders) -> None:
@@ -396,7 +411,7 @@ def end_speed_monitor_input(spark: SparkSession, folders: MonitorFolders) -> Non
 
 def read_speed_maxima(spark: SparkSession, folders: MonitorFolders) -> DataFrame:
     """(vehicle_id, max_speed) as the monitor has it so far."""
-    return read_upserted(spark, folders.maxima.output, ["vehicle_id"])
+    return read_merged(spark, folders.maxima.output, ["vehicle_id"], F.max, "vehicle_id string, max_speed double")
 
 
 def read_speed_monitor(spark: SparkSession, folders: MonitorFolders) -> DataFrame:
@@ -404,7 +419,7 @@ def read_speed_monitor(spark: SparkSession, folders: MonitorFolders) -> DataFram
     avg = spark.read.parquet(folders.averages.output).select(
         F.lit("average").alias("kind"), F.lit(None).cast("long").alias("seq"), "vehicle_id",
         "window_start", "window_end", "avg_speed", F.lit(None).cast("double").alias("speed"))
-    alerts = spark.read.parquet(folders.alerts.output).select(
+    alerts = read_batches(spark, folders.alerts.output, "seq long, vehicle_id string, ts_ms long, speed double").select(
         F.lit("alert").alias("kind"), "seq", "vehicle_id",
         F.lit(None).cast("timestamp").alias("window_start"),
         F.lit(None).cast("timestamp").alias("window_end"),
@@ -465,8 +480,6 @@ def start_speed_session_average(spark: SparkSession, folders: StreamFolders, *,
     return _file_sink(out, folders, trigger, "speed_session_average")
 
 
-#: Written topic records lie in folders by so many offsets.
-OFFSETS_PER_BLOCK = 1_000_000
 RECORD_NAME = ["topic", "partition", "offset"]
 
 
@@ -475,8 +488,8 @@ def start_topic_uppercase(spark: SparkSession, folders: StreamFolders, *,
                           trigger: dict = DRAIN) -> StreamingQuery:
     """One upper-cased row per distinct record, however late it or a copy of it arrives.
 
-    A record is known by its topic, partition and offset. Each batch leaves out those that
-    earlier batches wrote, and reads only the blocks of offsets that it touches itself. A
+    A record is known by its topic, partition and offset. Each batch leaves out those in the
+    ranges of offsets that earlier batches have handled, without a look at what they wrote. A
     retried batch ignores its own earlier attempt and replaces it. Read the result with
     ``read_topic_uppercase``. Records come from ``folders.source``, or from Kafka when
     ``kafka_options`` is given."""
@@ -484,27 +497,23 @@ def start_topic_uppercase(spark: SparkSession, folders: StreamFolders, *,
                                  max_files_per_trigger=folders.files_per_batch)
     out = records.select(*RECORD_NAME, upper_text(decode_utf8("value")).alias("value"))
 
+    handled = f"{folders.checkpoint}/_offsets"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        block = F.floor(F.col("offset") / OFFSETS_PER_BLOCK)
-        fresh = batch.dropDuplicates(RECORD_NAME).withColumn("block", block)
-        if batch_id > 0:
-            low, high = fresh.agg(F.min("block"), F.max("block")).first()
-            known = _written_topic_rows(batch.sparkSession, folders.output).where(
-                F.col("block").between(low, high) & (F.col(BATCH_ID) < batch_id))
-            fresh = fresh.join(known, RECORD_NAME, "left_anti")
-        write_batch(fresh, folders.output, batch_id, "block")
+        seen = carried_before(batch.sparkSession, handled, offsets.KEYS, offsets.RANGES, batch_id)
+        fresh = offsets.unseen(offsets.with_block(batch.dropDuplicates(RECORD_NAME)), seen).persist()
+        try:
+            write_batch(fresh.drop("block"), folders.output, batch_id)
+            upsert_log(handled, offsets.KEYS)(offsets.with_offsets(seen, fresh), batch_id)
+        finally:
+            fresh.unpersist()
 
     return _batch_sink(out, folders, trigger, "topic_uppercase", write)
 
 
-def _written_topic_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"topic string, partition int, offset long, value string, "
-                             f"{BATCH_ID} long, block long").parquet(path)
-
-
 def read_topic_uppercase(spark: SparkSession, path: str) -> DataFrame:
     """The rows that ``start_topic_uppercase`` has written."""
-    return _written_topic_rows(spark, path).select(*RECORD_NAME, "value")
+    return read_batches(spark, path, "topic string, partition int, offset long, value string")
 
 
 def start_latest_values(spark: SparkSession, folders: StreamFolders, *, kafka_options: dict | None = None,
@@ -533,8 +542,8 @@ def start_followup_timers(spark: SparkSession, folders: StreamFolders, *, delay_
     use_rocksdb_state(spark)
     arrivals = read_stream(spark, folders.source, SCHEMAS["key_arrivals"],
                            max_files_per_trigger=folders.files_per_batch)
-    events = arrivals.groupBy("key").transformWithStateInPandas(
-        FollowupTimers("key", delay_ms),
+    events = arrivals.groupBy("key").transformWithState(
+        FollowupTimers(delay_ms),
         "kind string, key string, event_ts_ms long, message string", "Append", "ProcessingTime")
     out = events.select("kind", "key", epoch_ms_to_ts("event_ts_ms").alias("event_ts"), "message")
     return _file_sink(out, folders, trigger or {"processingTime": "1 second"}, "followup_timers")
@@ -544,15 +553,15 @@ def start_keyed_process(spark: SparkSession, folders: StreamFolders, table: str,
                         processor, output_schema: str, *, time_mode: str = "None",
                         trigger: dict = DRAIN, prepare=None) -> StreamingQuery:
     """Run a caller's ``StatefulProcessor`` over the stream of ``table`` rows grouped by
-    ``key``; its output rows (``output_schema``) go to the output folder. ``prepare``
-    may derive columns from the rows first (for example epoch ms from a timestamp)."""
+    ``key``. It takes and returns plain rows, as in ``transformWithState``; those it returns
+    (``output_schema``) go to the output folder. ``prepare`` may derive columns from the rows
+    first (for example epoch ms from a timestamp)."""
     use_rocksdb_state(spark)
     rows = read_stream(spark, folders.source, SCHEMAS[table],
                        max_files_per_trigger=folders.files_per_batch)
     if prepare is not None:
         rows = prepare(rows)
-    out = rows.groupBy(key).transformWithStateInPandas(processor, output_schema, "Append",
-                                                        time_mode)
+    out = rows.groupBy(key).transformWithState(processor, output_schema, "Append", time_mode)
     return _file_sink(out, folders, trigger, f"keyed_process_{table}")
 
 

@@ -1,7 +1,6 @@
-"""Per-key stateful functions: ``StatefulProcessor`` classes for
-``transformWithStateInPandas`` (state and timers through the processor handle), and
-plain functions for ``applyInPandasWithState`` (state handed over with each key's rows,
-which costs less per key when a batch touches many keys).
+"""Per-key stateful functions: ``StatefulProcessor`` classes for ``transformWithState`` (plain
+rows, with state and timers through the processor handle), and functions for
+``applyInPandasWithState`` (frames, with the state handed over).
 
 Each keeps one value per key in Spark's state store, so state is partitioned by key
 across the cluster, checkpointed with the query, and restored on restart. Within a
@@ -14,11 +13,13 @@ Spark expressions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues,
 )
@@ -43,24 +44,18 @@ class RunningSum(StatefulProcessor):
     """
 
     def __init__(self, key: str, order: str, value: str, out: str) -> None:
-        self.key, self.order, self.value, self.out = key, order, value, out
+        self.order, self.value, self.made = order, value, Row(order, key, out)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.total = handle.getValueState("total", "total long")
 
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        pdf = _ordered(rows, self.order)
-        if pdf.empty:
-            return
-        start = self.total.get()[0] if self.total.exists() else 0
-        values = pd.to_numeric(pdf[self.value]).fillna(0).astype("int64")
-        running = values.cumsum() + int(start)
-        self.total.update((int(running.iloc[-1]),))
-        yield pd.DataFrame({
-            self.order: pdf[self.order].astype("int64").to_numpy(),
-            self.key: [_key_value(key)] * len(pdf),
-            self.out: running.to_numpy(),
-        })
+    def handleInputRows(self, key: Any, rows: Iterable[Row], timerValues: TimerValues) -> Iterator[Row]:
+        known = self.total.get()
+        total = known[0] if known else 0
+        for row in sorted(rows, key=itemgetter(self.order)):
+            total += row[self.value] or 0
+            yield self.made(row[self.order], _key_value(key), total)
+        self.total.update((total,))
 
 
 class RunningMax(StatefulProcessor):
@@ -70,25 +65,21 @@ class RunningMax(StatefulProcessor):
     """
 
     def __init__(self, key: str, order: str, value: str, out: str) -> None:
-        self.key, self.order, self.value, self.out = key, order, value, out
+        self.order, self.value, self.made = order, value, Row(order, key, out)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.best = handle.getValueState("best", "best double")
 
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        pdf = _ordered(rows, self.order)
-        if pdf.empty:
-            return
-        prior = self.best.get()[0] if self.best.exists() else np.nan
-        values = pd.to_numeric(pdf[self.value]).astype("float64")
-        running = np.fmax(values.cummax().ffill().to_numpy(), prior)
-        if not np.isnan(running[-1]):
-            self.best.update((float(running[-1]),))
-        yield pd.DataFrame({
-            self.order: pdf[self.order].astype("int64").to_numpy(),
-            self.key: [_key_value(key)] * len(pdf),
-            self.out: running,
-        })
+    def handleInputRows(self, key: Any, rows: Iterable[Row], timerValues: TimerValues) -> Iterator[Row]:
+        known = self.best.get()
+        before = best = known[0] if known else None
+        for row in sorted(rows, key=itemgetter(self.order)):
+            value = row[self.value]
+            if value is not None and value == value and (best is None or value > best):
+                best = value
+            yield self.made(row[self.order], _key_value(key), best)
+        if best != before:
+            self.best.update((best,))
 
 
 def running_sum_fn(key_col: str, order: str, value: str, out: str):
@@ -135,8 +126,10 @@ class FollowupTimers(StatefulProcessor):
     Emits (kind, key, event_ts_ms, message).
     """
 
-    def __init__(self, key: str, delay_ms: int = 5000) -> None:
-        self.key, self.delay_ms = key, delay_ms
+    made = Row("kind", "key", "event_ts_ms", "message")
+
+    def __init__(self, delay_ms: int = 5000) -> None:
+        self.delay_ms = delay_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -146,27 +139,15 @@ class FollowupTimers(StatefulProcessor):
         value = _key_value(key)
         return "null" if value is None else str(value)
 
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key: Any, rows: Iterable[Row], timerValues: TimerValues) -> Iterator[Row]:
         now = timerValues.getCurrentProcessingTimeInMs()
-        count = sum(len(f) for f in rows)
-        if count == 0:
-            return
         self.handle.registerTimer(now + self.delay_ms)
-        yield pd.DataFrame({
-            "kind": ["registered"] * count,
-            "key": [_key_value(key)] * count,
-            "event_ts_ms": np.full(count, now, dtype="int64"),
-            "message": [REGISTERED + self._text(key)] * count,
-        })
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({
-            "kind": ["triggered"],
-            "key": [_key_value(key)],
-            "event_ts_ms": np.array([expiredTimerInfo.getExpiryTimeInMs()], dtype="int64"),
-            "message": [TRIGGERED + self._text(key)],
-        })
+        for _ in rows:
+            yield self.made("registered", _key_value(key), now, REGISTERED + self._text(key))
+
+    def handleExpiredTimer(self, key: Any, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        yield self.made("triggered", _key_value(key), expiredTimerInfo.getExpiryTimeInMs(), TRIGGERED + self._text(key))
 
 
 class ArrivalGaps(StatefulProcessor):
@@ -177,26 +158,15 @@ class ArrivalGaps(StatefulProcessor):
     """
 
     def __init__(self, key: str, order: str, time_ms: str) -> None:
-        self.key, self.order, self.time_ms = key, order, time_ms
+        self.order, self.time_ms, self.made = order, time_ms, Row(order, key, "arrivals", "gap_ms")
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last", "arrivals long, last_ms long")
 
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        pdf = _ordered(rows, self.order)
-        if pdf.empty:
-            return
-        count, last = self.last.get() if self.last.exists() else (0, None)
-        times = pd.to_numeric(pdf[self.time_ms]).astype("int64").to_numpy()
-        previous = np.concatenate([[last if last is not None else -1], times[:-1]])
-        gaps = pd.array(times - previous, dtype="Int64")
-        if last is None:
-            gaps[0] = pd.NA
-        arrivals = np.arange(count + 1, count + len(times) + 1, dtype="int64")
-        self.last.update((int(arrivals[-1]), int(times[-1])))
-        yield pd.DataFrame({
-            self.order: pdf[self.order].astype("int64").to_numpy(),
-            self.key: [_key_value(key)] * len(pdf),
-            "arrivals": arrivals,
-            "gap_ms": gaps,
-        })
+    def handleInputRows(self, key: Any, rows: Iterable[Row], timerValues: TimerValues) -> Iterator[Row]:
+        arrivals, last = self.last.get() or (0, None)
+        for row in sorted(rows, key=itemgetter(self.order)):
+            arrivals, now = arrivals + 1, row[self.time_ms]
+            yield self.made(row[self.order], _key_value(key), arrivals, None if last is None else now - last)
+            last = now
+        self.last.update((arrivals, last))

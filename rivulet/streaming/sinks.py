@@ -1,7 +1,7 @@
 """Micro-batch sinks that stay exactly-once under retries and restarts.
 
 Spark's file sink commits each micro-batch through its own log, so plain row outputs use
-it directly. The two sinks here are for outputs that ``foreachBatch`` writes itself; both
+it directly. The sinks here are for outputs that ``foreachBatch`` writes itself; all
 write one partition per batch id with dynamic partition overwrite, so a retried batch
 replaces its own earlier attempt instead of adding to it.
 
@@ -9,6 +9,8 @@ replaces its own earlier attempt instead of adding to it.
   snapshot of the whole table every ``snapshot_every`` batches. ``read_upserted`` gives
   the table: the newest snapshot merged with the batches after it (partition pruning on
   the batch id keeps older batches unread), keeping the latest row of every key.
+* ``merged_log``: the same for values that only need to be merged, such as maxima: a batch
+  writes what its own rows come to, and ``read_merged`` merges them with all others.
 * ``write_batch``: a batch's output rows under its batch id.
 """
 
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ID = "batch_id"
@@ -53,10 +55,8 @@ def _latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def read_upserted(spark: SparkSession, path: str, keys: list[str],
-                  upto: int | None = None, schema: str | None = None) -> DataFrame:
-    """The keyed table behind an upsert log: for every key, its row from the latest batch
-    (up to batch ``upto`` when given). With a ``schema``, a log without rows can be read."""
+def _log(spark: SparkSession, path: str, upto: int | None, schema: str | None) -> DataFrame:
+    """The newest snapshot of a log and the rows of the batches after it."""
     log = (spark.read.schema(f"{schema}, {BATCH_ID} long") if schema else spark.read).parquet(path)
     if upto is not None:
         log = log.where(F.col(BATCH_ID) <= upto)
@@ -65,7 +65,22 @@ def read_upserted(spark: SparkSession, path: str, keys: list[str],
         base = spark.read.parquet(f"{path}/{SNAPSHOTS}/upto={snaps[-1]}").withColumn(
             BATCH_ID, F.lit(snaps[-1]).cast("long"))
         log = base.unionByName(log.where(F.col(BATCH_ID) > snaps[-1]))
-    return _latest_rows(log, keys)
+    return log
+
+
+def _written(path: str, snapshot_every: int, read: Callable[[SparkSession, int], DataFrame]) -> Callable[[DataFrame, int], None]:
+    def write(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, path, batch_id)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            read(changed.sparkSession, batch_id).write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/upto={batch_id}")
+    return write
+
+
+def read_upserted(spark: SparkSession, path: str, keys: list[str],
+                  upto: int | None = None, schema: str | None = None) -> DataFrame:
+    """The keyed table behind an upsert log: for every key, its row from the latest batch
+    (up to batch ``upto`` when given). With a ``schema``, a log without rows can be read."""
+    return _latest_rows(_log(spark, path, upto, schema), keys)
 
 
 def upsert_log(path: str, keys: list[str], snapshot_every: int = 50
@@ -73,11 +88,23 @@ def upsert_log(path: str, keys: list[str], snapshot_every: int = 50
     """A ``foreachBatch`` function appending each batch's changed rows under its id, and
     writing a snapshot of the table after every ``snapshot_every``-th batch. A retried
     batch rewrites its own partition and snapshot."""
-    def write(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, path, batch_id)
-        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
-            snap = read_upserted(changed.sparkSession, path, keys, upto=batch_id)
-            snap.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/upto={batch_id}")
+    return _written(path, snapshot_every, lambda spark, upto: read_upserted(spark, path, keys, upto))
+
+
+def read_merged(spark: SparkSession, path: str, keys: list[str], merge: Callable[[str], Column], schema: str,
+                upto: int | None = None) -> DataFrame:
+    """The keyed table behind a merged log: ``merge``, an aggregate, over each key's values."""
+    log = _log(spark, path, upto, schema)
+    return log.groupBy(*keys).agg(*[merge(c).alias(c) for c in log.columns if c not in (*keys, BATCH_ID)])
+
+
+def merged_log(path: str, keys: list[str], merge: Callable[[str], Column], snapshot_every: int = 50
+               ) -> Callable[[DataFrame, int], None]:
+    """As ``upsert_log``, for values that ``merge`` combines, such as ``F.max``. A batch writes
+    only what its own rows come to and needs no look at earlier ones."""
+    def write(own: DataFrame, batch_id: int) -> None:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema)
+        _written(path, snapshot_every, lambda spark, upto: read_merged(spark, path, keys, merge, schema, upto))(own, batch_id)
     return write
 
 

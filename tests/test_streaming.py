@@ -7,14 +7,18 @@ import datetime as dt
 import os
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rivulet.operators.reduce import fold_pieces
+from rivulet.plans.speed import speed_window_braking
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming import jobs
-from rivulet.streaming.jobs import MonitorFolders, StreamFolders, run_to_end
-from rivulet.plans.speed import speed_window_braking
 from rivulet.streaming.corrections import late_hit_count, read_corrected_sums, read_late_hits
-from rivulet.streaming.sinks import read_batches, read_upserted
+from rivulet.streaming.jobs import MonitorFolders, StreamFolders, run_to_end
+from rivulet.streaming.offsets import RANGES, unseen, with_block, with_offsets
+from rivulet.streaming.sinks import merged_log, read_batches, read_merged, read_upserted
 
 MARCH = 1_772_409_600_000  # 2026-03-02 in epoch milliseconds
 
@@ -447,3 +451,52 @@ def test_latest_values_follow_the_records_not_their_arrival(spark, scratch):
         _run(lambda: jobs.start_latest_values(spark, f, snapshot_every=2))
     got = {(r.topic, bytes(r.key)): (r.offset, bytes(r.value)) for r in jobs.read_latest_values(spark, f.output).collect()}
     assert got == {("t", b"b"): (6, b""), ("t", b""): (7, b"empty key"), ("t", b"c"): (9, b"back"), ("u", b"a"): (1, b"other")}
+
+
+def test_a_failure_between_two_outputs_loses_and_repeats_nothing(spark, scratch, monkeypatch):
+    f = MonitorFolders(f"{scratch}/in", f"{scratch}/monitor")
+    _arrive(spark, f.source, "speed_events", [(1, "K7", MARCH, 101.5), (2, "M3", MARCH, 40.0)])
+    _run(lambda: jobs.start_speed_monitor(spark, f))
+    _arrive(spark, f.source, "speed_events", [(3, "M3", MARCH, 140.0), (4, "K7", MARCH, 90.0)])
+
+    def broken(*args):
+        raise OSError("made up: the second output can't be written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "merged_log", broken)
+        with pytest.raises(StreamingQueryException):
+            _run(lambda: jobs.start_speed_monitor(spark, f)[::-1])
+    _run(lambda: jobs.start_speed_monitor(spark, f))
+    alerts = jobs.read_speed_monitor(spark, f).where("kind = 'alert'").collect()
+    assert sorted(r.seq for r in alerts) == [1, 3]
+    assert {r.vehicle_id: r.max_speed for r in jobs.read_speed_maxima(spark, f).collect()} == {"K7": 101.5, "M3": 140.0}
+
+
+def test_merged_logs_keep_their_values_in_snapshots(spark, scratch):
+    for batch_id, value in enumerate([5, 9, 2, 1]):
+        own = spark.createDataFrame([("a", value), (f"k{batch_id}", value)], "key string, value int")
+        merged_log(f"{scratch}/log", ["key"], F.max, snapshot_every=2)(own, batch_id)
+    got = {r.key: r.value for r in read_merged(spark, f"{scratch}/log", ["key"], F.max, "key string, value int").collect()}
+    assert got == {"a": 9, "k0": 5, "k1": 9, "k2": 2, "k3": 1}
+
+
+def test_offsets_become_few_ranges(spark):
+    def records(*offsets):
+        return with_block(spark.createDataFrame([("t", 0, x) for x in offsets], "topic string, partition int, offset long"))
+
+    def ranges(seen):
+        return sorted((r.block, sorted(tuple(x) for x in r.ranges)) for r in seen.collect())
+
+    seen = with_offsets(spark.createDataFrame([], RANGES), records(*range(10), 12, 13, 70_000))
+    assert ranges(seen) == [(0, [(0, 9), (12, 13)]), (1, [(70_000, 70_000)])]
+    batch = records(3, 10, 11, 13, 20, 70_000)
+    fresh = unseen(batch, seen)
+    assert sorted(r.offset for r in fresh.collect()) == [10, 11, 20]
+    assert ranges(with_offsets(seen, fresh)) == [(0, [(0, 13), (20, 20)])]
+
+
+def test_state_of_a_reduce_does_not_grow_with_the_rows(spark):
+    rows = spark.range(0, 9000, numPartitions=1).selectExpr("'a' as key", "id as time_ms", "named_struct('n', id) as value")
+    folded = fold_pieces(rows, key="key", piece_ms=3000, fn=lambda a, b: {"n": a["n"] + b["n"]}).collect()
+    assert len(folded) == 6 and sum(r.value.n for r in folded if r.value) == sum(range(9000))
+    assert {r.time_ms for r in folded} == {0, 2999, 3000, 5999, 6000, 8999}
