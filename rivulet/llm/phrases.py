@@ -7,6 +7,7 @@ full cycle. Its count is then exact.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ WORD, BETWEEN, BREAK = 0, 1, 2
 KIND = np.zeros(256, np.uint8)
 KIND[list(b" \t")] = BETWEEN
 KIND[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
+ENDS = re.compile("[.,;:!?\n\x0b\x0c\r]")
+#: Characters of text that a task counts at once.
+SLICE = 1 << 23
 LOWER = np.array([x + 32 if 65 <= x <= 90 else x for x in range(256)], np.uint8)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 COUNTS = "lang string, phrase string, words int, since int, count long"
@@ -41,6 +45,20 @@ def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.cumsum(kind == BREAK, dtype=np.int32)[starts]
 
 
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts as they are, but for one text longer than ``SLICE``: its pieces, in slices of
+    about that size."""
+    if len(texts) > 1 or not len(texts) or len(text := texts[0].as_py()) <= SLICE:
+        yield texts
+        return
+    start = 0
+    while start < len(text):
+        found = ENDS.search(text, start + SLICE)
+        end = found.end() if found else len(text)
+        yield pa.array([text[start:end]])
+        start = end
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     strings = pa.concat_arrays([strings])
     offsets = np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(strings) + 1]
@@ -147,10 +165,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, most: int = 4, shards: in
         table = spark.sparkContext.broadcast(since)
 
         def scan(batches: Iterator[pa.RecordBatch], step: int = step, table=table) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, "text", 1 << 24):
+            for batch in small_batches(batches, "text", SLICE):
                 for one in pc.unique(batch["lang"]).to_pylist():
-                    chosen = batch["text"].filter(pc.equal(batch["lang"], one))
-                    yield from counted(chosen, one, table.value, step, len(parts), most)
+                    for chosen in slices(batch["text"].filter(pc.equal(batch["lang"], one))):
+                        yield from counted(chosen, one, table.value, step, len(parts), most)
 
         counts = spark.read.schema(texts.schema).parquet(*parts[(step - 1) % len(parts)]).mapInArrow(scan, COUNTS)
         counts = counts if found is None else found.union(counts)

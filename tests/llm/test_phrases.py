@@ -5,9 +5,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rivulet.llm.phrases import collocations, distinct, frequent_phrases
+from rivulet.llm.phrases import collocations, distinct, frequent_phrases, slices
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +67,11 @@ def test_rows_are_told_apart_beyond_64_bits():
     columns = [np.array([x, x, 5, x]) for x in (1 << 30, (1 << 30) + 1, 1 << 29)]
     first, counts = distinct(columns)
     assert sorted(zip(first.tolist(), counts.tolist())) == [(0, 3), (2, 1)]
+
+
+def test_long_texts_are_cut_between_pieces(monkeypatch):
+    monkeypatch.setattr("rivulet.llm.phrases.SLICE", 5)
+    text = "one two, three four five. six\nseven"
+    parts = [x[0].as_py() for x in slices(pa.array([text]))]
+    assert parts == ["one two,", " three four five.", " six\nseven"]
+    assert [len(x) for x in slices(pa.array([text, text]))] == [2]
