@@ -26,8 +26,8 @@ KIND = np.zeros(256, np.uint8)
 KIND[list(b" \t")] = BETWEEN
 KIND[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
 ENDS = re.compile("[.,;:!?\n\x0b\x0c\r]")
-#: Characters of text that a task counts at once.
-SLICE = 1 << 23
+#: Characters of text that a task counts at once, and rows that leave it together.
+SLICE, ROWS = 1 << 22, 1 << 15
 LOWER = np.array([x + 32 if 65 <= x <= 90 else x for x in range(256)], np.uint8)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 COUNTS = "lang string, phrase string, words int, since int, count long"
@@ -98,15 +98,16 @@ def counted(texts: pa.Array, lang: str, since: np.ndarray, step: int, cycle: int
     own = string_hashes(names)
     first = longer(string_hashes(pa.array([lang])), own)
 
-    def rows(phrases: pa.Array, words: int, started: np.ndarray | int, counts: np.ndarray) -> pa.RecordBatch:
+    def rows(phrases: pa.Array, words: int, started: np.ndarray | int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         n = len(phrases)
-        return pa.RecordBatch.from_arrays([
+        made = pa.RecordBatch.from_arrays([
             pa.array([lang]).take(pa.array(np.zeros(n, np.int32))), phrases, pa.array(np.full(n, words, np.int32)),
             pa.array(np.broadcast_to(np.int32(started), n)), pa.array(counts, pa.int64())], ["lang", "phrase", "words", "since", "count"])
+        return (made.slice(k, ROWS) for k in range(0, n, ROWS))
 
     if step <= cycle:
-        yield rows(names, 1, 1, np.bincount(codes, minlength=len(names)))
-        yield rows(pa.array([""]), 0, 1, np.array([len(codes)]))
+        yield from rows(names, 1, 1, np.bincount(codes, minlength=len(names)))
+        yield from rows(pa.array([""]), 0, 1, np.array([len(codes)]))
     # For the phrase that begins at each place: its hash, and since when longer ones build on it.
     at, hashes, base = np.arange(len(codes)), first[codes], since[place(first, len(since))][codes]
     for words in range(2, most + 1):
@@ -119,7 +120,7 @@ def counted(texts: pa.Array, lang: str, since: np.ndarray, step: int, cycle: int
             columns = [codes[at[due] + k] for k in range(words)]
             index, counts = distinct(columns)
             phrases = pc.binary_join_element_wise(*(names.take(pa.array(c[index])) for c in columns), " ")
-            yield rows(phrases, words, started[due][index], counts)
+            yield from rows(phrases, words, started[due][index], counts)
         known = since[place(hashes, len(since))]
         base = np.where(known > 0, np.maximum(known, started), 0)
 
