@@ -2,7 +2,8 @@
 
 Within a batch, rows take the segmented scan of ``rivulet.operators.scan``, so a frequent key
 is spread over many tasks. What a key had before the batch comes from a carried table with
-the newest value of every key, which is the job's state: an upsert log by batch id. A retried
+the newest value of every key, which is the job's state: an upsert log by batch id. A batch
+reads the recent batches and, of all older keys, only the buckets that hold its own. A retried
 batch reads what earlier batches left and replaces its own attempt, in both tables.
 """
 
@@ -16,17 +17,19 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.reduce import running_reduce
 from rivulet.operators.scan import aggregate_of, combine, running_aggregate
-from rivulet.streaming.sinks import BATCH_ID, read_upserted, upsert_log, write_batch
+from rivulet.streaming.sinks import read_batch, read_upserted, upsert_log, write_batch
 
 #: Occurrence numbers are generated in chunks of at most this many per array.
 NUMBER_CHUNK = 4096
 
 
-def carried_before(spark: SparkSession, path: str, keys: list[str], schema: str, batch_id: int) -> DataFrame:
-    """The carried row of every key, as the batches before ``batch_id`` left it."""
+def carried_before(spark: SparkSession, path: str, keys: list[str], schema: str, batch_id: int,
+                   wanted: DataFrame | None = None) -> DataFrame:
+    """The carried row of every key, or at least of those in ``wanted``, as the batches before
+    ``batch_id`` left it."""
     if batch_id == 0:
         return spark.createDataFrame([], schema)
-    return read_upserted(spark, path, keys, upto=batch_id - 1, schema=schema)
+    return read_upserted(spark, path, keys, upto=batch_id - 1, schema=schema, wanted=wanted)
 
 
 def running_writer(output: str, carry: str, *, key: str, order: list[str], value: Column, how: str,
@@ -35,18 +38,20 @@ def running_writer(output: str, carry: str, *, key: str, order: list[str], value
     """A ``foreachBatch`` function that adds ``out``, the running ``how`` of ``value`` per
     ``key``, to every row and writes what ``finish`` makes of it. Batches must arrive in
     ``order``; within a batch it is the order of the rows."""
+    carried = upsert_log(carry, [key])
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             own = batch.groupBy(key).agg(aggregate_of(how)(value).alias("_own"))
             schema = f"`{key}` {own.schema[key].dataType.simpleString()}, value {own.schema['_own'].dataType.simpleString()}"
-            before = carried_before(spark, carry, [key], schema, batch_id)
+            before = carried_before(spark, carry, [key], schema, batch_id, batch)
             rows = running_aggregate(batch, keys=[key], order=order, value=value, how=how, out=out, before=before)
             write_batch(finish(rows), output, batch_id)
             known = before.select(F.col(key).alias("_key"), F.col("value").alias("_before"))
             after = own.join(known, F.col(key).eqNullSafe(F.col("_key")), "left")
-            upsert_log(carry, [key])(after.select(
+            carried(after.select(
                 key, combine(how, F.col("_before"), F.col("_own")).alias("value")), batch_id)
         finally:
             batch.unpersist()
@@ -58,14 +63,16 @@ def reduce_writer(output: str, carry: str, *, key: str, order: str, value: Colum
                   finish: Callable[[DataFrame], DataFrame] = lambda df: df) -> Callable[[DataFrame, int], None]:
     """As ``running_writer``, with a caller's associative function (see ``running_reduce``) in
     place of a built-in aggregate. ``value`` may be a struct, which ``fn`` gets as a dict."""
+    carried = upsert_log(carry, [key])
+
     def write(batch: DataFrame, batch_id: int) -> None:
         key_type = batch.schema[key].dataType.simpleString()
-        before = carried_before(batch.sparkSession, carry, [key], f"`{key}` {key_type}, value {value_type}", batch_id)
+        before = carried_before(batch.sparkSession, carry, [key], f"`{key}` {key_type}, value {value_type}", batch_id, batch)
         rows = running_reduce(batch.withColumn("_value", value), keys=[key], order=order, value="_value", fn=fn,
                               value_type=value_type, out=out, before=before).persist()
         try:
             write_batch(finish(rows.drop("_value")), output, batch_id)
-            upsert_log(carry, [key])(rows.groupBy(key).agg(F.max_by(out, order).alias("value")), batch_id)
+            carried(rows.groupBy(key).agg(F.max_by(out, order).alias("value")), batch_id)
         finally:
             rows.unpersist()
     return write
@@ -85,15 +92,17 @@ def number_rows(ranges: DataFrame) -> DataFrame:
 def occurrence_writer(output: str, carry: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that numbers every occurrence of each ``word`` across
     batches. Words are counted first; the rows are made from the counts."""
-    schema = "word string, first long, added long"
+    schema, carried = "word string, first long, added long", upsert_log(carry, ["word"])
 
     def write(words: DataFrame, batch_id: int) -> None:
         spark = words.sparkSession
-        before = carried_before(spark, carry, ["word"], schema, batch_id).select(
-            "word", (F.col("first") + F.col("added")).alias("next"))
-        counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("added")).join(before, "word", "left")
-        upsert_log(carry, ["word"])(counts.select(
-            "word", F.coalesce("next", F.lit(1).cast("long")).alias("first"), "added"), batch_id)
-        ranges = spark.read.schema(f"{schema}, {BATCH_ID} long").parquet(carry).where(F.col(BATCH_ID) == batch_id)
-        write_batch(number_rows(ranges), output, batch_id)
+        own = words.groupBy("word").agg(F.count(F.lit(1)).alias("added")).persist()
+        try:
+            before = carried_before(spark, carry, ["word"], schema, batch_id, own).select(
+                F.col("word").alias("_word"), (F.col("first") + F.col("added")).alias("next"))
+            carried(own.join(before, F.col("word") == F.col("_word"), "left").select(
+                "word", F.coalesce("next", F.lit(1).cast("long")).alias("first"), "added"), batch_id)
+        finally:
+            own.unpersist()
+        write_batch(number_rows(read_batch(spark, carry, schema, batch_id)), output, batch_id)
     return write

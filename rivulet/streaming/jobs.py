@@ -392,13 +392,13 @@ def start_speed_monitor(spark: SparkSession, folders: MonitorFolders, *, limit:
     stream; a batch that fails between them is run again and replaces what it had written."""
     averages = _file_sink(window_average_stream(_speed(spark, folders.averages)),
                           folders.averages, trigger, "speed_monitor_averages")
+    note_maxima = merged_log(folders.maxima.output, ["vehicle_id"], F.max)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         readings = batch.where(f"ts_ms is null or ts_ms < {END_OF_INPUT_MS}").persist()
         try:
             write_batch(readings.where(over_limit("speed", limit)), folders.alerts.output, batch_id)
-            merged_log(folders.maxima.output, ["vehicle_id"], F.max)(
-                readings.groupBy("vehicle_id").agg(F.max(clean_speed()).alias("max_speed")), batch_id)
+            note_maxima(readings.groupBy("vehicle_id").agg(F.max(clean_speed()).alias("max_speed")), batch_id)
         finally:
             readings.unpersist()
 
@@ -498,13 +498,14 @@ def start_topic_uppercase(spark: SparkSession, folders: StreamFolders, *,
     out = records.select(*RECORD_NAME, upper_text(decode_utf8("value")).alias("value"))
 
     handled = f"{folders.checkpoint}/_offsets"
+    note = upsert_log(handled, offsets.KEYS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = carried_before(batch.sparkSession, handled, offsets.KEYS, offsets.RANGES, batch_id)
         fresh = offsets.unseen(offsets.with_block(batch.dropDuplicates(RECORD_NAME)), seen).persist()
         try:
             write_batch(fresh.drop("block"), folders.output, batch_id)
-            upsert_log(handled, offsets.KEYS)(offsets.with_offsets(seen, fresh), batch_id)
+            note(offsets.with_offsets(seen, fresh), batch_id)
         finally:
             fresh.unpersist()
 

@@ -15,10 +15,11 @@ from rivulet.operators.reduce import fold_pieces
 from rivulet.plans.speed import speed_window_braking
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming import jobs
+from rivulet.streaming.carried import carried_before, running_writer
 from rivulet.streaming.corrections import late_hit_count, read_corrected_sums, read_late_hits
 from rivulet.streaming.jobs import MonitorFolders, StreamFolders, run_to_end
 from rivulet.streaming.offsets import RANGES, unseen, with_block, with_offsets
-from rivulet.streaming.sinks import merged_log, read_batches, read_merged, read_upserted
+from rivulet.streaming.sinks import merged_log, read_batches, read_merged, read_upserted, upsert_log
 
 MARCH = 1_772_409_600_000  # 2026-03-02 in epoch milliseconds
 
@@ -500,3 +501,45 @@ def test_state_of_a_reduce_does_not_grow_with_the_rows(spark):
     folded = fold_pieces(rows, key="key", piece_ms=3000, fn=lambda a, b: {"n": a["n"] + b["n"]}).collect()
     assert len(folded) == 6 and sum(r.value.n for r in folded if r.value) == sum(range(9000))
     assert {r.time_ms for r in folded} == {0, 2999, 3000, 5999, 6000, 8999}
+
+
+def test_a_batch_reads_only_the_buckets_of_its_own_keys(spark, scratch, monkeypatch):
+    monkeypatch.setattr("rivulet.streaming.sinks.BUCKET_ROWS", 200)
+    log, known = upsert_log(f"{scratch}/log", ["key"], snapshot_every=2), 20_000
+    log(spark.range(known).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value")), 0)
+    log(spark.createDataFrame([("7", 70), (None, 1)], "key string, value long"), 1)
+    log(spark.createDataFrame([("8", 80)], "key string, value long"), 2)
+    few = spark.createDataFrame([("7",), ("8",), (None,), ("new",)], "key string")
+    read = carried_before(spark, f"{scratch}/log", ["key"], "key string, value long", 3, few)
+    assert read.count() < known / 20
+    assert {r.key: r.value for r in read.join(few, read.key.eqNullSafe(few.key), "left_semi").collect()} == {
+        "7": 70, "8": 80, None: 1}
+    assert read_upserted(spark, f"{scratch}/log", ["key"]).count() == known + 1
+
+
+def test_long_runs_keep_few_folders_and_retried_batches_stay_exact(spark, scratch, monkeypatch):
+    monkeypatch.setattr("rivulet.streaming.carried.upsert_log",
+                        lambda path, keys: upsert_log(path, keys, snapshot_every=3))
+
+    def writer():
+        return running_writer(f"{scratch}/out", f"{scratch}/carry", key="key", order=["seq"], value=F.col("n"),
+                              how="sum", out="total")
+
+    def batch(k):
+        return spark.createDataFrame([(2 * k, "a", 1), (2 * k + 1, f"k{k % 4}", k)], "seq long, key string, n long")
+
+    write = writer()
+    for k in range(14):
+        write(batch(k), k)
+        if k in (5, 6, 11):  # the same run tries again, at a snapshot and after one
+            write(batch(k), k)
+    writer()(batch(13), 13)  # and so does a new run
+    folders = [x for x in os.listdir(f"{scratch}/carry") if x.startswith("batch_id=")]
+    assert len(folders) <= 6 and len(os.listdir(f"{scratch}/carry/_snapshots")) <= 2
+    want, totals = [], {}
+    for k in range(14):
+        for seq, key, n in ((2 * k, "a", 1), (2 * k + 1, f"k{k % 4}", k)):
+            totals[key] = totals.get(key, 0) + n
+            want.append((seq, key, totals[key]))
+    assert sorted((r.seq, r.key, r.total) for r in read_batches(spark, f"{scratch}/out").collect()) == want
+    assert {r.key: r.value for r in read_upserted(spark, f"{scratch}/carry", ["key"]).collect()} == totals
