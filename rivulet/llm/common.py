@@ -81,6 +81,26 @@ def with_keys(found: DataFrame, columns: list[str], rows: DataFrame, key: str) -
     return found
 
 
+#: A key is frequent if it holds more than one in ``LARGE_SHARE`` rows, and more than ``LARGE_ROWS``.
+LARGE_SHARE, LARGE_ROWS = 1000, 100
+
+
+def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], total: int, by: str) -> DataFrame:
+    """``rows`` joined with ``table``, which has one row per key and in ``n`` how many rows hold it.
+
+    The rows of a frequent key are dealt over several tasks by a hash of the column ``by``, and
+    its row in ``table`` goes to each of them. ``total`` is the number of rows or more, so at
+    most ``LARGE_SHARE`` keys are frequent; they alone are broadcast. Keys must not be null.
+    """
+    most = max(total // LARGE_SHARE, LARGE_ROWS) + 1
+    parts = F.ceil(F.col("n") / most)
+    frequent = table.where(F.col("n") > most).select(*keys, parts.alias("_parts"))
+    dealt = rows.join(F.broadcast(frequent), keys, "left").withColumn(
+        "_part", F.pmod(F.xxhash64(by), F.coalesce("_parts", F.lit(1)))).drop("_parts")
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("n")
+    return dealt.join(copies, [*keys, "_part"]).drop("_part")
+
+
 #: Places in the filter of :func:`likely_in`; it has a row for each 64 of them at most.
 FILTER_PLACES = 1 << 25
 

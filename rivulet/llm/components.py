@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import saved
+from rivulet.llm.common import join_spread, saved
 
 
-def _to_least(edges: DataFrame) -> DataFrame:
-    """Link each ``a`` and its neighbours ``b`` to the least of them, as (larger, smaller)."""
-    least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return edges.join(least, "a")
+def _to_least(edges: DataFrame, total: int) -> DataFrame:
+    """Link each ``a`` and its neighbours ``b`` to the least of them, as (larger, smaller).
+    ``total`` is the number of edges or more; a node with many neighbours takes many tasks."""
+    least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count(F.lit(1)).alias("n"))
+    return join_spread(edges, least, ["a"], total, "b")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -30,8 +31,8 @@ def connected(links: DataFrame) -> DataFrame:
             break
         before = state
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        small = _to_least(large.distinct())
+        large = _to_least(both, 2 * state[0]).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = _to_least(large.distinct(), 2 * state[0])
         small = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         edges = saved(small.where("a > b").distinct(), "links")
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.chunks import small_batches, whole_groups
-from rivulet.llm.common import likely_in, saved, text_or_empty, told_apart, with_keys
+from rivulet.llm.common import join_spread, likely_in, saved, text_or_empty, told_apart, with_keys
 from rivulet.llm.components import connected
 
 SHINGLE, SKETCHES, PICKS, SIMILARITY = 5, 16, 3, 0.8
@@ -189,7 +189,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     slim = rows.where("row_id = first_id").select(F.col("row_id").alias("id"), "text")
     words = slim.select("id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
     every = saved(words.mapInArrow(_sketches, "id long, d0 long, d1 long, size long, sketches array<long>"), "sketches")
-    entries = saved(every.groupBy("d0", "d1", "size", "sketches").agg(F.min("id").alias("id")), "distinct-texts")
+    entries = saved(every.groupBy("d0", "d1", "size", "sketches").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("n")), "distinct-texts")
     shared = entries.select("id", F.posexplode("sketches").alias("slot", "value"))
     groups = shared.groupBy("slot", "value").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("ids")).where("n > 1")
@@ -207,8 +208,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     classes = connected(links)
 
     entry = entries.join(classes, "id", "left").select(
-        "d0", "d1", F.coalesce("component", "id").alias("class_id"))
-    found = every.join(entry, ["d0", "d1"]).select(F.col("id"), "class_id")
+        "d0", "d1", "n", F.coalesce("component", "id").alias("class_id"))
+    found = join_spread(every.select("id", "d0", "d1"), entry, ["d0", "d1"], every.count(), "id").select("id", "class_id")
     result = slim.select("id").join(found, "id", "left").select(
         "id", F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce(F.col("class_id") == F.col("id"), F.lit(True)).alias("kept"))

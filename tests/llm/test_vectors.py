@@ -82,3 +82,25 @@ def test_vectors_without_a_key_take_part(spark, vectors):
     links = near_duplicate_vectors(table).collect()
     assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in links) == [
         (0, 0, 0, True), (0, 0, 0, True), (0, 1, 1, False), (1, 1, 1, True)]
+
+
+def test_links_of_short_vectors_are_found_whatever_else_the_table_holds(spark):
+    rng = np.random.default_rng(8)
+    groups = [rng.normal(size=(60, width)) for width in (1, 2, 3, 4, 5, 8, 16, 64)]
+    for rows in groups:
+        rows[40:] = rows[:20] + 0.2 * np.linalg.norm(rows[:20], axis=1, keepdims=True) * rng.normal(
+            size=(20, rows.shape[1])) / np.sqrt(rows.shape[1])
+    table = spark.createDataFrame(list(enumerate(x for rows in groups for x in rows.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()}
+    for k, rows in enumerate(groups):
+        units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        want = (units @ units.T >= 0.9).sum(1) - 1
+        found = np.array([got[60 * k + row] for row in range(60)])
+        assert (found <= want).all() and found.sum() >= 0.97 * want.sum() > 0, rows.shape
+
+
+def test_equal_directions_are_one_point_with_exact_counts(spark):
+    rows = [(k, [2.0**(k % 5), 0.0, 2.0**(k % 5)]) for k in range(3000)] + [(3000, [1.0, 0.1, 1.0]), (3001, [-1.0, 0.0, 0.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {k: (3000, 0) for k in range(3001)} | {3001: (0, 3001)}
