@@ -104,12 +104,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000,
     """Fit on at most so many confirmed toxic documents and other documents, picked by hash.
 
     ``labels`` has ``doc_id`` and ``toxic``; pass only labels that may be learnt from. They
-    also give the class prior. The other documents are used without their labels.
+    also give the class prior. The other documents are used without their labels. Where rows
+    share a ``doc_id``, the least of their texts stands for it; rows without one aren't learnt from.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = known.agg(F.count(F.lit(1)).alias("all"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     order = F.xxhash64(F.lit(5), "doc_id")
-    slim = docs.select("doc_id")
+    slim = docs.select("doc_id").where("doc_id is not null").distinct()
     toxic = slim.join(known.where("toxic = 1"), "doc_id", "left_semi").orderBy(order).limit(most_positive)
     others = slim.orderBy(order).limit(most_unlabelled)
     picked = saved(toxic.withColumn("toxic", F.lit(1)).union(others.withColumn("toxic", F.lit(0))), "toxicity-sample")
@@ -122,6 +123,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000,
 
     # The sample has a fixed number of rows at most, so it can go to every task.
     sample = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(picked), "doc_id")
+    sample = sample.groupBy("toxic", "doc_id").agg(F.min("text").alias("text")).orderBy("toxic", "doc_id")
     table = sample.select("toxic", "text").mapInArrow(bins, "toxic int, bins array<int>").toArrow()
     found = {0: [], 1: []}
     for kind, words in zip(table["toxic"].to_pylist(), table["bins"]):

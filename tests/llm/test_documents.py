@@ -112,6 +112,30 @@ def test_only_characters_of_repeats_are_cut(spark):
     assert got == {1: rows[0][1], 2: "a \ufffd b  other"}
 
 
+def test_near_duplicates_equal_brute_force(spark):
+    rng, texts = random.Random(4), []
+    for group in range(60):
+        words = prose(100 + group, 150)
+        texts.append(words)
+        for changes in (1, 2, 3, 6):
+            copy = list(words)
+            for at in rng.sample(range(150), changes):
+                copy[at] = f"other{rng.randrange(10**6)}"
+            texts.append(copy)
+    shingles = [{tuple(x[k:k + 5]) for k in range(len(x) - 4)} for x in texts]
+    rows = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates(rows).collect()}
+    similar = found = 0
+    for a, one in enumerate(shingles):
+        alike = [len(one & other) / len(one | other) for other in shingles]
+        similar += sum(x >= 0.8 for x in alike)
+        found += sum(x >= 0.8 and got[a] == got[b] for b, x in enumerate(alike))
+        # Nothing joins a class without a similar text in it.
+        assert got[a] == a and list(got.values()).count(a) == 1 or any(
+            x >= 0.8 and a != b and got[a] == got[b] for b, x in enumerate(alike))
+    assert similar > 600 and found >= 0.99 * similar
+
+
 def test_documents_without_a_key_can_be_near_duplicates(spark):
     one, two, three = (" ".join(prose(k, 40)) for k in (20, 21, 22))
     rows = [(1, one), (None, one), (None, two), (None, two + " more"), (5, three), (5, one)]
@@ -201,6 +225,18 @@ def test_shards_have_exact_sizes(docs, none):
     assert shuffle_to_shards(none, "doc_id").count() == 0
 
 
+def test_every_place_is_equally_likely(spark):
+    rows = spark.range(0, 8000, 1, 7).withColumnRenamed("id", "doc_id")
+    got = shuffle_to_shards(rows, "doc_id").collect()
+    assert sorted(r.doc_id for r in got) == list(range(8000))
+    assert sorted((r.shard, r.slot) for r in got) == [(shard, slot) for shard in range(8) for slot in range(1000)]
+    table = np.zeros((8, 8, 8))
+    for r in got:
+        table[r.doc_id // 1000, r.shard, r.slot // 125] += 1
+    # Chi-square with 511 degrees of freedom at most: 5 standard deviations above its mean.
+    assert ((table - 15.625) ** 2 / 15.625).sum() < 511 + 5 * (2 * 511) ** 0.5
+
+
 def test_communication_matrix_adds_up():
     matrix = communication_matrix([5, 0, 9, 6], [10, 4, 6], 1)
     assert [sum(x) for x in matrix] == [5, 0, 9, 6]
@@ -220,3 +256,12 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert all((got[k] >= 0.5) == t for k, _, t in rows if k >= 300)
     assert got[900] == got[901] < 0.5
     assert score_toxicity(docs, fit_toxicity(none, labels.where("false"))).count() == 602
+
+
+def test_repeated_documents_teach_toxicity_once(spark):
+    # Made up: "grobnik" stands for an insult.
+    rows = [(k, " ".join(prose(k, 30) + ["grobnik"] * (k % 4 == 0))) for k in range(200)]
+    docs = spark.createDataFrame([*rows, (None, "grobnik")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)], "doc_id long, toxic int")
+    once, often = fit_toxicity(docs, labels), fit_toxicity(docs.union(docs).union(docs), labels)
+    assert once == often
