@@ -105,8 +105,9 @@ def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], total: int,
 FILTER_PLACES = 1 << 25
 
 
-def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` may be in ``wanted``: all that are, and few others.
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str, others: bool = False) -> DataFrame:
+    """The rows whose ``key`` may be in ``wanted``: all that are, and few others. With
+    ``others``, exactly the rows that this leaves out. Keys must not be null.
 
     Meant for wide rows ahead of a join, so that most that it would drop are never shuffled.
     The filter has a fixed size; where ``wanted`` is too long for it, more rows pass.
@@ -114,5 +115,6 @@ def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     place = F.pmod(F.xxhash64(key), F.lit(FILTER_PLACES))
     word, bit = F.shiftright(place, 6), (place % 64).cast("int")
     marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks"))
-    return rows.join(F.broadcast(marks), word == F.col("_word")).where(
-        F.getbit("_marks", bit) == 1).drop("_word", "_marks")
+    marked = rows.join(F.broadcast(marks), word == F.col("_word"), "left" if others else "inner")
+    found = F.coalesce(F.getbit("_marks", bit) == 1, F.lit(False))
+    return marked.where(~found if others else found).drop("_word", "_marks")

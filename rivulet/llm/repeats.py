@@ -2,8 +2,9 @@
 
 Each 100-byte string belongs to the rarest-looking 24 bytes in it, its anchor, so equal
 strings have equal anchors, and neighbouring strings mostly share one. Runs of strings that
-share an anchor are compared by hash of the whole run first. Only runs that share an anchor
-with a different run are looked into: their suffixes are sorted by comparing hashes.
+share an anchor with a different run are looked into: their suffixes are sorted by comparing
+hashes. Runs that look like an earlier one as a whole, by hash, need no sort. In either case
+a string goes only once its bytes were compared with those of an earlier occurrence.
 """
 
 from __future__ import annotations
@@ -18,9 +19,13 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.byte_hashes import BASES, PrefixHashes, window_minima
 from rivulet.llm.chunks import small_batches, whole_groups
-from rivulet.llm.common import saved, text_or_empty, told_apart
+from rivulet.llm.common import likely_in, saved, text_or_empty, told_apart
 
 LENGTH, ANCHOR = 100, 24
+#: Texts are hashed in slices of about so many bytes, so long ones need no more memory.
+SLICE = 2 << 20
+#: Runs of an anchor with more runs than this are split into single strings, which spread.
+FREQUENT = 1000
 
 
 def anchored_runs(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -52,15 +57,39 @@ def anchored_runs(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ..
     return text, start - begins[text], end - start, least[start], cover
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list]]:
+    """Ids, offsets and bytes of slices of the texts. Every string lies in exactly one slice."""
+    held, size = [], 0
+    for batch in batches:
+        for one, text in zip(batch["id"].to_pylist(), batch["text"].cast(pa.binary())):
+            data = memoryview(text.as_buffer())
+            for at in range(0, max(0, len(data) - LENGTH + 1), SLICE):
+                held.append((one, at, data[at:at + SLICE + LENGTH - 1]))
+                size += len(held[-1][2])
+                if size >= SLICE:
+                    yield tuple(zip(*held))
+                    held, size = [], 0
+    if held:
+        yield tuple(zip(*held))
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", 2 << 20):
-        texts = [x.encode() for x in batch["text"].to_pylist()]
-        text, start, count, anchor, cover = anchored_runs(
-            np.frombuffer(b"".join(texts), np.uint8), np.array([len(x) for x in texts], np.int64))
-        doc = batch["id"].to_numpy(zero_copy_only=False)[text]
+    for ids, offsets, parts in _slices(batches):
+        data, lengths = np.frombuffer(b"".join(parts), np.uint8), np.array([len(x) for x in parts], np.int64)
+        text, start, count, anchor, cover = anchored_runs(data, lengths)
+        place = start + (np.cumsum(lengths) - lengths)[text]
+        doc, start = np.array(ids, np.int64)[text], start + np.array(offsets, np.int64)[text]
         order = np.lexsort((start, doc, cover, anchor))
+        one, two = order[:-1], order[1:]
+        alike = (anchor[one] == anchor[two]) & (cover[one] == cover[two]) & (count[one] == count[two])
+        one, two = one[alike], two[alike]
+        # A run covers fewer than two strings' length, so its first and last string hold all bytes.
+        strings, same = np.lib.stride_tricks.sliding_window_view(data, LENGTH), np.zeros(len(one), bool)
+        for part in np.array_split(np.arange(len(one)), len(one) // 50_000 + 1):
+            a, b, last = place[one[part]], place[two[part]], count[one[part]] - 1
+            same[part] = (strings[a] == strings[b]).all(1) & (strings[a + last] == strings[b + last]).all(1)
         again = np.zeros(len(order), bool)
-        again[order[1:]] = (anchor[order[1:]] == anchor[order[:-1]]) & (cover[order[1:]] == cover[order[:-1]])
+        again[two[same]] = True
         # Runs already known to repeat need no group; any key spreads them.
         anchor = np.where(again, cover + start.astype(np.uint64) * BASES[0] + text.astype(np.uint64), anchor)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
@@ -161,22 +190,63 @@ def _looked_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(np.diff(np.append(first, len(again))).astype(np.int32))], ["id", "start", "count"])
 
 
+def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of the runs, with two hashes of its bytes."""
+    for batch in small_batches(batches, "piece", SLICE):
+        pieces, count = batch["piece"].to_pylist(), batch["count"].to_numpy()
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        run = np.repeat(np.arange(len(count)), count)
+        step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+        place = np.cumsum([0, *map(len, pieces)])[:-1][run] + step
+        yield pa.RecordBatch.from_arrays([
+            batch["id"].take(pa.array(run)), pa.array((batch["start"].to_numpy()[run] + step).astype(np.int32)),
+            *(pa.array(PrefixHashes(data, base).of(place, place + LENGTH).view(np.int64)) for base in BASES)],
+            ["id", "start", "one", "two"])
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring strings whose sources are neighbours too make one row."""
+    for batch in batches:
+        one, start, count, source, origin = (x.to_numpy() for x in batch.columns)
+        shift = np.where(origin < 0, -1 << 40, start.astype(np.int64) - origin)
+        new = np.ones(len(one), bool)
+        new[1:] = (start[1:] != start[:-1] + count[:-1]) | (shift[1:] != shift[:-1]) | (
+            one[1:] != one[:-1]) | (source[1:] != source[:-1])
+        first = np.flatnonzero(new)
+        total = np.add.reduceat(count, first) if len(first) else count
+        yield pa.RecordBatch.from_arrays([
+            pa.array(x) for x in (one[first], start[first], total.astype(np.int32), source[first], origin[first])],
+            batch.schema.names)
+
+
+def confirmed(text: bytes, start: int, count: int, source: bytes | None) -> list[tuple[int, int]]:
+    """Where bytes of ``text`` are covered by those of the ``count`` strings from ``start`` on
+    that equal the strings of ``source``; without a source all were compared before."""
+    end = start + count + LENGTH - 1
+    if source is None or text[start:end] == source:
+        return [(start, end)]
+    own, other = (np.frombuffer(x, np.uint8) for x in (text[start:end], source))
+    wrong = np.append(0, np.cumsum(own != other))
+    equal = np.flatnonzero(wrong[LENGTH:] == wrong[:-LENGTH]) + start
+    return [(int(x), int(x) + LENGTH) for x in equal]
+
+
 def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         rows = []
-        for text, starts, counts in zip(batch["text"].to_pylist(), batch["starts"], batch["counts"]):
-            data = np.frombuffer(text.encode(), np.uint8)
-            change = np.zeros(len(data) + 1, np.int32)
-            if starts.is_valid:
-                start = starts.values.to_numpy()
-                np.add.at(change, np.minimum(start, len(data)), 1)
-                np.add.at(change, np.minimum(start + counts.values.to_numpy() + LENGTH - 1, len(data)), -1)
-            gone = np.cumsum(change)[:-1] > 0
-            if whole_characters and gone.any():
-                begins = (data & 0xC0) != 0x80
-                gone = np.logical_or.reduceat(gone, np.flatnonzero(begins))[np.cumsum(begins) - 1]
-            rows.append((data[~gone].tobytes(), len(data), int(gone.sum()),
-                         int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())))
+        for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"]):
+            cuts: list[list[int]] = []
+            for begin, end in sorted(x for span in spans.as_py() or [] for x in confirmed(text, **span)):
+                while whole_characters and begin and text[begin] & 0xC0 == 0x80:
+                    begin -= 1
+                while whole_characters and end < len(text) and text[end] & 0xC0 == 0x80:
+                    end += 1
+                if cuts and begin <= cuts[-1][1]:
+                    cuts[-1][1] = max(end, cuts[-1][1])
+                else:
+                    cuts.append([begin, end])
+            kept = b"".join(text[a:b] for a, b in zip([0, *(x[1] for x in cuts)], [*(x[0] for x in cuts), len(text)]))
+            rows.append((kept, len(text), len(text) - len(kept), len(cuts)))
         kept, *numbers = zip(*rows)
         yield pa.RecordBatch.from_arrays(
             [batch["key"], pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in numbers)],
@@ -201,16 +271,46 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", who
     slim = slim.select(F.col("row_id").alias("id"), "key", "text")
     runs = slim.mapInArrow(_runs, "id long, start int, count int, anchor long, cover long, again boolean")
     group = Window.partitionBy("anchor")
-    known = F.coalesce(F.lag("cover").over(group.orderBy("cover", "id", "start")) == F.col("cover"), F.lit(False))
-    judged = runs.withColumn("again", F.col("again") | known).withColumn("low", F.min("cover").over(group)).withColumn(
-        "high", F.max("cover").over(group)).where("again or low < high")
-    judged = saved(judged.select("id", "start", "count", "anchor", "again"), "runs")
-    piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("count") + LENGTH - 1)
-    mixed = judged.where("not again").join(slim, "id").select("id", "start", "count", "anchor", piece.alias("piece"))
-    mixed = mixed.repartition("anchor").sortWithinPartitions("anchor", "id", "start")
-    spans = judged.where("again").select("id", "start", "count").union(
-        mixed.mapInArrow(_looked_into, "id long, start int, count int"))
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("spans")).select(
-        "id", F.col("spans.start").alias("starts"), F.col("spans.count").alias("counts"))
-    return slim.join(spans, "id", "left").mapInArrow(
-        partial(_cut, whole_characters=whole_characters), "key long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("key", key)
+    before = lambda column, ordered: F.lag(column).over(ordered)
+    ordered = group.orderBy("cover", "id", "start")
+    known = F.coalesce(before("cover", ordered) == F.col("cover"), F.lit(False))
+    judged = runs.select(
+        "*", known.alias("known"), before("id", ordered).alias("previous"), before("start", ordered).alias("place"),
+        F.min("cover").over(group).alias("low"), F.max("cover").over(group).alias("high"), F.count("*").over(group).alias("n"))
+    # A repeat's source is the occurrence before it, so no text is the source of many. An
+    # origin below 0 means that the bytes were compared already.
+    judged = judged.where("again or low < high or known").select(
+        "id", "start", "count", F.when(~F.col("again") & ~F.col("known"), F.col("anchor")).alias("anchor"),
+        F.when(F.col("known"), F.col("previous")).otherwise(0).alias("source"),
+        F.when(F.col("known"), F.col("place")).otherwise(-1).alias("origin"), (F.col("n") > FREQUENT).alias("frequent"))
+    judged = saved(judged, "runs")
+    claim = ["id", "start", "count", "source", "origin"]
+
+    def pieces(wanted: DataFrame, key: str, start: str) -> DataFrame:
+        texts = likely_in(slim.select(F.col("id").alias(key), "text"), wanted, key)
+        piece = F.substring(F.col("text").cast("binary"), F.col(start) + 1, F.col("count") + LENGTH - 1)
+        return wanted.join(texts, key).select(*wanted.columns, piece.alias("piece"))
+
+    mixed = judged.where("anchor is not null").select("id", "start", "count", "anchor", "frequent")
+    sorted_runs = pieces(mixed.where("not frequent").drop("frequent"), "id", "start").repartition("anchor").sortWithinPartitions(
+        "anchor", "id", "start").mapInArrow(_looked_into, "id long, start int, count int")
+    strings = pieces(mixed.where("frequent").drop("frequent"), "id", "start").mapInArrow(
+        _single_strings, "id long, start int, one long, two long")
+    ordered = Window.partitionBy("one", "two").orderBy("id", "start")
+    strings = strings.select("id", "start", F.lit(1).alias("count"), before("id", ordered).alias("source"),
+                             before("start", ordered).alias("origin")).where("source is not null")
+    found = judged.where("anchor is null").select(claim).union(strings).union(
+        sorted_runs.select("*", F.lit(0).cast("long"), F.lit(-1)))
+    found = saved(found.repartition("id").sortWithinPartitions("id", "start").mapInArrow(
+        _joined, "id long, start int, count int, source long, origin int"), "repeats")
+    checked = pieces(found.where("origin >= 0"), "source", "origin").union(
+        found.where("origin < 0").select(*claim, F.lit(None).cast("binary")))
+    spans = checked.groupBy("id").agg(F.collect_list(F.struct("start", "count", F.col("piece").alias("source"))).alias("spans"))
+    # Texts without repeats stay where they are.
+    schema = "key long, kept binary, n_bytes long, n_removed long, n_spans long"
+    cut = likely_in(slim, found, "id").join(spans, "id", "left").mapInArrow(partial(_cut, whole_characters=whole_characters), schema)
+    none = F.lit(0).cast("long")
+    whole = likely_in(slim, found, "id", others=True).select(
+        "key", F.col("text").cast("binary").alias("kept"), F.octet_length("text").cast("long").alias("n_bytes"),
+        none.alias("n_removed"), none.alias("n_spans"))
+    return cut.union(whole).withColumnRenamed("key", key)

@@ -17,7 +17,7 @@ from corpus_pipeline import without_near_duplicates, without_repeats
 from rivulet.llm.mixing import mix_sources, source_rates
 from rivulet.llm.order_minhash import aligned_share, near_duplicates
 from rivulet.llm.pieces import encode_pieces
-from rivulet.llm.repeats import remove_repeats
+from rivulet.llm.repeats import _runs, confirmed, remove_repeats
 from rivulet.llm.sharding import communication_matrix, hypergeometric, shuffle_to_shards
 from rivulet.llm.token_files import TokenFile, read_token_files, write_token_files
 from rivulet.llm.toxicity import fit_toxicity, score_toxicity
@@ -57,7 +57,9 @@ def none(spark):
     return spark.createDataFrame([], COLUMNS)
 
 
-def test_repeats_equal_brute_force(docs, none, texts):
+@pytest.mark.parametrize("frequent", [1000, 1])
+def test_repeats_equal_brute_force(docs, none, texts, monkeypatch, frequent):
+    monkeypatch.setattr("rivulet.llm.repeats.FREQUENT", frequent)
     seen, want = set(), {}
     for key, text in enumerate(texts):
         data = (text or "").encode()
@@ -67,12 +69,31 @@ def test_repeats_equal_brute_force(docs, none, texts):
             if part in seen:
                 gone[at:at + 100] = True
             seen.add(part)
-        want[key] = (np.frombuffer(data, np.uint8)[~gone].tobytes(), len(data), int(gone.sum()))
-    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed) for r in remove_repeats(docs).collect()}
+        edges = int((np.diff(np.append(0, gone.astype(int))) == 1).sum())
+        want[key] = (np.frombuffer(data, np.uint8)[~gone].tobytes(), len(data), int(gone.sum()), edges)
+    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(docs).collect()}
     assert got == want
     assert remove_repeats(none).count() == 0
 
 
+def test_only_bytes_that_were_compared_are_cut():
+    text = " ".join(prose(23, 80)).encode()
+    assert confirmed(text, 10, 50, text[10:159]) == [(10, 159)]
+    # As if two strings had the same hash: one byte differs, so only strings beside it are equal.
+    other = bytearray(text[10:159])
+    other[20] ^= 1
+    assert confirmed(text, 10, 50, bytes(other)) == [(k, k + 100) for k in range(31, 60)]
+    assert confirmed(text, 10, 50, bytes(149)) == []
+
+
+def test_long_texts_are_hashed_in_slices(monkeypatch):
+    monkeypatch.setattr("rivulet.llm.repeats.SLICE", 300)
+    texts = [" ".join(prose(k, n)) for k, n in ((24, 400), (25, 20), (26, 3), (27, 60))] + ["", "y" * 1000]
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts})
+    strings = [(r["id"], r["start"] + k) for out in _runs(iter([batch])) for r in out.to_pylist() for k in range(r["count"])]
+    assert sorted(strings) == [(k, at) for k, x in enumerate(texts) for at in range(len(x.encode()) - 99)]
+
+
 def test_every_row_is_a_document_to_repeats(spark):
     one, two, three = (" ".join(prose(k, 40)) for k in (20, 21, 22))
     rows = [(1, one), (1, one), (2, one + two), (3, three), (3, two), (None, three), (None, "short"), (None, "short")]
