@@ -30,6 +30,8 @@ SKIPPABLE, SEEKABLE, HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 #: Ids take two bytes where the vocabulary allows it.
 WIDTHS = {2: np.dtype("<u2"), 4: np.dtype("<u4")}
+#: Stands for a missing key in the files.
+NO_KEY = -1 << 63
 
 
 class TokenFileWriter:
@@ -84,8 +86,9 @@ def write_token_files(docs: DataFrame, model: str, end_id: int, key: str = "doc_
     """Encode ``docs`` and write them in ascending key order, one file for each range of keys.
 
     ``model`` is the path of a tokenizer whose words don't cross spaces or line feeds.
-    ``end_id`` closes each document. Null texts count as empty and null keys as -1. Returns
-    the list of files, in order: ``part``, ``path``, ``width`` (bytes of an id), ``docs``,
+    ``end_id`` closes each document. Null texts count as empty. Documents without a key come
+    first; those with equal keys are ordered by text, so reruns agree. Returns the list of
+    files, in order: ``part``, ``path``, ``width`` (bytes of an id), ``docs``,
     ``tokens``. Only files on this list count: a task that was lost may leave others.
     """
     folder = work_folder(docs.sparkSession, "token-files")
@@ -108,8 +111,8 @@ def write_token_files(docs: DataFrame, model: str, end_id: int, key: str = "doc_
             yield pa.RecordBatch.from_pydict({
                 "part": [part], "path": [path], "width": [codec.type.itemsize], "docs": [len(writer.keys)], "tokens": [tokens]})
 
-    ordered = docs.select(F.coalesce(F.col(key), F.lit(-1)).cast("long").alias("key"), text_or_empty(text).alias("text"))
-    ordered = ordered.repartitionByRange("key").sortWithinPartitions("key")
+    ordered = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), text_or_empty(text).alias("text"))
+    ordered = ordered.repartitionByRange("key").sortWithinPartitions("key", "text")
     files = ordered.mapInArrow(write, "part long, path string, width long, docs long, tokens long")
     return saved(files, "token-file-list")
 
@@ -138,4 +141,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
                                                      ["key", "start", "n_tokens", "ids_crc32"])
 
     listed = files.withColumn("start", before).select("path", "width", "start")
-    return listed.repartition(files.count(), "path").mapInArrow(read, schema)
+    rows = listed.repartition(files.count(), "path").mapInArrow(read, schema)
+    return rows.withColumn("key", F.when(F.col("key") != NO_KEY, F.col("key")))

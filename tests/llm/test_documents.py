@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -198,6 +199,21 @@ def test_token_files_give_single_documents(docs, none, texts):
     assert read_token_files(write_token_files(none, path, end_id=1)).count() == 0
 
 
+def test_token_files_keep_the_order_of_equal_keys(spark):
+    model = Tokenizer.from_file(word_path())
+    rows = [(7, "b c d"), (7, "a"), (None, "z z"), (-1, "one"), (None, None), (7, "b c")]
+    start, want = 0, []
+    for key, text in [(None, ""), (None, "z z"), (-1, "one"), (7, "a"), (7, "b c"), (7, "b c d")]:
+        ids = np.array(model.encode(text, add_special_tokens=False).ids + [1], "<u4")
+        want.append((key, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    for parts in (1, 4):
+        docs = spark.createDataFrame(rows[::-parts], "doc_id long, text string").union(
+            spark.createDataFrame([x for x in rows if x not in rows[::-parts]], "doc_id long, text string"))
+        got = read_token_files(write_token_files(docs.repartition(parts), word_path(), end_id=1))
+        assert [tuple(r) for r in got.orderBy("start").collect()] == want
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from([
     *"aAsStTzé ßΣİ７9059'`,.|<>-_@/\"\t\u0301\u200d한", "'s", "'re", "'ll", "<|startoftext|>", "<|endoftext|>"]), max_size=12))
