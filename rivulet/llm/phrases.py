@@ -204,7 +204,9 @@ def collocations(phrases: DataFrame, top: int = 2000, covered_percent: int = 80)
         return F.array_join(F.slice("parts", first, length), " ")
 
     counts = phrases.where("words > 0").select("lang", F.col("phrase").alias("part"), "count")
-    counts = counts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # These tables grow with the vocabulary and are far larger than their files, by which Spark
+    # would choose to broadcast them. Merge joins keep them out of the driver's memory.
+    counts = counts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
     whole = phrases.where("words > 1").select("lang", "phrase", "words", F.col("count").alias("a"), F.split("phrase", " ").alias("parts"))
     cuts = whole.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1))).select(
         "lang", "phrase", "a", "k", part(1, F.col("k")).alias("left"), part(F.col("k") + 1, F.col("words") - F.col("k")).alias("right"),
@@ -216,7 +218,7 @@ def collocations(phrases: DataFrame, top: int = 2000, covered_percent: int = 80)
     inner = whole.where("words > 2").withColumn("length", F.explode(F.sequence(F.lit(2), F.col("words") - 1))).withColumn(
         "first", F.explode(F.sequence(F.lit(1), F.col("words") - F.col("length") + 1)))
     inner = inner.groupBy("lang", part(F.col("first"), F.col("length")).alias("phrase")).agg(F.max("a").alias("longer"))
-    left = scored.join(inner, ["lang", "phrase"], "left").where(
+    left = scored.join(inner.hint("merge"), ["lang", "phrase"], "left").where(
         F.expr(f"longer is null or cast(longer as decimal(20, 0)) * 100 < cast(a as decimal(20, 0)) * {covered_percent}"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

@@ -58,6 +58,16 @@ def test_phrases_equal_plain_counting(spark, rows, shards, places):
     assert ranked == sorted(in_order(counts, words, 40))
 
 
+def test_counts_are_never_broadcast(spark, scratch):
+    made = [("en", "", 0, 99), *(("en", x, x.count(" ") + 1, 40) for x in ("a", "b", "c", "a b", "b c", "a b c"))]
+    spark.createDataFrame(made, "lang string, phrase string, words int, count long").write.parquet(f"{scratch}/phrases")
+    ranked = collocations(spark.read.parquet(f"{scratch}/phrases"))
+    assert [r.phrase for r in ranked.collect()] == ["a b c"]
+    plan = ranked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Only the number of words of each language, a few rows, may go to every task.
+    assert plan.count("SortMergeJoin") >= 3 and plan.count("BroadcastHashJoin") <= 1
+
+
 def test_tables_without_texts(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     assert collocations(frequent_phrases(empty)).count() == 0
