@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -392,13 +393,13 @@ def start_speed_monitor(spark: SparkSession, folders: MonitorFolders, *, limit:
     stream; a batch that fails between them is run again and replaces what it had written."""
     averages = _file_sink(window_average_stream(_speed(spark, folders.averages)),
                           folders.averages, trigger, "speed_monitor_averages")
-    note_maxima = merged_log(folders.maxima.output, ["vehicle_id"], F.max)
+    note_maxima = cache(lambda: merged_log(folders.maxima.output, ["vehicle_id"], F.max))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         readings = batch.where(f"ts_ms is null or ts_ms < {END_OF_INPUT_MS}").persist()
         try:
             write_batch(readings.where(over_limit("speed", limit)), folders.alerts.output, batch_id)
-            note_maxima(readings.groupBy("vehicle_id").agg(F.max(clean_speed()).alias("max_speed")), batch_id)
+            note_maxima()(readings.groupBy("vehicle_id").agg(F.max(clean_speed()).alias("max_speed")), batch_id)
         finally:
             readings.unpersist()
 

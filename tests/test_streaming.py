@@ -467,6 +467,9 @@ def test_a_failure_between_two_outputs_loses_and_repeats_nothing(spark, scratch,
         patched.setattr(jobs, "merged_log", broken)
         with pytest.raises(StreamingQueryException):
             _run(lambda: jobs.start_speed_monitor(spark, f)[::-1])
+        # The other output's query may still be draining.
+        for query in spark.streams.active:
+            run_to_end(query)
     _run(lambda: jobs.start_speed_monitor(spark, f))
     alerts = jobs.read_speed_monitor(spark, f).where("kind = 'alert'").collect()
     assert sorted(r.seq for r in alerts) == [1, 3]
