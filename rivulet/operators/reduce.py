@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from typing import Any
 
 import pyarrow as pa
@@ -237,7 +237,7 @@ def reduce_lists(df: DataFrame, *, column: str, fn: Callable[[Any, Any], Any], o
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rb in batches:
-            folded = pa.array([reduce(fn, items) for items in rb.column(column).to_pylist()], arrow_out)
+            folded = pa.array([reduce(fn, items.as_py()) for items in rb.column(column)], arrow_out)
             yield pa.RecordBatch.from_arrays([*(rb.column(c) for c in kept), folded], names=schema.names)
 
     return df.where(F.size(column) > 0).mapInArrow(fold, schema)
@@ -246,28 +246,48 @@ def reduce_lists(df: DataFrame, *, column: str, fn: Callable[[Any, Any], Any], o
 def apply_lists(df: DataFrame, *, keys: list[str], bounds: list[str], column: str,
                 fn: Callable[[tuple, tuple, Iterator[tuple]], tuple], result: str) -> DataFrame:
     """Replace each list of structs in ``column`` by what ``fn(key, bounds, rows)`` returns, as in
-    ``window_apply``; rows with an empty list go. Works on streams too."""
+    ``window_apply``; rows with an empty list go. Items come one after another, so a list is in
+    Python's memory only as far as ``fn`` keeps it. Works on streams too."""
     group = [*keys, *bounds]
     schema = StructType([*(df.schema[c] for c in group), *_parse_datatype_string(result).fields])
-    arrow = [to_arrow_type(f.dataType) for f in schema.fields[len(group):]]
+    fields = df.schema[column].dataType.elementType.names
+    # Items leave the list before they reach Python, so a batch has few of them, however long lists are.
+    items = df.select(*group, F.posexplode(column).alias("_place", "_item")).select(
+        *group, "_place", *(F.col("_item").getField(name).alias(f"_item_{k}") for k, name in enumerate(fields)))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rb in batches:
-            if not rb.num_rows:
-                continue
-            names = zip(*(rb.column(c).to_pylist() for c in group))
-            made = [fn(g[:len(keys)], g[len(keys):], (tuple(x.values()) for x in items))
-                    for g, items in zip(names, rb.column(column).to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [*(rb.column(c) for c in group), *(pa.array(x, t) for x, t in zip(zip(*made), arrow))], names=schema.names)
+        done = (g + tuple(fn(g[:len(keys)], g[len(keys):], rows)) for g, rows in _lists(batches, len(group)))
+        yield from _result_batches(done, schema)
+
+    return items.mapInArrow(apply, schema)
+
+
+def _lists(batches: Iterator[pa.RecordBatch], kept: int) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """Lists whose items come as rows, one list after another: its first ``kept`` columns, and its
+    items. The column between them is an item's place in its list."""
+    begun = 0
 
-    return df.where(F.size(column) > 0).mapInArrow(apply, schema)
+    def number(row: tuple) -> int:
+        nonlocal begun
+        begun += row[kept] == 0
+        return begun
+
+    rows = (row for rb in batches for row in zip(*(c.to_pylist() for c in rb.columns)))
+    for _, found in groupby(rows, number):
+        first = next(found)
+        yield first[:kept], (row[kept + 1:] for row in chain([first], found))
 
 
 #: Results of a caller's window function that leave a task together.
 RESULTS_PER_BATCH = 10_000
 
 
+def _result_batches(done: Iterator[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    arrow = [to_arrow_type(f.dataType) for f in schema]
+    while some := list(islice(done, RESULTS_PER_BATCH)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), arrow)], names=schema.names)
+
+
 def window_apply(windowed: DataFrame, *, keys: list[str], order: list[str], values: list[str],
                  fn: Callable[[tuple, tuple, Iterator[tuple]], tuple], result: str,
                  bounds: tuple[str, ...] = ("window_start_ms",)) -> DataFrame:
@@ -280,7 +300,6 @@ def window_apply(windowed: DataFrame, *, keys: list[str], order: list[str], valu
     """
     group = [*keys, *bounds]
     schema = StructType([windowed.schema[c] for c in group] + _parse_datatype_string(result).fields)
-    arrow = [to_arrow_type(f.dataType) for f in schema]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rb in batches:
@@ -291,9 +310,7 @@ def window_apply(windowed: DataFrame, *, keys: list[str], order: list[str], valu
             yield g + tuple(fn(g[:len(keys)], g[len(keys):], (r[len(group):] for r in found)))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = results(batches)
-        while some := list(islice(done, RESULTS_PER_BATCH)):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), arrow)], names=schema.names)
+        yield from _result_batches(results(batches), schema)
 
     slim = windowed.select(*dict.fromkeys([*group, *order, *values]))
     return slim.repartition(*group).sortWithinPartitions(*group, *order).mapInArrow(apply, schema)

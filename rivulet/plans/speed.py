@@ -159,10 +159,19 @@ BRAKING = "readings long, median_speed double, sharpest_drop double"
 def trip(key: tuple, bounds: tuple, rows: Iterator[tuple]) -> tuple[int, int, int, float]:
     """First and last time, number of readings and kilometres of a trip, from (ms, km/h) in order.
     Each speed holds until the next reading; of readings at one time the fastest, the last, counts."""
-    readings = dict(rows)
-    times = list(readings)
-    distance = sum(speed * (later - ms) for (ms, speed), later in zip(readings.items(), times[1:]))
-    return times[0], times[-1], len(times), distance / 3_600_000
+    start, speed = next(rows)
+    end, readings = start, 1
+
+    def stretches() -> Iterator[float]:
+        nonlocal end, speed, readings
+        for ms, faster in rows:
+            if ms > end:
+                yield speed * (ms - end)
+                end, readings = ms, readings + 1
+            speed = faster
+
+    distance = sum(stretches())
+    return start, end, readings, distance / 3_600_000
 
 
 TRIP = "start_ms long, end_ms long, readings long, distance_km double"

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import operator
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rivulet.operators.alerts import delayed_followups, threshold_alerts
 from rivulet.operators.counts import count_by
-from rivulet.operators.reduce import running_reduce, tumbling_windows, window_apply, window_reduce
+from rivulet.operators.reduce import apply_lists, running_reduce, tumbling_windows, window_apply, window_reduce
 from rivulet.operators.scan import running_aggregate
 from rivulet.operators.tokens import whitespace_token_column, whitespace_tokens
 from rivulet.operators.windows import session_aggregate, tumbling_aggregate
 from rivulet.plans.amounts import with_global_running_sum, with_user_running_total
-from rivulet.plans.speed import window_averages, with_running_max
+from rivulet.plans.speed import trip, window_averages, with_running_max
 from rivulet.plans.text import running_word_counts
 
 LINES = ["the cat saw  the dog", "", "dog dog!", "The end"]
@@ -246,3 +248,24 @@ def test_folds_accept_a_type_string(spark):
         df, keys=["k"], order="seq", value="v", fn=operator.mul, value_type="bigint",
         segments=2).orderBy("seq").collect()]
     assert got == [2, 6]
+
+
+def test_long_lists_reach_a_function_in_small_batches(spark):
+    lists = spark.range(3, numPartitions=1).select(
+        "id", (F.col("id") + 1).alias("bound"), F.transform(F.sequence(F.lit(1), F.col("id") * 150_000 + 1), lambda x: F.struct(
+            x.alias("id"), (x * 2).alias("twice"))).alias("items")).union(spark.sql("select 9L, 9L, cast(array() as array<struct<id: long, twice: long>>)"))
+
+    def seen(key, bounds, rows):
+        first = next(rows)
+        return first[1], 1 + sum(1 for _ in rows), pa.total_allocated_bytes()
+
+    found = apply_lists(lists, keys=["id"], bounds=["bound"], column="items", fn=seen, result="first long, n long, held long").collect()
+    assert [tuple(r)[:4] for r in found] == [(0, 1, 2, 1), (1, 2, 2, 150_001), (2, 3, 2, 300_001)]
+    assert max(r.held for r in found) < 3_000_000
+
+
+def test_a_trip_of_any_length_is_summed_up_without_keeping_it():
+    tracemalloc.start()
+    found = trip(("a",), (0, 0), ((ms // 2 * 1000, 36.0 * (ms % 2)) for ms in range(100_000)))
+    assert found == (0, 49_999_000, 50_000, 499.99) and tracemalloc.get_traced_memory()[1] < 1_000_000
+    tracemalloc.stop()
