@@ -1,10 +1,12 @@
 """Remove long byte strings that occurred before, anywhere in a corpus.
 
 Each 100-byte string belongs to the rarest-looking 24 bytes in it, its anchor, so equal
-strings have equal anchors, and neighbouring strings mostly share one. Runs of strings that
-share an anchor with a different run are looked into: their suffixes are sorted by comparing
-hashes. Runs that look like an earlier one as a whole, by hash, need no sort. In either case
-a string goes only once its bytes were compared with those of an earlier occurrence.
+strings have equal anchors, and neighbouring strings mostly share one. A run of strings that
+looks like an earlier one as a whole, by hash, repeats it. Runs that share only their anchor
+with a different run are cut into parts at fixed distances from it, which are compared in the
+same way by all bytes that their strings have in common. What then still differs from a part
+like it is compared string by string. In each case a string goes only once its bytes were
+compared with those of an earlier occurrence.
 """
 
 from __future__ import annotations
@@ -18,14 +20,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.byte_hashes import BASES, PrefixHashes, window_minima
-from rivulet.llm.chunks import small_batches, whole_groups
+from rivulet.llm.chunks import small_batches
 from rivulet.llm.common import likely_in, saved, text_or_empty, told_apart
 
 LENGTH, ANCHOR = 100, 24
 #: Texts are hashed in slices of about so many bytes, so long ones need no more memory.
 SLICE = 2 << 20
-#: Runs of an anchor with more runs than this are split into single strings, which spread.
-FREQUENT = 1000
+#: The most strings in a part of a run.
+PART = 16
+
+
+def anchor_hashes(hashes: PrefixHashes) -> np.ndarray:
+    """How rare the ``ANCHOR`` bytes from each place on look: the least hash is the rarest."""
+    grams = hashes.of(slice(0, len(hashes.sums) - ANCHOR), slice(ANCHOR, None)) * BASES[1]
+    return grams ^ (grams >> np.uint64(29))
 
 
 def anchored_runs(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -39,9 +47,7 @@ def anchored_runs(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ..
     whole = lengths >= LENGTH
     if not whole.any():
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    hashes = PrefixHashes(data)
-    grams = hashes.of(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None)) * BASES[1]
-    grams ^= grams >> np.uint64(29)
+    grams = anchor_hashes(PrefixHashes(data))
     least = window_minima(grams, LENGTH - ANCHOR + 1)
     first = np.ones(len(least), bool)
     # The anchor changes with the least hash, or once its own place has been left.
@@ -97,101 +103,35 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "start", "count", "anchor", "cover", "again"])
 
 
-class Suffixes:
-    """Compares the first ``LENGTH`` bytes of suffixes of ``data`` in a logarithmic number of steps."""
-
-    def __init__(self, data: np.ndarray):
-        self.data, self.hashes = data, PrefixHashes(data)
-        self.strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
-
-    def same(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether the strings are equal: by hash, then byte by byte."""
-        equal = self.hashes.of(a, a + LENGTH) == self.hashes.of(b, b + LENGTH)
-        found = np.flatnonzero(equal)
-        for part in np.array_split(found, len(found) // 100_000 + 1):
-            equal[part] = (self.strings[a[part]] == self.strings[b[part]]).all(1)
-        return equal
-
-    def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether ``a`` sorts before ``b``: a binary search by hash finds where they part."""
-        common, step = np.zeros(len(a), np.int64), 1 << (LENGTH.bit_length() - 1)
-        while step:
-            longer = np.minimum(common + step, LENGTH)
-            equal = self.hashes.of(a + common, a + longer) == self.hashes.of(b + common, b + longer)
-            common = np.where(equal, longer, common)
-            step >>= 1
-        at = np.minimum(common, LENGTH - 1)
-        return (common < LENGTH) & (self.data[a + at] < self.data[b + at])
-
-
-def repeated(suffixes: Suffixes, items: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """The items whose string equals that of an earlier item in the same group.
-
-    A mergesort of all groups at once. ``items`` are offsets, in order of occurrence within
-    groups that lie together. A string found again while two runs merge leaves the sort.
-    """
-    found = []
-    run = np.arange(len(items)) - np.searchsorted(group, group)
-    while len(items) and run.max() > 0:
-        new = np.append(True, (group[1:] != group[:-1]) | (run[1:] != run[:-1]))
-        begins = np.append(np.flatnonzero(new), len(items))
-        own = np.cumsum(new) - 1
-        right = run % 2 == 1
-        last = len(begins) - 2
-        after = np.minimum(own + 1, last)
-        paired = right | ((own < last) & (group[begins[after]] == group) & (run[begins[after]] == run + 1))
-        other = np.where(right, own - 1, after)
-        base = begins[other]
-        low, high = base.copy(), np.where(paired, begins[other + 1], base)
-        active = np.flatnonzero(low < high)
-        while len(active):
-            middle = (low[active] + high[active]) // 2
-            x, y = items[active], items[middle]
-            # Equal strings keep their order: those on the left come first.
-            up = np.where(right[active], ~suffixes.before(x, y), suffixes.before(y, x))
-            low[active] = np.where(up, middle + 1, low[active])
-            high[active] = np.where(up, high[active], middle)
-            active = active[low[active] < high[active]]
-        ahead = low - base
-        again = right & (ahead > 0)
-        at = np.flatnonzero(again)
-        again[at] = suffixes.same(items[at], items[low[at] - 1])
-        found.append(items[again])
-        place = np.where(right, base, begins[own]) + np.arange(len(items)) - begins[own] + ahead
-        order = np.empty(len(items), np.int64)
-        order[place] = np.arange(len(items))
-        order = order[~again[order]]
-        items, group, run = items[order], group[order], run[order] // 2
-    return np.concatenate(found) if found else items[:0]
-
-
-def _looked_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "anchor", 10_000):
-        pieces = batch["piece"].to_pylist()
-        suffixes = Suffixes(np.frombuffer(b"".join(pieces), np.uint8))
-        count = batch["count"].to_numpy()
-        begins = np.cumsum([0, *map(len, pieces)])[:-1]
-        run = np.repeat(np.arange(len(count)), count)
-        items = begins[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-        # Equal strings have the same anchor, beginning and end.
-        ends = suffixes.hashes.of(items, items + 8) * BASES[1] ^ suffixes.hashes.of(items + LENGTH - 8, items + LENGTH)
-        group = ends * BASES[1] + batch["anchor"].to_numpy().view(np.uint64)[run]
-        order = np.argsort(group, kind="stable")
-        alone = np.append(True, group[order][1:] != group[order][:-1])
-        several = ~(alone & np.append(alone[1:], True))
-        order = order[several]
-        again = np.sort(repeated(suffixes, items[order], group[order]))
-        # Neighbouring strings of one run make one row.
-        owner = np.searchsorted(begins, again, "right") - 1
-        first = np.flatnonzero(np.append(True, (np.diff(again) != 1) | (np.diff(owner) != 0))[:len(again)])
-        owner = owner[first]
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs cut into parts of ``PART`` strings at most, equally far from their anchors. A
+    part's own anchor is a hash of the bytes that all strings of a whole part would share."""
+    width = min(PART, LENGTH - ANCHOR + 1)
+    for batch in small_batches(batches, "piece", SLICE):
+        pieces, count = batch["piece"].to_pylist(), batch["count"].to_numpy()
+        data, lengths = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(x) for x in pieces], np.int64)
+        begins, hashes = np.cumsum(lengths) - lengths, PrefixHashes(data)
+        grams = anchor_hashes(hashes)
+        found = np.flatnonzero(grams == np.repeat(batch["anchor"].to_numpy().view(np.uint64), lengths)[:len(grams)])
+        anchor = found[np.searchsorted(found, begins)]
+        # The first string lies furthest ahead of the anchor.
+        far, near = (anchor - begins) // width, (anchor - begins - count + 1) // width
+        parts = far - near + 1
+        run = np.repeat(np.arange(len(count)), parts)
+        number = far[run] - np.arange(len(run)) + np.repeat(np.cumsum(parts) - parts, parts)
+        last = anchor[run] - number * width
+        first = np.maximum(last - width + 1, begins[run])
+        shared = hashes.of(last, last - width + 1 + LENGTH) * BASES[1] + number.astype(np.uint64)
+        last = np.minimum(last, (begins + count - 1)[run])
+        cover = PrefixHashes(data, BASES[1]).of(first, last + LENGTH)
         yield pa.RecordBatch.from_arrays([
-            batch["id"].take(pa.array(owner)), pa.array((batch["start"].to_numpy()[owner] + again[first] - begins[owner]).astype(np.int32)),
-            pa.array(np.diff(np.append(first, len(again))).astype(np.int32))], ["id", "start", "count"])
+            batch["id"].take(pa.array(run)), pa.array((batch["start"].to_numpy()[run] + first - begins[run]).astype(np.int32)),
+            pa.array((last - first + 1).astype(np.int32)), pa.array(shared.view(np.int64)), pa.array(cover.view(np.int64))],
+            ["id", "start", "count", "anchor", "cover"])
 
 
 def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of the runs, with two hashes of its bytes."""
+    """Every string of the parts, with two hashes of its bytes."""
     for batch in small_batches(batches, "piece", SLICE):
         pieces, count = batch["piece"].to_pylist(), batch["count"].to_numpy()
         data = np.frombuffer(b"".join(pieces), np.uint8)
@@ -270,37 +210,40 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", who
     slim = told_apart(docs.select(F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text")), "key", "text")
     slim = slim.select(F.col("row_id").alias("id"), "key", "text")
     runs = slim.mapInArrow(_runs, "id long, start int, count int, anchor long, cover long, again boolean")
-    group = Window.partitionBy("anchor")
     before = lambda column, ordered: F.lag(column).over(ordered)
-    ordered = group.orderBy("cover", "id", "start")
-    known = F.coalesce(before("cover", ordered) == F.col("cover"), F.lit(False))
-    judged = runs.select(
-        "*", known.alias("known"), before("id", ordered).alias("previous"), before("start", ordered).alias("place"),
-        F.min("cover").over(group).alias("low"), F.max("cover").over(group).alias("high"), F.count("*").over(group).alias("n"))
-    # A repeat's source is the occurrence before it, so no text is the source of many. An
-    # origin below 0 means that the bytes were compared already.
-    judged = judged.where("again or low < high or known").select(
-        "id", "start", "count", F.when(~F.col("again") & ~F.col("known"), F.col("anchor")).alias("anchor"),
-        F.when(F.col("known"), F.col("previous")).otherwise(0).alias("source"),
-        F.when(F.col("known"), F.col("place")).otherwise(-1).alias("origin"), (F.col("n") > FREQUENT).alias("frequent"))
-    judged = saved(judged, "runs")
-    claim = ["id", "start", "count", "source", "origin"]
+
+    def judged(runs: DataFrame, name: str) -> DataFrame:
+        """The runs that repeat an earlier one, with its place, and those that differ from another
+        with their anchor. Only the latter keep the anchor."""
+        group = Window.partitionBy("anchor")
+        ordered = group.orderBy("cover", "id", "start")
+        known = F.coalesce(before("cover", ordered) == F.col("cover"), F.lit(False))
+        runs = runs.select(
+            "*", known.alias("known"), before("id", ordered).alias("previous"), before("start", ordered).alias("place"),
+            F.min("cover").over(group).alias("low"), F.max("cover").over(group).alias("high"))
+        # A repeat's source is the occurrence before it, so no text is the source of many. An
+        # origin below 0 means that the bytes were compared already.
+        return saved(runs.where("again or low < high or known").select(
+            "id", "start", "count", F.when(~F.col("again") & ~F.col("known"), F.col("anchor")).alias("anchor"),
+            F.when(F.col("known"), F.col("previous")).otherwise(0).alias("source"),
+            F.when(F.col("known"), F.col("place")).otherwise(-1).alias("origin")), name)
 
     def pieces(wanted: DataFrame, key: str, start: str) -> DataFrame:
         texts = likely_in(slim.select(F.col("id").alias(key), "text"), wanted, key)
         piece = F.substring(F.col("text").cast("binary"), F.col(start) + 1, F.col("count") + LENGTH - 1)
         return wanted.join(texts, key).select(*wanted.columns, piece.alias("piece"))
 
-    mixed = judged.where("anchor is not null").select("id", "start", "count", "anchor", "frequent")
-    sorted_runs = pieces(mixed.where("not frequent").drop("frequent"), "id", "start").repartition("anchor").sortWithinPartitions(
-        "anchor", "id", "start").mapInArrow(_looked_into, "id long, start int, count int")
-    strings = pieces(mixed.where("frequent").drop("frequent"), "id", "start").mapInArrow(
+    claim, place = ["id", "start", "count", "source", "origin"], ["id", "start", "count", "anchor"]
+    runs = judged(runs, "runs")
+    parts = pieces(runs.where("anchor is not null").select(place), "id", "start").mapInArrow(
+        _parts, "id long, start int, count int, anchor long, cover long")
+    parts = judged(parts.withColumn("again", F.lit(False)), "run-parts")
+    strings = pieces(parts.where("anchor is not null").select(place), "id", "start").mapInArrow(
         _single_strings, "id long, start int, one long, two long")
     ordered = Window.partitionBy("one", "two").orderBy("id", "start")
     strings = strings.select("id", "start", F.lit(1).alias("count"), before("id", ordered).alias("source"),
                              before("start", ordered).alias("origin")).where("source is not null")
-    found = judged.where("anchor is null").select(claim).union(strings).union(
-        sorted_runs.select("*", F.lit(0).cast("long"), F.lit(-1)))
+    found = runs.union(parts).where("anchor is null").select(claim).union(strings)
     found = saved(found.repartition("id").sortWithinPartitions("id", "start").mapInArrow(
         _joined, "id long, start int, count int, source long, origin int"), "repeats")
     checked = pieces(found.where("origin >= 0"), "source", "origin").union(

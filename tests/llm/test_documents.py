@@ -18,7 +18,7 @@ from corpus_pipeline import without_near_duplicates, without_repeats
 from rivulet.llm.mixing import mix_sources, source_rates
 from rivulet.llm.order_minhash import aligned_share, near_duplicates
 from rivulet.llm.pieces import encode_pieces
-from rivulet.llm.repeats import _runs, confirmed, remove_repeats
+from rivulet.llm.repeats import LENGTH, PART, _parts, _runs, confirmed, remove_repeats
 from rivulet.llm.sharding import communication_matrix, hypergeometric, shuffle_to_shards
 from rivulet.llm.token_files import TokenFile, read_token_files, write_token_files
 from rivulet.llm.toxicity import fit_toxicity, score_toxicity
@@ -58,9 +58,9 @@ def none(spark):
     return spark.createDataFrame([], COLUMNS)
 
 
-@pytest.mark.parametrize("frequent", [1000, 1])
-def test_repeats_equal_brute_force(docs, none, texts, monkeypatch, frequent):
-    monkeypatch.setattr("rivulet.llm.repeats.FREQUENT", frequent)
+@pytest.mark.parametrize("part", [1000, 16, 1])
+def test_repeats_equal_brute_force(docs, none, texts, monkeypatch, part):
+    monkeypatch.setattr("rivulet.llm.repeats.PART", part)
     seen, want = set(), {}
     for key, text in enumerate(texts):
         data = (text or "").encode()
@@ -95,6 +95,19 @@ def test_long_texts_are_hashed_in_slices(monkeypatch):
     assert sorted(strings) == [(k, at) for k, x in enumerate(texts) for at in range(len(x.encode()) - 99)]
 
 
+def test_runs_of_a_frequent_anchor_are_cut_into_few_parts():
+    passage = " ".join(prose(30, 12))
+    texts = [" ".join([*prose(100 + k, 15), passage, *prose(5000 + k, 15)]) for k in range(1500)]
+    runs = pa.Table.from_batches(_runs(iter([pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts})]))).to_pylist()
+    for run in runs:
+        run["piece"] = texts[run["id"]].encode()[run["start"]:run["start"] + run["count"] + LENGTH - 1]
+    parts = [x for out in _parts(iter([pa.RecordBatch.from_pylist(runs)])) for x in out.to_pylist()]
+    strings = lambda rows: sorted((r["id"], r["start"] + k) for r in rows for k in range(r["count"]))
+    assert strings(parts) == strings(runs)
+    assert max(x["count"] for x in parts) <= PART
+    assert len(parts) <= len(strings(runs)) / PART + 2 * len(runs)
+
+
 def test_every_row_is_a_document_to_repeats(spark):
     one, two, three = (" ".join(prose(k, 40)) for k in (20, 21, 22))
     rows = [(1, one), (1, one), (2, one + two), (3, three), (3, two), (None, three), (None, "short"), (None, "short")]
