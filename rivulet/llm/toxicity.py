@@ -64,16 +64,19 @@ def fit_non_negative(positive: list[np.ndarray], unlabelled: list[np.ndarray], p
     if not positive or not unlabelled:
         return ToxicityModel({}, start)
     texts = [*positive, *unlabelled]
-    bins = np.concatenate(texts).astype(np.int64)
-    rows = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-    toxic = np.bincount(np.concatenate(positive).astype(np.int64), minlength=1 << BITS)
-    count = np.bincount(bins, minlength=1 << BITS)
+    toxic, others = np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS, np.int64)
+    for count, kind in ((toxic, positive), (others, unlabelled)):
+        for text in kind:
+            count[text] += 1
+    count = toxic + others
     share = count / len(texts)
     spread = np.sqrt(share * (1 - share) * (1 / len(positive) + 1 / len(unlabelled))) + 1e-12
-    apart = np.abs(toxic / len(positive) - (count - toxic) / len(unlabelled)) / spread
+    apart = np.abs(toxic / len(positive) - others / len(unlabelled)) / spread
     seen = (count >= least_texts) & (apart >= least_deviation)
-    words, columns = np.unique(bins[seen[bins]], return_inverse=True)
-    rows = rows[seen[bins]]
+    # Few words tell the kinds apart, so all words of all texts are never held in one array.
+    telling = [x[seen[x]] for x in texts]
+    words, columns = np.unique(np.concatenate(telling).astype(np.int64), return_inverse=True)
+    rows = np.repeat(np.arange(len(texts)), [len(x) for x in telling])
     n, n_pos, n_un = len(texts), len(positive), len(unlabelled)
     weights, bias = np.zeros(len(words)), start
     first, second = np.zeros(len(words) + 1), np.zeros(len(words) + 1)

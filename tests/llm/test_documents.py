@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -21,7 +22,7 @@ from rivulet.llm.pieces import encode_pieces
 from rivulet.llm.repeats import LENGTH, PART, _parts, _runs, confirmed, remove_repeats
 from rivulet.llm.sharding import communication_matrix, hypergeometric, shuffle_to_shards
 from rivulet.llm.token_files import TokenFile, read_token_files, write_token_files
-from rivulet.llm.toxicity import fit_toxicity, score_toxicity
+from rivulet.llm.toxicity import fit_non_negative, fit_toxicity, score_toxicity
 from rivulet.llm.words import WordCodec, word_codec
 
 def word_path() -> str:
@@ -308,6 +309,19 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert score_toxicity(docs, fit_toxicity(none, labels.where("false"))).count() == 602
 
 
+def test_toxicity_is_learnt_without_a_copy_of_all_words():
+    common = np.arange(4000, dtype=np.int32)
+    toxic, clean = [np.append(common, np.int32(5000))] * 500, [common] * 2000
+    tracemalloc.start()
+    try:
+        model = fit_non_negative(toxic, clean, 0.1, rounds=3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [*model.weights] == [5000]
+    assert peak < 100 << 20
+
+
 def test_repeated_documents_teach_toxicity_once(spark):
     # Made up: "grobnik" stands for an insult.
     rows = [(k, " ".join(prose(k, 30) + ["grobnik"] * (k % 4 == 0))) for k in range(200)]
