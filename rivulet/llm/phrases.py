@@ -27,7 +27,7 @@ KIND[list(b" \t")] = BETWEEN
 KIND[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
 ENDS = re.compile("[.,;:!?\n\x0b\x0c\r]")
 #: Characters of text that a task counts at once, and rows that leave it together.
-SLICE, ROWS = 1 << 22, 1 << 15
+SLICE, ROWS = 1 << 21, 1 << 15
 LOWER = np.array([x + 32 if 65 <= x <= 90 else x for x in range(256)], np.uint8)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 COUNTS = "lang string, phrase string, words int, since int, count long"

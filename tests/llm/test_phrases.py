@@ -2,13 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rivulet.llm.phrases import collocations, distinct, frequent_phrases, slices
+from rivulet.llm.phrases import collocations, counted, distinct, frequent_phrases, slices
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,18 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
     parts = [x[0].as_py() for x in slices(pa.array([text]))]
     assert parts == ["one two,", " three four five.", " six\nseven"]
     assert [len(x) for x in slices(pa.array([text, text]))] == [2]
+
+
+def test_counting_a_long_text_needs_little_memory():
+    text = pa.array(["one of many more words, " * 250_000])
+    tracemalloc.start()
+    try:
+        found = Counter()
+        for part in slices(text):
+            for rows in counted(part, "en", np.ones(1 << 10, np.uint8), 1, 1, 2):
+                found.update(dict(zip(rows["phrase"].to_pylist(), rows["count"].to_pylist())))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found[""] == 1_250_000 and found["more words"] == 250_000
+    assert peak < 48 << 20
