@@ -37,6 +37,7 @@ from rivulet.streaming import offsets
 from rivulet.streaming.carried import carried_before, occurrence_writer, reduce_writer, running_writer
 from rivulet.streaming.closing import END_OF_INPUT_MS, close_input
 from rivulet.streaming.corrections import corrected_sums_writer
+from rivulet.streaming.packed import process_packed
 from rivulet.streaming.processors import FollowupTimers
 from rivulet.streaming.sinks import (
     BATCH_ID, merged_log, read_batches, read_merged, read_upserted, upsert_log, write_batch,
@@ -553,17 +554,21 @@ def start_followup_timers(spark: SparkSession, folders: StreamFolders, *, delay_
 
 def start_keyed_process(spark: SparkSession, folders: StreamFolders, table: str, key: str,
                         processor, output_schema: str, *, time_mode: str = "None",
-                        trigger: dict = DRAIN, prepare=None) -> StreamingQuery:
+                        trigger: dict = DRAIN, prepare=None, order: str | None = None) -> StreamingQuery:
     """Run a caller's ``StatefulProcessor`` over the stream of ``table`` rows grouped by
     ``key``. It takes and returns plain rows, as in ``transformWithState``; those it returns
     (``output_schema``) go to the output folder. ``prepare`` may derive columns from the rows
-    first (for example epoch ms from a timestamp)."""
+    first (for example epoch ms from a timestamp). With ``order``, a key's rows in a micro-batch
+    come sorted by that column, except in event time, where they come as Spark hands them over."""
     use_rocksdb_state(spark)
     rows = read_stream(spark, folders.source, SCHEMAS[table],
                        max_files_per_trigger=folders.files_per_batch)
     if prepare is not None:
         rows = prepare(rows)
-    out = rows.groupBy(key).transformWithState(processor, output_schema, "Append", time_mode)
+    if time_mode.lower() == "eventtime":
+        out = rows.groupBy(key).transformWithState(processor, output_schema, "Append", time_mode)
+    else:
+        out = process_packed(rows, key, processor, output_schema, time_mode, order)
     return _file_sink(out, folders, trigger, f"keyed_process_{table}")
 
 

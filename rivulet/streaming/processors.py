@@ -24,6 +24,8 @@ from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues,
 )
 
+from rivulet.streaming.packed import SortedRows
+
 
 def _key_value(key: Any) -> Any:
     return key[0] if isinstance(key, tuple) else key
@@ -37,6 +39,12 @@ def _ordered(rows: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
     return pdf.sort_values(order, kind="stable")
 
 
+def _in_order(rows: Iterable[Row], order: str) -> Iterable[Row]:
+    if isinstance(rows, SortedRows) and rows.order == order:
+        return rows
+    return sorted(rows, key=itemgetter(order))
+
+
 class RunningSum(StatefulProcessor):
     """Running 64-bit sum of ``value`` per key in ``order``; nulls add nothing.
 
@@ -52,7 +60,7 @@ class RunningSum(StatefulProcessor):
     def handleInputRows(self, key: Any, rows: Iterable[Row], timerValues: TimerValues) -> Iterator[Row]:
         known = self.total.get()
         total = known[0] if known else 0
-        for row in sorted(rows, key=itemgetter(self.order)):
+        for row in _in_order(rows, self.order):
             total += row[self.value] or 0
             yield self.made(row[self.order], _key_value(key), total)
         self.total.update((total,))
@@ -73,7 +81,7 @@ class RunningMax(StatefulProcessor):
     def handleInputRows(self, key: Any, rows: Iterable[Row], timerValues: TimerValues) -> Iterator[Row]:
         known = self.best.get()
         before = best = known[0] if known else None
-        for row in sorted(rows, key=itemgetter(self.order)):
+        for row in _in_order(rows, self.order):
             value = row[self.value]
             if value is not None and value == value and (best is None or value > best):
                 best = value
@@ -165,7 +173,7 @@ class ArrivalGaps(StatefulProcessor):
 
     def handleInputRows(self, key: Any, rows: Iterable[Row], timerValues: TimerValues) -> Iterator[Row]:
         arrivals, last = self.last.get() or (0, None)
-        for row in sorted(rows, key=itemgetter(self.order)):
+        for row in _in_order(rows, self.order):
             arrivals, now = arrivals + 1, row[self.time_ms]
             yield self.made(row[self.order], _key_value(key), arrivals, None if last is None else now - last)
             last = now

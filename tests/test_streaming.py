@@ -9,12 +9,14 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from rivulet.operators.reduce import fold_pieces
 from rivulet.plans.speed import speed_window_braking
 from rivulet.sources.tables import SCHEMAS
-from rivulet.streaming import jobs
+from rivulet.streaming import jobs, packed
 from rivulet.streaming.carried import carried_before, running_writer
 from rivulet.streaming.corrections import late_hit_count, read_corrected_sums, read_late_hits
 from rivulet.streaming.jobs import MonitorFolders, StreamFolders, run_to_end
@@ -546,3 +548,33 @@ def test_long_runs_keep_few_folders_and_retried_batches_stay_exact(spark, scratc
             want.append((seq, key, totals[key]))
     assert sorted((r.seq, r.key, r.total) for r in read_batches(spark, f"{scratch}/out").collect()) == want
     assert {r.key: r.value for r in read_upserted(spark, f"{scratch}/carry", ["key"]).collect()} == totals
+
+
+class LastSeen(StatefulProcessor):
+    """Each row with the one before it, in the order in which rows are handed over."""
+
+    def init(self, handle):
+        self.last = handle.getValueState("last", "seq long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        before = (self.last.get() or (None,))[0]
+        for row in rows:
+            yield Row(seq=row.seq, user=row.user, amount=row.amount, seen=[before])
+            before = row.seq
+        self.last.update((before,))
+
+
+def test_keyed_processors_get_plain_rows_in_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(packed, "PACKED_BYTES", 1)  # many packed values for each key
+    f = _folders(scratch)
+    rows = [(k, ("ann", "bob", None)[k % 3], None if k % 4 == 0 else k * 10**8) for k in range(60)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        for part in (rows[:40][::-1], rows[40:][::-1]):
+            _arrive(spark, f.source, "user_amounts", [(s, u, None if a is None else a % 2**31) for s, u, a in part])
+            _run(lambda: jobs.start_keyed_process(
+                spark, f, "user_amounts", "user", LastSeen(), "user string, seq long, amount int, seen array<long>", order="seq"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = sorted((r.seq, r.user, r.amount, r.seen) for r in spark.read.parquet(f.output).collect())
+    assert got == [(s, u, None if a is None else a % 2**31, [s - 3 if s > 2 else None]) for s, u, a in rows]
