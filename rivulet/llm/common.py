@@ -36,6 +36,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let Python tasks get their rows in batches of about 4 MB, unless the session sets a size.
+
+    By Spark's own limits, a batch has ten thousand texts or 64 MB, and every running task
+    holds several copies of it.
+    """
+    if BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(BATCH_BYTES, "4m")
+
+
 def uniform(seed: int, *keys: Column) -> Column:
     """A number strictly between 0 and 1 that depends only on ``seed`` and ``keys``."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.chunks import small_batches, whole_groups
-from rivulet.llm.common import join_spread, likely_in, saved, text_or_empty, told_apart, with_keys
+from rivulet.llm.common import join_spread, likely_in, saved, text_or_empty, told_apart, use_small_batches, with_keys
 from rivulet.llm.components import connected
 
 SHINGLE, SKETCHES, PICKS, SIMILARITY = 5, 16, 3, 0.8
@@ -185,6 +185,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     compared in one task, or block by block where they are many. Each task gives only as many
     links as it takes to connect its entries.
     """
+    use_small_batches(docs.sparkSession)
     rows = told_apart(docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text")), "key", "text")
     slim = rows.where("row_id = first_id").select(F.col("row_id").alias("id"), "text")
     words = slim.select("id", words_of(F.col("text")).alias("words")).where("size(words) > 0")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rivulet.llm.chunks import ChunkTable, small_batches
-from rivulet.llm.common import saved, text_or_empty
+from rivulet.llm.common import saved, text_or_empty, use_small_batches
 
 WORD = re.compile(r"\w+")
 BITS = 20
@@ -110,6 +110,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000,
     also give the class prior. The other documents are used without their labels. Where rows
     share a ``doc_id``, the least of their texts stands for it; rows without one aren't learnt from.
     """
+    use_small_batches(docs.sparkSession)
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = known.agg(F.count(F.lit(1)).alias("all"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     order = F.xxhash64(F.lit(5), "doc_id")
@@ -137,6 +138,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_positive: int = 4000,
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``toxicity`` (0 to 1) from the whole text. Null and empty texts get the score of no
     words. An input column of that name is replaced."""
+    use_small_batches(docs.sparkSession)
     docs = docs.drop("toxicity")
     schema = StructType([*docs.schema.fields, StructField("toxicity", DoubleType())])
     names = schema.names

@@ -13,16 +13,18 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import without_near_duplicates, without_repeats
+from rivulet.llm.common import BATCH_BYTES
 from rivulet.llm.mixing import mix_sources, source_rates
 from rivulet.llm.order_minhash import aligned_share, near_duplicates
 from rivulet.llm.pieces import encode_pieces
 from rivulet.llm.repeats import LENGTH, PART, _parts, _runs, confirmed, remove_repeats
 from rivulet.llm.sharding import communication_matrix, hypergeometric, shuffle_to_shards
 from rivulet.llm.token_files import TokenFile, read_token_files, write_token_files
-from rivulet.llm.toxicity import fit_non_negative, fit_toxicity, score_toxicity
+from rivulet.llm.toxicity import ToxicityModel, fit_non_negative, fit_toxicity, score_toxicity
 from rivulet.llm.words import WordCodec, word_codec
 
 def word_path() -> str:
@@ -329,3 +331,20 @@ def test_repeated_documents_teach_toxicity_once(spark):
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)], "doc_id long, toxic int")
     once, often = fit_toxicity(docs, labels), fit_toxicity(docs.union(docs).union(docs), labels)
     assert once == often
+
+
+def test_long_texts_reach_python_tasks_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id as doc_id", "repeat(cast(id as string), 4000) as text")
+    spark.conf.unset(BATCH_BYTES)
+    score_toxicity(docs, ToxicityModel({}, 0.0))
+    assert docs.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 5 << 20
+    spark.conf.set(BATCH_BYTES, "1m")
+    try:
+        score_toxicity(docs, ToxicityModel({}, 0.0))
+        assert spark.conf.get(BATCH_BYTES) == "1m"
+    finally:
+        spark.conf.unset(BATCH_BYTES)
