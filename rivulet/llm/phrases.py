@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.byte_hashes import PrefixHashes
 from rivulet.llm.chunks import small_batches
-from rivulet.llm.common import saved
+from rivulet.llm.common import saved, use_small_batches
 
 WORD, BETWEEN, BREAK = 0, 1, 2
 #: What each byte is: part of a word, white space between words, or an end of a piece of text.
@@ -156,6 +156,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, most: int = 4, shards: in
     phrases are frequent. Phrases that share a place with a frequent one are counted needlessly,
     so a larger table saves work; the counts are exact with any.
     """
+    use_small_batches(docs.sparkSession)
     texts = saved(docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text")).where(
         "text is not null"), "phrase-texts")
     spark, files = docs.sparkSession, sorted(texts.inputFiles())

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rivulet.llm.chunks import small_batches
+from rivulet.llm.common import BATCH_BYTES
 from rivulet.llm.phrases import collocations, counted, distinct, frequent_phrases, slices
 
 
@@ -69,6 +71,19 @@ def test_counts_are_never_broadcast(spark, scratch):
     assert plan.count("SortMergeJoin") >= 3 and plan.count("BroadcastHashJoin") <= 1
 
 
+def test_texts_reach_the_scan_in_small_batches(spark, monkeypatch):
+    def watched(batches, column, size):
+        for batch in batches:
+            assert batch.nbytes < 8 << 20
+            yield from small_batches([batch], column, size)
+
+    spark.conf.unset(BATCH_BYTES)
+    monkeypatch.setattr("rivulet.llm.phrases.small_batches", watched)
+    docs = spark.range(0, 2000, 1, 1).selectExpr("repeat('one of many, ', 800) as text", "'en' as lang")
+    phrases = frequent_phrases(docs, places=1 << 10)
+    assert {r.phrase: r["count"] for r in phrases.where("words = 3").collect()} == {"one of many": 1_600_000}
+
+
 def test_tables_without_texts(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     assert collocations(frequent_phrases(empty)).count() == 0
