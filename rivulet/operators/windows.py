fleet_peak_traffic: sessions are merged within blocks of time first

Symptom: Finding each vehicle's time on the road shuffled several times the data it read.
Evidence: For 3.2 million readings (34 MB), 193 MB of shuffle were written and 220 MB read. The table of 5 s buckets was joined to itself in three places, and each join was shuffled again.
Fix: session_aggregate now finds sessions with one window over blocks of 1,024 buckets. Only sessions that touch a block's edge are joined to the block before and carried forward.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 659 -> 635 s, shuffle 2.07 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 319 -> 204 MB; at 6 GB of input CPU 2743 -> 990 s, shuffle 13.47 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 644 -> 375 s, shuffle 2.11 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 244 -> 218 MB.

@@ -9,12 +9,14 @@
   session starts where the time since the previous event of the key exceeds the gap.
 
 Sessions never sort a key's whole history in one task: they are found on the table of
-per-(key, gap-wide time bucket) bounds, see ``_session_starts``.
+per-(key, gap-wide time bucket) bounds, see ``_session_starts``. ``session_aggregate`` first
+merges the buckets within blocks of time, so only sessions at a block's edge are looked up in
+other blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import epoch_ms_to_ts, floor_to_multiple
@@ -38,12 +40,16 @@ def tumbling_aggregate(df: DataFrame, *, keys: list[str], time_ms: str, size_ms:
 
 
 _BUCKET = "_gapb"
+_BLOCK = "_block"
+_LAST = "_last"
+#: Successive gap buckets of a key that one task puts in order at once.
+BLOCK_BUCKETS = 1024
 
 
 def _session_starts(buckets: DataFrame, kcols: list[str], gap_ms: int,
-                    segments: int | None) -> DataFrame:
+                    segments: int | None, last: str = _BUCKET) -> DataFrame:
     """Per (key, gap bucket) with ``_bmin``/``_bmax``: add ``_sstart``, the start time of the
-    session the bucket belongs to.
+    session the bucket belongs to. A row may also stand for a run of buckets, up to ``last``.
 
     Buckets are ``gap_ms`` wide, so two events in one bucket are less than a gap apart and
     a session can only break between a bucket's latest event and the next non-empty
@@ -53,7 +59,7 @@ def _session_starts(buckets: DataFrame, kcols: list[str], gap_ms: int,
     is then carried forward with a running maximum over buckets in order, itself the
     skew-proof segmented scan.
     """
-    previous = buckets.select(*kcols, (F.col(_BUCKET) + 1).alias(_BUCKET),
+    previous = buckets.select(*kcols, (F.col(last) + 1).alias(_BUCKET),
                               F.col("_bmax").alias("_pmax"))
     flagged = buckets.join(previous, [*kcols, _BUCKET], "left").withColumn(
         "_start", F.when(F.col("_pmax").isNull()
@@ -62,6 +68,18 @@ def _session_starts(buckets: DataFrame, kcols: list[str], gap_ms: int,
                              how="max", out="_sstart", segments=segments).drop("_start")
 
 
+def _block_sessions(buckets: DataFrame, kcols: list[str], gap_ms: int, merged: list[Column]) -> DataFrame:
+    """The sessions that each block of ``BLOCK_BUCKETS`` buckets holds, with their first and last
+    bucket. Only one that touches the edge of its block can go on in another."""
+    blocks = buckets.withColumn(_BLOCK, F.col(_BUCKET) - F.pmod(F.col(_BUCKET), F.lit(BLOCK_BUCKETS)))
+    order = Window.partitionBy(*kcols, _BLOCK).orderBy(_BUCKET)
+    goes_on = ((F.lag(_BUCKET).over(order) == F.col(_BUCKET) - 1)
+               & (F.col("_bmin") - F.lag("_bmax").over(order) <= F.lit(gap_ms)))
+    flagged = blocks.withColumn("_start", F.when(goes_on, None).otherwise(F.col("_bmin")))
+    return flagged.withColumn("_sstart", F.max("_start").over(order)).groupBy(*kcols, _BLOCK, "_sstart").agg(
+        F.min(_BUCKET).alias(_BUCKET), F.max(_BUCKET).alias(_LAST), *merged).drop("_sstart")
+
+
 def _gap_buckets(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int
                  ) -> tuple[DataFrame, list[str]]:
     shared_root(df.sparkSession)  # the bucket table is checkpointed there; fail early
@@ -100,41 +118,44 @@ def session_aggregate(df: DataFrame, *, keys: list[str], time_ms: str, gap_ms: i
     latest plus the gap. Sums and averages skip nulls; a NaN makes them NaN.
 
     Rows are only aggregated, never sorted or windowed: per (key, gap bucket) partial
-    results are combined map-side, and sessions are merged from those partials. The
-    bucket table is checkpointed to the session's checkpoint folder, so the rows are read
-    and shuffled once however many steps use the buckets.
+    results are combined map-side, and sessions are merged from those partials, first within
+    blocks of buckets and then, for the few sessions at a block's edge, across blocks. The
+    table of the blocks' sessions is checkpointed to the session's checkpoint folder, so the
+    rows are read once and the buckets shuffled twice, whatever the sessions look like.
     """
     base, kcols = _gap_buckets(df, keys, time_ms, gap_ms)
     partial = [F.min(time_ms).alias("_bmin"), F.max(time_ms).alias("_bmax")]
-    merged = [F.min("_bmin").alias("_smin"), F.max("_bmax").alias("_smax")]
-    finals = []
+    merges = {"_bmin": F.min, "_bmax": F.max}
+    results = []
     for name, kind, col in measures:
+        part = f"_p_{name}"
         if kind == "count":
-            partial.append(F.count(F.lit(1)).alias(f"_p_{name}"))
-            merged.append(F.sum(f"_p_{name}").alias(name))
+            partial.append(F.count(F.lit(1)).alias(part))
+            merges[part] = F.sum
         elif kind == "sum":
-            partial.append(F.sum(col).alias(f"_p_{name}"))
-            merged.append(F.sum(f"_p_{name}").alias(name))
+            partial.append(F.sum(col).alias(part))
+            merges[part] = F.sum
         elif kind == "avg":
-            partial += [F.sum(F.col(col).cast("double")).alias(f"_ps_{name}"),
-                        F.count(col).alias(f"_pc_{name}")]
-            merged += [F.sum(f"_ps_{name}").alias(f"_ms_{name}"),
-                       F.sum(f"_pc_{name}").alias(f"_mc_{name}")]
-            finals.append(name)
+            count = f"_pc_{name}"
+            partial += [F.sum(F.col(col).cast("double")).alias(part), F.count(col).alias(count)]
+            merges |= {part: F.sum, count: F.sum}
         elif kind in ("min", "max"):
-            fn = F.min if kind == "min" else F.max
-            partial.append(fn(col).alias(f"_p_{name}"))
-            merged.append(fn(f"_p_{name}").alias(name))
+            merges[part] = F.min if kind == "min" else F.max
+            partial.append(merges[part](col).alias(part))
         else:
             raise ValueError(f"unknown measure kind {kind!r}")
-    buckets = base.groupBy(*kcols, _BUCKET).agg(*partial).checkpoint()
-    starts = _session_starts(buckets, kcols, gap_ms, segments)
-    sessions = starts.groupBy(*kcols, "_sstart").agg(*merged)
-    for name in finals:
-        sessions = sessions.withColumn(
-            name, F.when(F.col(f"_mc_{name}") > 0, F.col(f"_ms_{name}") / F.col(f"_mc_{name}")))
+        value = F.when(F.col(count) > 0, F.col(part) / F.col(count)) if kind == "avg" else F.col(part)
+        results.append(value.alias(name))
+    merged = [merge(c).alias(c) for c, merge in merges.items()]
+    found = _block_sessions(base.groupBy(*kcols, _BUCKET).agg(*partial), kcols, gap_ms, merged).checkpoint()
+    at_edge = (F.col(_BUCKET) == F.col(_BLOCK)) | (F.col(_LAST) == F.col(_BLOCK) + (BLOCK_BUCKETS - 1))
+    starts = _session_starts(found.where(at_edge), kcols, gap_ms, segments, last=_LAST)
+    # Sums of decimals widen each time; the type stays that of the sessions within a block.
+    across = starts.groupBy(*kcols, "_sstart").agg(
+        *[merge(c).cast(found.schema[c].dataType).alias(c) for c, merge in merges.items()]).drop("_sstart")
+    sessions = found.where(~at_edge).select(across.columns).union(across)
     return sessions.select(
         *[F.when(~F.col(f"_sk{i}_null"), F.col(f"_sk{i}")).alias(k) for i, k in enumerate(keys)],
-        epoch_ms_to_ts("_smin").alias("session_start"),
-        epoch_ms_to_ts(F.col("_smax") + F.lit(gap_ms)).alias("session_end"),
-        *[name for name, _, _ in measures])
+        epoch_ms_to_ts("_bmin").alias("session_start"),
+        epoch_ms_to_ts(F.col("_bmax") + F.lit(gap_ms)).alias("session_end"),
+        *results)
