@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Spark's setting for the most tasks that list folders, and how many there are for a core here.
+LISTING_TASKS, LISTING_TASKS_PER_CORE = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4
+
 
 def write_text_files(lines: DataFrame, folder: str, *, path_col: str = "file_path",
                      order_col: str = "line_no", value_col: str = "value",
@@ -33,5 +36,14 @@ def write_text_files(lines: DataFrame, folder: str, *, path_col: str = "file_pat
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text file under ``folder`` as rows of ``value string``."""
-    return spark.read.option("recursiveFileLookup", "true").text(folder)
+    """Every text file under ``folder`` as rows of ``value string``.
+
+    Spark would list each sub-folder in a task of its own, which costs more than reading a small
+    file. Here every task lists many."""
+    usual = spark.conf.get(LISTING_TASKS)
+    few = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    spark.conf.set(LISTING_TASKS, str(min(int(usual), few)))
+    try:
+        return spark.read.option("recursiveFileLookup", "true").text(folder)
+    finally:
+        spark.conf.set(LISTING_TASKS, usual)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rivulet.sources.tables import SCHEMAS
-from rivulet.sources.text_files import read_text_lines, write_text_files
+from rivulet.sources.text_files import LISTING_TASKS, LISTING_TASKS_PER_CORE, read_text_lines, write_text_files
 
 
 def test_text_files_round_trip(spark, scratch):
@@ -20,3 +20,27 @@ def test_reading_text_ends_lines_at_carriage_returns(spark, scratch):
     write_text_files(spark.createDataFrame(rows, SCHEMAS["text_lines"]), f"{scratch}/t")
     assert sorted(r["value"] for r in read_text_lines(spark, f"{scratch}/t").collect()) == [
         "one", "two"]
+
+
+def _tasks(spark, group, job):
+    """The number of tasks in each stage that ``job`` runs, and what it returns."""
+    spark.sparkContext.setJobGroup(group, group)
+    result, tracker = job(), spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    return [tracker.getStageInfo(s).numTasks for s in stages], result
+
+
+def test_folders_of_text_files_are_listed_by_few_tasks(spark, scratch):
+    rows = [(i, f"/in/{i}.txt", 1, f"line {i}") for i in range(60)]
+    write_text_files(spark.createDataFrame(rows, SCHEMAS["text_lines"]), f"{scratch}/t")
+    usual = spark.conf.get(LISTING_TASKS)
+    tasks, lines = _tasks(spark, "listing", lambda: read_text_lines(spark, f"{scratch}/t"))
+    assert tasks == [LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(LISTING_TASKS) == usual
+    assert sorted(r["value"] for r in lines.collect()) == sorted(v for *_, v in rows)
+
+
+def test_a_table_without_lines_reads_back_empty(spark, scratch):
+    rows = [(1, "/a", 1, None)]
+    write_text_files(spark.createDataFrame(rows, SCHEMAS["text_lines"]), f"{scratch}/t")
+    assert read_text_lines(spark, f"{scratch}/t").collect() == []
