@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Spark's setting for the most tasks that list folders, and how many there are for a core here.
 LISTING_TASKS, LISTING_TASKS_PER_CORE = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4
+#: Small files are read together, up to about so many bytes in a task.
+TASK_BYTES = 16 * 1024 * 1024
 
 
 def write_text_files(lines: DataFrame, folder: str, *, path_col: str = "file_path",
@@ -38,12 +40,14 @@ def write_text_files(lines: DataFrame, folder: str, *, path_col: str = "file_pat
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every text file under ``folder`` as rows of ``value string``.
 
-    Spark would list each sub-folder in a task of its own, which costs more than reading a small
-    file. Here every task lists many."""
+    Spark would list each sub-folder in a task of its own and read only a few small files in
+    one, which costs more than the reading. Here every task lists or reads many."""
     usual = spark.conf.get(LISTING_TASKS)
     few = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     spark.conf.set(LISTING_TASKS, str(min(int(usual), few)))
     try:
-        return spark.read.option("recursiveFileLookup", "true").text(folder)
+        lines = spark.read.option("recursiveFileLookup", "true").text(folder)
     finally:
         spark.conf.set(LISTING_TASKS, usual)
+    size = lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return lines.coalesce(max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from rivulet.sources import text_files
 from rivulet.sources.tables import SCHEMAS
 from rivulet.sources.text_files import LISTING_TASKS, LISTING_TASKS_PER_CORE, read_text_lines, write_text_files
 
@@ -44,3 +45,18 @@ def test_a_table_without_lines_reads_back_empty(spark, scratch):
     rows = [(1, "/a", 1, None)]
     write_text_files(spark.createDataFrame(rows, SCHEMAS["text_lines"]), f"{scratch}/t")
     assert read_text_lines(spark, f"{scratch}/t").collect() == []
+
+
+def test_small_text_files_are_read_together(spark, scratch, monkeypatch):
+    rows = [(i, f"/in/{i}.txt", 1, f"line {i}") for i in range(60)]
+    write_text_files(spark.createDataFrame(rows, SCHEMAS["text_lines"]), f"{scratch}/t")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        lines = read_text_lines(spark, f"{scratch}/t")
+        assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        assert sorted(r["value"] for r in lines.collect()) == sorted(v for *_, v in rows)
+        monkeypatch.setattr(text_files, "TASK_BYTES", 20)
+        assert read_text_lines(spark, f"{scratch}/t").rdd.getNumPartitions() > 20
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
