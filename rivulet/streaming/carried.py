@@ -45,14 +45,16 @@ def running_writer(output: str, carry: str, *, key: str, order: list[str], value
         batch = batch.persist()
         try:
             own = batch.groupBy(key).agg(aggregate_of(how)(value).alias("_own"))
-            schema = f"`{key}` {own.schema[key].dataType.simpleString()}, value {own.schema['_own'].dataType.simpleString()}"
-            before = carried_before(spark, carry, [key], schema, batch_id, batch)
+            key_type, value_type = (own.schema[c].dataType.simpleString() for c in (key, "_own"))
+            known = carried_before(spark, carry, [key], f"`{key}` {key_type}, value {value_type}", batch_id, batch).select(
+                F.col(key).alias("_key"), F.col("value").alias("earlier"))
+            after = own.join(known, F.col(key).eqNullSafe(F.col("_key")), "left")
+            carried(after.select(key, combine(how, F.col("earlier"), F.col("_own")).alias("value"), "earlier"), batch_id)
+            # What the batch's keys had before now stands with the batch, so the long table is read once.
+            before = read_batch(spark, carry, f"`{key}` {key_type}, earlier {value_type}", batch_id).where(
+                F.col("earlier").isNotNull()).withColumnRenamed("earlier", "value")
             rows = running_aggregate(batch, keys=[key], order=order, value=value, how=how, out=out, before=before)
             write_batch(finish(rows), output, batch_id)
-            known = before.select(F.col(key).alias("_key"), F.col("value").alias("_before"))
-            after = own.join(known, F.col(key).eqNullSafe(F.col("_key")), "left")
-            carried(after.select(
-                key, combine(how, F.col("_before"), F.col("_own")).alias("value")), batch_id)
         finally:
             batch.unpersist()
     return write

@@ -21,7 +21,7 @@ from rivulet.streaming.carried import carried_before, running_writer
 from rivulet.streaming.corrections import late_hit_count, read_corrected_sums, read_late_hits
 from rivulet.streaming.jobs import MonitorFolders, StreamFolders, run_to_end
 from rivulet.streaming.offsets import RANGES, unseen, with_block, with_offsets
-from rivulet.streaming.sinks import merged_log, read_batches, read_merged, read_upserted, upsert_log
+from rivulet.streaming.sinks import merged_log, read_batches, read_merged, read_upserted, upsert_log, write_batch
 
 MARCH = 1_772_409_600_000  # 2026-03-02 in epoch milliseconds
 
@@ -550,6 +550,25 @@ def test_long_runs_keep_few_folders_and_retried_batches_stay_exact(spark, scratc
     assert {r.key: r.value for r in read_upserted(spark, f"{scratch}/carry", ["key"]).collect()} == totals
 
 
+def test_running_values_read_earlier_batches_once(spark, scratch, monkeypatch):
+    read = []
+
+    def noted(df, path, batch_id):
+        read.append([x for x in df.inputFiles() if "/carry/" in x])
+        write_batch(df, path, batch_id)
+
+    monkeypatch.setattr("rivulet.streaming.carried.write_batch", noted)
+    # A table that an earlier run left, with nothing but the keys and their values.
+    upsert_log(f"{scratch}/carry", ["key"])(spark.createDataFrame([("a", 4), (None, 2)], "key string, value long"), 0)
+    write = running_writer(f"{scratch}/out", f"{scratch}/carry", key="key", order=["seq"], value=F.col("n"), how="max", out="top")
+    rows = [[(1, "a", 3), (2, None, None), (3, "b", None)], [(4, "b", None), (5, None, 7), (6, "a", 9)], [(7, "a", 1), (8, None, 8)], []]
+    for k, batch in enumerate(rows, 1):
+        write(spark.createDataFrame(batch, "seq long, key string, n long"), k)
+    assert read[2] and all(f"batch_id={k}/" in x for k, files in enumerate(read, 1) for x in files)
+    assert sorted((r.seq, r.top) for r in read_batches(spark, f"{scratch}/out").collect()) == [
+        (1, 4), (2, 2), (3, None), (4, None), (5, 7), (6, 9), (7, 9), (8, 8)]
+
+
 class LastSeen(StatefulProcessor):
     """Each row with the one before it, in the order in which rows are handed over."""
 
